@@ -1,40 +1,36 @@
-"""Expressions that take identifiers apart."""
+"""SQL expressions that take identifiers apart. Arguments and results are SQL text."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # An old authority number: the issuer's prefix in brackets, then the id.
 _OLD_NUMBER = r"(?s)\A\(([^)]+)\)(.*)"
 
 
-def whole_number(text: Column) -> Column:
-    """The integer that ASCII digits spell; null for any other text and from 2^63 on."""
-    return F.regexp_extract(text, r"\A[0-9]+\z", 0).try_cast("bigint")
+def literal(text: str) -> str:
+    """A text as an SQL constant."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def geonames_number(text: Column) -> Column:
-    """Like ``whole_number``, but allowing the slash that ends the URI of such an id."""
-    return F.regexp_extract(text, r"\A([0-9]+)/?\z", 1).try_cast("bigint")
+def whole_number(text: str) -> str:
+    """The integer that ASCII digits spell; null for any other text and from 2^63 on."""
+    return rf"try_cast(regexp_extract({text}, r'\A([0-9]+)\z') AS BIGINT)"
 
 
-def after_prefix(uri: Column, prefix: str) -> Column:
-    """The rest of a URI that is known to start with ``prefix``."""
-    return F.substr(uri, F.lit(len(prefix) + 1))
+def geonames_number(text: str) -> str:
+    """Like ``whole_number``, but allowing the slash that ends the URI of such an id."""
+    return rf"try_cast(regexp_extract({text}, r'\A([0-9]+)/?\z') AS BIGINT)"
 
 
-def last_with_prefix(uris: Column, prefix: str) -> Column:
+def last_with_prefix(uris: str, prefix: str) -> str:
     """The rest of the last URI in the array that starts with ``prefix``; null if none does."""
-    matching = F.filter(uris, lambda uri: uri.startswith(prefix))
-    return after_prefix(F.try_element_at(matching, F.lit(-1)), prefix)
+    matching = f"filter({uris}, uri -> startswith(uri, {literal(prefix)}))"
+    return f"substr(try_element_at({matching}, -1), {len(prefix) + 1})"
 
 
-def split_old_number(number: Column) -> Column:
-    """``(prefix)rest`` as ``number``, ``prefix`` and ``gnd_id``; both parts null for other forms."""
-    has_prefix = number.rlike(_OLD_NUMBER)
-    return F.struct(
-        number.alias("number"),
-        F.when(has_prefix, F.regexp_extract(number, _OLD_NUMBER, 1)).alias("prefix"),
-        F.when(has_prefix, F.regexp_extract(number, _OLD_NUMBER, 2)).alias("gnd_id"),
+def split_old_number(number: str) -> str:
+    """``(prefix)rest`` as ``number``, ``prefix`` and ``gnd_id``; other forms have null parts."""
+    prefix, rest = (
+        f"if({number} RLIKE r'{_OLD_NUMBER}', regexp_extract({number}, r'{_OLD_NUMBER}', {n}), NULL)"
+        for n in (1, 2)
     )
+    return f"struct({number} AS number, {prefix} AS prefix, {rest} AS gnd_id)"

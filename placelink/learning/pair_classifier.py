@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegressionModel as Model
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,26 +51,27 @@ def describe_pairs(proposals: DataFrame, *columns: str) -> DataFrame:
     return measured.withColumn("stem", F.expr(_STEM)).selectExpr("pair_id", *columns, f"array({values}) AS features")
 
 
-def fit(examples: DataFrame) -> LogisticRegressionModel:
+def fit(examples: DataFrame) -> Model:
     """A logistic regression of ``verdict`` on ``features``."""
     # Add-one smoothing, which keeps the fit finite if one of the verdicts never occurs.
     prior = examples.sparkSession.range(0, 2, 1, 1).selectExpr(f"array_repeat(0.5D, {len(FEATURES)})", "id = 1")
     training = examples.select("features", "verdict").union(prior).select(
         array_to_vector(F.col("features")).alias("vector"), F.col("verdict").cast("double").alias("label")
     )
-    return LogisticRegression(featuresCol="vector", regParam=1e-3, maxIter=30, tol=1e-4).fit(training)
+    newton = GeneralizedLinearRegression(family="binomial", featuresCol="vector", regParam=1e-3, tol=0.01)
+    return newton.fit(training)
 
 
-def predict(model: LogisticRegressionModel, described: DataFrame) -> DataFrame:
+def predict(model: Model, described: DataFrame) -> DataFrame:
     """Replace the ``features`` of described pairs by the ``probability`` of a true verdict."""
-    scored = model.transform(described.withColumn("vector", array_to_vector(F.col("features"))))
-    probability = F.round(vector_to_array(F.col("probability"))[1], 6).alias("probability")
-    return scored.select(*described.drop("features").columns, probability)
+    terms = (f"{weight!r}D * features[{n}]" for n, weight in enumerate(model.coefficients.tolist()))
+    log_odds = F.expr(" + ".join(terms)) + model.intercept
+    return described.withColumn("probability", F.round(1 / (1 + F.exp(-log_odds)), 6)).drop("features")
 
 
 def score_with_saved_model(proposals: DataFrame, model_path: str) -> DataFrame:
     """``pair_id`` and ``probability`` for later proposals, without training again."""
-    return predict(LogisticRegressionModel.load(model_path), describe_pairs(proposals))
+    return predict(Model.load(model_path), describe_pairs(proposals))
 
 
 def learn_pair_classifier(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -61,28 +61,37 @@ class Search:
     max_skips: int | None = None
 
 
+@dataclass(frozen=True)
+class SimilarKeys:
+    """Each distinct pair of similar keys once: ``left_key``, ``right_key`` and ``score``."""
+
+    pairs: DataFrame
+    within: tuple[str, ...]
+    has_hot_key: bool
+
+    def with_rows(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        """Repeat each pair for all left and right rows with its keys, and add their columns."""
+        pairs = self.pairs
+        for rows, key in ((left, "left_key"), (right, "right_key")):
+            rows, on = rows.where("key != ''").withColumnRenamed("key", key), [*self.within, key]
+            if self.has_hot_key:
+                pairs = skew.fanout_join(materialize(pairs), rows, on)
+            else:
+                pairs = pairs.join(rows, on)
+        return pairs
+
+
 def similarity_join(left: DataFrame, right: DataFrame, search: Search) -> DataFrame:
     """Every pair of a left and a right row whose ``key`` columns are similar.
 
     The result has ``left_key``, ``right_key``, ``score`` and the other columns of both inputs,
     whose names must differ. Null and empty keys match nothing.
     """
-    pairs, most_rows_per_key = _search(left, right, search)
-    for rows, key in ((left, "left_key"), (right, "right_key")):
-        rows, on = rows.where("key != ''").withColumnRenamed("key", key), [*search.within, key]
-        if most_rows_per_key > skew.FANOUT_TILE_SIDE:
-            pairs = skew.fanout_join(materialize(pairs), rows, on)
-        else:
-            pairs = pairs.join(rows, on)
-    return pairs
-
-
-def similar_keys(left: DataFrame, right: DataFrame, search: Search) -> DataFrame:
-    """Each distinct pair of similar keys once: ``left_key``, ``right_key`` and ``score``."""
-    return _search(left, right, search)[0]
+    return similar_keys(left, right, search).with_rows(left, right)
 
 
-def _search(left: DataFrame, right: DataFrame, search: Search) -> tuple[DataFrame, int]:
+def similar_keys(left: DataFrame, right: DataFrame, search: Search) -> SimilarKeys:
+    """The similar pairs among the distinct values of the two ``key`` columns."""
     within = list(search.within)
     keys, seen = materialize_with(
         _distinct_keys(left, right, search),
@@ -95,7 +104,8 @@ def _search(left: DataFrame, right: DataFrame, search: Search) -> tuple[DataFram
     depth = search.depth or 1 + sum(n_left * n_right > step * (n_left + n_right) for step in steps)
     scheme = SignatureScheme(search.measure, search.threshold, depth, search.max_skips)
     tiles = _tiles(keys, scheme, within, n_left, n_right)
-    return _scored_pairs(tiles, scheme, within, search.ordered), seen["most_rows"]
+    pairs = _scored_pairs(tiles, scheme, within, search.ordered)
+    return SimilarKeys(pairs, search.within, seen["most_rows"] > skew.FANOUT_TILE_SIDE)
 
 
 def _distinct_keys(left: DataFrame, right: DataFrame, search: Search) -> DataFrame:

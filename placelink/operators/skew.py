@@ -58,18 +58,17 @@ def first_per_group(
     return top_per_group(rows, group, order, 1).drop("position")
 
 
-def fanout_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], tile_side: int = FANOUT_TILE_SIDE
-) -> DataFrame:
+def fanout_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """Inner equi-join for keys that may repeat heavily on both sides.
 
     The output of such a key is the product of its row counts, which adaptive execution cannot see
     from the bytes shuffled. So the keys are counted first, which reads both inputs once more, and
     hot ones are salted into tiles that are spread over as many tasks as the output needs.
     """
+    left, right = (rows.dropna(subset=list(on)) for rows in (left, right))
     sides = left.select(*on, F.lit(True).alias("is_left")).union(right.select(*on, F.lit(False)))
     grids, hot = materialize_with(
-        hot_key_grids(sides, on, F.lit(tile_side)),
+        hot_key_grids(sides, on, F.lit(FANOUT_TILE_SIDE)),
         keys=F.count("*"),
         pairs=F.sum(F.col("n_left").cast("double") * F.col("n_right")),
     )
@@ -79,9 +78,20 @@ def fanout_join(
         grids = F.broadcast(grids)
     tasks = task_count(left.sparkSession, hot["pairs"] / _OUTPUT_ROWS_PER_TASK)
     keys = [*on, "tile"]
-    left = assign_tiles(left, on, grids, F.lit(True)).repartition(tasks, *keys)
-    right = assign_tiles(right, on, grids, F.lit(False)).repartition(tasks, *keys)
-    return left.join(right.hint("merge"), keys).drop("tile")
+
+    def tiled(rows: DataFrame, is_left: bool) -> DataFrame:
+        bundles = assign_tiles(_bundled(rows), on, grids, F.lit(is_left)).repartition(tasks, *keys)
+        return bundles.selectExpr(*rows.columns, "tile", "explode(sequence(1, _size)) AS _n").drop("_n")
+
+    return tiled(left, True).join(tiled(right, False).hint("merge"), keys).drop("tile")
+
+
+def _bundled(rows: DataFrame) -> DataFrame:
+    """Equal rows as numbered bundles of ``_size`` copies, so that they too can be told apart."""
+    size = FANOUT_TILE_SIDE // 16 + 1
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    bundles = counted.selectExpr("*", f"explode(sequence(0L, _copies - 1, {size}L)) AS _offset")
+    return bundles.selectExpr(*rows.columns, "_offset", f"least(_copies - _offset, {size}) AS _size")
 
 
 def hot_key_grids(rows: DataFrame, on: Sequence[str], tile_side: Column) -> DataFrame:

@@ -57,7 +57,7 @@ def nearest_places(tables: Tables) -> DataFrame:
     demanding = guesses.where(guessed < 1).select(
         F.col("left_key").alias("key"), (F.floor(bar * 20) / 20).alias("at_least")
     )
-    better = similar_keys(demanding, place_rows, Search(TOLERANCE))
+    better = similar_keys(demanding, place_rows, Search(TOLERANCE)).pairs
     chosen = first_per_group(guesses.unionByName(better), ["left_key"], [F.desc("score"), "right_key"])
     chosen = lookup(chosen, places.withColumnRenamed("key", "right_key"), "right_key", "left")
     return lookup(records.withColumnRenamed("key", "left_key"), chosen, "left_key").selectExpr(

@@ -87,7 +87,7 @@ def name_families(tables: Tables, threshold: float = 0.95) -> DataFrame:
     """Every preferred-name key with its family of similar spellings and the commonest of them."""
     names = union_all(entries.preferred_keys(tables, t).select("key") for t in ("dnb_meta", "gaz_meta"))
     keys = materialize(names.where("key != ''").groupBy("key").agg(F.count("*").alias("n_rows")))
-    similar = similar_keys(keys, keys, Search(threshold, ordered=True))
+    similar = similar_keys(keys, keys, Search(threshold, ordered=True)).pairs
     described = _with_component_figures(
         keys.withColumnRenamed("key", "node"),
         similar.selectExpr("left_key AS a", "right_key AS b"),

@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placelink.functions.identifiers import (
-    after_prefix,
     geonames_number,
     last_with_prefix,
+    literal,
     split_old_number,
     whole_number,
 )
@@ -45,11 +45,9 @@ _PLACE_FIELDS = [
     "identifiers ARRAY<STRUCT<value STRING, context STRING>>",
 ]
 
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "unparsed",
-}
+_STRICT_JSON = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'unparsed')"""
+_END_MARK = "placelink_end"
 
 
 @dataclass(frozen=True)
@@ -92,25 +90,20 @@ SOURCES = (GAZETTEER, AUTHORITY)
 
 def parse_places(dump: DataFrame) -> DataFrame:
     """Parse gazetteer objects. One is accepted if its ``gazId`` is digits that fit a BIGINT."""
-    id_type = F.schema_of_variant("entry.gazId")
-    id_text = F.col("entry.gazId").try_cast("string")
-    is_zero = id_type.rlike("^(BIGINT|DECIMAL|DOUBLE)") & (id_text.try_cast("double") == 0)
-    gaz_id = F.when(id_type.isin("STRING", "BIGINT") & ~is_zero, whole_number(id_text))
-    outcome = (
-        F.when(F.isnull("entry"), MALFORMED)
-        .when(id_text.isNull() | (id_text == "") | is_zero, NO_ID)
-        .when(gaz_id.isNull(), BAD_ID)
-        .otherwise(ACCEPTED)
+    identified = _with_entry(dump, _PLACE_FIELDS).selectExpr(
+        "*", "schema_of_variant(entry.gazId) AS id_type", "try_cast(entry.gazId AS STRING) AS id_text"
     )
-    names = "transform(entry.names, name -> struct(name.title AS title, name.language AS lang))"
-    return _with_entry(dump, _PLACE_FIELDS).select(
+    no_id = "coalesce(id_text, '') = '' OR id_type != 'STRING' AND try_cast(id_text AS DOUBLE) <=> 0"
+    gaz_id = f"if({no_id} OR id_type NOT IN ('STRING', 'BIGINT'), NULL, {whole_number('id_text')})"
+    return identified.selectExpr(
         *dump.columns,
-        outcome.alias("outcome"),
-        gaz_id.alias("gaz_id"),
-        F.expr("entry.prefName.title AS pref_title"),
-        F.expr("entry.prefName.language AS pref_lang"),
-        F.expr(f"{names} AS gaz_name"),
-        *(_identifiers(*target).alias(table) for table, target in IDENTIFIER_TABLES.items()),
+        f"""CASE WHEN entry IS NULL THEN '{MALFORMED}' WHEN {no_id} THEN '{NO_ID}'
+                 WHEN {gaz_id} IS NULL THEN '{BAD_ID}' ELSE '{ACCEPTED}' END AS outcome""",
+        f"{gaz_id} AS gaz_id",
+        "entry.prefName.title AS pref_title",
+        "entry.prefName.language AS pref_lang",
+        "transform(entry.names, n -> struct(n.title AS title, n.language AS lang)) AS gaz_name",
+        *(f"{_identifiers(*target)} AS {table}" for table, target in IDENTIFIER_TABLES.items()),
     )
 
 
@@ -124,29 +117,23 @@ def parse_records(dump: DataFrame, vocabulary: Vocabulary = EXAMPLE) -> DataFram
         f"`{vocabulary.variant_names}` {values}",
         f"`{vocabulary.old_numbers}` {values}",
     ]
-    uri = F.col("entry.`@id`")
-    is_record = uri.startswith(vocabulary.record_prefix) & ~uri.endswith("/about")
-    outcome = (
-        F.when(F.isnull("entry"), MALFORMED)
-        .when(uri.isNull() | (uri == ""), NO_ID)
-        .when(is_record, ACCEPTED)
-        .otherwise(IGNORED)
-    )
-    same_as = F.col(f"entry.`{vocabulary.same_as}`.`@id`")
+    uri, prefix = "entry.`@id`", vocabulary.record_prefix
+    is_record = f"startswith({uri}, {literal(prefix)}) AND NOT endswith({uri}, '/about')"
     outside_ids = {
-        column: last_with_prefix(same_as, prefix)
-        for column, prefix in vocabulary.same_as_prefixes.items()
+        column: last_with_prefix(f"entry.`{vocabulary.same_as}`.`@id`", uri_prefix)
+        for column, uri_prefix in vocabulary.same_as_prefixes.items()
     }
     outside_ids["owl_geonames"] = geonames_number(outside_ids["owl_geonames"])
-    variants = _non_empty(vocabulary.variant_names)
-    return _with_entry(dump, fields).select(
+    variants, numbers = map(_non_empty, (vocabulary.variant_names, vocabulary.old_numbers))
+    return _with_entry(dump, fields).selectExpr(
         *dump.columns,
-        outcome.alias("outcome"),
-        F.when(is_record, after_prefix(uri, vocabulary.record_prefix)).alias("dnb_id"),
-        F.expr(f"get(entry.`{vocabulary.preferred_names}`, 0).`@value` AS pref_name"),
-        *(value.alias(column) for column, value in outside_ids.items()),
-        F.transform(variants, lambda name: F.struct(name.alias("var_name"))).alias("dnb_name"),
-        F.transform(_non_empty(vocabulary.old_numbers), split_old_number).alias("dnb_old_auth"),
+        f"""CASE WHEN entry IS NULL THEN '{MALFORMED}' WHEN coalesce({uri}, '') = '' THEN '{NO_ID}'
+                 WHEN {is_record} THEN '{ACCEPTED}' ELSE '{IGNORED}' END AS outcome""",
+        f"if({is_record}, substr({uri}, {len(prefix) + 1}), NULL) AS dnb_id",
+        f"get(entry.`{vocabulary.preferred_names}`, 0).`@value` AS pref_name",
+        *(f"{value} AS {column}" for column, value in outside_ids.items()),
+        f"transform({variants}, name -> struct(name AS var_name)) AS dnb_name",
+        f"transform({numbers}, number -> {split_old_number('number')}) AS dnb_old_auth",
     )
 
 
@@ -167,17 +154,17 @@ def n_children(table: str) -> Column:
 
 def is_well_formed() -> Column:
     """Whether the column ``raw`` is exactly one JSON object."""
-    return _only_object("placelink_end BOOLEAN").isNotNull()
+    return F.expr(f"{_only_object([])} IS NOT NULL")
 
 
-def _identifiers(context: str, column: str) -> Column:
-    values = F.expr(f"filter(entry.identifiers, item -> item.context = '{context}').value")
-    convert = geonames_number if column == "geonames_id" else lambda value: value
-    return F.transform(values, lambda value: F.struct(convert(value).alias(column)))
+def _identifiers(context: str, column: str) -> str:
+    value = geonames_number("item.value") if column == "geonames_id" else "item.value"
+    matching = f"filter(entry.identifiers, item -> item.context = '{context}')"
+    return f"transform({matching}, item -> struct({value} AS {column}))"
 
 
-def _non_empty(key: str) -> Column:
-    return F.expr(f"filter(entry.`{key}`.`@value`, value -> value != '')")
+def _non_empty(key: str) -> str:
+    return f"filter(entry.`{key}`.`@value`, value -> value != '')"
 
 
 def _with_entry(dump: DataFrame, fields: list[str]) -> DataFrame:
@@ -186,21 +173,21 @@ def _with_entry(dump: DataFrame, fields: list[str]) -> DataFrame:
     Text is parsed once. Only if that fails is it parsed again, to tell broken JSON from sound
     JSON with a value of the wrong type; such a value is read as null.
     """
-    schema = ", ".join([*fields, "placelink_end BOOLEAN"])
-    lenient = F.when(is_well_formed(), F.from_json("raw", schema, _STRICT_JSON))
-    entry = F.coalesce(_only_object(schema), lenient)
+    lenient = f"from_json(raw, {literal(_entry_type(fields))}, {_STRICT_JSON})"
+    entry = f"coalesce({_only_object(fields)}, if({_only_object([])} IS NULL, NULL, {lenient}))"
     # A generator keeps the optimizer from repeating the parse for every filter on its result.
-    return dump.withColumn("entry", F.explode(F.array(entry)))
+    return dump.selectExpr("*", f"explode(array({entry})) AS entry")
 
 
-def _only_object(schema: str) -> Column:
+def _only_object(fields: list[str]) -> str:
     """Parse ``raw`` with an end mark behind it, since ``from_json`` overlooks trailing text."""
-    framed = F.expr("""'{"placelink_items":[' || raw || ',{"placelink_end":true}]}'""")
-    frame = f"placelink_items ARRAY<STRUCT<{schema}>>, unparsed STRING"
+    framed = f"""'{{"placelink_items":[' || raw || ',{{"{_END_MARK}":true}}]}}'"""
+    frame = literal(f"placelink_items ARRAY<{_entry_type(fields)}>, unparsed STRING")
+    items = "parsed.placelink_items"
+    complete = f"parsed.unparsed IS NULL AND size({items}) = 2 AND get({items}, 1).{_END_MARK}"
+    parsed = f"from_json({framed}, {frame}, {_STRICT_JSON})"
+    return f"transform(array({parsed}), parsed -> if({complete}, get({items}, 0), NULL))[0]"
 
-    def unframe(parsed: Column) -> Column:
-        items = parsed["placelink_items"]
-        complete = parsed["unparsed"].isNull() & (F.size(items) == 2)
-        return F.when(complete & F.get(items, 1)["placelink_end"], F.get(items, 0))
 
-    return F.get(F.transform(F.array(F.from_json(framed, frame, _STRICT_JSON)), unframe), 0)
+def _entry_type(fields: list[str]) -> str:
+    return f"STRUCT<{', '.join([*fields, f'{_END_MARK} BOOLEAN'])}>"
