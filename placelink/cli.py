@@ -11,7 +11,16 @@ from pyspark.sql import SparkSession
 
 from placelink.functions.scores import DEFAULT_THRESHOLD
 from placelink.learning.spelling_rules import spelling_rules
-from placelink.plans import approximate, candidates, clusters, links, listings, maintenance, quality
+from placelink.plans import (
+    approximate,
+    candidates,
+    citations,
+    clusters,
+    links,
+    listings,
+    maintenance,
+    quality,
+)
 from placelink.plans.deliveries import convert_to_json_lines
 from placelink.plans.imports import ImportOptions, import_files
 from placelink.plans.matching import KINDS, extend_matches, match_in_parts, match_store
@@ -28,7 +37,8 @@ ANALYSES = {
     "clusters": clusters.connected_entries,
     "concordance": links.concordance,
     "coverage": quality.language_coverage,
-    "duplicates": clusters.probable_duplicates,
+    "duplicate-places": clusters.probable_duplicates,
+    "duplicate-records": clusters.records_sharing_ids,
     "enrichments": links.enrichments,
     "families": clusters.name_families,
     "final-records": clusters.final_records,
@@ -40,7 +50,8 @@ ANALYSES = {
     "name-links": links.name_key_links,
     "name-profile": approximate.key_profile,
     "nearest-places": approximate.nearest_places,
-    "resolved-citations": links.resolved_citations,
+    "repairs": citations.proposed_repairs,
+    "resolved-citations": citations.resolved_citations,
     "spelling-rules": spelling_rules,
     "suggestions": candidates.suggestions,
     "thresholds": quality.precision_and_recall,

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placelink.functions.scores import name_similarity
-from placelink.operators.skew import flag, lookup
+from placelink.operators.skew import flag, shared_values
 from placelink.plans import entries
 from placelink.sources.tables import ParquetFolder, Tables
+from placelink.workspace import materialize
 
 FEATURES = ("name", "identifier", "geonames")
 NAME_THRESHOLD = 0.9
@@ -24,14 +25,16 @@ ITERATIONS = 50
 def agreement_patterns(tables: Tables) -> DataFrame:
     """The ``count`` of proposed record-place pairs for each combination of the ``FEATURES``."""
     pair = ["dnb_id", "gaz_id"]
-    proposals = tables["candidate_pairs"]
     similar = name_similarity("record_name", "place_name") >= NAME_THRESHOLD
-    by_name = proposals.select(*pair, similar.alias("name"))
-    by_id = flag(proposals.select(*pair).distinct(), entries.citations(tables), pair, "identifier")
-    by_id = lookup(by_id, entries.place_geonames(tables), "gaz_id", "left")
-    by_id = flag(by_id, entries.record_geonames(tables), ["dnb_id", "geonames_id"], "geonames")
-    agreements = (F.expr(f"coalesce(bool_or({name}), false) AS {name}") for name in FEATURES)
-    return entries.union_all([by_name, by_id]).groupBy(*pair).agg(*agreements).groupBy(*FEATURES).count()
+    pairs = materialize(
+        tables["candidate_pairs"]
+        .withColumn("similar", similar)
+        .groupBy(*pair)
+        .agg(F.expr("count_if(similar) > 0 AS name"))
+    )
+    shared = shared_values(pairs, entries.record_geonames(tables), entries.place_geonames(tables))
+    pairs = flag(flag(pairs, entries.citations(tables), pair, "identifier"), shared, pair, "geonames")
+    return pairs.groupBy(*FEATURES).count()
 
 
 def fit(agrees: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:

@@ -16,6 +16,8 @@ LANGUAGE_CODE = r"\A[a-z]{3}\z"
 GRAM_SIZES = (1, 2, 3, 4)
 N_FEATURES = 1 << 15
 
+_BYTES_PER_TASK = 1 << 16
+
 
 def fit(tagged: DataFrame) -> PipelineModel | None:
     """A model of ``lang`` given ``title``; ``None`` if there is nothing to learn from."""
@@ -42,7 +44,7 @@ def _with_grams(names: DataFrame) -> DataFrame:
 
 def predict_name_language(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train on the tagged names of four fifths of the places, save the model, and tag every name."""
-    names = ParquetFolder(spark, data_dir)["gaz_name"].where("title != ''")
+    names = ParquetFolder(spark, data_dir).read("gaz_name", _BYTES_PER_TASK).where("title != ''")
     names = names.withColumn("split", split(F.col("lang").rlike(LANGUAGE_CODE)))
     model = fit(names.where("split = 'train'"))
     if model is None:

@@ -1,7 +1,8 @@
 """Learn from the names of linked records and places which letter sequences stand for each other.
 
 The names are taken as keys, so whatever is learnt is something that transliteration still misses.
-Names are never paired up one by one, since one record may list a large share of all names.
+An entry may have very many names and very many links. So the names of all entries that citations
+connect are pooled once, and within a pool they are joined on shared text instead of paired up.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placelink.functions.transliteration import core_key
+from placelink.operators.components import connected_components
 from placelink.operators.skew import lookup, task_count
 from placelink.plans import entries
 from placelink.sources.tables import ParquetFolder, Tables
@@ -19,32 +21,36 @@ from placelink.workspace import concurrently, materialize
 
 MAX_LETTERS = 3
 MIN_CONTEXT = 4
-MIN_LINKS = 2
+MIN_PLACES = 2
 
 
-def spelling_rules(tables: Tables, min_links: int = MIN_LINKS) -> DataFrame:
-    """Rules that ``letters`` may be written as ``stands_for``, each seen in at least ``min_links``.
+def spelling_rules(tables: Tables, min_places: int = MIN_PLACES) -> DataFrame:
+    """Rules that ``letters`` may be written as ``stands_for``, each seen at ``min_places`` or more.
 
     ``kind`` is ``spelling`` for names that differ in one spot (``ph`` and ``f``), and ``script``
     for a letter without transliteration and its Latin counterpart. ``share`` is the rule's part of
     all the evidence on its ``letters``; the examples are two names that show it.
     """
-    links = materialize(entries.known_links(tables))
+    record, place = F.expr("'dnb:' || dnb_id"), F.expr("'gaz:' || gaz_id")
+    pools = connected_components(entries.known_links(tables).select(record, place).toDF("a", "b"))
     named = [
-        lookup(entries.record_names(tables), links.select("dnb_id").distinct(), "dnb_id"),
-        lookup(entries.place_names(tables), links, "gaz_id"),
+        lookup(names.select(node.alias("node"), "name", *keep), pools, "node").drop("node")
+        for names, node, keep in (
+            (entries.record_names(tables), record, []),
+            (entries.place_names(tables), place, ["gaz_id"]),
+        )
     ]
     keyed = [names.withColumn("key", core_key("name")).drop("name").distinct() for names in named]
     records, places = concurrently(tables.spark, [partial(materialize, keys) for keys in keyed])
 
     evidence = _one_spot_differences(records, places).unionByName(_facing_letters(records, places))
     rules = evidence.groupBy("kind", "letters", "stands_for").agg(
-        F.count_distinct("dnb_id", "gaz_id").alias("n_links"),
+        F.count_distinct("gaz_id").alias("n_places"),
         F.min(F.struct("record_example", "place_example")).alias("examples"),
     )
-    totals = rules.groupBy("kind", "letters").agg(F.sum("n_links").alias("total"))
-    return lookup(rules.where(F.col("n_links") >= min_links), totals, ["kind", "letters"]).selectExpr(
-        "kind", "letters", "stands_for", "n_links", "n_links / total AS share", "examples.*"
+    totals = rules.groupBy("kind", "letters").agg(F.sum("n_places").alias("total"))
+    return lookup(rules.where(F.col("n_places") >= min_places), totals, ["kind", "letters"]).selectExpr(
+        "kind", "letters", "stands_for", "n_places", "n_places / total AS share", "examples.*"
     )
 
 
@@ -67,7 +73,7 @@ def _one_spot_differences(records: DataFrame, places: DataFrame) -> DataFrame:
             .where(F.col(side).rlike(r"\A\p{L}+\z"))
         )
 
-    both = gaps(records, "record").join(gaps(places, "place").hint("merge"), ["dnb_id", "context"])
+    both = gaps(records, "record").join(gaps(places, "place").hint("merge"), ["component", "context"])
     ordered = both.where("record != place").selectExpr(
         "*",
         "greatest((length(record), record AS text), (length(place), place AS text)).text AS letters",
@@ -98,7 +104,7 @@ def _facing_letters(records: DataFrame, places: DataFrame) -> DataFrame:
             .where(f"{side} = highest")
         )
 
-    both = lookup(letters(places, "place"), letters(records, "record"), ["dnb_id", "size", "pos"])
+    both = lookup(letters(places, "place"), letters(records, "record"), ["component", "size", "pos"])
     facing = both.where("record_is_latin != place_is_latin").selectExpr(
         "*", "greatest(record, place) AS letters", "least(record, place) AS stands_for"
     )
@@ -106,7 +112,7 @@ def _facing_letters(records: DataFrame, places: DataFrame) -> DataFrame:
 
 
 def _as_evidence(rows: DataFrame, kind: str) -> DataFrame:
-    columns = ["letters", "stands_for", "dnb_id", "gaz_id", "record_example", "place_example"]
+    columns = ["letters", "stands_for", "gaz_id", "record_example", "place_example"]
     return rows.select(F.lit(kind).alias("kind"), *columns)
 
 

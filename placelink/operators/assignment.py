@@ -10,6 +10,7 @@ ones are worn down by passes that choose everything whose turn is certain, until
 from __future__ import annotations
 
 import heapq
+import math
 from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
@@ -25,49 +26,69 @@ from placelink.operators.components import connected_components
 from placelink.operators.homonyms import GroupedMatches
 from placelink.operators.numbering import number_rows
 from placelink.operators.skew import first_per_group, flag, lookup
-from placelink.workspace import materialize, materialize_with
+from placelink.workspace import concurrently, materialize, materialize_with
 
 # Edges plus members of the largest component that one task settles by itself.
 MAX_COMPONENT_ROWS = 500_000
 
-_PASSES_PER_SPLIT = 3
+# Passes that choose one pair per seed are cheap, and go on while they leave at most this share.
+_WORTHWHILE_SHRINK = 0.85
+
 _ROWS_PER_BATCH = 10_000
 _SIDES = ("left", "right")
 _OTHER = {"left": "right", "right": "left"}
+_FIRSTS = ["left_first", "right_first", "score"]
 _CHOSEN = ["left_member", "right_member", "score"]
 
 
 def greedy_assignment(matches: GroupedMatches) -> DataFrame:
     """The chosen candidates: ``left_member``, ``right_member`` and ``score``."""
-    chosen = []
+    chosen, n_edges = [], matches.edges.count()
+
+    def take(choices: DataFrame) -> tuple[GroupedMatches, int]:
+        chosen.append(materialize(choices))
+        free = [getattr(matches, s).join(chosen[-1], f"{s}_member", "left_anti") for s in _SIDES]
+        free = concurrently(choices.sparkSession, [partial(materialize, rows) for rows in free])
+        return _among(*free, matches.edges)
+
     while True:
+        n_before = math.inf
+        while MAX_COMPONENT_ROWS / 2 < n_edges < _WORTHWHILE_SHRINK * n_before:
+            n_before = n_edges
+            matches, n_edges = take(_seeds(_best_edges(matches)).select(*_FIRSTS).toDF(*_CHOSEN))
+
         rows, seen = materialize_with(_by_component(matches), large=F.expr("count_if(NOT fits)"))
         chosen.append(_settle_in_tasks(rows.where("fits")))
         if not seen["large"]:
             return reduce(DataFrame.union, chosen)
+
         large = rows.where("NOT fits")
         members = [large.select(f"{s}_group", f"{s}_member").dropna() for s in _SIDES]
-        matches = _among(*members, large.where("score IS NOT NULL"))
-        for _ in range(_PASSES_PER_SPLIT):
-            chosen.append(materialize(_certain_choices(matches)))
-            free = [
-                materialize(getattr(matches, side).join(chosen[-1], f"{side}_member", "left_anti"))
-                for side in _SIDES
-            ]
-            matches = _among(*free, matches.edges)
-            if matches.edges.isEmpty():
-                break
+        matches, _ = _among(*members, large.where("score IS NOT NULL"))
+        matches, n_edges = take(_certain_choices(matches))
 
 
-def _among(left: DataFrame, right: DataFrame, edges: DataFrame) -> GroupedMatches:
-    """The edges between groups that still have members, with their present sizes and firsts."""
+def _among(left: DataFrame, right: DataFrame, edges: DataFrame) -> tuple[GroupedMatches, int]:
+    """The matches between the groups that still have members, and the number of their edges."""
     edges = edges.select("left_group", "right_group", "score")
     for side, members in zip(_SIDES, (left, right)):
         groups = members.groupBy(f"{side}_group").agg(
             F.count("*").alias(f"{side}_size"), F.min(f"{side}_member").alias(f"{side}_first")
         )
         edges = lookup(edges, groups, f"{side}_group")
-    return GroupedMatches(left, right, materialize(edges))
+    edges, seen = materialize_with(edges, size=F.count("*"))
+    return GroupedMatches(left, right, edges), seen["size"]
+
+
+def _best_edges(matches: GroupedMatches) -> dict[str, DataFrame]:
+    """For either side, each group's edge of the best rank."""
+    rank = [F.desc("score"), "left_first", "right_first"]
+    return {side: first_per_group(matches.edges, [f"{side}_group"], rank) for side in _SIDES}
+
+
+def _seeds(best: dict[str, DataFrame]) -> DataFrame:
+    """The edges that are the best of both their groups. Their two first members get each other."""
+    return best["left"].join(best["right"], ["left_group", "right_group"], "left_semi")
 
 
 def _by_component(matches: GroupedMatches) -> DataFrame:
@@ -138,16 +159,14 @@ def _settle_tie(partners: dict, free_left: dict, free_right: dict) -> Iterator[t
 
 
 def _certain_choices(matches: GroupedMatches) -> DataFrame:
-    """Choose every edge that is the best of both its groups, and the ties that line up behind it.
+    """Choose at every seed not one pair, but all the ties that line up behind it.
 
-    Such an edge starts a *block*: all groups that tie for either of its ends. As long as they have
+    A seed starts a *block*: all groups that tie for either of its ends. As long as they have
     no other partners as good, the n-th left member of a block gets its n-th right member. So any
     number of homonyms is settled in one pass instead of one pair per pass.
     """
-    rank = [F.desc("score"), "left_first", "right_first"]
-    best = {s: materialize(first_per_group(matches.edges, [f"{s}_group"], rank)) for s in _SIDES}
-    mutual = best["left"].join(best["right"], ["left_group", "right_group"], "left_semi")
-    seeds = materialize(mutual.withColumn("block", F.col("left_group")))
+    best = {side: materialize(edges) for side, edges in _best_edges(matches).items()}
+    seeds = materialize(_seeds(best).withColumn("block", F.col("left_group")))
 
     def at_seed(edges: DataFrame, side: str) -> DataFrame:
         """The groups of one side whose given edges tie with a seed at its other end."""

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,9 +28,16 @@ from placelink.workspace import materialize, materialize_with
 # Keys per side of a tile. Tiles of keys that begin alike are smaller, as far more of their pairs
 # have to be scored.
 TILE_SIDE = 32_768
-_LAST_TIER_DIVISOR = 4
+_LAST_TIER_DIVISOR = 12
 
-_KEY_PAIRS_PER_TASK = 1e9
+# An input is broadcast to the pairs only if its counted size, with room for ids, stays below this.
+MAX_BROADCAST_BYTES = 32 << 20
+_ROW_BYTES = "(octet_length(key) + 64)"
+
+# Tiles differ in work, so tasks stay short until there are several waves of them to even out.
+_KEY_PAIRS_PER_SHORT_TASK = 2e8
+_KEY_PAIRS_PER_TASK = 5e9
+_WAVES = 6
 _KEYS_PER_TASK = 100_000
 
 # Each further symbol per signature shuffles more rows to test fewer pairs, which pays from these
@@ -61,24 +69,45 @@ class Search:
     max_skips: int | None = None
 
 
+class InputSizes(NamedTuple):
+    """What the join learns about its inputs while it reduces them to distinct keys."""
+
+    left_keys: int
+    right_keys: int
+    left_bytes: int
+    right_bytes: int
+    most_rows_per_key: int
+    most_keys_per_initial: int
+
+    @property
+    def keys(self) -> int:
+        return self.left_keys + self.right_keys
+
+    @property
+    def pairs(self) -> int:
+        return self.left_keys * self.right_keys
+
+
 @dataclass(frozen=True)
 class SimilarKeys:
     """Each distinct pair of similar keys once: ``left_key``, ``right_key`` and ``score``."""
 
     pairs: DataFrame
     within: tuple[str, ...]
-    has_hot_key: bool
+    sizes: InputSizes
 
     def with_rows(self, left: DataFrame, right: DataFrame) -> DataFrame:
         """Repeat each pair for all left and right rows with its keys, and add their columns."""
-        pairs = self.pairs
-        for rows, key in ((left, "left_key"), (right, "right_key")):
-            rows, on = rows.where("key != ''").withColumnRenamed("key", key), [*self.within, key]
-            if self.has_hot_key:
-                pairs = skew.fanout_join(materialize(pairs), rows, on)
-            else:
-                pairs = pairs.join(rows, on)
-        return pairs
+        pairs = self._attach(self.pairs, left, "left_key", self.sizes.left_bytes)
+        return self._attach(pairs, right, "right_key", self.sizes.right_bytes)
+
+    def _attach(self, pairs: DataFrame, rows: DataFrame, key: str, n_bytes: int) -> DataFrame:
+        """Choose the join here: Spark cannot estimate the pairs, and might try to broadcast them."""
+        rows, on = rows.where("key != ''").withColumnRenamed("key", key), [*self.within, key]
+        if self.sizes.most_rows_per_key > 2 * skew.FANOUT_TILE_SIDE:
+            return skew.fanout_join(materialize(pairs), rows, on)
+        strategy = "broadcast" if n_bytes <= MAX_BROADCAST_BYTES else "merge"
+        return skew.lookup(pairs, rows.hint(strategy), on)
 
 
 def similarity_join(left: DataFrame, right: DataFrame, search: Search) -> DataFrame:
@@ -95,17 +124,19 @@ def similar_keys(left: DataFrame, right: DataFrame, search: Search) -> SimilarKe
     within = list(search.within)
     keys, seen = materialize_with(
         _distinct_keys(left, right, search),
-        n_left=F.expr("count_if(n_left > 0)"),
-        n_right=F.expr("count_if(n_right > 0)"),
-        most_rows=F.expr("coalesce(max(greatest(n_left, n_right)), 0)"),
+        left_keys=F.expr("count_if(n_left > 0)"),
+        right_keys=F.expr("count_if(n_right > 0)"),
+        left_bytes=F.expr(f"coalesce(sum(n_left * {_ROW_BYTES}), 0)"),
+        right_bytes=F.expr(f"coalesce(sum(n_right * {_ROW_BYTES}), 0)"),
+        most_rows_per_key=F.expr("coalesce(max(greatest(n_left, n_right)), 0)"),
+        most_keys_per_initial=F.expr("coalesce(get(approx_top_k(ascii(key), 1, 256), 0).count, 0)"),
     )
-    n_left, n_right = seen["n_left"], seen["n_right"]
+    sizes = InputSizes(**seen)
     steps = _DEEPER_FROM if search.max_skips is None else _DEEPER_FROM_IF_LOSSY
-    depth = search.depth or 1 + sum(n_left * n_right > step * (n_left + n_right) for step in steps)
+    depth = search.depth or 1 + sum(sizes.pairs > step * sizes.keys for step in steps)
     scheme = SignatureScheme(search.measure, search.threshold, depth, search.max_skips)
-    tiles = _tiles(keys, scheme, within, n_left, n_right)
-    pairs = _scored_pairs(tiles, scheme, within, search.ordered)
-    return SimilarKeys(pairs, search.within, seen["most_rows"] > skew.FANOUT_TILE_SIDE)
+    pairs = _scored_pairs(_tiles(keys, sizes, scheme, within), scheme, within, search.ordered)
+    return SimilarKeys(pairs, search.within, sizes)
 
 
 def _distinct_keys(left: DataFrame, right: DataFrame, search: Search) -> DataFrame:
@@ -123,14 +154,15 @@ def _demands(rows: DataFrame) -> list[str]:
     return [name for name in rows.columns if name == "at_least"]
 
 
-def _tiles(
-    keys: DataFrame, scheme: SignatureScheme, within: list[str], n_left: int, n_right: int
-) -> DataFrame:
+def _tiles(keys: DataFrame, sizes: InputSizes, scheme: SignatureScheme, within: list[str]) -> DataFrame:
     """The keys, copied to their tiles, with each tile in one piece in one partition."""
     spark = keys.sparkSession
     bucket = [*within, "signature"]
-    may_overflow = max(n_left, n_right) > TILE_SIDE
-    key_tasks = (n_left + n_right) / _KEYS_PER_TASK
+    may_overflow = (
+        max(sizes.left_keys, sizes.right_keys) > TILE_SIDE
+        or sizes.most_keys_per_initial > 2 * TILE_SIDE / _LAST_TIER_DIVISOR
+    )
+    key_tasks = sizes.keys / _KEYS_PER_TASK
     if may_overflow:
         keys = keys.repartition(skew.task_count(spark, key_tasks), "key")
     rows = (
@@ -140,15 +172,13 @@ def _tiles(
     )
     if may_overflow:
         divisor = F.when(scheme.is_last_tier(F.col("signature")), _LAST_TIER_DIVISOR).otherwise(1)
-        grids, hot = materialize_with(
-            skew.hot_key_grids(rows, bucket, TILE_SIDE / divisor), buckets=F.count("*")
-        )
-        if hot["buckets"] <= skew.MAX_BROADCAST_GRIDS:
-            grids = F.broadcast(grids)
+        grids, _ = skew.hot_key_grids(rows, bucket, TILE_SIDE / divisor)
         rows = skew.assign_tiles(rows, bucket, grids, F.col("is_left"))
     else:
         rows = rows.withColumn("tile", F.xxhash64(*bucket))
-    tasks = skew.task_count(spark, key_tasks + n_left * n_right / _KEY_PAIRS_PER_TASK)
+    cores = spark.sparkContext.defaultParallelism
+    short_tasks = min(sizes.pairs / _KEY_PAIRS_PER_SHORT_TASK, _WAVES * cores)
+    tasks = skew.task_count(spark, max(short_tasks, sizes.pairs / _KEY_PAIRS_PER_TASK, key_tasks))
     return rows.repartition(tasks, "tile").sortWithinPartitions("tile")
 
 

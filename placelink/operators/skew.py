@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 
 from placelink.workspace import materialize_with
 
-FANOUT_TILE_SIDE = 512
+FANOUT_TILE_SIDE = 256
+
+# A key with no more rows than this on one side makes about as much output as it has input.
+_FEW_ROWS = 4
 
 # A grid is three integers, so this many of them take a few tens of MB.
 MAX_BROADCAST_GRIDS = 1_000_000
 
-_OUTPUT_ROWS_PER_TASK = 5_000_000
+_OUTPUT_ROWS_PER_TASK = 2_000_000
 _MAX_TASKS = 200_000
 
 
@@ -64,48 +67,60 @@ def fanout_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFra
     The output of such a key is the product of its row counts, which adaptive execution cannot see
     from the bytes shuffled. So the keys are counted first, which reads both inputs once more, and
     hot ones are salted into tiles that are spread over as many tasks as the output needs.
+    Rows are salted by their content, so inputs with repeated rows should keep their row ids.
     """
     left, right = (rows.dropna(subset=list(on)) for rows in (left, right))
     sides = left.select(*on, F.lit(True).alias("is_left")).union(right.select(*on, F.lit(False)))
-    grids, hot = materialize_with(
-        hot_key_grids(sides, on, F.lit(FANOUT_TILE_SIDE)),
-        keys=F.count("*"),
-        pairs=F.sum(F.col("n_left").cast("double") * F.col("n_right")),
-    )
-    if not hot["keys"]:
-        return left.join(right, list(on))
-    if hot["keys"] <= MAX_BROADCAST_GRIDS:
-        grids = F.broadcast(grids)
-    tasks = task_count(left.sparkSession, hot["pairs"] / _OUTPUT_ROWS_PER_TASK)
-    keys = [*on, "tile"]
-
-    def tiled(rows: DataFrame, is_left: bool) -> DataFrame:
-        bundles = assign_tiles(_bundled(rows), on, grids, F.lit(is_left)).repartition(tasks, *keys)
-        return bundles.selectExpr(*rows.columns, "tile", "explode(sequence(1, _size)) AS _n").drop("_n")
-
-    return tiled(left, True).join(tiled(right, False).hint("merge"), keys).drop("tile")
+    pairs = F.col("n_left").cast("double") * F.col("n_right")
+    multiplies = (F.least("n_left", "n_right") > _FEW_ROWS) & (pairs > FANOUT_TILE_SIDE**2)
+    grids, hot_pairs = hot_key_grids(sides, on, F.lit(FANOUT_TILE_SIDE), multiplies)
+    if not hot_pairs:
+        return lookup(left, right, on)
+    tasks, keys = task_count(left.sparkSession, hot_pairs / _OUTPUT_ROWS_PER_TASK), [*on, "tile"]
+    left = assign_tiles(left, on, grids, F.lit(True)).repartition(tasks, *keys)
+    right = assign_tiles(right, on, grids, F.lit(False)).repartition(tasks, *keys)
+    return left.join(right.hint("merge"), keys).drop("tile")
+
+
+def shared_values(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
+    """Each pair once for every value that both its ends hold.
+
+    ``left`` and ``right`` have one end's column, then the same value columns, and no repeats.
+    A pair is expanded by the values of whichever end has fewer and checked against the other, so
+    an end with a great many values or pairs is never multiplied by the other kind.
+    """
+    ends, values = [left.columns[0], right.columns[0]], left.columns[1:]
+    pairs = pairs.select(*ends)
+    for end, held in zip(ends, (left, right)):
+        pairs = lookup(pairs, held.groupBy(end).agg(F.count("*").alias(f"n_{end}")), end)
+    from_left = F.col(f"n_{ends[0]}") <= F.col(f"n_{ends[1]}")
 
+    def check(chosen: Column, fewer: DataFrame, more: DataFrame) -> DataFrame:
+        expanded = lookup(pairs.where(chosen), fewer, fewer.columns[0])
+        return lookup(expanded, more, more.columns, "left_semi").select(*ends, *values)
 
-def _bundled(rows: DataFrame) -> DataFrame:
-    """Equal rows as numbered bundles of ``_size`` copies, so that they too can be told apart."""
-    size = FANOUT_TILE_SIDE // 16 + 1
-    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    bundles = counted.selectExpr("*", f"explode(sequence(0L, _copies - 1, {size}L)) AS _offset")
-    return bundles.selectExpr(*rows.columns, "_offset", f"least(_copies - _offset, {size}) AS _size")
+    return check(from_left, left, right).union(check(~from_left, right, left))
 
 
-def hot_key_grids(rows: DataFrame, on: Sequence[str], tile_side: Column) -> DataFrame:
-    """For each key with more left or right rows than a tile holds, the grid of tiles it needs."""
+def hot_key_grids(
+    rows: DataFrame, on: Sequence[str], tile_side: Column, only_if: Column | bool = True
+) -> tuple[DataFrame, float]:
+    """The grid of tiles for each key with more left or right rows than one holds, and their pairs."""
     sizes = rows.groupBy(*on).agg(
         F.expr("count_if(is_left) AS n_left"), F.expr("count_if(NOT is_left) AS n_right")
     )
-    return sizes.where(F.greatest("n_left", "n_right") > tile_side).select(
-        F.xxhash64(*on).alias("_grid"),
-        F.ceil(F.col("n_left") / tile_side).alias("_grid_rows"),
-        F.ceil(F.col("n_right") / tile_side).alias("_grid_columns"),
-        "n_left",
-        "n_right",
+    grids, hot = materialize_with(
+        sizes.where((F.greatest("n_left", "n_right") > tile_side) & only_if).select(
+            F.xxhash64(*on).alias("_grid"),
+            F.ceil(F.col("n_left") / tile_side).alias("_grid_rows"),
+            F.ceil(F.col("n_right") / tile_side).alias("_grid_columns"),
+            F.expr("double(n_left) * n_right AS pairs"),
+        ),
+        keys=F.count("*"),
+        pairs=F.expr("coalesce(sum(pairs), 0)"),
     )
+    grids = grids.drop("pairs")
+    return F.broadcast(grids) if hot["keys"] <= MAX_BROADCAST_GRIDS else grids, hot["pairs"]
 
 
 def assign_tiles(rows: DataFrame, on: Sequence[str], grids: DataFrame, is_left: Column) -> DataFrame:
@@ -114,8 +129,7 @@ def assign_tiles(rows: DataFrame, on: Sequence[str], grids: DataFrame, is_left:
     A left row is copied to all tiles in one row of its key's grid, a right row to all in one
     column. The choice depends on the row's content only, so a task that is run again repeats it.
     """
-    shapes = grids.select("_grid", "_grid_rows", "_grid_columns")
-    gridded = rows.withColumn("_grid", F.xxhash64(*on)).join(shapes, "_grid", "left")
+    gridded = rows.withColumn("_grid", F.xxhash64(*on)).join(grids, "_grid", "left")
     n_rows, n_columns = (F.coalesce(n, F.lit(1)) for n in ("_grid_rows", "_grid_columns"))
     lines = F.when(is_left, n_rows).otherwise(n_columns)
     copies = F.when(is_left, n_columns).otherwise(n_rows)

@@ -65,6 +65,7 @@ class _TileRun:
         if "at_least" in rows.column_names:
             self.threshold = rows["at_least"].to_numpy()
         self.head = [self.texts.at(position).astype(np.int32) for position in range(MAX_PREFIX)]
+        self.head_bytes = [characters.astype(np.uint8) for characters in self.head]
 
         self.tier, self.n_picked, last_picked = scheme.decode(rows["signature"].to_numpy())
         words = _words(key_bits(self.texts, self.tier))
@@ -86,22 +87,31 @@ class _TileRun:
     def _test_bitmaps(self, left: np.ndarray, right: np.ndarray) -> Iterator[Pairs]:
         """Test left keys of one length and threshold, best first, against right keys by length."""
         tier = self.tier[left[0]]
-        prefix = tier if tier < self.scheme.depth else MAX_PREFIX
-        needed = self._needed(left[0], right, prefix)
-        able = self.most_shared[right] >= needed
-        right, needed = right[able], needed[able]
-        bits_needed = (needed - self.granted[right]).clip(min=0).astype(np.uint8)
-        low, high = self.ahead[0][right], self.ahead[1][right]
-        use_low = low.any()
-        reach = np.searchsorted(needed, self.most_shared[left], side="right")
+        prefixes = np.arange(tier, tier + 1 if tier < self.scheme.depth else MAX_PREFIX + 1)
+        needed = self._needed(left[0], right, prefixes[:, None])
+        able = np.flatnonzero(self.most_shared[right] >= needed[-1])
+        right, needed = right[able], needed[:, able]
+        reach = np.searchsorted(needed[-1], self.most_shared[left], side="right")
+
+        bits_needed = np.clip(needed - self.granted[right], 0, N_BITS - 1).astype(np.uint8)
+        words = [(word, word[right]) for word in self.ahead if word[left].any()]
+        # In the last tier, each further character of common prefix counts as so many bits.
+        bonuses = [
+            (self.head_bytes[position], self.head_bytes[position][right], bonus)
+            for position, bonus in zip(prefixes, bits_needed[:-1] - bits_needed[1:])
+        ]
         first = 0
         while first < len(left) and (end := reach[first]):
             rows = left[first : first + _TESTS_PER_STEP // end + 1]
-            common = np.bitwise_count(self.ahead[1][rows, None] & high[:end])
-            if use_low:
-                common += np.bitwise_count(self.ahead[0][rows, None] & low[:end])
-            row, column = np.divmod(np.flatnonzero(common >= bits_needed[:end]), end)
-            yield rows[row], right[column]
+            common, unbroken = np.zeros((len(rows), end), np.uint8), np.uint8(1)
+            for own, others in words:
+                common += np.bitwise_count(own[rows, None] & others[:end])
+            for own, others, bonus in bonuses:
+                unbroken = unbroken & (own[rows, None] == others[:end]).view(np.uint8)
+                common += unbroken * bonus[:end]
+            hits = np.flatnonzero(common >= bits_needed[0, :end])
+            row = hits // end
+            yield rows[row], right[hits - row * end]
             first += len(rows)
 
     def first_meetings(self, left: np.ndarray, right: np.ndarray, ordered: bool) -> Pairs:

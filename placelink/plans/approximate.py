@@ -12,7 +12,7 @@ from placelink.functions.jaro_winkler import MAX_PREFIX, jaro_winkler
 from placelink.functions.scores import percent_reached
 from placelink.operators.similarity_join import Search, similar_keys, similarity_join
 from placelink.operators.skew import first_per_group, lookup, task_count, top_per_group
-from placelink.plans.entries import union_all
+from placelink.plans.entries import one_row_each, union_all
 from placelink.plans.matching import KINDS, META, NAMES, MatchKind, all_keys, keyed_rows
 from placelink.schemas import NAME_COLUMNS
 from placelink.sources.tables import ParquetFolder, Tables
@@ -110,7 +110,7 @@ def estimated_volume(
 
 def key_profile(tables: Tables) -> DataFrame:
     """Per name table, from one pass with sketches: the number, variety and lengths of its keys."""
-    every_table = tables.spark.range(1).select(F.explode(F.lit(list(NAME_COLUMNS))).alias("table_name"))
+    every_table = one_row_each(tables.spark, "table_name", NAME_COLUMNS)
     keys = all_keys(tables).where("name_key != ''").selectExpr("*", "length(name_key) AS length")
     sketched = union_all([keys, every_table]).groupBy("table_name").agg(
         F.count("name_key").alias("n_keys"),

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from placelink.operators.chains import chain_ends
 from placelink.operators.components import connected_components
 from placelink.operators.similarity_join import Search, similar_keys, similarity_join
-from placelink.operators.skew import lookup
+from placelink.operators.skew import lookup, shared_values
 from placelink.plans import entries
 from placelink.plans.entries import union_all
 from placelink.sources.tables import ParquetFolder, Tables
 from placelink.workspace import materialize
 
+OUTSIDE_IDS = ("owl_geonames", "owl_loc", "owl_viaf", "owl_wikidata")
+
 
 def probable_duplicates(tables: Tables, threshold: float = 0.9) -> DataFrame:
     """Pairs of places with similar preferred titles, and whether they also share an identifier."""
@@ -34,13 +36,26 @@ def probable_duplicates(tables: Tables, threshold: float = 0.9) -> DataFrame:
     )
     of_a, of_b = (identifiers.withColumnRenamed("gaz_id", end) for end in ("gaz_id_a", "gaz_id_b"))
     shared = (
-        lookup(lookup(pairs, of_a, "gaz_id_a"), of_b, of_b.columns, "left_semi")
+        shared_values(pairs, of_a, of_b)
         .groupBy("gaz_id_a", "gaz_id_b")
         .agg(F.expr("bool_or(is_gnd) AS same_gnd"), F.expr("bool_or(NOT is_gnd) AS same_geonames"))
     )
     return pairs.join(shared, ["gaz_id_a", "gaz_id_b"], "left").fillna(False)
 
 
+def records_sharing_ids(tables: Tables) -> DataFrame:
+    """The records that hold another catalogue's id together with others, grouped transitively."""
+    ids = ", ".join(f"'{column} ' || nullif(string({column}), '')" for column in OUTSIDE_IDS)
+    held = tables["dnb_meta"].selectExpr("'dnb:' || dnb_id AS a", f"explode(array({ids})) AS b")
+    described = _with_component_figures(
+        entries.first_rows(tables, "dnb_meta").selectExpr("'dnb:' || dnb_id AS node", "*"),
+        held,
+        F.min("dnb_id").alias("first_id"),
+        F.count("*").alias("n_records"),
+    )
+    return described.where("n_records > 1").select("dnb_id", "pref_name", "first_id", "n_records")
+
+
 def connected_entries(tables: Tables) -> DataFrame:
     """Every entry with its cluster: all that cited ids, pointers and outside ids connect it to.
 
@@ -109,6 +124,11 @@ def duplicate_places(spark: SparkSession, data_dir: str) -> DataFrame:
     return probable_duplicates(ParquetFolder(spark, data_dir))
 
 
+def duplicate_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that probably describe one place, since other catalogues give them one id."""
+    return records_sharing_ids(ParquetFolder(spark, data_dir))
+
+
 def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the records and places that are connected over any number of steps."""
     return connected_entries(ParquetFolder(spark, data_dir))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placelink.functions.transliteration import name_key
@@ -23,6 +23,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def one_row_each(spark: SparkSession, column: str, values: Iterable) -> DataFrame:
+    """Rows to add before grouping by ``column``, so that groups without data show up too."""
+    return spark.sql("SELECT 1").select(F.explode(F.lit(list(values))).alias(column))
+
+
 def place_ids(tables: Tables) -> DataFrame:
     return tables["gaz_meta"].select("gaz_id").distinct()
 

@@ -12,6 +12,7 @@ from placelink.functions.transliteration import link_key, name_key
 from placelink.operators.homonyms import grouped_matches, partners_by_key
 from placelink.operators.skew import fanout_join, first_per_group, flag, lookup
 from placelink.plans import entries
+from placelink.plans.citations import resolved_citations
 from placelink.plans.entries import union_all
 from placelink.sources.exports import write_csv, write_json
 from placelink.sources.store import working_store
@@ -29,11 +30,16 @@ EXPORT_CONTEXTS = {"dnb_id": "GND-ID", "owl_loc": "loc", "owl_viaf": "viaf", "ow
 
 def identifier_links(tables: Tables) -> DataFrame:
     """Every combination of a record row, a citation of its id and a row of the citing place."""
-    records = tables["dnb_meta"].selectExpr("dnb_id", "owl_gnd AS dnb_owl_gnd", "pref_name AS dnb_name")
-    cited = tables["gaz_ident_gnd"].selectExpr("gnd_id AS dnb_id", "gaz_id")
-    places = tables["gaz_meta"].selectExpr("gaz_id", "pref_title AS gaz_name")
-    links = fanout_join(fanout_join(records, cited, ["dnb_id"]), places, ["gaz_id"])
-    return links.selectExpr(*records.columns, "dnb_id AS gaz_gnd_id", "gaz_name")
+    records = tables["dnb_meta"].selectExpr("id AS record_row", "dnb_id", "owl_gnd", "pref_name")
+    cited = tables["gaz_ident_gnd"].selectExpr("id AS citation_row", "gnd_id AS dnb_id", "gaz_id")
+    places = tables["gaz_meta"].selectExpr("id AS place_row", "gaz_id", "pref_title")
+    return fanout_join(fanout_join(records, cited, ["dnb_id"]), places, ["gaz_id"]).selectExpr(
+        "dnb_id",
+        "owl_gnd AS dnb_owl_gnd",
+        "pref_name AS dnb_name",
+        "dnb_id AS gaz_gnd_id",
+        "pref_title AS gaz_name",
+    )
 
 
 def geonames_links(tables: Tables) -> DataFrame:
@@ -53,35 +59,6 @@ def name_key_links(tables: Tables) -> DataFrame:
     )
 
 
-def resolved_citations(tables: Tables) -> DataFrame:
-    """Each citation with its ``status`` and, if that is certain, the record that it means today.
-
-    An id that is not current is ``superseded`` if exactly one record claims it, as a same-as
-    pointer or an old number, ``ambiguous`` if several do, and ``unknown`` if none does.
-    """
-    records = tables["dnb_meta"]
-    mentions = union_all(
-        [
-            records.selectExpr("dnb_id AS gnd_id", "true AS current"),
-            records.selectExpr("owl_gnd AS gnd_id", "dnb_id AS claimant"),
-            entries.with_record_id(tables, "dnb_old_auth").selectExpr("gnd_id", "dnb_id AS claimant"),
-        ]
-    )
-    status = """CASE WHEN bool_or(current) THEN 'current'
-                     WHEN min(claimant) = max(claimant) THEN 'superseded'
-                     ELSE 'ambiguous' END AS status"""
-    meanings = mentions.where("gnd_id != ''").groupBy("gnd_id").agg(
-        F.expr(status), F.min("claimant").alias("claimant")
-    )
-    return lookup(tables["gaz_ident_gnd"], meanings, "gnd_id", "left").selectExpr(
-        "id",
-        "gaz_id",
-        "gnd_id",
-        "coalesce(status, if(gnd_id != '', 'unknown', 'blank')) AS status",
-        "CASE status WHEN 'current' THEN gnd_id WHEN 'superseded' THEN claimant END AS dnb_id",
-    )
-
-
 def concordance(tables: Tables) -> DataFrame:
     """For each place, the records that its strongest kind of evidence points at.
 
@@ -215,11 +192,6 @@ def link_by_name_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return name_key_links(ParquetFolder(spark, data_dir))
 
 
-def resolve_cited_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolve each id that a place cites to today's record."""
-    return resolved_citations(ParquetFolder(spark, data_dir))
-
-
 def tiered_concordance(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build the concordance from places to records, and keep it as the store's table of that name."""
     store = working_store(spark, output, data_dir)

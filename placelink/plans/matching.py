@@ -9,10 +9,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placelink.functions.edit_distances import all_distances
 from placelink.functions.measures import JARO_WINKLER, LEVENSHTEIN, Measure
 from placelink.functions.scores import DEFAULT_THRESHOLD
 from placelink.functions.transliteration import core_key, name_key
 from placelink.operators.similarity_join import Search, similarity_join
+from placelink.operators.skew import lookup
 from placelink.plans.entries import place_names, record_names, union_all
 from placelink.plans.imports import both_dumps, import_dumps
 from placelink.schemas import NAME_COLUMNS, columns_of
@@ -160,6 +162,23 @@ def match_in_parts(
     return len(saved) == n_parts
 
 
+def add_distances(store: Store, kind: MatchKind) -> Snapshot:
+    """Fill in the edit distances of the stored matches, which matching itself leaves null."""
+    current = store.snapshot()
+    matches = stored_matches(current, kind)
+    for table, row_id in zip(kind.inputs, kind.row_ids):
+        matches = lookup(matches, keyed_rows(current, table).toDF(row_id, f"{table}_key"), row_id)
+    measured = matches.withColumns(all_distances(*(f"{table}_key" for table in kind.inputs)))
+    return store.commit(current, overwrite={kind.table: measured.select(*columns_of(kind.table))})
+
+
+def stored_matches(tables: Tables, kind: MatchKind) -> DataFrame:
+    """A match table. One that was never computed must not pass for one without matches."""
+    if kind.table not in tables:
+        raise LookupError(f"there is no {kind.table} yet; run the matching first")
+    return tables[kind.table]
+
+
 def all_name_matches(tables: Tables, threshold: float) -> DataFrame:
     """Records and places that match on any names: their best score and number of similar key pairs."""
     sides = [
@@ -252,6 +271,13 @@ def match_incrementally(spark: SparkSession, data_dir: str, output: str | None =
     return added.with_fields(META.table, "new_side STRING").select(*META.row_ids, "jarow", "new_side")
 
 
+def measure_stored_matches(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The stored preferred-name matches with all five edit distances filled in."""
+    store = working_store(spark, output, data_dir)
+    match_store(store, [META])
+    return add_distances(store, META)[META.table].drop("id")
+
+
 def match_custom_normalizer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preferred names that score at least 0.9 once case and qualifiers are ignored."""
     matches = find_matches(ParquetFolder(spark, data_dir), META, 0.9, normalize=core_key)

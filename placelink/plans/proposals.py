@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placelink.functions import edit_distances
+from placelink.functions.edit_distances import all_distances
 from placelink.functions.scores import DEFAULT_THRESHOLD, name_similarity, percent_reached
 from placelink.functions.transliteration import name_key
 from placelink.operators.skew import top_per_group
@@ -35,6 +35,11 @@ def keyed_pairs(proposals: DataFrame, *columns: str) -> DataFrame:
     return distinct_pairs(proposals, *columns).select("pair_id", *columns, *keys)
 
 
+def measured_pairs(proposals: DataFrame) -> DataFrame:
+    """Each proposal once, with its keys' edit distances. Only those selected are computed."""
+    return keyed_pairs(proposals).withColumns(all_distances("record_key", "place_key"))
+
+
 def score_quantiles(proposals: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Sketched score quantiles of the confirmed, the rejected and the open proposals."""
     review = "CASE WHEN verdict THEN 'confirmed' WHEN NOT verdict THEN 'rejected' ELSE 'open' END"
@@ -68,21 +73,13 @@ def score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_edit_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Levenshtein, optimal string alignment, Damerau-Levenshtein and Hamming distance of each pair."""
-    keys = ("record_key", "place_key")
-    return keyed_pairs(ParquetFolder(spark, data_dir)["candidate_pairs"]).select(
-        "pair_id",
-        F.levenshtein(*keys).alias("leven"),
-        edit_distances.optimal_string_alignment(*keys).alias("osa"),
-        edit_distances.damerau_levenshtein(*keys).alias("dleven"),
-        edit_distances.hamming(*keys).alias("hamm"),
-    )
+    measured = measured_pairs(ParquetFolder(spark, data_dir)["candidate_pairs"])
+    return measured.select("pair_id", "leven", "osa", "dleven", "hamm")
 
 
 def pair_spellcheck_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weighted ``edit`` distance of each pair: 100 per edit, and less for likely slips."""
-    return keyed_pairs(ParquetFolder(spark, data_dir)["candidate_pairs"]).select(
-        "pair_id", edit_distances.spellcheck_distance("record_key", "place_key").alias("edit")
-    )
+    return measured_pairs(ParquetFolder(spark, data_dir)["candidate_pairs"]).select("pair_id", "edit")
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

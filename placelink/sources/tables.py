@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from placelink.files import Location
 from placelink.schemas import DELIVERY_TABLES, SCHEMAS, columns_of
 
-# Deliveries are parsed or scored row by row, which is worth a task for this many compressed bytes.
-# Spark makes tasks of up to the larger size by itself, but never less than a Parquet row group.
-_BYTES_PER_TASK = 1 << 19
+# Spark gives a scan task up to this many bytes, and never less than a Parquet row group.
 _BYTES_PER_SCAN_TASK = 1 << 27
 
+# Deliveries are parsed or scored row by row, which is worth a task for this many stored bytes.
+_DELIVERY_BYTES_PER_TASK = 1 << 18
+
 
 class Tables(Protocol):
     """What the jobs read from: ``tables["gaz_meta"]``. A table that is not there is empty."""
@@ -48,14 +49,24 @@ class ParquetFolder:
         return self.path_of(table) is not None
 
     def __getitem__(self, table: str) -> DataFrame:
+        return self.read(table, _DELIVERY_BYTES_PER_TASK if table in DELIVERY_TABLES else None)
+
+    def read(self, table: str, bytes_per_task: int | None = None) -> DataFrame:
+        """A table. For costly work per row, ``bytes_per_task`` spreads a small one over the cores."""
         path = self.path_of(table)
         rows = read_parquet(self.spark, [path] if path else [], SCHEMAS[table])
-        if path and table in DELIVERY_TABLES:
-            size, cores = Location(self.spark, path).size(), self.spark.sparkContext.defaultParallelism
-            if 2 * _BYTES_PER_TASK <= size < cores * _BYTES_PER_SCAN_TASK:
-                return rows.repartition(min(cores, size // _BYTES_PER_TASK), columns_of(table)[0])
+        tasks = self.tasks_for(table, bytes_per_task) if bytes_per_task else 1
+        if 1 < tasks <= self.spark.sparkContext.defaultParallelism:
+            return rows.repartition(tasks, columns_of(table)[0])
         return rows
 
+    def tasks_for(self, table: str, bytes_per_task: int = _DELIVERY_BYTES_PER_TASK) -> int:
+        """Small tasks while there are cores for them, and as many as a scan has beyond that."""
+        path = self.path_of(table)
+        size = Location(self.spark, path).size() if path else 0
+        small_tasks = min(size // bytes_per_task, self.spark.sparkContext.defaultParallelism)
+        return max(1, small_tasks, size // _BYTES_PER_SCAN_TASK)
+
     def last_ids(self, names: Iterable[str]) -> dict[str, int]:
         return scan_last_ids(self, names)
 

@@ -153,7 +153,7 @@ def test_planted_spelling_rules_are_found(spark, tmp_path):
         gaz_meta=[(n, n, pair[1 - n % 2]) for n, pair in enumerate(names)],
         gaz_ident_gnd=[(n, n // 2, f"{n // 2}-0") for n in range(2 * len(names))],
     )
-    learnt = rows(spelling_rules.learn_spelling_rules(spark, data_dir), "kind", "letters", "stands_for", "n_links", "share")
+    learnt = rows(spelling_rules.learn_spelling_rules(spark, data_dir), "kind", "letters", "stands_for", "n_places", "share")
     assert set(learnt) == {
         *(("spelling", a, b, 3, 1.0) for a, b in changes),
         *(("script", a, b, 2, 1.0) for a, b in zip("تالر", "talr")),
@@ -164,12 +164,12 @@ def test_spelling_rules_hold_for_links_they_were_not_learnt_from(spark, sample_d
     tables = {name: table(sample_dir, name) for name in ("dnb_meta", "dnb_name", "gaz_meta", "gaz_name")}
     citations = table(sample_dir, "gaz_ident_gnd")
 
-    def rules(half: int, min_links: int) -> dict:
+    def rules(half: int, min_places: int) -> dict:
         own = [row for row in citations if row[1] % 2 == half]
         folder = made_up.write_tables(tmp_path / str(half), gaz_ident_gnd=own, **tables)
-        found = spelling_rules.spelling_rules(ParquetFolder(spark, folder), min_links)
+        found = spelling_rules.spelling_rules(ParquetFolder(spark, folder), min_places)
         return set(rows(found.where("kind = 'spelling'"), "letters", "stands_for"))
 
-    well_supported = rules(0, min_links=3)
+    well_supported = rules(0, min_places=3)
     assert len(well_supported) >= 5
-    assert len(well_supported & rules(1, min_links=1)) >= 0.8 * len(well_supported)
+    assert len(well_supported & rules(1, min_places=1)) >= 0.8 * len(well_supported)

@@ -6,7 +6,8 @@ from placelink.plans.matching import META, NAMES
 from placelink.plans.merges import merge_places
 from placelink.sources.store import working_store
 from placelink.sources.tables import ParquetFolder
-from tests.helpers import bag, final_plan, rows
+from tests.brute_force import edit_distance
+from tests.helpers import bag, defined, final_plan, rows
 
 
 @pytest.fixture
@@ -80,3 +81,16 @@ def test_reports_read_stored_scores_with_the_threshold_pushed_down(store):
     plan = final_plan(reports.best_matches(matching.match_store(store, [META]), META, 0.9000004))
     assert "GreaterThanOrEqual(jarow,0.9)" in plan
     assert "Python" not in plan and "Arrow" not in plan
+
+
+def test_stored_matches_can_be_given_their_edit_distances(spark, hostile_dir):
+    keys = {row[:2]: row[2] for row in rows(defined("normalize_names", hostile_dir))}
+    measured = matching.measure_stored_matches(spark, hostile_dir).toArrow()
+    assert bag(measured, *META.row_ids, "jarow") == bag(defined("match_preferred_names", hostile_dir))
+    found = {
+        (keys["dnb_meta", record], keys["gaz_meta", place], *distances)
+        for record, place, *distances in rows(measured, *META.row_ids, "leven", "dleven", "hamm", "edit")
+    }
+    for a, b, leven, dleven, hamm, edit in found:
+        assert (leven, dleven) == (edit_distance(a, b), edit_distance(a, b, "any"))
+        assert (hamm is None, edit == 0) == (len(a) != len(b), a == b)

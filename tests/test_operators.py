@@ -9,7 +9,9 @@ from placelink.operators import assignment, components, numbering, skew
 from placelink.operators.chains import chain_ends
 from placelink.operators.homonyms import grouped_matches
 from placelink.plans.candidates import assign_one_to_one
-from tests import brute_force
+from placelink.plans.links import identifier_links
+from placelink.sources.tables import ParquetFolder
+from tests import brute_force, made_up
 from tests.helpers import bag, defined, final_plan, rows
 
 
@@ -22,13 +24,27 @@ def test_fanout_join_spreads_a_hot_key_over_all_tasks(spark, small_limits):
     assert max(per_task.values()) < 0.45 * per_task.total()
 
 
-def test_fanout_join_spreads_copies_of_one_row(spark, small_limits):
-    left, right = (spark.range(80).selectExpr("id div 80 AS key", f"1 AS {name}") for name in "ab")
-    per_task = bag(skew.fanout_join(left, right, ["key"]).select(F.spark_partition_id()))
+def test_links_between_repeated_rows_are_spread_too(spark, tmp_path, small_limits):
+    data_dir = made_up.write_tables(
+        tmp_path,
+        dnb_meta=[(n, "1-1", "Au") for n in range(80)],
+        gaz_ident_gnd=[(n, 5, "1-1") for n in range(80)],
+        gaz_meta=[(1, 5, "Au")],
+    )
+    per_task = bag(identifier_links(ParquetFolder(spark, data_dir)).select(F.spark_partition_id()))
     assert per_task.total() == 80 * 80
     assert max(per_task.values()) < 0.45 * per_task.total()
 
 
+def test_shared_values_are_found_from_either_end(spark):
+    left = [(a, value) for a in range(6) for value in range(a, 3 * a)]
+    right = [(b, value) for b in range(6) for value in range(2 * b, 9)]
+    pairs = [(a, b) for a in range(7) for b in range(7) if (a + b) % 3]
+    frames = map(spark.createDataFrame, (pairs, left, right), (["a", "b"], ["a", "v"], ["b", "v"]))
+    expected = [(a, b, v) for a, b in pairs for v in range(20) if (a, v) in left and (b, v) in right]
+    assert sorted(rows(skew.shared_values(*frames))) == expected
+
+
 def test_lookup_lets_spark_split_a_hot_key_between_aggregations(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)

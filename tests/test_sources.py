@@ -90,10 +90,8 @@ def test_files_are_read_in_the_order_of_their_names(spark, tmp_path):
 
 @pytest.mark.parametrize("group", [None, "run"])
 def test_written_documents_are_json_in_source_order(spark, tmp_path, tricky_elements, group):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    dump = dump_of(session, tricky_elements).selectExpr("*", "seq div 3 AS run").repartition(3)
-    documents.write_documents(dump, str(tmp_path), group)
+    dump = dump_of(spark, [None, *tricky_elements, "{"]).selectExpr("*", "seq div 3 AS run")
+    documents.write_documents(dump.repartition(3), str(tmp_path), 4, group)
     files = sorted(tmp_path.glob("part-*"))
     items = [item for file in files for item in json.loads(file.read_text(encoding="utf-8"))]
     assert len(files) > 1
