@@ -109,7 +109,9 @@ def _page(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the first entries of one catalogue as a web page."""
     listing = listings.record_listing if options.dnb else listings.place_listing
     title = "Authority records" if options.dnb else "Places"
-    write_html(listing(_stored(spark, options), options.limit), options.output, title, options.stylesheet)
+    write_html(
+        listing(_stored(spark, options), options.limit), options.output, title, options.stylesheet
+    )
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -146,11 +148,15 @@ def _stored(spark: SparkSession, options: argparse.Namespace) -> Snapshot:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="placelink", description="Link places to authority records.")
+    parser = argparse.ArgumentParser(
+        prog="placelink", description="Link places to authority records."
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(run, *paths: str) -> argparse.ArgumentParser:
-        added = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
+        added = commands.add_parser(
+            run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__
+        )
         added.set_defaults(run=run)
         added.add_argument("-v", "--verbose", action="store_true", help="log progress")
         for path in paths:

@@ -29,8 +29,9 @@ def last_with_prefix(uris: str, prefix: str) -> str:
 
 def split_old_number(number: str) -> str:
     """``(prefix)rest`` as ``number``, ``prefix`` and ``gnd_id``; other forms have null parts."""
+    pattern = literal(_OLD_NUMBER)
     prefix, rest = (
-        f"if({number} RLIKE r'{_OLD_NUMBER}', regexp_extract({number}, r'{_OLD_NUMBER}', {n}), NULL)"
-        for n in (1, 2)
+        f"if({number} RLIKE {pattern}, regexp_extract({number}, {pattern}, {group}), NULL)"
+        for group in (1, 2)
     )
     return f"struct({number} AS number, {prefix} AS prefix, {rest} AS gnd_id)"

@@ -41,10 +41,12 @@ class Measure:
     min_overlap: Callable[[ArrayLike, ArrayLike, ArrayLike, ArrayLike], ArrayLike]
     kernel: Callable[[Texts, np.ndarray, np.ndarray], np.ndarray] | None = None
 
-    def needed(self, a: ArrayLike, b: ArrayLike, prefix: ArrayLike, threshold: ArrayLike) -> np.ndarray:
-        """``min_overlap`` in whole characters, one for each element of ``b``."""
+    def needed(
+        self, a: ArrayLike, b: ArrayLike, prefix: ArrayLike, threshold: ArrayLike
+    ) -> np.ndarray:
+        """``min_overlap`` in whole characters, for each element of the broadcast arguments."""
         overlap = self.min_overlap(a, b, prefix, threshold - _ROUNDING_MARGIN)
-        return np.ceil(overlap + np.zeros(np.shape(b))).astype(np.int64)
+        return np.broadcast_to(np.ceil(overlap).astype(np.int64), np.broadcast(a, b, prefix).shape)
 
 
 def _jaro_winkler_overlap(a: ArrayLike, b: ArrayLike, prefix: ArrayLike, threshold: ArrayLike):

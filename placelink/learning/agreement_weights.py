@@ -33,12 +33,14 @@ def agreement_patterns(tables: Tables) -> DataFrame:
         .agg(F.expr("count_if(similar) > 0 AS name"))
     )
     shared = shared_values(pairs, entries.record_geonames(tables), entries.place_geonames(tables))
-    pairs = flag(flag(pairs, entries.citations(tables), pair, "identifier"), shared, pair, "geonames")
+    pairs = flag(
+        flag(pairs, entries.citations(tables), pair, "identifier"), shared, pair, "geonames"
+    )
     return pairs.groupBy(*FEATURES).count()
 
 
 def fit(agrees: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
-    """Each feature's chance of agreement among links and among non-links, and the share of links."""
+    """Each feature's chance of agreement among links and non-links, and the share of links."""
 
     def likelihood(chances: np.ndarray) -> np.ndarray:
         return np.where(agrees, chances, 1 - chances).prod(axis=1)
@@ -57,12 +59,16 @@ def fit(agrees: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 
 def agreement_weights(tables: Tables) -> DataFrame:
     """One row per feature, with its number of agreeing pairs and the fitted values."""
-    patterns = np.array(sorted(agreement_patterns(tables).collect()), np.int64).reshape(-1, len(FEATURES) + 1)
+    patterns = np.array(
+        sorted(agreement_patterns(tables).collect()), np.int64
+    ).reshape(-1, len(FEATURES) + 1)
     agrees, counts = patterns[:, :-1], patterns[:, -1]
     m, u, link_share = fit(agrees, counts)
     shares = np.full_like(m, link_share)
     return tables.spark.createDataFrame(
-        pa.table({"feature": FEATURES, "n_yes": counts @ agrees, "m": m, "u": u, "link_share": shares})
+        pa.table(
+            {"feature": FEATURES, "n_yes": counts @ agrees, "m": m, "u": u, "link_share": shares}
+        )
     )
 
 

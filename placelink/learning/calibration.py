@@ -20,12 +20,16 @@ def calibration(proposals: DataFrame) -> DataFrame:
 
     All that follows the first aggregation works on at most 101 rows.
     """
-    scored = scored_pairs(proposals.where("verdict IS NOT NULL"), "verdict").where("jarow IS NOT NULL")
+    scored = scored_pairs(
+        proposals.where("verdict IS NOT NULL"), "verdict"
+    ).where("jarow IS NOT NULL")
     histogram = scored.groupBy(percent_reached("jarow").alias("score_pct")).agg(
         F.count("*").alias("n_pairs"), F.count_if("verdict").alias("n_true")
     )
     rising, falling = "OVER (ORDER BY score_pct)", "OVER (ORDER BY score_pct DESC)"
-    totals = histogram.selectExpr("*", f"sum(n_pairs) {rising} AS pairs", f"sum(n_true) {rising} AS trues")
+    totals = histogram.selectExpr(
+        "*", f"sum(n_pairs) {rising} AS pairs", f"sum(n_true) {rising} AS trues"
+    )
     spans = totals.selectExpr(
         "*",
         f"collect_list((pairs - n_pairs AS n_pairs, trues - n_true AS n_true)) {rising} AS starts",

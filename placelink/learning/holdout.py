@@ -9,6 +9,6 @@ HOLD_OUT_EVERY = 5
 
 
 def split(labelled: Column) -> Column:
-    """``open`` for unlabelled rows; else ``test`` for every fifth ``gaz_id`` and ``train`` for the rest."""
+    """``open`` if unlabelled; else ``test`` for every fifth ``gaz_id``, ``train`` for the rest."""
     held_out = F.col("gaz_id") % HOLD_OUT_EVERY == 0
     return F.when(labelled & held_out, "test").when(labelled, "train").otherwise("open")

@@ -21,7 +21,9 @@ _BYTES_PER_TASK = 1 << 16
 
 def fit(tagged: DataFrame) -> PipelineModel | None:
     """A model of ``lang`` given ``title``; ``None`` if there is nothing to learn from."""
-    indexer = StringIndexer(inputCol="lang", outputCol="label", stringOrderType="alphabetAsc").fit(tagged)
+    indexer = StringIndexer(
+        inputCol="lang", outputCol="label", stringOrderType="alphabetAsc"
+    ).fit(tagged)
     if not indexer.labels:
         return None
     hashing = HashingTF(inputCol="grams", outputCol="features", numFeatures=N_FEATURES, binary=True)
@@ -31,7 +33,7 @@ def fit(tagged: DataFrame) -> PipelineModel | None:
 
 
 def tag(model: PipelineModel, names: DataFrame) -> DataFrame:
-    """Add ``predicted_lang`` to rows with a ``title``. A saved model is read by ``PipelineModel.load``."""
+    """Add ``predicted_lang`` to rows with a ``title``. ``PipelineModel.load`` reads a model."""
     return model.transform(_with_grams(names)).select(*names.columns, "predicted_lang")
 
 
@@ -42,8 +44,10 @@ def _with_grams(names: DataFrame) -> DataFrame:
     return names.withColumn("words", words).withColumn("grams", F.expr(f"concat({grams})"))
 
 
-def predict_name_language(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Train on the tagged names of four fifths of the places, save the model, and tag every name."""
+def predict_name_language(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Train on the tagged names of four places in five, save the model, and tag every name."""
     names = ParquetFolder(spark, data_dir).read("gaz_name", _BYTES_PER_TASK).where("title != ''")
     names = names.withColumn("split", split(F.col("lang").rlike(LANGUAGE_CODE)))
     model = fit(names.where("split = 'train'"))

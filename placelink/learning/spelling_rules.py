@@ -49,7 +49,9 @@ def spelling_rules(tables: Tables, min_places: int = MIN_PLACES) -> DataFrame:
         F.min(F.struct("record_example", "place_example")).alias("examples"),
     )
     totals = rules.groupBy("kind", "letters").agg(F.sum("n_places").alias("total"))
-    return lookup(rules.where(F.col("n_places") >= min_places), totals, ["kind", "letters"]).selectExpr(
+    return lookup(
+        rules.where(F.col("n_places") >= min_places), totals, ["kind", "letters"]
+    ).selectExpr(
         "kind", "letters", "stands_for", "n_places", "n_places / total AS share", "examples.*"
     )
 
@@ -61,7 +63,10 @@ def _one_spot_differences(records: DataFrame, places: DataFrame) -> DataFrame:
         return (
             names.where(F.length("key") > MIN_CONTEXT)
             .repartition(task_count(names.sparkSession), "key")
-            .selectExpr("*", f"explode(sequence(1, least({MAX_LETTERS}, length(key) - {MIN_CONTEXT}))) AS size")
+            .selectExpr(
+                "*",
+                f"explode(sequence(1, least({MAX_LETTERS}, length(key) - {MIN_CONTEXT}))) AS size",
+            )
             .selectExpr("*", "explode(sequence(1, length(key) - size + 1)) AS start")
             .selectExpr(
                 *names.drop("key").columns,
@@ -73,15 +78,19 @@ def _one_spot_differences(records: DataFrame, places: DataFrame) -> DataFrame:
             .where(F.col(side).rlike(r"\A\p{L}+\z"))
         )
 
-    both = gaps(records, "record").join(gaps(places, "place").hint("merge"), ["component", "context"])
+    both = gaps(records, "record").join(
+        gaps(places, "place").hint("merge"), ["component", "context"]
+    )
     ordered = both.where("record != place").selectExpr(
         "*",
-        "greatest((length(record), record AS text), (length(place), place AS text)).text AS letters",
-        "least((length(record), record AS text), (length(place), place AS text)).text AS stands_for",
+        "if(struct(length(record), record) > struct(length(place), place), record, place) letters",
+        "if(letters = record, place, record) AS stands_for",
     )
     # A difference shows in many gaps. Keep the narrowest, and for added letters the one that
     # starts with the last letter before them, as in "nn" for "n" and "th" for "t".
-    replaced = "left(letters, 1) != left(stands_for, 1) AND right(letters, 1) != right(stands_for, 1)"
+    replaced = " AND ".join(
+        f"{end}(letters, 1) != {end}(stands_for, 1)" for end in ("left", "right")
+    )
     extended = "left(letters, 1) = stands_for AND substr(letters, 2, 1) != after_record"
     return _as_evidence(ordered.where(f"({replaced}) OR ({extended})"), "spelling")
 
@@ -95,16 +104,24 @@ def _facing_letters(records: DataFrame, places: DataFrame) -> DataFrame:
     def letters(names: DataFrame, side: str) -> DataFrame:
         spot = [*names.drop("key").columns, "size", "pos", f"{side}_is_latin"]
         return (
-            names.where(F.col("key").rlike(r"\A(\p{ASCII}+|[^a-z]+)\z") & (F.length("key") > MIN_CONTEXT))
+            names.where(
+                F.col("key").rlike(r"\A(\p{ASCII}+|[^a-z]+)\z") & (F.length("key") > MIN_CONTEXT)
+            )
             .selectExpr("*", "length(key) AS size", "posexplode(split(key, ''))")
             .where(F.col("col").rlike(r"\p{L}"))
             .withColumn(f"{side}_is_latin", F.octet_length("col") == 1)
             .groupBy(*spot)
-            .agg(F.min("col").alias(side), F.max("col").alias("highest"), F.min("key").alias(f"{side}_example"))
+            .agg(
+                F.min("col").alias(side),
+                F.max("col").alias("highest"),
+                F.min("key").alias(f"{side}_example"),
+            )
             .where(f"{side} = highest")
         )
 
-    both = lookup(letters(places, "place"), letters(records, "record"), ["component", "size", "pos"])
+    both = lookup(
+        letters(places, "place"), letters(records, "record"), ["component", "size", "pos"]
+    )
     facing = both.where("record_is_latin != place_is_latin").selectExpr(
         "*", "greatest(record, place) AS letters", "least(record, place) AS stands_for"
     )

@@ -94,7 +94,9 @@ def _seeds(best: dict[str, DataFrame]) -> DataFrame:
 def _by_component(matches: GroupedMatches) -> DataFrame:
     """Edges and members in one table, with their ``component`` and whether it ``fits`` a task."""
     edges = matches.edges.select("left_group", "right_group", "score")
-    labels = connected_components(edges.selectExpr("'<' || left_group AS a", "'>' || right_group AS b"))
+    labels = connected_components(
+        edges.selectExpr("'<' || left_group AS a", "'>' || right_group AS b")
+    )
     rows = edges.unionByName(matches.left, True).unionByName(matches.right, True)
     node = F.expr("coalesce('<' || left_group, '>' || right_group)")
     labelled = lookup(rows.withColumn("node", node), labels, "node").drop("node")
@@ -118,7 +120,7 @@ def _settle(batches: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa
 
 
 def _settle_component(rows: Iterable[tuple]) -> Iterator[tuple]:
-    """Go through a component's rows: first its members in order, then its edges by falling score."""
+    """Go through a component's rows: its members in order, then its edges by falling score."""
     free_left, free_right = defaultdict(deque), defaultdict(deque)
     for score, tied in groupby(rows, itemgetter(1)):
         partners = defaultdict(list)
@@ -202,4 +204,6 @@ def _queue(
     members = lookup(lookup(getattr(matches, side), bound, group), stops, "block", "left")
     queue = number_rows(members.where(f"stop IS NULL OR {member} < stop"), ["block", member])
     starts = queue.groupBy("block").agg(F.min("position").alias("start"))
-    return lookup(queue, starts, "block").selectExpr("block", "score", member, "position - start AS turn")
+    return lookup(queue, starts, "block").selectExpr(
+        "block", "score", member, "position - start AS turn"
+    )

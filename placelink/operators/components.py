@@ -48,7 +48,9 @@ def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
     for end in ("a", "b"):
         edges = lookup(edges, merge.toDF(end, f"new_{end}"), end)
     remaining = edges.where("new_a != new_b")
-    return remaining.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()
+    return remaining.selectExpr(
+        "least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b"
+    ).distinct()
 
 
 def _union_find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,4 +69,6 @@ def _union_find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             parent[high] = low
     if parent:
         nodes, roots = list(parent), [root(node) for node in list(parent)]
-        yield pa.record_batch({"node": pa.array(nodes, node_type), "component": pa.array(roots, node_type)})
+        yield pa.record_batch(
+            {"node": pa.array(nodes, node_type), "component": pa.array(roots, node_type)}
+        )

@@ -92,7 +92,7 @@ class SignatureScheme:
             slack = self._slack(texts.lengths, tier)
             for step in range(self.depth - tier):
                 last = np.minimum(start + slack + step, filler)[owner]
-                parent, pick = _ranges(first, last)
+                parent, pick = ranges(first, last)
                 owner, signature = owner[parent], signature[parent] * _SYMBOLS + symbols[pick]
                 first = np.minimum(pick + 1, filler[owner])
         return np.stack([owner, signature])
@@ -110,7 +110,7 @@ class SignatureScheme:
 
 def key_bits(texts: Texts, skip: np.ndarray | int) -> np.ndarray:
     """One row of ``N_BITS`` booleans per text, for what follows its first ``skip`` characters."""
-    owner, position = _ranges(texts.starts + skip, texts.starts + texts.lengths - 1)
+    owner, position = ranges(texts.starts + skip, texts.starts + texts.lengths - 1)
     characters = np.sort(owner << 32 | texts.codes[position])
     index = np.arange(len(characters))
     run_start = np.maximum.accumulate(index * (np.diff(characters, prepend=-1) != 0))
@@ -120,7 +120,7 @@ def key_bits(texts: Texts, skip: np.ndarray | int) -> np.ndarray:
     return bits
 
 
-def _ranges(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def ranges(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Every value from ``first[i]`` to ``last[i]``, end to end, and the ``i`` it belongs to."""
     sizes = np.maximum(last - first + 1, 0)
     parent = np.repeat(np.arange(len(sizes)), sizes)

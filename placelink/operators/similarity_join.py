@@ -43,7 +43,7 @@ _KEYS_PER_TASK = 100_000
 # Each further symbol per signature shuffles more rows to test fewer pairs, which pays from these
 # numbers of key pairs per key on. Lossy signatures are far fewer per key, so there it pays sooner.
 _DEEPER_FROM = (2_000_000,)
-_DEEPER_FROM_IF_LOSSY = (200_000, 5_000_000)
+_DEEPER_FROM_IF_LOSSY = (1_000, 500_000)
 
 
 @dataclass(frozen=True)
@@ -102,7 +102,7 @@ class SimilarKeys:
         return self._attach(pairs, right, "right_key", self.sizes.right_bytes)
 
     def _attach(self, pairs: DataFrame, rows: DataFrame, key: str, n_bytes: int) -> DataFrame:
-        """Choose the join here: Spark cannot estimate the pairs, and might try to broadcast them."""
+        """Choose the join here: Spark cannot estimate the pairs, and might broadcast them."""
         rows, on = rows.where("key != ''").withColumnRenamed("key", key), [*self.within, key]
         if self.sizes.most_rows_per_key > 2 * skew.FANOUT_TILE_SIDE:
             return skew.fanout_join(materialize(pairs), rows, on)
@@ -154,7 +154,9 @@ def _demands(rows: DataFrame) -> list[str]:
     return [name for name in rows.columns if name == "at_least"]
 
 
-def _tiles(keys: DataFrame, sizes: InputSizes, scheme: SignatureScheme, within: list[str]) -> DataFrame:
+def _tiles(
+    keys: DataFrame, sizes: InputSizes, scheme: SignatureScheme, within: list[str]
+) -> DataFrame:
     """The keys, copied to their tiles, with each tile in one piece in one partition."""
     spark = keys.sparkSession
     bucket = [*within, "signature"]
@@ -168,7 +170,9 @@ def _tiles(keys: DataFrame, sizes: InputSizes, scheme: SignatureScheme, within:
     rows = (
         keys.withColumn("signatures", scheme.signatures("key"))
         .selectExpr("*", "explode(array_distinct(array(n_left > 0, n_right = 0))) AS is_left")
-        .select(*within, *_demands(keys), "key", "is_left", F.explode("signatures").alias("signature"))
+        .select(
+            *within, *_demands(keys), "key", "is_left", F.explode("signatures").alias("signature")
+        )
     )
     if may_overflow:
         divisor = F.when(scheme.is_last_tier(F.col("signature")), _LAST_TIER_DIVISOR).otherwise(1)

@@ -71,10 +71,8 @@ def fanout_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFra
     """
     left, right = (rows.dropna(subset=list(on)) for rows in (left, right))
     sides = left.select(*on, F.lit(True).alias("is_left")).union(right.select(*on, F.lit(False)))
-    pairs = F.col("n_left").cast("double") * F.col("n_right")
-    multiplies = (F.least("n_left", "n_right") > _FEW_ROWS) & (pairs > FANOUT_TILE_SIDE**2)
-    grids, hot_pairs = hot_key_grids(sides, on, F.lit(FANOUT_TILE_SIDE), multiplies)
-    if not hot_pairs:
+    grids, hot_pairs = hot_key_grids(sides, on, F.lit(FANOUT_TILE_SIDE))
+    if hot_pairs <= FANOUT_TILE_SIDE**2:
         return lookup(left, right, on)
     tasks, keys = task_count(left.sparkSession, hot_pairs / _OUTPUT_ROWS_PER_TASK), [*on, "tile"]
     left = assign_tiles(left, on, grids, F.lit(True)).repartition(tasks, *keys)
@@ -102,19 +100,21 @@ def shared_values(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFr
     return check(from_left, left, right).union(check(~from_left, right, left))
 
 
-def hot_key_grids(
-    rows: DataFrame, on: Sequence[str], tile_side: Column, only_if: Column | bool = True
-) -> tuple[DataFrame, float]:
-    """The grid of tiles for each key with more left or right rows than one holds, and their pairs."""
+def hot_key_grids(rows: DataFrame, on: Sequence[str], tile_side: Column) -> tuple[DataFrame, float]:
+    """The grid of tiles for each key with more left or right rows than a tile holds.
+
+    Also returns how many pairs those of the keys make that multiply their rows.
+    """
+    multiplies = f"least(n_left, n_right) > {_FEW_ROWS}"
     sizes = rows.groupBy(*on).agg(
         F.expr("count_if(is_left) AS n_left"), F.expr("count_if(NOT is_left) AS n_right")
     )
     grids, hot = materialize_with(
-        sizes.where((F.greatest("n_left", "n_right") > tile_side) & only_if).select(
+        sizes.where(F.greatest("n_left", "n_right") > tile_side).select(
             F.xxhash64(*on).alias("_grid"),
             F.ceil(F.col("n_left") / tile_side).alias("_grid_rows"),
             F.ceil(F.col("n_right") / tile_side).alias("_grid_columns"),
-            F.expr("double(n_left) * n_right AS pairs"),
+            F.expr(f"if({multiplies}, double(n_left) * n_right, 0) AS pairs"),
         ),
         keys=F.count("*"),
         pairs=F.expr("coalesce(sum(pairs), 0)"),
@@ -123,7 +123,9 @@ def hot_key_grids(
     return F.broadcast(grids) if hot["keys"] <= MAX_BROADCAST_GRIDS else grids, hot["pairs"]
 
 
-def assign_tiles(rows: DataFrame, on: Sequence[str], grids: DataFrame, is_left: Column) -> DataFrame:
+def assign_tiles(
+    rows: DataFrame, on: Sequence[str], grids: DataFrame, is_left: Column
+) -> DataFrame:
     """Add the column ``tile``, such that a left and a right row of one key share exactly one tile.
 
     A left row is copied to all tiles in one row of its key's grid, a right row to all in one

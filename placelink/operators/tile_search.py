@@ -20,9 +20,10 @@ import pyarrow.compute as pc
 
 from placelink.functions.code_points import Texts
 from placelink.functions.jaro_winkler import MAX_PREFIX
-from placelink.operators.signatures import N_BITS, SignatureScheme, key_bits
+from placelink.operators.signatures import N_BITS, SignatureScheme, key_bits, ranges
 
 _KEYS_PER_RUN = 50_000
+_SMALL_TILE_PAIRS = 8192
 _TESTS_PER_STEP = 1 << 16
 _PAIRS_PER_BATCH = 1 << 18
 
@@ -40,7 +41,7 @@ def search_tiles(
     """
     for rows in _whole_tiles(batches):
         run = _TileRun(rows, scheme)
-        for left, right in _regroup(run.bitmap_survivors()):
+        for left, right in _regroup(run.candidates()):
             left, right = run.first_meetings(left, right, ordered)
             scored = {}
             if scheme.measure.kernel:
@@ -75,14 +76,25 @@ class _TileRun:
         self.granted = self.length - _count(words) + self.n_picked
         self.most_shared = self.granted + _count(self.ahead)
 
-    def bitmap_survivors(self) -> Iterator[Pairs]:
-        demand = np.unique(self.threshold, return_inverse=True)[1] * self.is_left << 32 | self.length
+    def candidates(self) -> Iterator[Pairs]:
+        """The pairs that pass steps 1 and 2. Small tiles are quicker left to step 3 alone."""
+        strictness = np.unique(self.threshold, return_inverse=True)[1]
+        demand = strictness * self.is_left << 32 | self.length
         order = np.lexsort((-self.most_shared, demand, self.tile))
-        for tile in _runs(order, self.tile):
-            left, right = tile[self.is_left[tile]], tile[~self.is_left[tile]]
-            if len(left) and len(right):
-                for alike in _runs(left, demand):
-                    yield from self._test_bitmaps(alike, right)
+        left, right = order[self.is_left[order]], order[~self.is_left[order]]
+        first, end, own_first, own_end = (
+            np.searchsorted(self.tile[rows], self.tile[left], side)
+            for rows in (right, left)
+            for side in ("left", "right")
+        )
+        small = (end - first) * (own_end - own_first) <= _SMALL_TILE_PAIRS
+
+        batch = np.cumsum((end - first) * small) // _PAIRS_PER_BATCH
+        for rows in _runs(np.flatnonzero(small), batch):
+            row, partner = ranges(first[rows], end[rows] - 1)
+            yield left[rows[row]], right[partner]
+        for rows in _runs(np.flatnonzero(~small), first, demand[left]):
+            yield from self._test_bitmaps(left[rows], right[first[rows[0]] : end[rows[0]]])
 
     def _test_bitmaps(self, left: np.ndarray, right: np.ndarray) -> Iterator[Pairs]:
         """Test left keys of one length and threshold, best first, against right keys by length."""
@@ -115,11 +127,14 @@ class _TileRun:
             first += len(rows)
 
     def first_meetings(self, left: np.ndarray, right: np.ndarray, ordered: bool) -> Pairs:
+        """The pairs that pass step 3, which includes the exact form of step 2."""
         prefix, unbroken = np.zeros(len(left), np.uint8), True
         for characters in self.head:
             unbroken = unbroken & (characters[left] == characters[right])
             prefix += unbroken
-        shared = _common(self.ahead, left, right) + np.minimum(self.granted[left], self.granted[right])
+        shared = _common(self.ahead, left, right) + np.minimum(
+            self.granted[left], self.granted[right]
+        )
         keep = (
             (shared >= self._needed(left, right, prefix))
             & (np.minimum(prefix, self.scheme.depth) == self.tier[left])
@@ -149,9 +164,10 @@ def _common(words: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarra
     return sum(np.bitwise_count(word[left] & word[right]) for word in words)
 
 
-def _runs(rows: np.ndarray, values: np.ndarray) -> list[np.ndarray]:
-    """Split row numbers wherever the rows' value changes."""
-    return np.split(rows, np.flatnonzero(np.diff(values[rows])) + 1)
+def _runs(rows: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
+    """Split row numbers wherever one of the columns changes its value."""
+    changes = np.any([np.diff(column[rows]) for column in columns], axis=0)
+    return np.split(rows, np.flatnonzero(changes) + 1) if len(rows) else []
 
 
 def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

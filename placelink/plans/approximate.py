@@ -30,7 +30,9 @@ _GUESSES_PER_PREFIX = 6
 _SKETCH_BITS = 14
 
 
-def lossy_matches(tables: Tables, kind: MatchKind, threshold: float, max_skips: int = 1) -> DataFrame:
+def lossy_matches(
+    tables: Tables, kind: MatchKind, threshold: float, max_skips: int = 1
+) -> DataFrame:
     """Most of the matches of a kind, with exact scores, from a few signatures per key.
 
     A pair is missed only if its names differ in their first letters *and* in their rarest ones.
@@ -46,7 +48,9 @@ def nearest_places(tables: Tables) -> DataFrame:
     Each name first gets a cheap guess. An exact join then looks only for places that beat the guess
     by more than the tolerance, which is fast because that bar is high. So the bound always holds.
     """
-    sides = [partial(materialize, keyed_rows(tables, table).where("key != ''")) for table in META.inputs]
+    sides = [
+        partial(materialize, keyed_rows(tables, table).where("key != ''")) for table in META.inputs
+    ]
     records, place_rows = concurrently(tables.spark, sides)
     places = place_rows.groupBy("key").agg(F.min("gaz_meta_id").alias("gaz_meta_id"))
     guesses = materialize(_guesses(records.select("key").distinct(), places))
@@ -58,7 +62,9 @@ def nearest_places(tables: Tables) -> DataFrame:
         F.col("left_key").alias("key"), (F.floor(bar * 20) / 20).alias("at_least")
     )
     better = similar_keys(demanding, place_rows, Search(TOLERANCE)).pairs
-    chosen = first_per_group(guesses.unionByName(better), ["left_key"], [F.desc("score"), "right_key"])
+    chosen = first_per_group(
+        guesses.unionByName(better), ["left_key"], [F.desc("score"), "right_key"]
+    )
     chosen = lookup(chosen, places.withColumnRenamed("key", "right_key"), "right_key", "left")
     return lookup(records.withColumnRenamed("key", "left_key"), chosen, "left_key").selectExpr(
         "dnb_meta_id", "gaz_meta_id", "score AS jarow"
@@ -86,7 +92,9 @@ def estimated_volume(
     chance = F.least(F.col("n_left") * sample_size / max(total["left"], 1), F.lit(1.0))
     draw = F.xxhash64("key") / 2.0**64 + 0.5
     records = keys.where("n_left > 0")
-    records = records.select("key", F.lit(True).alias("heavy"), F.col("n_left").alias("weight")).union(
+    records = records.select(
+        "key", F.lit(True).alias("heavy"), F.col("n_left").alias("weight")
+    ).union(
         records.where(draw < chance).select("key", F.lit(False), F.col("n_left") / chance)
     )
     heavy = F.col("n_right") * _MAX_HEAVY_KEYS > total["right"]
@@ -98,9 +106,14 @@ def estimated_volume(
     )
     volumes = volumes.union(keys.where("key != ''").selectExpr("100", "double(n_left) * n_right"))
     # Decimal sums do not depend on the order of their terms, so the estimate is reproducible.
-    sums = ", ".join(f"({p}, sum(cast(volume AS DECIMAL(28, 6))) FILTER (WHERE percent >= {p}))" for p in percents)
+    sums = ", ".join(
+        f"({p}, sum(cast(volume AS DECIMAL(28, 6))) FILTER (WHERE percent >= {p}))"
+        for p in percents
+    )
     n_comparisons = total["left"] * total["right"]
-    return volumes.selectExpr(f"array({sums}) AS sums").selectExpr("inline(sums) AS (percent, volume)").selectExpr(
+    return volumes.selectExpr(f"array({sums}) AS sums").selectExpr(
+        "inline(sums) AS (percent, volume)"
+    ).selectExpr(
         f"'{kind.name}' AS kind",
         "percent AS threshold_pct",
         f"{n_comparisons}L AS n_comparisons",
@@ -119,17 +132,24 @@ def key_profile(tables: Tables) -> DataFrame:
         F.hll_sketch_estimate(F.hll_sketch_agg("name_key", _SKETCH_BITS)).alias("est_distinct"),
         F.percentile_approx("length", [0.5, 0.99]).alias("lengths"),
     )
-    return sketched.selectExpr("* EXCEPT (lengths)", "lengths[0] AS p50_length", "lengths[1] AS p99_length")
+    return sketched.selectExpr(
+        "* EXCEPT (lengths)", "lengths[0] AS p50_length", "lengths[1] AS p99_length"
+    )
 
 
 def _guesses(records: DataFrame, places: DataFrame) -> DataFrame:
     """Each record key's best among the shortest place keys that begin like it, which score high."""
-    prefixes = f"explode(transform(sequence(1, least({MAX_PREFIX}, length(key))), n -> left(key, n))) AS prefix"
+    lengths = f"sequence(1, least({MAX_PREFIX}, length(key)))"
+    prefixes = f"explode(transform({lengths}, n -> left(key, n))) AS prefix"
     offered = places.selectExpr("key AS right_key", prefixes)
-    shortest = top_per_group(offered, ["prefix"], [F.length("right_key"), "right_key"], _GUESSES_PER_PREFIX)
+    shortest = top_per_group(
+        offered, ["prefix"], [F.length("right_key"), "right_key"], _GUESSES_PER_PREFIX
+    )
     records = records.repartition(task_count(records.sparkSession), "key")
     tried = lookup(records.selectExpr("key AS left_key", prefixes), shortest, "prefix", "left")
-    scored = tried.select("left_key", "right_key", jaro_winkler("left_key", "right_key").alias("score"))
+    scored = tried.select(
+        "left_key", "right_key", jaro_winkler("left_key", "right_key").alias("score")
+    )
     return first_per_group(scored, ["left_key"], [F.desc("score"), "right_key"])
 
 
@@ -146,7 +166,9 @@ def approx_nearest_place(spark: SparkSession, data_dir: str) -> DataFrame:
 def estimate_match_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many matches of each kind a run would store at the thresholds 0.8, 0.9 and 0.98."""
     tables = ParquetFolder(spark, data_dir)
-    return union_all(concurrently(spark, [partial(estimated_volume, tables, k, (80, 90, 98)) for k in KINDS]))
+    return union_all(
+        concurrently(spark, [partial(estimated_volume, tables, k, (80, 90, 98)) for k in KINDS])
+    )
 
 
 def approx_name_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,9 @@ def resolved_citations(tables: Tables) -> DataFrame:
         [
             records.selectExpr("dnb_id AS gnd_id", "true AS current"),
             records.selectExpr("owl_gnd AS gnd_id", "dnb_id AS claimant"),
-            entries.with_record_id(tables, "dnb_old_auth").selectExpr("gnd_id", "dnb_id AS claimant"),
+            entries.with_record_id(tables, "dnb_old_auth").selectExpr(
+                "gnd_id", "dnb_id AS claimant"
+            ),
         ]
     )
     status = """CASE WHEN bool_or(current) THEN 'current'
@@ -59,9 +61,13 @@ def proposed_repairs(tables: Tables, threshold: float = DEFAULT_THRESHOLD) -> Da
         return f"explode(array_distinct({forms})) AS shortened"
 
     titles = entries.first_rows(tables, "gaz_meta").select("gaz_id", "pref_title")
-    unknown = lookup(resolved_citations(tables).where("status = 'unknown'"), titles, "gaz_id", "left")
+    unknown = lookup(
+        resolved_citations(tables).where("status = 'unknown'"), titles, "gaz_id", "left"
+    )
     cited = unknown.drop("dnb_id").withColumn("tidied", F.expr(_TIDIED)).where("tidied != ''")
-    records = entries.first_rows(tables, "dnb_meta").selectExpr("dnb_id", "pref_name", shortened("dnb_id"))
+    records = entries.first_rows(tables, "dnb_meta").selectExpr(
+        "dnb_id", "pref_name", shortened("dnb_id")
+    )
     plausible = (
         lookup(cited.selectExpr("*", shortened("tidied")), records, "shortened")
         .withColumn("repair", F.expr("if(tidied = dnb_id, 'format', 'typo')"))

@@ -25,7 +25,9 @@ def probable_duplicates(tables: Tables, threshold: float = 0.9) -> DataFrame:
     )
     pairs = materialize(
         similar.where("one != other")
-        .groupBy(F.least("one", "other").alias("gaz_id_a"), F.greatest("one", "other").alias("gaz_id_b"))
+        .groupBy(
+            F.least("one", "other").alias("gaz_id_a"), F.greatest("one", "other").alias("gaz_id_b")
+        )
         .agg(F.max("score").alias("jarow"))
     )
     identifiers = (
@@ -66,7 +68,11 @@ def connected_entries(tables: Tables) -> DataFrame:
     pointers = tables["dnb_meta"].selectExpr("dnb_id AS origin", "owl_gnd AS dnb_id")
     joins = [
         (entries.known_links(tables), place, record),
-        (lookup(pointers, entries.record_ids(tables), "dnb_id", "left_semi"), "'dnb:' || origin", record),
+        (
+            lookup(pointers, entries.record_ids(tables), "dnb_id", "left_semi"),
+            "'dnb:' || origin",
+            record,
+        ),
         (entries.record_geonames(tables), record, outside),
         (entries.of_known_places(tables, entries.place_geonames(tables)), place, outside),
     ]
@@ -86,7 +92,9 @@ def connected_entries(tables: Tables) -> DataFrame:
 
 def final_records(tables: Tables) -> DataFrame:
     """Every record with the record that its same-as pointers lead to, unless they run in a ring."""
-    firsts = entries.first_rows(tables, "dnb_meta").selectExpr("dnb_id AS node", "owl_gnd AS target")
+    firsts = entries.first_rows(tables, "dnb_meta").selectExpr(
+        "dnb_id AS node", "owl_gnd AS target"
+    )
     records = entries.record_ids(tables)
     pointers = lookup(firsts.where("node != target"), records.toDF("target"), "target", "left_semi")
     followed = records.toDF("node").join(chain_ends(pointers), "node", "left")
@@ -100,7 +108,9 @@ def final_records(tables: Tables) -> DataFrame:
 
 def name_families(tables: Tables, threshold: float = 0.95) -> DataFrame:
     """Every preferred-name key with its family of similar spellings and the commonest of them."""
-    names = union_all(entries.preferred_keys(tables, t).select("key") for t in ("dnb_meta", "gaz_meta"))
+    names = union_all(
+        entries.preferred_keys(tables, t).select("key") for t in ("dnb_meta", "gaz_meta")
+    )
     keys = materialize(names.where("key != ''").groupBy("key").agg(F.count("*").alias("n_rows")))
     similar = similar_keys(keys, keys, Search(threshold, ordered=True)).pairs
     described = _with_component_figures(

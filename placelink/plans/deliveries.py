@@ -11,23 +11,37 @@ from placelink.operators.numbering import extent_of, running_totals
 from placelink.plans.entries import union_all
 from placelink.plans.imports import lay_out_documents
 from placelink.sources import dumps
-from placelink.sources.documents import MalformedDump, read_documents, read_json_lines, write_json_lines
+from placelink.sources.documents import (
+    MalformedDump,
+    read_documents,
+    read_json_lines,
+    write_json_lines,
+)
 from placelink.sources.dumps import SOURCES, Source
 from placelink.sources.exports import replacing
 from placelink.sources.tables import ParquetFolder, Tables
 from placelink.sources.vocabulary import EXAMPLE, Vocabulary
-from placelink.workspace import concurrently, materialize, materialize_with, new_folder, scratch_scope
+from placelink.workspace import (
+    concurrently,
+    materialize,
+    materialize_with,
+    new_folder,
+    scratch_scope,
+)
 
 
 def outcomes(source: Source, dump: DataFrame, vocabulary: Vocabulary = EXAMPLE) -> DataFrame:
-    """A dump's rows with their ``source``, their ``outcome`` and, if accepted, their ``entry_id``."""
+    """A dump's rows with their ``source``, their ``outcome`` and, if accepted, ``entry_id``."""
     return source.parse(dump, vocabulary).selectExpr(
-        f"'{source.name}' AS source", *dump.columns, "outcome", f"string({source.entry_id}) AS entry_id"
+        f"'{source.name}' AS source",
+        *dump.columns,
+        "outcome",
+        f"string({source.entry_id}) AS entry_id",
     )
 
 
 def validate(tables: Tables, quarantine: str) -> DataFrame:
-    """Judge every element of both dumps, and put the rejected ones, with their text, in quarantine."""
+    """Check every element of both dumps, and quarantine the rejected ones with their text."""
     rejected = dumps.is_rejected()
     judged = materialize(
         _all_outcomes(tables).select(
@@ -39,7 +53,7 @@ def validate(tables: Tables, quarantine: str) -> DataFrame:
 
 
 def outcome_counts(tables: Tables) -> DataFrame:
-    """Per source and outcome: the elements, their distinct ids, and those of them already stored."""
+    """Per source and outcome: the elements, their distinct ids, and those already stored."""
     stored = union_all(
         tables[source.meta_table].selectExpr(
             f"'{source.name}' AS source",
@@ -92,7 +106,7 @@ def import_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_dumps_to_json_lines(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Turn both dumps from documents into JSON Lines, and list each line's id and number of keys."""
+    """Turn both dumps from documents into JSON Lines, and list each line's id and key count."""
     tables, output = ParquetFolder(spark, data_dir), output or new_folder(spark, "json-lines")
 
     def convert(source: Source) -> DataFrame:

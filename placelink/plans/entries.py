@@ -65,7 +65,7 @@ def place_names(tables: Tables) -> DataFrame:
 
 
 def preferred_keys(tables: Tables, table: str) -> DataFrame:
-    """Per row of ``gaz_meta`` or ``dnb_meta``: the entry's id as ``member``, and its name's ``key``."""
+    """Per row of ``gaz_meta`` or ``dnb_meta``: the entry's id as ``member``, and its ``key``."""
     entry_id, name = OWNER_AND_VALUE[table]
     return tables[table].select(F.col(entry_id).alias("member"), name_key(name).alias("key"))
 
@@ -78,7 +78,9 @@ def citations(tables: Tables) -> DataFrame:
 
 def known_links(tables: Tables) -> DataFrame:
     """The distinct pairs of a stored record and a stored place that cites it."""
-    return of_known_places(tables, lookup(citations(tables), record_ids(tables), "dnb_id", "left_semi"))
+    return of_known_places(
+        tables, lookup(citations(tables), record_ids(tables), "dnb_id", "left_semi")
+    )
 
 
 def record_geonames(tables: Tables) -> DataFrame:

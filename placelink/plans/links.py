@@ -25,7 +25,9 @@ SAME_PREFERRED_NAME = """
 """
 
 # The context under which the gazetteer is handed each id of a linked record.
-EXPORT_CONTEXTS = {"dnb_id": "GND-ID", "owl_loc": "loc", "owl_viaf": "viaf", "owl_wikidata": "wikidata"}
+EXPORT_CONTEXTS = {
+    "dnb_id": "GND-ID", "owl_loc": "loc", "owl_viaf": "viaf", "owl_wikidata": "wikidata"
+}
 
 
 def identifier_links(tables: Tables) -> DataFrame:
@@ -43,7 +45,7 @@ def identifier_links(tables: Tables) -> DataFrame:
 
 
 def geonames_links(tables: Tables) -> DataFrame:
-    """Records and places with the same id in the outside place database, and whether one cites the other."""
+    """Records and places with the same outside place id, and whether the record is ``cited``."""
     places = entries.of_known_places(tables, entries.place_geonames(tables))
     links = fanout_join(entries.record_geonames(tables), places, ["geonames_id"])
     checked = flag(links, entries.citations(tables), ["dnb_id", "gaz_id"], "cited")
@@ -81,7 +83,9 @@ def concordance(tables: Tables) -> DataFrame:
     )
     evidence = union_all(
         [
-            cited.selectExpr("* EXCEPT (status)", "if(status = 'current', 'identifier', 'old_number') AS method"),
+            cited.selectExpr(
+                "* EXCEPT (status)", "if(status = 'current', 'identifier', 'old_number') AS method"
+            ),
             by_geonames.withColumn("method", F.lit("geonames")),
             by_name.withColumn("method", F.lit("exact_name")),
         ]
@@ -90,7 +94,9 @@ def concordance(tables: Tables) -> DataFrame:
     exact = materialize(first_per_group(evidence, ["member"], [strength]))
 
     remaining = lookup(entries.preferred_keys(tables, "gaz_meta"), exact, "member", "left_anti")
-    matches = grouped_matches(entries.preferred_keys(tables, "dnb_meta"), remaining, DEFAULT_THRESHOLD)
+    matches = grouped_matches(
+        entries.preferred_keys(tables, "dnb_meta"), remaining, DEFAULT_THRESHOLD
+    )
     similar = matches.closest_partners().withColumn("method", F.lit("similar_name"))
     linked = union_all([exact, similar]).withColumnRenamed("member", "gaz_id")
     return entries.place_ids(tables).join(linked, "gaz_id", "left").selectExpr(
@@ -109,7 +115,9 @@ def records_without_links(tables: Tables) -> DataFrame:
     on the places' side and no pairs are formed.
     """
     record_keys, place_keys = _link_keys(tables)
-    outside_ids = entries.of_known_places(tables, tables["gaz_ident_geonames"]).select("geonames_id")
+    outside_ids = entries.of_known_places(
+        tables, tables["gaz_ident_geonames"]
+    ).select("geonames_id")
     linked = [
         entries.of_known_places(tables, resolved_citations(tables).where("dnb_id IS NOT NULL")),
         lookup(entries.record_geonames(tables), outside_ids.distinct(), "geonames_id", "left_semi"),
@@ -151,9 +159,10 @@ def enrichments(tables: Tables) -> DataFrame:
 
 
 def as_gazetteer_objects(gained: DataFrame) -> DataFrame:
-    """``enrichments`` in the shape of the gazetteer's dump, with ids as text so no digit is lost."""
+    """``enrichments`` in the shape of the gazetteer's dump; ids are text, so no digit is lost."""
     identifiers = ", ".join(
-        f"struct({column} AS value, '{context}' AS context)" for column, context in EXPORT_CONTEXTS.items()
+        f"struct({column} AS value, '{context}' AS context)"
+        for column, context in EXPORT_CONTEXTS.items()
     )
     return gained.selectExpr(
         "string(gaz_id) AS gazId",
@@ -170,14 +179,18 @@ def _link_keys(tables: Tables) -> list[DataFrame]:
     ]
 
 
-def export_identifier_links(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def export_identifier_links(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Export, as CSV, every link between a record and a place that cites its id."""
     links = identifier_links(ParquetFolder(spark, data_dir))
     write_csv(links, output or new_folder(spark, "identifier-links"))
     return links
 
 
-def link_by_name_sql(spark: SparkSession, data_dir: str, query: str = SAME_PREFERRED_NAME) -> DataFrame:
+def link_by_name_sql(
+    spark: SparkSession, data_dir: str, query: str = SAME_PREFERRED_NAME
+) -> DataFrame:
     """Run SQL over the tables; by default, list the rows with exactly the same preferred name."""
     return run_sql(ParquetFolder(spark, data_dir), query)
 
@@ -193,7 +206,7 @@ def link_by_name_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tiered_concordance(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Build the concordance from places to records, and keep it as the store's table of that name."""
+    """Build the concordance from places to records, and keep it as a table of the store."""
     store = working_store(spark, output, data_dir)
     tables = store.snapshot()
     with scratch_scope():
@@ -205,7 +218,9 @@ def unlinked_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return records_without_links(ParquetFolder(spark, data_dir))
 
 
-def export_enriched_places(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def export_enriched_places(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Export, as JSON Lines, the outside ids and names that places gain from their records."""
     gained = materialize(enrichments(ParquetFolder(spark, data_dir)))
     write_json(as_gazetteer_objects(gained), output or new_folder(spark, "enriched-places"))

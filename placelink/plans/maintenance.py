@@ -15,7 +15,7 @@ _ENTRY_TABLES = ("gaz_meta", "dnb_meta")
 
 
 def integrity_problems(tables: Tables) -> DataFrame:
-    """One row (``table_name``, ``id``, ``problem``) for each fault of each row; none if all is sound."""
+    """``table_name``, ``id`` and ``problem`` for each fault of each row; empty if all is sound."""
     parents = {
         "gaz_id": place_ids(tables),
         "dnb_meta_id": tables["dnb_meta"].selectExpr("id AS dnb_meta_id"),
@@ -26,7 +26,9 @@ def integrity_problems(tables: Tables) -> DataFrame:
         faulty = {"no_value": rows.where(f"coalesce(string({value}), '') = ''")}
         if table in _ENTRY_TABLES:
             firsts = rows.groupBy(owner).agg(F.min("id").alias("first_id"), F.count("*").alias("n"))
-            faulty["repeated_key"] = lookup(rows, firsts.where("n > 1"), owner).where("id > first_id")
+            faulty["repeated_key"] = lookup(rows, firsts.where("n > 1"), owner).where(
+                "id > first_id"
+            )
         else:
             faulty["orphan"] = lookup(rows, parents[owner], owner, "left_anti")
         found += [
@@ -61,7 +63,9 @@ def compact(store: Store) -> dict[str, DataFrame]:
             )
             survivors[table] = groups.select("first.*", "n_copies")
         else:
-            groups = rows.groupBy(*columns[1:]).agg(F.min("id").alias("id"), F.count("*").alias("n_copies"))
+            groups = rows.groupBy(*columns[1:]).agg(
+                F.min("id").alias("id"), F.count("*").alias("n_copies")
+            )
             survivors[table] = groups.select(*columns, "n_copies")
     after = store.commit(before, overwrite=survivors, drop=MATCH_TABLES)
     return {table: after.with_fields(table, "n_copies BIGINT") for table in survivors}
@@ -78,6 +82,8 @@ def compact_repeated_imports(
     """Remove what repeated imports left behind, and list the surviving rows with their copies."""
     owners = {table: owner for table, (owner, _) in OWNER_AND_VALUE.items()} | {"dnb_meta": "id"}
     return union_all(
-        rows.selectExpr(f"'{table}' AS table_name", "id", f"{owners[table]} AS owner_id", "n_copies")
+        rows.selectExpr(
+            f"'{table}' AS table_name", "id", f"{owners[table]} AS owner_id", "n_copies"
+        )
         for table, rows in compact(working_store(spark, output, data_dir)).items()
     )

@@ -90,10 +90,14 @@ def match_store(
         raise ValueError("name at least one kind of matching")
     before = store.snapshot()
     with scratch_scope():
-        found = concurrently(store.spark, [partial(find_matches, before, k, threshold) for k in kinds])
+        found = concurrently(
+            store.spark, [partial(find_matches, before, k, threshold) for k in kinds]
+        )
         return store.commit(
             before,
-            overwrite={kind.table: _as_stored(matches, kind) for kind, matches in zip(kinds, found)},
+            overwrite={
+                kind.table: _as_stored(matches, kind) for kind, matches in zip(kinds, found)
+            },
             notes={kind.table: _basis(before, kind, threshold) for kind in kinds},
         )
 
@@ -180,7 +184,7 @@ def stored_matches(tables: Tables, kind: MatchKind) -> DataFrame:
 
 
 def all_name_matches(tables: Tables, threshold: float) -> DataFrame:
-    """Records and places that match on any names: their best score and number of similar key pairs."""
+    """Records and places that match on any names, with their best score and number of matches."""
     sides = [
         partial(materialize, names.withColumn("key", name_key("name")).drop("name").distinct())
         for names in (record_names(tables), place_names(tables))
@@ -194,7 +198,7 @@ def all_name_matches(tables: Tables, threshold: float) -> DataFrame:
 def matched_store(
     spark: SparkSession, data_dir: str, output: str | None, *kinds: MatchKind
 ) -> Snapshot:
-    """A working store with the tables in ``data_dir`` and their matches at the default threshold."""
+    """A working store with the tables in ``data_dir``, matched at the default threshold."""
     return match_store(working_store(spark, output, data_dir), kinds)
 
 
@@ -226,7 +230,10 @@ def normalize_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_preferred_names(
-    spark: SparkSession, data_dir: str, output: str | None = None, threshold: float = DEFAULT_THRESHOLD
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    threshold: float = DEFAULT_THRESHOLD,
 ) -> DataFrame:
     """Find and store every pair of a record row and a place row with similar preferred names."""
     stored = match_store(working_store(spark, output, data_dir), [META], threshold)
@@ -234,15 +241,18 @@ def match_preferred_names(
 
 
 def match_variant_names(
-    spark: SparkSession, data_dir: str, output: str | None = None, threshold: float = DEFAULT_THRESHOLD
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    threshold: float = DEFAULT_THRESHOLD,
 ) -> DataFrame:
-    """Find and store every similar pair of a record's variant name and a place's alternative name."""
+    """Find and store every similar pair of a variant name and a place's alternative name."""
     stored = match_store(working_store(spark, output, data_dir), [NAMES], threshold)
     return stored[NAMES.table].select(*NAMES.row_ids, "jarow")
 
 
 def rematch_and_replace(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Match both kinds at 0.9, then again at 0.98, and list what the match tables hold in the end."""
+    """Match both kinds at 0.9, then again at 0.98, and list what the match tables then hold."""
     store = working_store(spark, output, data_dir)
     match_store(store, KINDS, 0.9)
     stored = match_store(store, KINDS, 0.98)
@@ -263,15 +273,19 @@ def resume_matching(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def match_incrementally(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Import both dumps into a matched store, and list the preferred-name matches that this adds."""
+    """Import both dumps into a matched store, and list the preferred-name matches added."""
     store = working_store(spark, output, data_dir)
     matched = match_store(store, [META])
     import_dumps(store, both_dumps(ParquetFolder(spark, data_dir)))
     added = extend_matches(store, META).added_since(matched)
-    return added.with_fields(META.table, "new_side STRING").select(*META.row_ids, "jarow", "new_side")
+    return added.with_fields(META.table, "new_side STRING").select(
+        *META.row_ids, "jarow", "new_side"
+    )
 
 
-def measure_stored_matches(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def measure_stored_matches(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The stored preferred-name matches with all five edit distances filled in."""
     store = working_store(spark, output, data_dir)
     match_store(store, [META])

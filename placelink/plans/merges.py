@@ -19,9 +19,11 @@ from placelink.workspace import concurrently, materialize, scratch_scope
 
 
 def latest_versions(source: Source, dump: DataFrame, vocabulary: Vocabulary = EXAMPLE) -> DataFrame:
-    """Each accepted entry's version with the greatest ``modified_at`` (null is oldest), then ``seq``."""
+    """Each entry's accepted version that is last by ``modified_at``, null first, then ``seq``."""
     newest_first = [F.desc_nulls_last("modified_at"), F.desc("seq")]
-    return first_per_group(accepted(source.parse(dump, vocabulary)), [source.entry_id], newest_first)
+    return first_per_group(
+        accepted(source.parse(dump, vocabulary)), [source.entry_id], newest_first
+    )
 
 
 def merge_places(store: Store, dump: DataFrame) -> Snapshot:
@@ -35,14 +37,16 @@ def merge_places(store: Store, dump: DataFrame) -> Snapshot:
         winners, last = concurrently(store.spark, [stage, partial(before.last_ids, PLACE_TABLES)])
         delivered = winners.rows.select("gaz_id")
         merged = {
-            table: rows.unionByName(lookup(before.with_source(table), delivered, "gaz_id", "left_anti"))
+            table: rows.unionByName(
+                lookup(before.with_source(table), delivered, "gaz_id", "left_anti")
+            )
             for table, rows in place_rows(winners, last).items()
         }
         return store.commit(before, overwrite=merged, drop=MATCH_TABLES)
 
 
 def merge_records(store: Store, dump: DataFrame, vocabulary: Vocabulary = EXAMPLE) -> Snapshot:
-    """Give each delivered record one row, under its first id if it has one, and its latest children.
+    """Give each delivered record one row, under its first id if any, and its latest children.
 
     Stored matches would show scores of names that are gone, so the same commit drops them.
     """
@@ -50,7 +54,9 @@ def merge_records(store: Store, dump: DataFrame, vocabulary: Vocabulary = EXAMPL
     child_tables = ["dnb_name", "dnb_old_auth"]
     with scratch_scope():
         first_ids = before["dnb_meta"].groupBy("dnb_id").agg(F.min("id").alias("stored_id"))
-        stage = partial(staged, latest_versions(AUTHORITY, dump, vocabulary).join(first_ids, "dnb_id", "left"))
+        stage = partial(
+            staged, latest_versions(AUTHORITY, dump, vocabulary).join(first_ids, "dnb_id", "left")
+        )
         winners, last = concurrently(store.spark, [stage, partial(before.last_ids, RECORD_TABLES)])
         row_id = F.coalesce("stored_id", F.col("entries_before") + last["dnb_meta"] + 1)
         ranked = rank(winners, F.isnull("stored_id").cast("int"), child_tables)
@@ -68,30 +74,42 @@ def merge_records(store: Store, dump: DataFrame, vocabulary: Vocabulary = EXAMPL
 
 def pending_changes(tables: Tables, dump: DataFrame, vocabulary: Vocabulary = EXAMPLE) -> DataFrame:
     """Per delivered record: which columns and how many variant names a merge would change."""
-    winners = materialize(latest_versions(AUTHORITY, dump, vocabulary).select("dnb_id", *RECORD_VALUES, "dnb_name"))
+    winners = materialize(
+        latest_versions(AUTHORITY, dump, vocabulary).select("dnb_id", *RECORD_VALUES, "dnb_name")
+    )
     names = union_all(
         [
             winners.selectExpr("dnb_id", "inline(dnb_name)", "true AS delivered"),
-            with_record_id(tables, "dnb_name").selectExpr("dnb_id", "var_name", "false AS delivered"),
+            with_record_id(tables, "dnb_name").selectExpr(
+                "dnb_id", "var_name", "false AS delivered"
+            ),
         ]
     )
     name_changes = (
         names.groupBy("dnb_id", "var_name")
         .agg(F.expr("bool_and(delivered) AS added"), F.expr("NOT bool_or(delivered) AS removed"))
         .groupBy("dnb_id")
-        .agg(F.expr("count_if(added) AS n_names_added"), F.expr("count_if(removed) AS n_names_removed"))
+        .agg(
+            F.expr("count_if(added) AS n_names_added"),
+            F.expr("count_if(removed) AS n_names_removed"),
+        )
+    )
+    stored = first_rows(tables, "dnb_meta").select(
+        "dnb_id", F.struct(*RECORD_VALUES).alias("stored")
     )
-    stored = first_rows(tables, "dnb_meta").select("dnb_id", F.struct(*RECORD_VALUES).alias("stored"))
     differing = ", ".join(f"if({c} <=> stored.{c}, NULL, '{c}')" for c in sorted(RECORD_VALUES))
     return (
         winners.join(stored, "dnb_id", "left")
         .join(name_changes, "dnb_id", "left")
         .fillna(0, ["n_names_added", "n_names_removed"])
-        .withColumn("changed_columns", F.expr(f"if(stored IS NULL, '', concat_ws(',', {differing}))"))
+        .withColumn(
+            "changed_columns", F.expr(f"if(stored IS NULL, '', concat_ws(',', {differing}))")
+        )
         .selectExpr(
             "dnb_id",
             """CASE WHEN stored IS NULL THEN 'new'
-                    WHEN changed_columns = '' AND n_names_added + n_names_removed = 0 THEN 'unchanged'
+                    WHEN changed_columns = '' AND n_names_added + n_names_removed = 0
+                    THEN 'unchanged'
                     ELSE 'changed' END AS status""",
             "changed_columns",
             "n_names_added",

@@ -53,15 +53,21 @@ def score_quantiles(proposals: DataFrame, percentiles: Sequence[int] = PERCENTIL
         )
     )
     quantiles = F.inline(F.arrays_zip(F.lit(list(percentiles)).alias("pct"), "jarow"))
-    return sketched.select("review", "n_pairs", quantiles).select("review", "pct", "n_pairs", "jarow")
+    return sketched.select("review", "n_pairs", quantiles).select(
+        "review", "pct", "n_pairs", "jarow"
+    )
 
 
 def sample_by_band(proposals: DataFrame, per_band: int = 100, seed: int = 1) -> DataFrame:
-    """Up to ``per_band`` open matches from each score band, drawn by a hash of their ``pair_id``."""
+    """Up to ``per_band`` open matches from each score band, drawn by a hash of ``pair_id``."""
     band = (F.floor(percent_reached("jarow") / BAND_WIDTH) * BAND_WIDTH).cast("int")
     open_pairs = scored_pairs(proposals.where("verdict IS NULL"))
-    eligible = materialize(open_pairs.where(F.col("jarow") >= DEFAULT_THRESHOLD).withColumn("band", band))
-    drawn = top_per_group(eligible, ["band"], [F.xxhash64(F.lit(seed), "pair_id"), "pair_id"], per_band)
+    eligible = materialize(
+        open_pairs.where(F.col("jarow") >= DEFAULT_THRESHOLD).withColumn("band", band)
+    )
+    drawn = top_per_group(
+        eligible, ["band"], [F.xxhash64(F.lit(seed), "pair_id"), "pair_id"], per_band
+    )
     sizes = eligible.groupBy("band").agg(F.count("*").alias("n_in_band"))
     return drawn.join(sizes, "band").select("pair_id", "band", "jarow", "n_in_band")
 
@@ -72,18 +78,20 @@ def score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pair_edit_distances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Levenshtein, optimal string alignment, Damerau-Levenshtein and Hamming distance of each pair."""
+    """Each pair's Levenshtein, string alignment, Damerau-Levenshtein and Hamming distance."""
     measured = measured_pairs(ParquetFolder(spark, data_dir)["candidate_pairs"])
     return measured.select("pair_id", "leven", "osa", "dleven", "hamm")
 
 
 def pair_spellcheck_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weighted ``edit`` distance of each pair: 100 per edit, and less for likely slips."""
-    return measured_pairs(ParquetFolder(spark, data_dir)["candidate_pairs"]).select("pair_id", "edit")
+    return measured_pairs(
+        ParquetFolder(spark, data_dir)["candidate_pairs"]
+    ).select("pair_id", "edit")
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the scores of confirmed, rejected and open pairs, to see where a threshold parts them."""
+    """Compare the scores of confirmed, rejected and open pairs, to see what separates them."""
     return score_quantiles(ParquetFolder(spark, data_dir)["candidate_pairs"])
 
 

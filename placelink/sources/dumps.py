@@ -91,9 +91,12 @@ SOURCES = (GAZETTEER, AUTHORITY)
 def parse_places(dump: DataFrame) -> DataFrame:
     """Parse gazetteer objects. One is accepted if its ``gazId`` is digits that fit a BIGINT."""
     identified = _with_entry(dump, _PLACE_FIELDS).selectExpr(
-        "*", "schema_of_variant(entry.gazId) AS id_type", "try_cast(entry.gazId AS STRING) AS id_text"
+        "*",
+        "schema_of_variant(entry.gazId) AS id_type",
+        "try_cast(entry.gazId AS STRING) AS id_text",
     )
-    no_id = "coalesce(id_text, '') = '' OR id_type != 'STRING' AND try_cast(id_text AS DOUBLE) <=> 0"
+    is_zero = "id_type != 'STRING' AND try_cast(id_text AS DOUBLE) <=> 0"
+    no_id = f"coalesce(id_text, '') = '' OR {is_zero}"
     gaz_id = f"if({no_id} OR id_type NOT IN ('STRING', 'BIGINT'), NULL, {whole_number('id_text')})"
     return identified.selectExpr(
         *dump.columns,

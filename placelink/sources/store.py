@@ -51,11 +51,13 @@ class Snapshot:
     def __getitem__(self, table: str) -> DataFrame:
         if table in UPSERT_KEYS and len(self.segments.get(table, [])) > 1:
             versions = self.with_fields(table, "version BIGINT")
-            return first_per_group(versions, UPSERT_KEYS[table], [F.desc("version")]).drop("version")
+            return first_per_group(
+                versions, UPSERT_KEYS[table], [F.desc("version")]
+            ).drop("version")
         return self.with_fields(table)
 
     def with_source(self, table: str) -> DataFrame:
-        """An imported table with ``source_seq``, the position in its dump that each row came from."""
+        """An imported table with ``source_seq``, the dump position that each row came from."""
         return self.with_fields(table, "source_seq BIGINT")
 
     def restricted_to(self, segments: Mapping[str, list[str]]) -> Snapshot:
@@ -73,7 +75,7 @@ class Snapshot:
         return known | scan_last_ids(self, [name for name, last in known.items() if last is None])
 
     def with_fields(self, table: str, *extra_fields: str) -> DataFrame:
-        """A table with columns that jobs write beyond the declared ones; null where they did not."""
+        """A table with columns that jobs write beyond the declared ones; null if they did not."""
         paths = [p if ":" in p else f"{self.root}/{p}" for p in self.segments.get(table, [])]
         return read_parquet(self.spark, paths, ", ".join([SCHEMAS[table], *extra_fields]))
 
@@ -96,7 +98,7 @@ class Store:
         return Snapshot(self.spark, self.root, version, **manifest)
 
     def adopt(self, folder: ParquetFolder) -> Snapshot:
-        """Start from the catalogue tables of a plain folder, which are neither copied nor changed."""
+        """Start from the catalogue tables of a plain folder, without copying or changing them."""
         paths = {table: folder.path_of(table) for table in PLACE_TABLES | RECORD_TABLES}
         segments = {table: [path] for table, path in paths.items() if path}
         return self.publish(Snapshot(self.spark, self.root), segments)
@@ -155,7 +157,9 @@ class Store:
         manifest = {
             "segments": _updated(base.segments, segments),
             "notes": _updated(base.notes, notes or {}),
-            "known_last_ids": _updated(base.known_last_ids, dict.fromkeys(segments) | (last_ids or {})),
+            "known_last_ids": _updated(
+                base.known_last_ids, dict.fromkeys(segments) | (last_ids or {})
+            ),
         }
         try:
             self._manifest(base.version + 1).publish_text(json.dumps(manifest, indent=1))
@@ -168,7 +172,7 @@ class Store:
 
 
 def working_store(spark: SparkSession, output: str | None, data_dir: str | None = None) -> Store:
-    """A new store in ``output`` or in the shared folder, starting from the tables in ``data_dir``."""
+    """A new store in ``output`` or the shared folder, starting from the tables in ``data_dir``."""
     store = Store(spark, output or new_folder(spark, "store"))
     if data_dir:
         store.adopt(ParquetFolder(spark, data_dir))

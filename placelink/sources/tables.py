@@ -52,7 +52,7 @@ class ParquetFolder:
         return self.read(table, _DELIVERY_BYTES_PER_TASK if table in DELIVERY_TABLES else None)
 
     def read(self, table: str, bytes_per_task: int | None = None) -> DataFrame:
-        """A table. For costly work per row, ``bytes_per_task`` spreads a small one over the cores."""
+        """A table. For costly work per row, ``bytes_per_task`` spreads a small one over cores."""
         path = self.path_of(table)
         rows = read_parquet(self.spark, [path] if path else [], SCHEMAS[table])
         tasks = self.tasks_for(table, bytes_per_task) if bytes_per_task else 1

@@ -24,7 +24,7 @@ _MICROSECONDS_PER_DAY = 86_400_000_000
 
 
 def import_places(store: Store, places: DataFrame) -> DataStreamWriter:
-    """Append arriving gazetteer objects to the six place tables, and rejected ones to ``quarantine``."""
+    """Append arriving objects to the six place tables, and rejected ones to ``quarantine``."""
 
     def append(batch: DataFrame, notes: dict) -> None:
         import_dumps(store, {GAZETTEER: batch}, ImportOptions(quarantine=True), notes)
@@ -35,7 +35,7 @@ def import_places(store: Store, places: DataFrame) -> DataStreamWriter:
 def track_latest_records(
     store: Store, nodes: DataFrame, vocabulary: Vocabulary = EXAMPLE
 ) -> DataStreamWriter:
-    """Keep each record's latest version, by ``modified_at`` and then ``seq``, in ``current_records``."""
+    """Keep in ``current_records`` each record's last version by ``modified_at``, then ``seq``."""
     versions = accepted(parse_records(nodes, vocabulary)).groupBy("dnb_id").agg(
         F.max(F.struct("modified_at", "seq", *RECORD_VALUES)).alias("latest"),
         F.count("*").alias("n_versions"),
@@ -49,14 +49,18 @@ def count_feeds(
 ) -> DataStreamWriter:
     """Keep the number of elements per source, UTC day of change and outcome in ``feed_counts``."""
     elements = union_all([outcomes(GAZETTEER, places), outcomes(AUTHORITY, nodes, vocabulary)])
-    day = F.date_from_unix_date(F.floor(F.unix_micros("modified_at") / _MICROSECONDS_PER_DAY).cast("int"))
+    day = F.date_from_unix_date(
+        F.floor(F.unix_micros("modified_at") / _MICROSECONDS_PER_DAY).cast("int")
+    )
     counts = elements.groupBy("source", day.alias("day"), "outcome").agg(
         F.count("*").alias("n"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")
     )
     return keep_up_to_date(counts, store, "feed_counts")
 
 
-def stream_import_places(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_import_places(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Stream ``gaz_dump`` into a new store, and list each object with the rows written for it."""
     stored = replay_into_store(spark, data_dir, output, import_places, "gaz_dump")
     counted = with_child_counts(
@@ -67,11 +71,19 @@ def stream_import_places(spark: SparkSession, data_dir: str, output: str | None
     )
 
 
-def stream_latest_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_latest_records(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Stream ``dnb_dump``, and return the current version of every record."""
-    return replay_into_store(spark, data_dir, output, track_latest_records, "dnb_dump")["current_records"]
+    return replay_into_store(
+        spark, data_dir, output, track_latest_records, "dnb_dump"
+    )["current_records"]
 
 
-def stream_import_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_import_counts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Stream both dumps, and return the counts of accepted and skipped elements per day."""
-    return replay_into_store(spark, data_dir, output, count_feeds, "gaz_dump", "dnb_dump")["feed_counts"]
+    return replay_into_store(
+        spark, data_dir, output, count_feeds, "gaz_dump", "dnb_dump"
+    )["feed_counts"]

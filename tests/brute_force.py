@@ -26,7 +26,9 @@ def edit_distance(a: str, b: str, swaps: str = "none") -> int:
     d = [[i + j for j in range(len(b) + 1)] for i in range(len(a) + 1)]
     for i in range(1, len(a) + 1):
         for j in range(1, len(b) + 1):
-            d[i][j] = min(d[i - 1][j] + 1, d[i][j - 1] + 1, d[i - 1][j - 1] + (a[i - 1] != b[j - 1]))
+            d[i][j] = min(
+                d[i - 1][j] + 1, d[i][j - 1] + 1, d[i - 1][j - 1] + (a[i - 1] != b[j - 1])
+            )
             row, column = a.rfind(b[j - 1], 0, i - 1), b.rfind(a[i - 1], 0, j - 1)
             between = (i - row - 2) + (j - column - 2)
             if min(row, column) >= 0 and (swaps == "any" or swaps == "adjacent" and not between):

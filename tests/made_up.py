@@ -50,7 +50,9 @@ def place(gaz_id, title=None, names=(), identifiers=(), language=None) -> dict:
     }
 
 
-def node(dnb_id, name=None, variants=(), same_as=(), old=(), vocabulary: Vocabulary = EXAMPLE) -> dict:
+def node(
+    dnb_id, name=None, variants=(), same_as=(), old=(), vocabulary: Vocabulary = EXAMPLE
+) -> dict:
     return {
         "@id": vocabulary.record_prefix + dnb_id,
         vocabulary.preferred_names: [{"@value": name}],
@@ -78,7 +80,7 @@ def similar_words(seed: int, count: int, alphabet: str = "abenrst Kö北") -> li
 
 
 def hostile_tables() -> dict[str, list[tuple]]:
-    """All input tables, in which a third of the rows share one name, record, place and outside id."""
+    """All input tables; a third of the rows share one name, record, place and outside id."""
     draw = random.Random(7)
     record_ids = [f"{n}-{n % 7}" for n in range(2, 60)] + [""]
     place_ids = [*range(6, 60), 0, 2**40]
@@ -102,7 +104,9 @@ def hostile_tables() -> dict[str, list[tuple]]:
         return draw.choice(["deu", "deu", "ita", "DEU", "de", "", None])
 
     def moment():
-        return draw.choice([None, datetime(2024, 1, 1, tzinfo=UTC) + timedelta(hours=13 * draw.randrange(6))])
+        return draw.choice(
+            [None, datetime(2024, 1, 1, tzinfo=UTC) + timedelta(hours=13 * draw.randrange(6))]
+        )
 
     def some(make):
         return [make() for _ in range(draw.randrange(4))]
@@ -116,7 +120,9 @@ def hostile_tables() -> dict[str, list[tuple]]:
             json.dumps(make(), indent=draw.choice([None, 1]), ensure_ascii=draw.random() < 0.5)
             for _ in range(count)
         ]
-        texts += [None, "", "[]", "null", "{}", texts[0][:-9], texts[1] + "x", f"[{texts[2]}]", *odd_texts]
+        texts += [
+            None, "", "[]", "null", "{}", texts[0][:-9], texts[1] + "x", f"[{texts[2]}]", *odd_texts
+        ]
         positions = [*draw.sample(range(-2000, 9000), len(texts) - 1), 2**21]
         return zip(positions, draw.sample(texts, len(texts)))
 
@@ -124,15 +130,23 @@ def hostile_tables() -> dict[str, list[tuple]]:
         identifiers = [
             *some(lambda: ("GND-ID", cited())),
             *some(lambda: ("geonames", draw.choice([geonames(), "007/", "7//", "x", "9" * 20]))),
-            *some(lambda: (draw.choice(["zenon-systemnr", "zenon-thesaurus", "gnd-id", None]), "01")),
+            *some(
+                lambda: (draw.choice(["zenon-systemnr", "zenon-thesaurus", "gnd-id", None]), "01")
+            ),
         ]
-        gaz_id = hot(HOT_PLACE, [*place_ids, *map(str, range(50, 90)), "0", "", "007", "1.5", None, 2**63])
+        gaz_id = hot(
+            HOT_PLACE, [*place_ids, *map(str, range(50, 90)), "0", "", "007", "1.5", None, 2**63]
+        )
         return place(gaz_id, name(), some(name), identifiers, language())
 
     def any_node():
         prefixes = [*EXAMPLE.same_as_prefixes.values(), "http://geonames.example/"]
-        same_as = some(lambda: draw.choice(prefixes) + draw.choice(["12", "0012/", "", "2-2", "9" * 22]))
-        old = some(lambda: draw.choice(["(X)old-1", "(a)(b)c", "()x", "x(a)b", "(a)", "(\n)\n", "", None]))
+        same_as = some(
+            lambda: draw.choice(prefixes) + draw.choice(["12", "0012/", "", "2-2", "9" * 22])
+        )
+        old = some(
+            lambda: draw.choice(["(X)old-1", "(a)(b)c", "()x", "x(a)b", "(a)", "(\n)\n", "", None])
+        )
         dnb_id = hot(HOT_RECORD, [*record_ids, *[f"{n}-0" for n in range(90, 130)], "2-2/about"])
         return node(dnb_id, name(), some(name), same_as, old)
 
@@ -149,11 +163,20 @@ def hostile_tables() -> dict[str, list[tuple]]:
         return record(), hot(HOT_PLACE, place_ids), name(), name(), moment(), verdict
 
     proposals = numbered(200, proposal)
-    odd_places = ['{"gazId": 0.0}', '{"gazId": -4}', '{"gazId": true}', '{"gazId": 77, "names": [null, {}]}']
-    odd_nodes = ['{"@id": ""}', '{"@id": null}', '{"@id": "_:b0"}', '{"@id": "http://authority.example/gnd/1"}']
+    odd_places = [
+        '{"gazId": 0.0}', '{"gazId": -4}', '{"gazId": true}', '{"gazId": 77, "names": [null, {}]}'
+    ]
+    odd_nodes = [
+        '{"@id": ""}',
+        '{"@id": null}',
+        '{"@id": "_:b0"}',
+        '{"@id": "http://authority.example/gnd/1"}',
+    ]
     return {
         "gaz_dump": [(seq, moment(), raw) for seq, raw in dump(70, any_place, odd_places)],
-        "dnb_dump": [(seq, seq // 300, moment(), raw) for seq, raw in dump(70, any_node, odd_nodes)],
+        "dnb_dump": [
+            (seq, seq // 300, moment(), raw) for seq, raw in dump(70, any_node, odd_nodes)
+        ],
         "gaz_meta": numbered(90, lambda: (hot(HOT_PLACE, place_ids), name(), language())),
         "gaz_name": numbered(80, lambda: (hot(HOT_PLACE, place_ids), name(), language())),
         "gaz_ident_gnd": numbered(45, lambda: (hot(HOT_PLACE, place_ids), cited())),

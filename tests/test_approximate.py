@@ -26,7 +26,9 @@ def keys_by_table(data_dir) -> dict[str, list[tuple]]:
 
 
 def scored_proposals(data_dir) -> list[tuple]:
-    verdicts = dict(rows(pq.read_table(f"{data_dir}/candidate_pairs.parquet"), "pair_id", "verdict"))
+    verdicts = dict(
+        rows(pq.read_table(f"{data_dir}/candidate_pairs.parquet"), "pair_id", "verdict")
+    )
     scores = rows(defined("score_pairs", data_dir))
     return [(pair_id, verdicts[pair_id], score) for pair_id, score in scores if score is not None]
 
@@ -59,10 +61,14 @@ def test_every_nearest_place_is_within_the_tolerance(spark, data_dir):
 
 def test_match_volume(spark, data_dir):
     matches = rows(defined("stored_matches", data_dir), "kind", "jarow")
-    named = [table for table, _, key in rows(defined("normalize_names", data_dir)) if key is not None]
+    named = [
+        table for table, _, key in rows(defined("normalize_names", data_dir)) if key is not None
+    ]
     comparisons = {k.name: named.count(k.record_table) * named.count(k.place_table) for k in KINDS}
     estimates = sorted(rows(approximate.estimate_match_volume(spark, data_dir)))
-    assert [row[:3] for row in estimates] == [(k, p, comparisons[k]) for k in comparisons for p in (80, 90, 98)]
+    assert [row[:3] for row in estimates] == [
+        (k, p, comparisons[k]) for k in comparisons for p in (80, 90, 98)
+    ]
     for kind, percent, _, estimate in estimates:
         true = sum(k == kind and score >= percent / 100 for k, score in matches)
         assert abs(estimate - true) <= max(0.25 * true, 100)
@@ -70,8 +76,12 @@ def test_match_volume(spark, data_dir):
 
 @pytest.mark.parametrize("kind", KINDS)
 def test_match_volume_from_a_small_sample(spark, sample_dir, kind):
-    scores = [s for k, s in rows(defined("stored_matches", sample_dir), "kind", "jarow") if k == kind.name]
-    estimated = approximate.estimated_volume(ParquetFolder(spark, sample_dir), kind, (80, 90), sample_size=400)
+    scores = [
+        s for k, s in rows(defined("stored_matches", sample_dir), "kind", "jarow") if k == kind.name
+    ]
+    estimated = approximate.estimated_volume(
+        ParquetFolder(spark, sample_dir), kind, (80, 90), sample_size=400
+    )
     for percent, estimate in rows(estimated, "threshold_pct", "est_matches"):
         assert estimate == pytest.approx(sum(score >= percent / 100 for score in scores), rel=0.25)
 
@@ -95,9 +105,13 @@ def test_name_profile(spark, data_dir):
 
 def test_score_quantiles(spark, data_dir):
     labels = {True: "confirmed", False: "rejected", None: "open"}
-    scores = brute_force.grouped((labels[verdict], score) for _, verdict, score in scored_proposals(data_dir))
+    scores = brute_force.grouped(
+        (labels[verdict], score) for _, verdict, score in scored_proposals(data_dir)
+    )
     quantiles = rows(proposals.approx_score_quantiles(spark, data_dir))
-    assert {row[:2] for row in quantiles} == {(s, pct) for s in scores for pct in proposals.PERCENTILES}
+    assert {row[:2] for row in quantiles} == {
+        (s, pct) for s in scores for pct in proposals.PERCENTILES
+    }
     for label, pct, n_pairs, score in quantiles:
         assert n_pairs == len(scores[label])
         assert_near_quantile(score, scores[label], pct / 100)

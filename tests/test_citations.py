@@ -26,7 +26,9 @@ def test_mistyped_ids_are_repaired_only_where_the_names_agree(spark, tmp_path):
         gaz_meta=[(1, 1, "Koeln"), (2, 2, "Athen")],
         gaz_ident_gnd=[(n, *citation) for n, citation in enumerate(cited)],
     )
-    repairs = rows(repair_cited_identifiers(spark, data_dir), "gaz_id", "gnd_id", "repair", "dnb_id")
+    repairs = rows(
+        repair_cited_identifiers(spark, data_dir), "gaz_id", "gnd_id", "repair", "dnb_id"
+    )
     assert sorted(repairs) == sorted(
         (gaz_id, gnd_id, MISTAKES[gnd_id], "12345-X")
         for gaz_id, gnd_id in cited

@@ -14,7 +14,12 @@ PREFIXES = PUBLISHED.same_as_prefixes
 
 # Both dumps are made up for the test; the ids belong to no real entries.
 PLACES = [
-    place("10", "Koeln", ["Cologne", None], [("GND-ID", "40-1"), ("geonames", "111"), ("zenon-systemnr", "0012")]),
+    place(
+        "10",
+        "Koeln",
+        ["Cologne", None],
+        [("GND-ID", "40-1"), ("geonames", "111"), ("zenon-systemnr", "0012")],
+    ),
     place(9, "Roma", ["Rome"], [("GND-ID", "5-2"), ("GND-ID", "5-9")]),
     place("11", "Rom", identifiers=[("gnd-id", "5-2")]),
     place("12", "Athens <Attica>", ["Athina"]),
@@ -30,7 +35,9 @@ SAME_AS = [
 ]
 NODES = [
     [
-        node("40-1", "Köln", ["Cologne", "Colonia", ""], SAME_AS, ["(X)39-0", "()x", ""], PUBLISHED),
+        node(
+            "40-1", "Köln", ["Cologne", "Colonia", ""], SAME_AS, ["(X)39-0", "()x", ""], PUBLISHED
+        ),
         node("40-1/about", vocabulary=PUBLISHED),
         {},
     ],
@@ -44,7 +51,15 @@ def folder(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("cli")
     (folder / "gaz.json").write_text(json.dumps(PLACES, indent=2))
     (folder / "dnb.json").write_text(json.dumps(NODES))
-    run("import", folder / "store", "--gaz", folder / "gaz.json", "--dnb", folder / "dnb.json", "--old-numbers")
+    run(
+        "import",
+        folder / "store",
+        "--gaz",
+        folder / "gaz.json",
+        "--dnb",
+        folder / "dnb.json",
+        "--old-numbers",
+    )
     run("match", folder / "store", "--meta")
     run("match", folder / "store", "--names", "--parts", 2)
     return folder
@@ -56,13 +71,23 @@ def run(command, store, *arguments):
 
 def test_imported_tables(spark, folder):
     stored = Store(spark, folder / "store").snapshot()
-    assert sorted(rows(stored["gaz_meta"], "id", "gaz_id")) == [(1, 10), (2, 9), (3, 11), (4, 12), (5, 0)]
-    assert sorted(rows(stored["gaz_name"], "id", "title")) == [(1, "Cologne"), (2, None), (3, "Rome"), (4, "Athina")]
+    assert sorted(rows(stored["gaz_meta"], "id", "gaz_id")) == [
+        (1, 10), (2, 9), (3, 11), (4, 12), (5, 0)
+    ]
+    assert sorted(rows(stored["gaz_name"], "id", "title")) == [
+        (1, "Cologne"), (2, None), (3, "Rome"), (4, "Athina")
+    ]
     assert sorted(rows(stored["gaz_ident_gnd"])) == [(1, 10, "40-1"), (2, 9, "5-2"), (3, 9, "5-9")]
     assert rows(stored["gaz_ident_zenon_systemnr"]) == [(1, 10, "0012")]
-    assert min(rows(stored["dnb_meta"])) == (1, "40-1", "Köln", 111, "39-0", None, "1234567890123456789012", None)
-    assert sorted(rows(stored["dnb_name"])) == [(1, 1, "Cologne"), (2, 1, "Colonia"), (3, 2, "Roma")]
-    assert sorted(rows(stored["dnb_old_auth"])) == [(1, 1, "(X)39-0", "X", "39-0"), (2, 1, "()x", None, None)]
+    assert min(rows(stored["dnb_meta"])) == (
+        1, "40-1", "Köln", 111, "39-0", None, "1234567890123456789012", None
+    )
+    assert sorted(rows(stored["dnb_name"])) == [
+        (1, 1, "Cologne"), (2, 1, "Colonia"), (3, 2, "Roma")
+    ]
+    assert sorted(rows(stored["dnb_old_auth"])) == [
+        (1, 1, "(X)39-0", "X", "39-0"), (2, 1, "()x", None, None)
+    ]
 
 
 def test_reports(folder, tmp_path):
@@ -71,8 +96,12 @@ def test_reports(folder, tmp_path):
         return ["|".join(row) for row in read_csv(tmp_path)[1]]
 
     assert report("--meta") == ["40-1|Köln|40-1|Koeln|1.0", "5-2|Rom|5-2|Roma|0.941666667"]
-    assert report("--names") == ["40-1|Köln|Cologne|40-1|Koeln|Cologne|1.0", "5-2|Rom|Roma|5-2|Roma|Rome|0.883333333"]
-    assert report("--meta", "--threshold", 1) == report("--meta", "--limit", 1) == ["40-1|Köln|40-1|Koeln|1.0"]
+    assert report("--names") == [
+        "40-1|Köln|Cologne|40-1|Koeln|Cologne|1.0", "5-2|Rom|Roma|5-2|Roma|Rome|0.883333333"
+    ]
+    assert report("--meta", "--threshold", 1) == report("--meta", "--limit", 1) == [
+        "40-1|Köln|40-1|Koeln|1.0"
+    ]
     assert report("--names", "--threshold", 1) == []
 
 
@@ -94,7 +123,9 @@ def test_analysis(spark, folder, tmp_path):
     assert rows(spark.read.parquet(str(tmp_path))) == [("7-4", None, 0)]
 
 
-def test_a_repeated_import_doubles_rows_until_the_store_is_compacted(spark, folder, tmp_path, capsys):
+def test_a_repeated_import_doubles_rows_until_the_store_is_compacted(
+    spark, folder, tmp_path, capsys
+):
     main(["convert", "--dnb", str(folder / "dnb.json"), "--output", str(tmp_path / "lines")])
     run("import", tmp_path / "store", "--dnb", folder / "dnb.json")
     run("import", tmp_path / "store", "--dnb", tmp_path / "lines", "--json-lines")
@@ -102,7 +133,9 @@ def test_a_repeated_import_doubles_rows_until_the_store_is_compacted(spark, fold
     assert (counts["imported"], counts["ignored"], counts["no_id"]) == (3, 1, 1)
 
     store = Store(spark, tmp_path / "store")
-    assert [parent for _, parent, _ in sorted(rows(store.snapshot()["dnb_name"]))] == [1, 1, 2, 1, 1, 2]
+    assert [
+        parent for _, parent, _ in sorted(rows(store.snapshot()["dnb_name"]))
+    ] == [1, 1, 2, 1, 1, 2]
     run("compact", store.root)
     assert [parent for _, parent, _ in sorted(rows(store.snapshot()["dnb_name"]))] == [1, 1, 2]
 

@@ -40,7 +40,9 @@ def test_keys_do_not_depend_on_composition(name, key):
 
 
 def test_looser_keys_drop_case_padding_and_qualifiers(spark):
-    names = spark.createDataFrame([(" KÖLN <Rhein> ",), ("(Au)",), ("\tЄ, Ort",), (None,)], "name STRING")
+    names = spark.createDataFrame(
+        [(" KÖLN <Rhein> ",), ("(Au)",), ("\tЄ, Ort",), (None,)], "name STRING"
+    )
     assert rows(names.select(name_key("name"), link_key("name"), core_key("name"))) == [
         (" KOeLN <Rhein> ", "koeln <rhein>", "koeln"),
         ("(Au)", "(au)", ""),
@@ -81,14 +83,18 @@ def test_batches_score_like_single_pairs(pairs):
 
 
 def test_name_similarity_transliterates_first(spark):
-    pairs = spark.createDataFrame([("Köln", "Koeln"), ("ь", "ь"), ("Rom", None)], "a STRING, b STRING")
+    pairs = spark.createDataFrame(
+        [("Köln", "Koeln"), ("ь", "ь"), ("Rom", None)], "a STRING, b STRING"
+    )
     assert rows(pairs.select(name_similarity("a", "b"))) == [(1.0,), (0.0,), (None,)]
 
 
 def test_percentages_compare_as_decimals(spark):
     scores = spark.range(101).selectExpr("int(id)", "id / 100 AS exact", "id / 100 - 1e-9 AS below")
     found = scores.select(
-        "id", percent_reached("exact"), percent_reached("exact", strictly=True), percent_reached("below")
+        "id", percent_reached("exact"), percent_reached(
+            "exact", strictly=True
+        ), percent_reached("below")
     )
     assert rows(found) == [(n, n, n - 1, n - 1) for n in range(101)]
 
@@ -96,7 +102,9 @@ def test_percentages_compare_as_decimals(spark):
 def test_edit_distances_equal_the_full_tables(spark):
     words = [*made_up.similar_words(1, 60, "abc北"), "", "CA", "ABC", "ab" * 150, "ba" * 140]
     pairs = [(a, b) for a in words for b in words]
-    measured = spark.createDataFrame([*pairs, ("a", None), (None, None)], "a STRING, b STRING").select(
+    measured = spark.createDataFrame(
+        [*pairs, ("a", None), (None, None)], "a STRING, b STRING"
+    ).select(
         edit_distances.optimal_string_alignment("a", "b").alias("osa"),
         edit_distances.damerau_levenshtein("a", "b").alias("dleven"),
         edit_distances.hamming("a", "b").alias("hamm"),
@@ -122,7 +130,9 @@ def _spellcheck(a: str, b: str) -> int:
     def replace(x: str, y: str) -> int:
         if x.lower() == y.lower():
             return 10 * (x != y)
-        alike = any(x.lower() in group and y.lower() in group for group in edit_distances.SIMILAR_SOUNDS)
+        alike = any(
+            x.lower() in group and y.lower() in group for group in edit_distances.SIMILAR_SOUNDS
+        )
         return 40 if alike else 100
 
     cost = {(-1, -1): 0}
@@ -136,10 +146,14 @@ def _spellcheck(a: str, b: str) -> int:
 
 
 def test_spellcheck_distance_makes_likely_slips_cheap(spark):
-    slips = [("Kassel", other) for other in ("Kassel", "kassel", "Kasel", "Cassel", "Kassl", "Massel")]
+    slips = [
+        ("Kassel", other) for other in ("Kassel", "kassel", "Kasel", "Cassel", "Kassl", "Massel")
+    ]
     words = ["", *made_up.similar_words(2, 40, "aehkKcdt 北")]
     pairs = slips + [(a, b) for a in words for b in words]
     frame = spark.createDataFrame(pairs, "a STRING, b STRING")
-    measured = [cost for (cost,) in rows(frame.select(edit_distances.spellcheck_distance("a", "b")))]
+    measured = [
+        cost for (cost,) in rows(frame.select(edit_distances.spellcheck_distance("a", "b")))
+    ]
     assert measured[: len(slips)] == [0, 10, 20, 40, 50, 100]
     assert measured == [_spellcheck(*pair) for pair in pairs]

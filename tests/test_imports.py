@@ -3,7 +3,13 @@ import json
 import pytest
 
 from placelink.plans import maintenance, merges
-from placelink.plans.imports import ImportOptions, both_dumps, import_dumps, import_files, import_in_parts
+from placelink.plans.imports import (
+    ImportOptions,
+    both_dumps,
+    import_dumps,
+    import_files,
+    import_in_parts,
+)
 from placelink.schemas import PLACE_TABLES, RECORD_TABLES, columns_of
 from placelink.sources.documents import MalformedDump
 from placelink.sources.dumps import AUTHORITY, GAZETTEER
@@ -46,7 +52,9 @@ def test_an_import_counts_and_quarantines_what_it_skips(store, delivered, hostil
         assert result.counts[source][outcome] == n
 
     judged = rows(defined("validate_dumps", hostile_dir), "source", "seq", "outcome")
-    texts = {(s.name, seq): raw for s, dump in delivered.items() for seq, raw in rows(dump, "seq", "raw")}
+    texts = {
+        (s.name, seq): raw for s, dump in delivered.items() for seq, raw in rows(dump, "seq", "raw")
+    }
     rejected = [(*row, texts[row[:2]]) for row in judged if row[2] not in ("accepted", "ignored")]
     assert sorted(rows(result.store["quarantine"])) == sorted(rejected)
     assert bag(result.store["dnb_meta"]) == bag(before["dnb_meta"]) + bag(result.added["dnb_meta"])
@@ -62,12 +70,18 @@ def test_skipping_existing_entries_twice_adds_nothing(store, delivered):
     assert not any(content(second.added, PLACE_TABLES | RECORD_TABLES).values())
 
 
-def test_an_interrupted_import_ends_like_a_whole_one(spark, store, delivered, hostile_dir, monkeypatch):
+def test_an_interrupted_import_ends_like_a_whole_one(
+    spark, store, delivered, hostile_dir, monkeypatch
+):
     dump = delivered[AUTHORITY]
-    whole = import_dumps(working_store(spark, None, hostile_dir), {AUTHORITY: dump}, WITH_OLD_NUMBERS)
+    whole = import_dumps(
+        working_store(spark, None, hostile_dir), {AUTHORITY: dump}, WITH_OLD_NUMBERS
+    )
 
     def run(**limits):
-        return import_in_parts(Store(spark, store.root), AUTHORITY, dump, WITH_OLD_NUMBERS, **limits)
+        return import_in_parts(
+            Store(spark, store.root), AUTHORITY, dump, WITH_OLD_NUMBERS, **limits
+        )
 
     def crash(*_):
         raise OSError("stopped after writing the rows of a part")
@@ -84,14 +98,18 @@ def test_an_interrupted_import_ends_like_a_whole_one(spark, store, delivered, ho
     assert run() and store.snapshot() == final
 
 
-@pytest.mark.parametrize("source, merge", [(GAZETTEER, merges.merge_places), (AUTHORITY, merges.merge_records)])
+@pytest.mark.parametrize(
+    "source, merge", [(GAZETTEER, merges.merge_places), (AUTHORITY, merges.merge_records)]
+)
 def test_merging_twice_leaves_the_same_content(store, delivered, source, merge):
     def orphans(snapshot):
         return set(rows(maintenance.integrity_problems(snapshot).where("problem = 'orphan'")))
 
     before = store.snapshot()
     once, twice = (merge(store, delivered[source]) for _ in range(2))
-    assert content(once, source.tables, first_column=1) == content(twice, source.tables, first_column=1)
+    assert content(once, source.tables, first_column=1) == content(
+        twice, source.tables, first_column=1
+    )
     for table in source.tables:
         assert set(bag(twice[table], "id").values()) == {1}
     assert orphans(twice) <= orphans(before)

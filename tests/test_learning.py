@@ -9,7 +9,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.ml import PipelineModel
 
-from placelink.learning import agreement_weights, calibration, name_language, pair_classifier, spelling_rules
+from placelink.learning import (
+    agreement_weights,
+    calibration,
+    name_language,
+    pair_classifier,
+    spelling_rules,
+)
 from placelink.sources.tables import ParquetFolder
 from tests import brute_force, made_up
 from tests.helpers import defined, rows
@@ -22,12 +28,16 @@ def table(data_dir, name, *columns):
 
 
 def area_under_curve(scores: dict, verdicts: dict) -> float:
-    true, false = (np.array([scores[p] or 0 for p in verdicts if verdicts[p] is v]) for v in (True, False))
+    true, false = (
+        np.array([scores[p] or 0 for p in verdicts if verdicts[p] is v]) for v in (True, False)
+    )
     return np.sign(true[:, None] - false).mean() / 2 + 0.5
 
 
 def test_pair_classifier_on_held_out_places(spark, sample_dir, tmp_path):
-    result = pair_classifier.learn_pair_classifier(spark, sample_dir, str(tmp_path / "model")).toArrow()
+    result = pair_classifier.learn_pair_classifier(
+        spark, sample_dir, str(tmp_path / "model")
+    ).toArrow()
     probability = dict(rows(result, "pair_id", "probability"))
     verdicts = dict(table(sample_dir, "candidate_pairs", "pair_id", "verdict"))
     splits = brute_force.grouped(rows(result, "split", "pair_id"))
@@ -41,7 +51,9 @@ def test_pair_classifier_on_held_out_places(spark, sample_dir, tmp_path):
     assert error <= 0.75 * mean((share - verdict) ** 2 for verdict in held_out.values())
 
     later = ParquetFolder(spark, sample_dir)["candidate_pairs"].drop("verdict")
-    assert dict(rows(pair_classifier.score_with_saved_model(later, str(tmp_path / "model")))) == probability
+    assert dict(
+        rows(pair_classifier.score_with_saved_model(later, str(tmp_path / "model")))
+    ) == probability
 
 
 def test_held_out_verdicts_change_no_probability(spark, hostile_dir, tmp_path):
@@ -53,22 +65,30 @@ def test_held_out_verdicts_change_no_probability(spark, hostile_dir, tmp_path):
     )
     assert original == changed
     names = {pair[0]: pair[3:5] for pair in pairs}
-    by_names = brute_force.grouped((names[pair_id], probability) for pair_id, _, probability in original)
+    by_names = brute_force.grouped(
+        (names[pair_id], probability) for pair_id, _, probability in original
+    )
     assert all(len(set(found)) == 1 and 0 <= found[0] <= 1 for found in by_names.values())
 
 
 @pytest.mark.parametrize("verdict", [None, True])
 def test_pair_classifier_without_both_verdicts(spark, tmp_path, verdict):
     pairs = [(n, "1-1", 1, name, "Rom", None, verdict) for n, name in enumerate(made_up.ODD_NAMES)]
-    result = pair_classifier.learn_pair_classifier(spark, made_up.write_tables(tmp_path, candidate_pairs=pairs))
-    assert [0 <= probability <= 1 for (probability,) in rows(result, "probability")] == [True] * len(pairs)
+    result = pair_classifier.learn_pair_classifier(
+        spark, made_up.write_tables(tmp_path, candidate_pairs=pairs)
+    )
+    assert [
+        0 <= probability <= 1 for (probability,) in rows(result, "probability")
+    ] == [True] * len(pairs)
 
 
 def test_name_language_on_held_out_places(spark, sample_dir, tmp_path):
     names = {row[0]: row for row in table(sample_dir, "gaz_name")}
     tagged = rows(name_language.predict_name_language(spark, sample_dir, str(tmp_path / "model")))
     assert sorted(row[0] for row in tagged) == sorted(n for n, row in names.items() if row[2])
-    ((commonest, _),) = Counter(names[n][3] for n, split, _ in tagged if split == "train").most_common(1)
+    ((commonest, _),) = Counter(
+        names[n][3] for n, split, _ in tagged if split == "train"
+    ).most_common(1)
     held_out = [(names[n][3], guess) for n, split, guess in tagged if split == "test"]
     assert len(held_out) >= 100
     accuracy = mean(language == guess for language, guess in held_out)
@@ -76,14 +96,22 @@ def test_name_language_on_held_out_places(spark, sample_dir, tmp_path):
 
     later = ParquetFolder(spark, sample_dir)["gaz_name"].where("title != ''").select("id", "title")
     again = name_language.tag(PipelineModel.load(str(tmp_path / "model")), later)
-    assert sorted(rows(again, "id", "predicted_lang")) == sorted((n, guess) for n, _, guess in tagged)
+    assert sorted(rows(again, "id", "predicted_lang")) == sorted(
+        (n, guess) for n, _, guess in tagged
+    )
 
 
 @pytest.mark.parametrize("language, guess", [("ita", "ita"), ("ITA", None)])
 def test_name_language_learns_from_training_rows_only(spark, tmp_path, language, guess):
-    names = [(1, 1, "Roma", language), (2, 5, "Roma", "deu"), (3, 1, "?", "deu\n"), (4, 1, "", "deu")]
-    tagged = name_language.predict_name_language(spark, made_up.write_tables(tmp_path, gaz_name=names))
-    assert sorted(rows(tagged)) == [(1, "train" if guess else "open", guess), (2, "test", guess), (3, "open", guess)]
+    names = [
+        (1, 1, "Roma", language), (2, 5, "Roma", "deu"), (3, 1, "?", "deu\n"), (4, 1, "", "deu")
+    ]
+    tagged = name_language.predict_name_language(
+        spark, made_up.write_tables(tmp_path, gaz_name=names)
+    )
+    assert sorted(rows(tagged)) == [
+        (1, "train" if guess else "open", guess), (2, "test", guess), (3, "open", guess)
+    ]
 
 
 @pytest.mark.parametrize("folder", ALL_FOLDERS)
@@ -113,7 +141,9 @@ def test_agreement_weights_equal_a_fit_pair_by_pair(spark, request, folder):
     scores = dict(rows(defined("score_pairs", data_dir)))
     proposed = brute_force.grouped(
         ((dnb_id, gaz_id), scores[pair_id] or 0)
-        for pair_id, dnb_id, gaz_id in table(data_dir, "candidate_pairs", "pair_id", "dnb_id", "gaz_id")
+        for pair_id, dnb_id, gaz_id in table(
+            data_dir, "candidate_pairs", "pair_id", "dnb_id", "gaz_id"
+        )
     )
     cited = set(table(data_dir, "gaz_ident_gnd", "gnd_id", "gaz_id"))
     of_record = brute_force.grouped(table(data_dir, "dnb_meta", "dnb_id", "owl_geonames"))
@@ -126,12 +156,18 @@ def test_agreement_weights_equal_a_fit_pair_by_pair(spark, request, folder):
     m, u, share = [0.9] * 3, [0.1] * 3, 0.1
     for _ in range(50):
         link, other = (
-            [prior * math.prod(c if yes else 1 - c for c, yes in zip(chances, pair)) for pair in pairs]
+            [
+                prior * math.prod(c if yes else 1 - c for c, yes in zip(chances, pair))
+                for pair in pairs
+            ]
             for prior, chances in ((share, m), (1 - share, u))
         )
         w = [a / (a + b) for a, b in zip(link, other)]
         m, u = (
-            [(1 + sum(x for x, pair in zip(ws, pairs) if pair[f])) / (2 + sum(ws)) for f in range(3)]
+            [
+                (1 + sum(x for x, pair in zip(ws, pairs) if pair[f])) / (2 + sum(ws))
+                for f in range(3)
+            ]
             for ws in (w, [1 - x for x in w])
         )
         share = (1 + sum(w)) / (2 + len(pairs))
@@ -145,7 +181,9 @@ def test_agreement_weights_equal_a_fit_pair_by_pair(spark, request, folder):
 def test_planted_spelling_rules_are_found(spark, tmp_path):
     changes = [("ph", "f"), ("nn", "n"), ("th", "t"), ("y", "i")]
     stems = ["Kal{}oberg", "Mur{}asdorf", "Wes{}ubach"]
-    names = [(stem.format(a), stem.format(b).upper() + " (Tal)") for a, b in changes for stem in stems]
+    names = [
+        (stem.format(a), stem.format(b).upper() + " (Tal)") for a, b in changes for stem in stems
+    ]
     names += [("تالار", "Talar"), ("رالات", "Ralat"), ("Quite", "Unrelated"), (None, "")]
     data_dir = made_up.write_tables(
         tmp_path,
@@ -153,7 +191,14 @@ def test_planted_spelling_rules_are_found(spark, tmp_path):
         gaz_meta=[(n, n, pair[1 - n % 2]) for n, pair in enumerate(names)],
         gaz_ident_gnd=[(n, n // 2, f"{n // 2}-0") for n in range(2 * len(names))],
     )
-    learnt = rows(spelling_rules.learn_spelling_rules(spark, data_dir), "kind", "letters", "stands_for", "n_places", "share")
+    learnt = rows(
+        spelling_rules.learn_spelling_rules(spark, data_dir),
+        "kind",
+        "letters",
+        "stands_for",
+        "n_places",
+        "share",
+    )
     assert set(learnt) == {
         *(("spelling", a, b, 3, 1.0) for a, b in changes),
         *(("script", a, b, 2, 1.0) for a, b in zip("تالر", "talr")),
@@ -161,7 +206,9 @@ def test_planted_spelling_rules_are_found(spark, tmp_path):
 
 
 def test_spelling_rules_hold_for_links_they_were_not_learnt_from(spark, sample_dir, tmp_path):
-    tables = {name: table(sample_dir, name) for name in ("dnb_meta", "dnb_name", "gaz_meta", "gaz_name")}
+    tables = {
+        name: table(sample_dir, name) for name in ("dnb_meta", "dnb_name", "gaz_meta", "gaz_name")
+    }
     citations = table(sample_dir, "gaz_ident_gnd")
 
     def rules(half: int, min_places: int) -> dict:

@@ -56,7 +56,9 @@ def test_a_merge_drops_the_matches_that_it_makes_stale(store, deliveries):
 def test_matching_in_parts_keeps_finished_work_and_shows_only_whole_results(store, monkeypatch):
     earlier = matches(matching.match_store(store, [NAMES]), NAMES)
     searches, join = [], matching.similarity_join
-    monkeypatch.setattr(matching, "similarity_join", lambda *given: searches.append(1) or join(*given))
+    monkeypatch.setattr(
+        matching, "similarity_join", lambda *given: searches.append(1) or join(*given)
+    )
 
     assert not matching.match_in_parts(store, NAMES, 0.9, n_parts=3, max_parts=2)
     assert matches(store.snapshot(), NAMES) == earlier
@@ -69,12 +71,16 @@ def test_matching_in_parts_keeps_finished_work_and_shows_only_whole_results(stor
 
 @pytest.mark.parametrize("change", ["threshold", "input"])
 def test_saved_parts_of_another_run_are_not_reused(store, deliveries, change):
-    matching.match_in_parts(store, NAMES, 1 if change == "threshold" else 0.9, n_parts=2, max_parts=1)
+    matching.match_in_parts(
+        store, NAMES, 1 if change == "threshold" else 0.9, n_parts=2, max_parts=1
+    )
     if change == "input":
         import_dumps(store, both_dumps(deliveries))
     assert not matching.match_in_parts(store, NAMES, 0.9, n_parts=2, max_parts=1)
     assert matching.match_in_parts(store, NAMES, 0.9, n_parts=2)
-    assert matches(store.snapshot(), NAMES) == matches(matching.match_store(store, [NAMES], 0.9), NAMES)
+    assert matches(store.snapshot(), NAMES) == matches(
+        matching.match_store(store, [NAMES], 0.9), NAMES
+    )
 
 
 def test_reports_read_stored_scores_with_the_threshold_pushed_down(store):
@@ -86,10 +92,14 @@ def test_reports_read_stored_scores_with_the_threshold_pushed_down(store):
 def test_stored_matches_can_be_given_their_edit_distances(spark, hostile_dir):
     keys = {row[:2]: row[2] for row in rows(defined("normalize_names", hostile_dir))}
     measured = matching.measure_stored_matches(spark, hostile_dir).toArrow()
-    assert bag(measured, *META.row_ids, "jarow") == bag(defined("match_preferred_names", hostile_dir))
+    assert bag(measured, *META.row_ids, "jarow") == bag(
+        defined("match_preferred_names", hostile_dir)
+    )
     found = {
         (keys["dnb_meta", record], keys["gaz_meta", place], *distances)
-        for record, place, *distances in rows(measured, *META.row_ids, "leven", "dleven", "hamm", "edit")
+        for record, place, *distances in rows(
+            measured, *META.row_ids, "leven", "dleven", "hamm", "edit"
+        )
     }
     for a, b, leven, dleven, hamm, edit in found:
         assert (leven, dleven) == (edit_distance(a, b), edit_distance(a, b, "any"))

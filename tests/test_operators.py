@@ -41,7 +41,9 @@ def test_shared_values_are_found_from_either_end(spark):
     right = [(b, value) for b in range(6) for value in range(2 * b, 9)]
     pairs = [(a, b) for a in range(7) for b in range(7) if (a + b) % 3]
     frames = map(spark.createDataFrame, (pairs, left, right), (["a", "b"], ["a", "v"], ["b", "v"]))
-    expected = [(a, b, v) for a, b in pairs for v in range(20) if (a, v) in left and (b, v) in right]
+    expected = [
+        (a, b, v) for a, b in pairs for v in range(20) if (a, v) in left and (b, v) in right
+    ]
     assert sorted(rows(skew.shared_values(*frames))) == expected
 
 
@@ -51,25 +53,37 @@ def test_lookup_lets_spark_split_a_hot_key_between_aggregations(spark):
     session.conf.set("spark.sql.shuffle.partitions", 32)
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
-    facts = session.range(0, 60_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS value")
+    facts = session.range(0, 60_000, 1, 8).selectExpr(
+        "if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS value"
+    )
     firsts = facts.groupBy("key").agg(F.min("value").alias("first"))
-    counted = skew.lookup(facts, firsts, "key").groupBy("key").agg(F.expr("count_if(value > first) AS n"))
+    counted = skew.lookup(facts, firsts, "key").groupBy("key").agg(
+        F.expr("count_if(value > first) AS n")
+    )
     assert "skew=true" in final_plan(counted.where("n > 0"))
 
 
 def test_top_rows_are_cut_before_the_shuffle(spark):
-    top = skew.top_per_group(spark.range(1000).selectExpr("id % 2 AS key", "id"), ["key"], ["id"], 2)
+    top = skew.top_per_group(
+        spark.range(1000).selectExpr("id % 2 AS key", "id"), ["key"], ["id"], 2
+    )
     assert sorted(rows(top)) == [(0, 0, 1), (0, 2, 2), (1, 1, 1), (1, 3, 2)]
     assert "Partial" in final_plan(top).split("Exchange")[-1]
 
 
 def test_running_totals_cope_with_any_gaps(spark):
     draw = random.Random(1)
-    positions = sorted({-(2**63), 2**63 - 1, *(draw.randint(-(4**n), 4**n) for n in [*range(30)] * 5)})
+    positions = sorted(
+        {-(2**63), 2**63 - 1, *(draw.randint(-(4**n), 4**n) for n in [*range(30)] * 5)}
+    )
     weights = [draw.randrange(5) for _ in positions]
-    frame = spark.createDataFrame(list(zip(positions, weights)), "seq BIGINT, weight BIGINT").repartition(5)
+    frame = spark.createDataFrame(
+        list(zip(positions, weights)), "seq BIGINT, weight BIGINT"
+    ).repartition(5)
     extent = frame.agg(numbering.extent_of("seq")).first()[0]
-    summed = numbering.running_totals(frame, "seq", {"n": F.lit(1), "total": F.col("weight")}, extent)
+    summed = numbering.running_totals(
+        frame, "seq", {"n": F.lit(1), "total": F.col("weight")}, extent
+    )
     expected = zip(positions, weights, range(len(weights)), accumulate(weights, initial=0))
     assert sorted(rows(summed)) == list(expected)
     assert "SinglePartition" not in final_plan(summed)
@@ -79,7 +93,9 @@ def test_number_rows_counts_on_across_partitions(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     numbered = numbering.number_rows(session.range(500).selectExpr("string(id) AS text"), ["text"])
-    assert sorted(rows(numbered, "position", "text")) == list(enumerate(sorted(map(str, range(500))), 1))
+    assert sorted(rows(numbered, "position", "text")) == list(
+        enumerate(sorted(map(str, range(500))), 1)
+    )
 
 
 @pytest.mark.parametrize("edges_per_task", [30, 10_000])
@@ -92,9 +108,13 @@ def test_components_of_paths_stars_and_rings(spark, monkeypatch, edges_per_task)
         *pairwise([2000, 2001, 2002, 2000, 2001]),
         *(tuple(draw.sample(range(3000, 3200), 2)) for _ in range(90)),
     ]
-    labels = components.connected_components(spark.createDataFrame([*edges, (-1, -1)], "a INT, b INT"))
+    labels = components.connected_components(
+        spark.createDataFrame([*edges, (-1, -1)], "a INT, b INT")
+    )
     groups = brute_force.grouped(rows(labels, "component", "node"))
-    assert sorted(map(sorted, groups.values())) == sorted(map(sorted, brute_force.components(edges)))
+    assert sorted(map(sorted, groups.values())) == sorted(
+        map(sorted, brute_force.components(edges))
+    )
 
 
 def test_chains_end_or_run_in_rings(spark):
@@ -113,7 +133,9 @@ def _entries(spark, left: list[tuple], right: list[tuple]):
         spark.createDataFrame(right, "member BIGINT, key STRING"),
         0.8,
     )
-    scores = brute_force.grouped(((a, b), brute_force.jaro_winkler(x, y)) for a, x in left for b, y in right)
+    scores = brute_force.grouped(
+        ((a, b), brute_force.jaro_winkler(x, y)) for a, x in left for b, y in right
+    )
     return matches, [(*pair, max(found)) for pair, found in scores.items() if max(found) >= 0.8]
 
 
@@ -121,7 +143,9 @@ def _tangle(seed: int) -> tuple[list, list]:
     """Entries whose few names tie in many ways; some have two names."""
     draw = random.Random(seed)
     left_names = ["Neustadt", *(f"Neustadt {c}" for c in "abc"), "Neustedt", "Altdorf", "Altdorfx"]
-    right_names = ["Neustadt", *(f"Neustadt {c}" for c in "cde"), "Neustodt", "Altdorfy", "Altdorfz"]
+    right_names = [
+        "Neustadt", *(f"Neustadt {c}" for c in "cde"), "Neustodt", "Altdorfy", "Altdorfz"
+    ]
     return (
         [(str(draw.randrange(45)), draw.choice(left_names)) for _ in range(30)],
         [(draw.randrange(45), draw.choice(right_names)) for _ in range(30)],
@@ -131,12 +155,16 @@ def _tangle(seed: int) -> tuple[list, list]:
 @pytest.mark.parametrize("seed", range(3))
 def test_assignment_within_tasks_equals_one_by_one(spark, seed):
     matches, candidates = _entries(spark, *_tangle(seed))
-    assert bag(assignment.greedy_assignment(matches)) == Counter(brute_force.greedy_assignment(candidates))
+    assert bag(assignment.greedy_assignment(matches)) == Counter(
+        brute_force.greedy_assignment(candidates)
+    )
 
 
 def test_assignment_across_tasks_equals_one_by_one(spark, small_limits):
     matches, candidates = _entries(spark, *_tangle(3))
-    assert bag(assignment.greedy_assignment(matches)) == Counter(brute_force.greedy_assignment(candidates))
+    assert bag(assignment.greedy_assignment(matches)) == Counter(
+        brute_force.greedy_assignment(candidates)
+    )
 
 
 def test_homonyms_and_stars_are_settled_in_one_pass(spark, small_limits, monkeypatch):
@@ -147,7 +175,9 @@ def test_homonyms_and_stars_are_settled_in_one_pass(spark, small_limits, monkeyp
 
     passes, one_pass = [], assignment._certain_choices
     monkeypatch.setattr(assignment, "_certain_choices", lambda m: passes.append(m) or one_pass(m))
-    assert bag(assignment.greedy_assignment(matches)) == Counter(brute_force.greedy_assignment(candidates))
+    assert bag(assignment.greedy_assignment(matches)) == Counter(
+        brute_force.greedy_assignment(candidates)
+    )
     assert len(passes) == 1
 
 

@@ -58,7 +58,9 @@ def test_validation_quarantines_the_rejected_elements(spark, hostile_dir, tmp_pa
     assert ("bad_id", '{"gazId": -4}') in rows(quarantine, "outcome", "raw")
 
 
-@pytest.mark.parametrize("query, total", [(listings.list_places, 90), (listings.list_authority_records, 100)])
+@pytest.mark.parametrize(
+    "query, total", [(listings.list_places, 90), (listings.list_authority_records, 100)]
+)
 def test_listing_limits(spark, hostile_dir, query, total):
     everything = sorted(rows(query(spark, hostile_dir, limit=-1)))
     assert [row[0] for row in everything] == list(range(1, total + 1))

@@ -19,7 +19,9 @@ SCORERS = {JARO_WINKLER: brute_force.jaro_winkler, LEVENSHTEIN: brute_force.leve
 @cache
 def all_pairs(measure: Measure = JARO_WINKLER) -> list[tuple]:
     return [
-        (i, j, SCORERS[measure](a, b)) for i, a in enumerate(LEFT) for j, b in enumerate(RIGHT) if a and b
+        (
+            i, j, SCORERS[measure](a, b)
+        ) for i, a in enumerate(LEFT) for j, b in enumerate(RIGHT) if a and b
     ]
 
 
@@ -35,6 +37,12 @@ def sides(spark):
     ]
 
 
+@pytest.fixture(autouse=True)
+def few_tiles_are_small(monkeypatch):
+    """Send the tiles of these few words down both paths of the search."""
+    monkeypatch.setattr(tile_search, "_SMALL_TILE_PAIRS", 150)
+
+
 def found(sides, search: Search) -> Counter:
     return bag(similarity_join(*sides, search), "i", "j", "score")
 

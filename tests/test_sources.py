@@ -23,7 +23,9 @@ PLACE_OUTCOMES = [
     ('{"gazid": 1, "nested": {"gazId": 1}}', "no_id", None),
     *(
         (f'{{"gazId": {value}}}', "bad_id", None)
-        for value in ("9223372036854775808", "-1", "1.0", "1e2", '" 1"', '"1\\n"', '"١"', "false", "[1]")
+        for value in (
+            "9223372036854775808", "-1", "1.0", "1e2", '" 1"', '"1\\n"', '"١"', "false", "[1]"
+        )
     ),
     *(
         (raw, "malformed", None)
@@ -62,7 +64,9 @@ def tricky_elements():
 
     objects = [{noise(3): [noise(draw.choice([2, 30, 400])), {"n": [[n]]}]} for n in range(25)]
     texts = [json.dumps(o, ensure_ascii=False, indent=draw.choice([None, 1])) for o in objects]
-    return [*texts, "{}", '{"exact": 1.10000000000000000000001e400, "\\u0041": 1234567890123456789012}']
+    return [
+        *texts, "{}", '{"exact": 1.10000000000000000000001e400, "\\u0041": 1234567890123456789012}'
+    ]
 
 
 def test_place_outcomes(spark):
@@ -74,7 +78,12 @@ def test_place_outcomes(spark):
 def test_a_document_is_read_in_splits(tiny_splits, tmp_path, tricky_elements, source):
     items = tricky_elements
     if source == AUTHORITY:
-        items = ["[]", *(f"[{' , '.join(items[n : n + 4])}]" for n in range(0, len(items), 4)), "null", "[ ]"]
+        items = [
+            "[]",
+            *(f"[{' , '.join(items[n : n + 4])}]" for n in range(0, len(items), 4)),
+            "null",
+            "[ ]",
+        ]
     (tmp_path / "dump.json").write_text("\n[" + ",\r\n".join(items) + "] ", encoding="utf-8-sig")
     elements = documents.read_documents(tiny_splits, str(tmp_path / "dump.json"), source.levels)
     assert texts_of(elements) == tricky_elements
@@ -103,7 +112,9 @@ def test_json_lines_keep_every_digit_and_the_order(spark, tmp_path, tricky_eleme
     convert_to_json_lines(spark, AUTHORITY, str(tmp_path / "dump.json"), str(tmp_path / "lines"))
     expected = [(n, raw.replace("\n", " ")) for n, raw in enumerate(tricky_elements, 1)]
     assert sorted(rows(documents.read_json_lines(spark, str(tmp_path / "lines")))) == expected
-    lines = [line for file in tmp_path.glob("lines/part-*") for line in file.read_bytes().splitlines()]
+    lines = [
+        line for file in tmp_path.glob("lines/part-*") for line in file.read_bytes().splitlines()
+    ]
     assert sorted(json.loads(line)["position"] for line in lines) == [n for n, _ in expected]
 
 
@@ -112,7 +123,10 @@ def test_json_lines_keep_every_digit_and_the_order(spark, tmp_path, tricky_eleme
     "source, text",
     [
         *((GAZETTEER, text) for text in ("", " ", "{}", "[{}", '[{"a": "}]', "[{},]", "[{} {}]")),
-        *((GAZETTEER, text) for text in ("[{}]x", "[{}]{", "[{}][{}]", "[{}}", '[{"a": }]', "[[{}]]")),
+        *(
+            (GAZETTEER, text)
+            for text in ("[{}]x", "[{}]{", "[{}][{}]", "[{}}", '[{"a": }]', "[[{}]]")
+        ),
         *((AUTHORITY, text) for text in ("[{}]", "[[{}] [{}]]", "[[{}],]", "[[,{}]]")),
     ],
 )
@@ -130,9 +144,13 @@ def test_a_missing_document_is_refused(spark, tmp_path):
 
 def test_csv_keeps_every_character(spark, tmp_path):
     names = [*made_up.ODD_NAMES, "a\r\nb", '"', "\\", "ends\\", '\\"']
-    frame = spark.createDataFrame([(name, name, 0.8) for name in names], "a STRING, b STRING, c DOUBLE")
+    frame = spark.createDataFrame(
+        [(name, name, 0.8) for name in names], "a STRING, b STRING, c DOUBLE"
+    )
     exports.write_csv(frame, str(tmp_path), ["#A", "B b", "C"], single_file=True)
-    assert read_csv(tmp_path) == (["#A", "B b", "C"], [[name or "", name or "", "0.8"] for name in names])
+    assert read_csv(tmp_path) == (
+        ["#A", "B b", "C"], [[name or "", name or "", "0.8"] for name in names]
+    )
     (file,) = tmp_path.glob("part-*")
     assert file.read_text(encoding="utf-8").startswith("#A|B b|C\n||0.8\n||0.8\n | |0.8\n")
 
