@@ -3,11 +3,13 @@
 import math
 from statistics import median
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from placelink.functions.jaro_winkler import score_columns
+from placelink.functions.code_points import Texts
+from placelink.functions.jaro_winkler import score_texts
 from placelink.plans import approximate, proposals
 from placelink.plans.matching import KINDS
 from placelink.sources.tables import ParquetFolder
@@ -50,11 +52,15 @@ def test_lossy_matching_misses_few_pairs(spark, data_dir):
 def test_every_nearest_place_is_within_the_tolerance(spark, data_dir):
     keys = keys_by_table(data_dir)
     places = dict(keys["gaz_meta"])
-    titles = pa.array(places.values(), pa.string())
+    records = dict(sorted(keys["dnb_meta"]))
+    texts = Texts(pa.array([*records.values(), *places.values()], pa.string()))
+    record, place = np.indices((len(records), len(places)))
+    all_scores = score_texts(texts, record.ravel(), place.ravel() + len(records))
+    best_scores = all_scores.reshape(record.shape).max(axis=1, initial=0)
+
     found = sorted(rows(approximate.approx_nearest_place(spark, data_dir)))
-    assert [row[0] for row in found] == sorted(row_id for row_id, _ in keys["dnb_meta"])
-    for (_, place, score), (_, key) in zip(found, sorted(keys["dnb_meta"])):
-        best = max(score_columns(pa.repeat(key, len(titles)), titles).to_pylist())
+    assert [row[0] for row in found] == list(records)
+    for (_, place, score), key, best in zip(found, records.values(), best_scores):
         assert score == (None if place is None else brute_force.jaro_winkler(key, places[place]))
         assert best - (score or 0) <= (0 if best == 1 else 0.02 if best >= 0.9 else 0.1)
 
