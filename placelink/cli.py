@@ -26,7 +26,7 @@ from placelink.plans.imports import ImportOptions, import_files
 from placelink.plans.matching import KINDS, extend_matches, match_in_parts, match_store
 from placelink.plans.reports import export_report
 from placelink.sources.dumps import SOURCES
-from placelink.sources.exports import replacing, write_csv, write_html
+from placelink.sources.exports import export, write_csv, write_html
 from placelink.sources.store import Snapshot, Store
 from placelink.sources.tables import run_sql
 from placelink.sources.vocabulary import VOCABULARIES
@@ -125,8 +125,7 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _analyze(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one of the linking and quality jobs, and write its result as Parquet."""
-    result = ANALYSES[options.job](_stored(spark, options))
-    replacing(result, options.output, ".parquet").parquet(options.output)
+    export(ANALYSES[options.job](_stored(spark, options)), options.output, "parquet")
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:

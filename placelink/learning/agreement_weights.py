@@ -59,9 +59,8 @@ def fit(agrees: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 
 def agreement_weights(tables: Tables) -> DataFrame:
     """One row per feature, with its number of agreeing pairs and the fitted values."""
-    patterns = np.array(
-        sorted(agreement_patterns(tables).collect()), np.int64
-    ).reshape(-1, len(FEATURES) + 1)
+    counted = sorted(agreement_patterns(tables).collect())
+    patterns = np.array(counted, np.int64).reshape(-1, len(FEATURES) + 1)
     agrees, counts = patterns[:, :-1], patterns[:, -1]
     m, u, link_share = fit(agrees, counts)
     shares = np.full_like(m, link_share)

@@ -20,9 +20,8 @@ def calibration(proposals: DataFrame) -> DataFrame:
 
     All that follows the first aggregation works on at most 101 rows.
     """
-    scored = scored_pairs(
-        proposals.where("verdict IS NOT NULL"), "verdict"
-    ).where("jarow IS NOT NULL")
+    assessed = proposals.where("verdict IS NOT NULL")
+    scored = scored_pairs(assessed, "verdict").where("jarow IS NOT NULL")
     histogram = scored.groupBy(percent_reached("jarow").alias("score_pct")).agg(
         F.count("*").alias("n_pairs"), F.count_if("verdict").alias("n_true")
     )

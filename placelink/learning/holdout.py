@@ -1,4 +1,4 @@
-"""Set labelled rows aside, so that a model can be judged on places that it has not seen."""
+"""Set labelled rows aside, so that a model can be measured on places that it has not seen."""
 
 from __future__ import annotations
 

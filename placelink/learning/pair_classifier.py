@@ -28,58 +28,54 @@ FEATURES = [
     "least(stem, 8) / 8",
     "try_divide(stem, shorter)",
     "int(shorter > 3 AND instr(record_core, place_core) + instr(place_core, record_core) > 0)",
-    "int(coalesce(jarow IS NULL OR shorter = 0, true))",
+    "int(shorter = 0)",
 ]
 
-_STEM = """coalesce(try_element_at(filter(
-    sequence(0, shorter), n -> substr(record_core, n + 1, 1) != substr(place_core, n + 1, 1)
-    ), 1), shorter)"""
+_COMPARISONS = [
+    "levenshtein(record_core, place_core) AS edits",
+    "least(coalesce(length(record_core), 0), coalesce(length(place_core), 0)) AS shorter",
+    "greatest(length(record_core), length(place_core)) AS longer",
+]
+_STEM = "size(filter(sequence(0, shorter), n -> startswith(record_core, left(place_core, n)))) - 1"
 
 
 def describe_pairs(proposals: DataFrame, *columns: str) -> DataFrame:
     """Each proposal once, with ``columns`` and the ``features`` of its two names."""
     cores = {f"{s}_core": fold_case(drop_qualifier(f"{s}_key")) for s in ("record", "place")}
-    measured = keyed_pairs(proposals, *columns).withColumns(cores).withColumns(
-        {
-            "jarow": jaro_winkler("record_key", "place_key"),
-            "core_jarow": jaro_winkler("record_core", "place_core"),
-            "edits": F.levenshtein("record_core", "place_core"),
-            "shorter": F.expr(
-                "least(length(coalesce(record_core, '')), length(coalesce(place_core, '')))"
-            ),
-            "longer": F.expr("greatest(length(record_core), length(place_core))"),
-        }
-    )
+    scores = {
+        "jarow": jaro_winkler("record_key", "place_key"),
+        "core_jarow": jaro_winkler("record_core", "place_core"),
+    }
     values = ", ".join(f"coalesce(double({feature}), 0)" for feature in FEATURES)
-    return measured.withColumn("stem", F.expr(_STEM)).selectExpr(
-        "pair_id", *columns, f"array({values}) AS features"
+    return (
+        keyed_pairs(proposals, *columns)
+        .withColumns(cores)
+        .withColumns(scores)
+        .selectExpr("*", *_COMPARISONS)
+        .withColumn("stem", F.expr(_STEM))
+        .selectExpr("pair_id", *columns, f"array({values}) AS features")
     )
 
 
 def fit(examples: DataFrame) -> Model:
     """A logistic regression of ``verdict`` on ``features``."""
     # Add-one smoothing, which keeps the fit finite if one of the verdicts never occurs.
-    prior = examples.sparkSession.range(0, 2, 1, 1).selectExpr(
-        f"array_repeat(0.5D, {len(FEATURES)})", "id = 1"
-    )
-    training = examples.select("features", "verdict").union(prior).select(
-        array_to_vector(
-            F.col("features")
-        ).alias("vector"), F.col("verdict").cast("double").alias("label")
-    )
+    neutral = f"array_repeat(0.5D, {len(FEATURES)})"
+    prior = examples.sparkSession.sql(f"SELECT {neutral}, explode(array(true, false))")
+    vector = array_to_vector(F.col("features")).alias("vector")
+    label = F.expr("double(verdict) AS label")
     newton = GeneralizedLinearRegression(
         family="binomial", featuresCol="vector", regParam=1e-3, tol=0.01
     )
-    return newton.fit(training)
+    return newton.fit(examples.select("features", "verdict").union(prior).select(vector, label))
 
 
 def predict(model: Model, described: DataFrame) -> DataFrame:
     """Replace the ``features`` of described pairs by the ``probability`` of a true verdict."""
     terms = (f"{weight!r}D * features[{n}]" for n, weight in enumerate(model.coefficients.tolist()))
     log_odds = F.expr(" + ".join(terms)) + model.intercept
-    return described.withColumn(
-        "probability", F.round(1 / (1 + F.exp(-log_odds)), 6)
-    ).drop("features")
+    probability = F.round(1 / (1 + F.exp(-log_odds)), 6)
+    return described.withColumn("probability", probability).drop("features")
 
 
 def score_with_saved_model(proposals: DataFrame, model_path: str) -> DataFrame:
@@ -91,9 +87,8 @@ def learn_pair_classifier(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Train on the verdicts of four places in five, save the model, and score every proposal."""
-    described = describe_pairs(
-        ParquetFolder(spark, data_dir)["candidate_pairs"], "gaz_id", "verdict"
-    )
+    proposals = ParquetFolder(spark, data_dir)["candidate_pairs"]
+    described = describe_pairs(proposals, "gaz_id", "verdict")
     pairs = materialize(described.withColumn("split", split(F.isnotnull("verdict"))))
     model = fit(pairs.where("split = 'train'"))
     model.save(output or new_folder(spark, "pair-classifier"))

@@ -49,9 +49,8 @@ def spelling_rules(tables: Tables, min_places: int = MIN_PLACES) -> DataFrame:
         F.min(F.struct("record_example", "place_example")).alias("examples"),
     )
     totals = rules.groupBy("kind", "letters").agg(F.sum("n_places").alias("total"))
-    return lookup(
-        rules.where(F.col("n_places") >= min_places), totals, ["kind", "letters"]
-    ).selectExpr(
+    supported = rules.where(F.col("n_places") >= min_places)
+    return lookup(supported, totals, ["kind", "letters"]).selectExpr(
         "kind", "letters", "stands_for", "n_places", "n_places / total AS share", "examples.*"
     )
 
@@ -78,19 +77,19 @@ def _one_spot_differences(records: DataFrame, places: DataFrame) -> DataFrame:
             .where(F.col(side).rlike(r"\A\p{L}+\z"))
         )
 
-    both = gaps(records, "record").join(
-        gaps(places, "place").hint("merge"), ["component", "context"]
-    )
+    record_gaps, place_gaps = gaps(records, "record"), gaps(places, "place")
+    # Spark's size estimates miss the growth through explode, so it must not choose to broadcast.
+    both = lookup(record_gaps, place_gaps.hint("merge"), ["component", "context"])
+    record_is_longer = "struct(length(record), record) > struct(length(place), place)"
     ordered = both.where("record != place").selectExpr(
         "*",
-        "if(struct(length(record), record) > struct(length(place), place), record, place) letters",
-        "if(letters = record, place, record) AS stands_for",
+        f"if({record_is_longer}, record, place) AS letters",
+        f"if({record_is_longer}, place, record) AS stands_for",
     )
     # A difference shows in many gaps. Keep the narrowest, and for added letters the one that
     # starts with the last letter before them, as in "nn" for "n" and "th" for "t".
-    replaced = " AND ".join(
-        f"{end}(letters, 1) != {end}(stands_for, 1)" for end in ("left", "right")
-    )
+    replaced = """left(letters, 1) != left(stands_for, 1)
+        AND right(letters, 1) != right(stands_for, 1)"""
     extended = "left(letters, 1) = stands_for AND substr(letters, 2, 1) != after_record"
     return _as_evidence(ordered.where(f"({replaced}) OR ({extended})"), "spelling")
 
@@ -98,7 +97,8 @@ def _one_spot_differences(records: DataFrame, places: DataFrame) -> DataFrame:
 def _facing_letters(records: DataFrame, places: DataFrame) -> DataFrame:
     """Line up names in another script with equally long Latin ones, letter by letter.
 
-    An entry takes part only where its names of one script and length agree on the letter.
+    A place, or the records of a pool, take part only where their names of one script and length
+    agree on the letter.
     """
 
     def letters(names: DataFrame, side: str) -> DataFrame:

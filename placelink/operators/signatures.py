@@ -115,8 +115,10 @@ def key_bits(texts: Texts, skip: np.ndarray | int) -> np.ndarray:
     index = np.arange(len(characters))
     run_start = np.maximum.accumulate(index * (np.diff(characters, prepend=-1) != 0))
     slot = (characters + _OCCURRENCE_STRIDE * (index - run_start)) & (N_BITS - 1)
+    # Other scripts keep to the rarer half, where they seldom pass for a Latin letter.
+    bit = np.where(characters.astype(np.uint32) < 128, _RARITY[slot], slot % (N_BITS // 2))
     bits = np.zeros((len(texts.lengths), N_BITS), bool)
-    bits.ravel()[owner * N_BITS + _RARITY[slot]] = True
+    bits.ravel()[owner * N_BITS + bit] = True
     return bits
 
 

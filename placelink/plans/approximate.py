@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placelink.functions.jaro_winkler import MAX_PREFIX, jaro_winkler
@@ -80,44 +80,51 @@ def estimated_volume(
     rows. For the rest, record keys are sampled in proportion to their rows and each match is
     weighted by the inverse of that chance (Horvitz and Thompson 1952).
     """
-    left, right = (keyed_rows(tables, table) for table in kind.inputs)
+    left_id, right_id = kind.row_ids
     keys, total = materialize_with(
-        union_all([left, right])
+        union_all(keyed_rows(tables, table) for table in kind.inputs)
         .where("key IS NOT NULL")
         .groupBy("key")
-        .agg(*(F.count(row_id).alias(n) for row_id, n in zip(kind.row_ids, ("n_left", "n_right")))),
+        .agg(F.count(left_id).alias("n_left"), F.count(right_id).alias("n_right")),
         left=F.expr("coalesce(sum(n_left), 0)"),
         right=F.expr("coalesce(sum(n_right), 0)"),
+        heaviest=F.expr("coalesce(max(n_right), 0)"),
     )
-    chance = F.least(F.col("n_left") * sample_size / max(total["left"], 1), F.lit(1.0))
-    draw = F.xxhash64("key") / 2.0**64 + 0.5
-    records = keys.where("n_left > 0")
-    records = records.select(
-        "key", F.lit(True).alias("heavy"), F.col("n_left").alias("weight")
-    ).union(
-        records.where(draw < chance).select("key", F.lit(False), F.col("n_left") / chance)
-    )
-    heavy = F.col("n_right") * _MAX_HEAVY_KEYS > total["right"]
-    places = keys.where("n_right > 0").select("key", heavy.alias("heavy"), "n_right")
-
-    similar = similarity_join(records, places, Search(min(percents) / 100, within=("heavy",)))
-    volumes = similar.where("left_key != right_key").select(
-        percent_reached("score").alias("percent"), F.expr("weight * n_right AS volume")
-    )
-    volumes = volumes.union(keys.where("key != ''").selectExpr("100", "double(n_left) * n_right"))
+    heavy_above = total["right"] / _MAX_HEAVY_KEYS
+    is_heavy = (F.col("n_right") > heavy_above).alias("heavy")
+    places = keys.where("n_right > 0").select("key", is_heavy, "n_right")
+
+    def drawn(chance: Column, heavy: bool) -> DataFrame:
+        """A sample of the record keys, to be compared with the heavy or the other place keys."""
+        lucky = keys.where((F.col("n_left") > 0) & (F.xxhash64("key") / 2.0**64 + 0.5 <= chance))
+        weight = (F.col("n_left") / chance).alias("weight")
+        return lucky.select("key", F.lit(heavy).alias("heavy"), weight)
+
+    share = F.col("n_left") / max(total["left"], 1)
+    records = drawn(F.least(share * sample_size, F.lit(1.0)), heavy=False)
+    if total["heaviest"] > heavy_above:
+        records = records.union(drawn(F.lit(1.0), heavy=True))
+
+    search = Search(min(percents) / 100, within=("heavy",))
+    similar = similarity_join(records, places, search).where("left_key != right_key")
+    equal = keys.where("key != ''").selectExpr("1.0D AS score", "n_left AS weight", "n_right")
     # Decimal sums do not depend on the order of their terms, so the estimate is reproducible.
-    sums = ", ".join(
-        f"({p}, sum(cast(volume AS DECIMAL(28, 6))) FILTER (WHERE percent >= {p}))"
-        for p in percents
-    )
-    n_comparisons = total["left"] * total["right"]
-    return volumes.selectExpr(f"array({sums}) AS sums").selectExpr(
-        "inline(sums) AS (percent, volume)"
-    ).selectExpr(
-        f"'{kind.name}' AS kind",
-        "percent AS threshold_pct",
-        f"{n_comparisons}L AS n_comparisons",
-        f"least(bigint(round(coalesce(volume, 0))), {n_comparisons}L) AS est_matches",
+    volume = F.expr("cast(weight * n_right AS DECIMAL(28, 6)) AS volume")
+    thresholds = F.explode(F.lit(list(percents))).alias("threshold_pct")
+    volumes = union_all([similar, equal]).select("score", volume, thresholds)
+    reached = volumes.where(percent_reached("score") >= F.col("threshold_pct"))
+
+    n_comparisons = f"{total['left'] * total['right']}L"
+    return (
+        union_all([reached, one_row_each(tables.spark, "threshold_pct", percents)])
+        .groupBy("threshold_pct")
+        .agg(F.expr("bigint(round(coalesce(sum(volume), 0))) AS estimate"))
+        .selectExpr(
+            f"'{kind.name}' AS kind",
+            "threshold_pct",
+            f"{n_comparisons} AS n_comparisons",
+            f"least(estimate, {n_comparisons}) AS est_matches",
+        )
     )
 
 
@@ -166,9 +173,8 @@ def approx_nearest_place(spark: SparkSession, data_dir: str) -> DataFrame:
 def estimate_match_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many matches of each kind a run would store at the thresholds 0.8, 0.9 and 0.98."""
     tables = ParquetFolder(spark, data_dir)
-    return union_all(
-        concurrently(spark, [partial(estimated_volume, tables, k, (80, 90, 98)) for k in KINDS])
-    )
+    jobs = [partial(estimated_volume, tables, kind, (80, 90, 98)) for kind in KINDS]
+    return union_all(concurrently(spark, jobs))
 
 
 def approx_name_profile(spark: SparkSession, data_dir: str) -> DataFrame:

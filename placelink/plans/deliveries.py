@@ -18,7 +18,7 @@ from placelink.sources.documents import (
     write_json_lines,
 )
 from placelink.sources.dumps import SOURCES, Source
-from placelink.sources.exports import replacing
+from placelink.sources.exports import export
 from placelink.sources.tables import ParquetFolder, Tables
 from placelink.sources.vocabulary import EXAMPLE, Vocabulary
 from placelink.workspace import (
@@ -43,13 +43,13 @@ def outcomes(source: Source, dump: DataFrame, vocabulary: Vocabulary = EXAMPLE)
 def validate(tables: Tables, quarantine: str) -> DataFrame:
     """Check every element of both dumps, and quarantine the rejected ones with their text."""
     rejected = dumps.is_rejected()
-    judged = materialize(
+    checked = materialize(
         _all_outcomes(tables).select(
             "source", "seq", "outcome", "entry_id", F.when(rejected, F.col("raw")).alias("raw")
         )
     )
-    replacing(judged.where(rejected).drop("entry_id"), quarantine, ".parquet").parquet(quarantine)
-    return judged.drop("raw")
+    export(checked.where(rejected).drop("entry_id"), quarantine, "parquet")
+    return checked.drop("raw")
 
 
 def outcome_counts(tables: Tables) -> DataFrame:

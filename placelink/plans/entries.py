@@ -6,7 +6,7 @@ These views say once how that is dealt with.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +28,13 @@ def one_row_each(spark: SparkSession, column: str, values: Iterable) -> DataFram
     return spark.sql("SELECT 1").select(F.explode(F.lit(list(values))).alias(column))
 
 
+def with_counts(rows: DataFrame, key: str, others: Mapping[str, DataFrame]) -> DataFrame:
+    """Add under each name in ``others`` how many of its rows have the row's unique ``key``."""
+    marks = union_all(frame.selectExpr(key, f"1 AS {name}") for name, frame in others.items())
+    counts = marks.groupBy(key).agg(*(F.count(name).alias(name) for name in others))
+    return rows.join(counts, key, "left").fillna(0, list(others))
+
+
 def place_ids(tables: Tables) -> DataFrame:
     return tables["gaz_meta"].select("gaz_id").distinct()
 

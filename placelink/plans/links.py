@@ -14,7 +14,7 @@ from placelink.operators.skew import fanout_join, first_per_group, flag, lookup
 from placelink.plans import entries
 from placelink.plans.citations import resolved_citations
 from placelink.plans.entries import union_all
-from placelink.sources.exports import write_csv, write_json
+from placelink.sources.exports import export, write_csv
 from placelink.sources.store import working_store
 from placelink.sources.tables import ParquetFolder, Tables, run_sql
 from placelink.workspace import concurrently, materialize, new_folder, scratch_scope
@@ -26,7 +26,10 @@ SAME_PREFERRED_NAME = """
 
 # The context under which the gazetteer is handed each id of a linked record.
 EXPORT_CONTEXTS = {
-    "dnb_id": "GND-ID", "owl_loc": "loc", "owl_viaf": "viaf", "owl_wikidata": "wikidata"
+    "dnb_id": "GND-ID",
+    "owl_loc": "loc",
+    "owl_viaf": "viaf",
+    "owl_wikidata": "wikidata",
 }
 
 
@@ -115,9 +118,7 @@ def records_without_links(tables: Tables) -> DataFrame:
     on the places' side and no pairs are formed.
     """
     record_keys, place_keys = _link_keys(tables)
-    outside_ids = entries.of_known_places(
-        tables, tables["gaz_ident_geonames"]
-    ).select("geonames_id")
+    outside_ids = entries.of_known_places(tables, entries.place_geonames(tables)).drop("gaz_id")
     linked = [
         entries.of_known_places(tables, resolved_citations(tables).where("dnb_id IS NOT NULL")),
         lookup(entries.record_geonames(tables), outside_ids.distinct(), "geonames_id", "left_semi"),
@@ -223,5 +224,5 @@ def export_enriched_places(
 ) -> DataFrame:
     """Export, as JSON Lines, the outside ids and names that places gain from their records."""
     gained = materialize(enrichments(ParquetFolder(spark, data_dir)))
-    write_json(as_gazetteer_objects(gained), output or new_folder(spark, "enriched-places"))
+    export(as_gazetteer_objects(gained), output or new_folder(spark, "enriched-places"), "json")
     return gained

@@ -1,4 +1,8 @@
-"""Merge dumps into a store, so that each delivered entry holds only its latest version."""
+"""Merge dumps into a store, so that each delivered entry holds only its latest version.
+
+The merged entry rows say in an extra column ``action`` whether they were inserted or updated.
+Stored matches would refer to names that are gone, so the commit of a merge drops them.
+"""
 
 from __future__ import annotations
 
@@ -8,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placelink.operators.skew import first_per_group, lookup
-from placelink.plans.entries import first_rows, union_all, with_record_id
-from placelink.plans.flattening import child_rows, own_rows, place_rows, rank, staged
-from placelink.schemas import MATCH_TABLES, PLACE_TABLES, RECORD_TABLES, RECORD_VALUES, columns_of
+from placelink.plans.entries import first_rows, union_all, with_counts, with_record_id
+from placelink.plans.flattening import Entries, child_rows, own_rows, place_rows, rank, staged
+from placelink.schemas import MATCH_TABLES, RECORD_VALUES, columns_of
 from placelink.sources.dumps import AUTHORITY, GAZETTEER, Source, accepted
 from placelink.sources.store import Snapshot, Store, working_store
 from placelink.sources.tables import ParquetFolder, Tables
@@ -20,132 +24,102 @@ from placelink.workspace import concurrently, materialize, scratch_scope
 
 def latest_versions(source: Source, dump: DataFrame, vocabulary: Vocabulary = EXAMPLE) -> DataFrame:
     """Each entry's accepted version that is last by ``modified_at``, null first, then ``seq``."""
+    versions = accepted(source.parse(dump, vocabulary))
     newest_first = [F.desc_nulls_last("modified_at"), F.desc("seq")]
-    return first_per_group(
-        accepted(source.parse(dump, vocabulary)), [source.entry_id], newest_first
-    )
+    return first_per_group(versions, [source.entry_id], newest_first)
 
 
 def merge_places(store: Store, dump: DataFrame) -> Snapshot:
-    """Replace all rows of each delivered place, in all six tables, by those of its latest version.
-
-    Stored matches would point at rows that are gone, so the same commit drops them.
-    """
+    """Replace each delivered place's rows, in all six tables, by those of its latest version."""
     before = store.snapshot()
     with scratch_scope():
-        stage = partial(staged, latest_versions(GAZETTEER, dump))
-        winners, last = concurrently(store.spark, [stage, partial(before.last_ids, PLACE_TABLES)])
+        winners, last_ids = _winners(before, GAZETTEER, dump)
         delivered = winners.rows.select("gaz_id")
-        merged = {
-            table: rows.unionByName(
-                lookup(before.with_source(table), delivered, "gaz_id", "left_anti")
-            )
-            for table, rows in place_rows(winners, last).items()
-        }
+        new_rows = place_rows(winners, last_ids, "action")
+        merged = {t: _replacing(before, t, delivered, rows) for t, rows in new_rows.items()}
         return store.commit(before, overwrite=merged, drop=MATCH_TABLES)
 
 
 def merge_records(store: Store, dump: DataFrame, vocabulary: Vocabulary = EXAMPLE) -> Snapshot:
-    """Give each delivered record one row, under its first id if any, and its latest children.
-
-    Stored matches would show scores of names that are gone, so the same commit drops them.
-    """
+    """Give each delivered record one row, under its first id if any, and its latest children."""
     before = store.snapshot()
     child_tables = ["dnb_name", "dnb_old_auth"]
     with scratch_scope():
-        first_ids = before["dnb_meta"].groupBy("dnb_id").agg(F.min("id").alias("stored_id"))
-        stage = partial(
-            staged, latest_versions(AUTHORITY, dump, vocabulary).join(first_ids, "dnb_id", "left")
-        )
-        winners, last = concurrently(store.spark, [stage, partial(before.last_ids, RECORD_TABLES)])
-        row_id = F.coalesce("stored_id", F.col("entries_before") + last["dnb_meta"] + 1)
+        winners, last_ids = _winners(before, AUTHORITY, dump, vocabulary)
+        row_id = F.coalesce("stored_id", F.col("entries_before") + last_ids["dnb_meta"] + 1)
         ranked = rank(winners, F.isnull("stored_id").cast("int"), child_tables)
         ranked = ranked.withColumns({"id": row_id, "dnb_meta_id": row_id})
 
         delivered = winners.rows.select("dnb_id")
-        untouched = lookup(before.with_source("dnb_meta"), delivered, "dnb_id", "left_anti")
-        merged = {"dnb_meta": own_rows(ranked, "dnb_meta").unionByName(untouched)}
-        replaced = lookup(before["dnb_meta"], delivered, "dnb_id").selectExpr("id AS dnb_meta_id")
+        records = own_rows(ranked, "dnb_meta", "action")
+        merged = {"dnb_meta": _replacing(before, "dnb_meta", delivered, records)}
+        parents = lookup(before["dnb_meta"], delivered, "dnb_id").selectExpr("id AS dnb_meta_id")
         for table in child_tables:
-            untouched = lookup(before.with_source(table), replaced, "dnb_meta_id", "left_anti")
-            merged[table] = child_rows(ranked, table, last[table]).unionByName(untouched)
+            children = child_rows(ranked, table, last_ids[table])
+            merged[table] = _replacing(before, table, parents, children)
         return store.commit(before, overwrite=merged, drop=MATCH_TABLES)
 
 
 def pending_changes(tables: Tables, dump: DataFrame, vocabulary: Vocabulary = EXAMPLE) -> DataFrame:
     """Per delivered record: which columns and how many variant names a merge would change."""
-    winners = materialize(
-        latest_versions(AUTHORITY, dump, vocabulary).select("dnb_id", *RECORD_VALUES, "dnb_name")
-    )
-    names = union_all(
-        [
-            winners.selectExpr("dnb_id", "inline(dnb_name)", "true AS delivered"),
-            with_record_id(tables, "dnb_name").selectExpr(
-                "dnb_id", "var_name", "false AS delivered"
-            ),
-        ]
-    )
+    latest = latest_versions(AUTHORITY, dump, vocabulary)
+    winners = materialize(latest.select("dnb_id", *RECORD_VALUES, "dnb_name"))
+    stored_names = with_record_id(tables, "dnb_name").selectExpr("dnb_id", "var_name", "false")
     name_changes = (
-        names.groupBy("dnb_id", "var_name")
+        winners.selectExpr("dnb_id", "inline(dnb_name)", "true AS delivered")
+        .union(stored_names)
+        .groupBy("dnb_id", "var_name")
         .agg(F.expr("bool_and(delivered) AS added"), F.expr("NOT bool_or(delivered) AS removed"))
         .groupBy("dnb_id")
-        .agg(
-            F.expr("count_if(added) AS n_names_added"),
-            F.expr("count_if(removed) AS n_names_removed"),
-        )
-    )
-    stored = first_rows(tables, "dnb_meta").select(
-        "dnb_id", F.struct(*RECORD_VALUES).alias("stored")
+        .agg(*(F.count_if(change).alias(f"n_names_{change}") for change in ("added", "removed")))
     )
+    stored = first_rows(tables, "dnb_meta").selectExpr("dnb_id", "struct(*) AS stored")
     differing = ", ".join(f"if({c} <=> stored.{c}, NULL, '{c}')" for c in sorted(RECORD_VALUES))
+    status = """CASE
+        WHEN stored IS NULL THEN 'new'
+        WHEN changed_columns = '' AND n_names_added + n_names_removed = 0 THEN 'unchanged'
+        ELSE 'changed' END AS status"""
     return (
         winners.join(stored, "dnb_id", "left")
         .join(name_changes, "dnb_id", "left")
         .fillna(0, ["n_names_added", "n_names_removed"])
-        .withColumn(
-            "changed_columns", F.expr(f"if(stored IS NULL, '', concat_ws(',', {differing}))")
-        )
-        .selectExpr(
-            "dnb_id",
-            """CASE WHEN stored IS NULL THEN 'new'
-                    WHEN changed_columns = '' AND n_names_added + n_names_removed = 0
-                    THEN 'unchanged'
-                    ELSE 'changed' END AS status""",
-            "changed_columns",
-            "n_names_added",
-            "n_names_removed",
-        )
+        .selectExpr("*", f"if(stored IS NULL, '', concat_ws(',', {differing})) AS changed_columns")
+        .selectExpr("dnb_id", status, "changed_columns", "n_names_added", "n_names_removed")
     )
 
 
+def _winners(
+    stored: Tables, source: Source, dump: DataFrame, vocabulary: Vocabulary = EXAMPLE
+) -> tuple[Entries, dict[str, int]]:
+    """The latest versions with their ``stored_id`` and ``action``, and the tables' last ids."""
+    key = source.entry_id
+    first_ids = stored[source.meta_table].groupBy(key).agg(F.min("id").alias("stored_id"))
+    winners = latest_versions(source, dump, vocabulary).join(first_ids, key, "left")
+    winners = winners.withColumn("action", F.expr("if(stored_id IS NULL, 'inserted', 'updated')"))
+    jobs = [partial(staged, winners), partial(stored.last_ids, source.tables)]
+    return tuple(concurrently(stored.spark, jobs))
+
+
+def _replacing(stored: Snapshot, table: str, owners: DataFrame, rows: DataFrame) -> DataFrame:
+    """A table in which ``rows`` take the place of all that belong to the given owners."""
+    others = lookup(stored.with_source(table), owners, owners.columns, "left_anti")
+    return union_all([rows, others])
+
+
 def upsert_places(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge ``gaz_dump`` into the store, and show what each place holds afterwards."""
-    store = working_store(spark, output, data_dir)
-    before = store.snapshot()
-    after = merge_places(store, ParquetFolder(spark, data_dir)["gaz_dump"])
+    dump = ParquetFolder(spark, data_dir)["gaz_dump"]
+    merged = merge_places(working_store(spark, output, data_dir), dump)
+    rows = merged.with_fields("gaz_meta", "source_seq BIGINT", "action STRING")
     counted = {"n_names": "gaz_name", "n_gnd": "gaz_ident_gnd", "n_geonames": "gaz_ident_geonames"}
-    rows = union_all(
-        [
-            before["gaz_meta"].selectExpr("gaz_id", "id AS id_before"),
-            after.with_source("gaz_meta").selectExpr(
-                "gaz_id", "struct(id, source_seq, pref_title, pref_lang) AS row"
-            ),
-            *(after[table].selectExpr("gaz_id", f"1 AS {name}") for name, table in counted.items()),
-        ]
-    )
-    places = rows.groupBy("gaz_id").agg(
-        F.min("id_before").alias("id_before"),
-        F.min("row").alias("row"),
-        *(F.count(name).alias(name) for name in counted),
-    )
-    return places.where("row IS NOT NULL").selectExpr(
+    children = {name: merged[table] for name, table in counted.items()}
+    return with_counts(first_per_group(rows, ["gaz_id"], ["id"]), "gaz_id", children).selectExpr(
         "gaz_id",
-        """CASE WHEN id_before IS NULL THEN 'inserted' WHEN id_before = row.id THEN 'kept'
-                ELSE 'replaced' END AS action""",
-        "if(id_before = row.id, NULL, row.source_seq) AS seq",
-        "row.pref_title",
-        "row.pref_lang",
-        *counted,
+        "if(action = 'updated', 'replaced', coalesce(action, 'kept')) AS action",
+        "if(action IS NULL, NULL, source_seq) AS seq",
+        "pref_title",
+        "pref_lang",
+        *children,
     )
 
 
@@ -153,29 +127,12 @@ def upsert_authority_records(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Merge ``dnb_dump`` into the store, and show every record row with its number of children."""
-    store = working_store(spark, output, data_dir)
-    before = store.snapshot()
-    after = merge_records(store, ParquetFolder(spark, data_dir)["dnb_dump"])
-    marks = union_all(
-        [
-            before["dnb_meta"].selectExpr("id", "1 AS n_before"),
-            after["dnb_name"].selectExpr("dnb_meta_id AS id", "1 AS n_variants"),
-            after["dnb_old_auth"].selectExpr("dnb_meta_id AS id", "1 AS n_old_numbers"),
-        ]
-    )
-    counted = marks.columns[1:]
-    counts = marks.groupBy("id").agg(*(F.count(name).alias(name) for name in counted))
-    return (
-        after.with_source("dnb_meta")
-        .join(counts, "id", "left")
-        .fillna(0, counted)
-        .selectExpr(
-            *columns_of("dnb_meta"),
-            """CASE WHEN source_seq IS NULL THEN 'kept' WHEN n_before > 0 THEN 'updated'
-                    ELSE 'inserted' END AS action""",
-            "n_variants",
-            "n_old_numbers",
-        )
+    dump = ParquetFolder(spark, data_dir)["dnb_dump"]
+    merged = merge_records(working_store(spark, output, data_dir), dump)
+    rows = merged.with_fields("dnb_meta", "action STRING").withColumn("dnb_meta_id", F.col("id"))
+    children = {"n_variants": merged["dnb_name"], "n_old_numbers": merged["dnb_old_auth"]}
+    return with_counts(rows, "dnb_meta_id", children).selectExpr(
+        *columns_of("dnb_meta"), "coalesce(action, 'kept') AS action", *children
     )
 
 

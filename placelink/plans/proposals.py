@@ -85,9 +85,8 @@ def pair_edit_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_spellcheck_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weighted ``edit`` distance of each pair: 100 per edit, and less for likely slips."""
-    return measured_pairs(
-        ParquetFolder(spark, data_dir)["candidate_pairs"]
-    ).select("pair_id", "edit")
+    measured = measured_pairs(ParquetFolder(spark, data_dir)["candidate_pairs"])
+    return measured.select("pair_id", "edit")
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 WITH objects AS (
     SELECT *, CASE WHEN json_valid(raw) THEN if(json_type(raw) = 'OBJECT', raw, NULL) END AS object
     FROM gaz_dump
-), judged AS (
+), checked AS (
     SELECT *, object ->> 'gazId' AS id_text, CASE
         WHEN object IS NULL THEN 'malformed'
         WHEN coalesce(id_text, '') = '' THEN 'no_id'
@@ -15,4 +15,4 @@ SELECT seq, modified_at, outcome, if(outcome = 'accepted', try_cast(id_text AS B
     object ->> '$.prefName.title' AS pref_title, object ->> '$.prefName.language' AS pref_lang,
     from_json(object -> 'names', '[{"title": "VARCHAR", "language": "VARCHAR"}]') AS names,
     from_json(object -> 'identifiers', '[{"value": "VARCHAR", "context": "VARCHAR"}]') AS identifiers
-FROM judged
+FROM checked

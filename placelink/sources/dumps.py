@@ -1,4 +1,4 @@
-"""Parse and judge the elements of the two dumps, in batch or streaming DataFrames alike.
+"""Parse and check the elements of the two dumps, in batch or streaming DataFrames alike.
 
 A dump is a DataFrame with a unique position ``seq`` and the JSON text ``raw`` of one element.
 Parsing keeps its rows and columns, and adds the ``outcome``, the values of the entry's own row, and

@@ -50,10 +50,7 @@ class Snapshot:
 
     def __getitem__(self, table: str) -> DataFrame:
         if table in UPSERT_KEYS and len(self.segments.get(table, [])) > 1:
-            versions = self.with_fields(table, "version BIGINT")
-            return first_per_group(
-                versions, UPSERT_KEYS[table], [F.desc("version")]
-            ).drop("version")
+            return _newest(table, self.with_fields(table, "version BIGINT")).drop("version")
         return self.with_fields(table)
 
     def with_source(self, table: str) -> DataFrame:
@@ -125,7 +122,7 @@ class Store:
                 append[table] = rows
             else:
                 merged = rows.unionByName(base[table].withColumn("version", F.lit(base.version)))
-                overwrite[table] = first_per_group(merged, UPSERT_KEYS[table], [F.desc("version")])
+                overwrite[table] = _newest(table, merged)
         written = append | overwrite
         watched = {table: Observation() for table, rows in written.items() if "id" in rows.columns}
         for table, observation in watched.items():
@@ -179,5 +176,9 @@ def working_store(spark: SparkSession, output: str | None, data_dir: str | None
     return store
 
 
+def _newest(table: str, rows: DataFrame) -> DataFrame:
+    return first_per_group(rows, UPSERT_KEYS[table], [F.desc("version")])
+
+
 def _updated(entries: Mapping[str, Any], changes: Mapping[str, Any]) -> dict[str, Any]:
     return {name: value for name, value in {**entries, **changes}.items() if value is not None}

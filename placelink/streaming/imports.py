@@ -75,15 +75,13 @@ def stream_latest_records(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Stream ``dnb_dump``, and return the current version of every record."""
-    return replay_into_store(
-        spark, data_dir, output, track_latest_records, "dnb_dump"
-    )["current_records"]
+    stored = replay_into_store(spark, data_dir, output, track_latest_records, "dnb_dump")
+    return stored["current_records"]
 
 
 def stream_import_counts(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Stream both dumps, and return the counts of accepted and skipped elements per day."""
-    return replay_into_store(
-        spark, data_dir, output, count_feeds, "gaz_dump", "dnb_dump"
-    )["feed_counts"]
+    stored = replay_into_store(spark, data_dir, output, count_feeds, "gaz_dump", "dnb_dump")
+    return stored["feed_counts"]

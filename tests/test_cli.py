@@ -133,11 +133,10 @@ def test_a_repeated_import_doubles_rows_until_the_store_is_compacted(
     assert (counts["imported"], counts["ignored"], counts["no_id"]) == (3, 1, 1)
 
     store = Store(spark, tmp_path / "store")
-    assert [
-        parent for _, parent, _ in sorted(rows(store.snapshot()["dnb_name"]))
-    ] == [1, 1, 2, 1, 1, 2]
     run("compact", store.root)
-    assert [parent for _, parent, _ in sorted(rows(store.snapshot()["dnb_name"]))] == [1, 1, 2]
+    doubled, compacted = (sorted(rows(store.snapshot(n)["dnb_name"])) for n in (2, 3))
+    assert [parent for _, parent, _ in doubled] == [1, 1, 2, 1, 1, 2]
+    assert compacted == doubled[:3]
 
 
 def test_mistakes_are_refused(folder, tmp_path):

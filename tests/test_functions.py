@@ -92,9 +92,10 @@ def test_name_similarity_transliterates_first(spark):
 def test_percentages_compare_as_decimals(spark):
     scores = spark.range(101).selectExpr("int(id)", "id / 100 AS exact", "id / 100 - 1e-9 AS below")
     found = scores.select(
-        "id", percent_reached("exact"), percent_reached(
-            "exact", strictly=True
-        ), percent_reached("below")
+        "id",
+        percent_reached("exact"),
+        percent_reached("exact", strictly=True),
+        percent_reached("below"),
     )
     assert rows(found) == [(n, n, n - 1, n - 1) for n in range(101)]
 
@@ -102,9 +103,8 @@ def test_percentages_compare_as_decimals(spark):
 def test_edit_distances_equal_the_full_tables(spark):
     words = [*made_up.similar_words(1, 60, "abc北"), "", "CA", "ABC", "ab" * 150, "ba" * 140]
     pairs = [(a, b) for a in words for b in words]
-    measured = spark.createDataFrame(
-        [*pairs, ("a", None), (None, None)], "a STRING, b STRING"
-    ).select(
+    frame = spark.createDataFrame([*pairs, ("a", None), (None, None)], "a STRING, b STRING")
+    measured = frame.select(
         edit_distances.optimal_string_alignment("a", "b").alias("osa"),
         edit_distances.damerau_levenshtein("a", "b").alias("dleven"),
         edit_distances.hamming("a", "b").alias("hamm"),

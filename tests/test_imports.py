@@ -51,11 +51,11 @@ def test_an_import_counts_and_quarantines_what_it_skips(store, delivered, hostil
     for source, outcome, n in rows(defined("import_stats", hostile_dir), "source", "outcome", "n"):
         assert result.counts[source][outcome] == n
 
-    judged = rows(defined("validate_dumps", hostile_dir), "source", "seq", "outcome")
+    checked = rows(defined("validate_dumps", hostile_dir), "source", "seq", "outcome")
     texts = {
         (s.name, seq): raw for s, dump in delivered.items() for seq, raw in rows(dump, "seq", "raw")
     }
-    rejected = [(*row, texts[row[:2]]) for row in judged if row[2] not in ("accepted", "ignored")]
+    rejected = [(*row, texts[row[:2]]) for row in checked if row[2] not in ("accepted", "ignored")]
     assert sorted(rows(result.store["quarantine"])) == sorted(rejected)
     assert bag(result.store["dnb_meta"]) == bag(before["dnb_meta"]) + bag(result.added["dnb_meta"])
     assert not rows(result.added["dnb_old_auth"])

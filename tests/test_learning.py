@@ -1,4 +1,4 @@
-"""The learning jobs, judged on held-out rows or against plain Python."""
+"""The learning jobs, measured on held-out rows or against plain Python."""
 
 import math
 from collections import Counter
@@ -35,9 +35,8 @@ def area_under_curve(scores: dict, verdicts: dict) -> float:
 
 
 def test_pair_classifier_on_held_out_places(spark, sample_dir, tmp_path):
-    result = pair_classifier.learn_pair_classifier(
-        spark, sample_dir, str(tmp_path / "model")
-    ).toArrow()
+    model_path = str(tmp_path / "model")
+    result = pair_classifier.learn_pair_classifier(spark, sample_dir, model_path).toArrow()
     probability = dict(rows(result, "pair_id", "probability"))
     verdicts = dict(table(sample_dir, "candidate_pairs", "pair_id", "verdict"))
     splits = brute_force.grouped(rows(result, "split", "pair_id"))
@@ -51,9 +50,7 @@ def test_pair_classifier_on_held_out_places(spark, sample_dir, tmp_path):
     assert error <= 0.75 * mean((share - verdict) ** 2 for verdict in held_out.values())
 
     later = ParquetFolder(spark, sample_dir)["candidate_pairs"].drop("verdict")
-    assert dict(
-        rows(pair_classifier.score_with_saved_model(later, str(tmp_path / "model")))
-    ) == probability
+    assert dict(rows(pair_classifier.score_with_saved_model(later, model_path))) == probability
 
 
 def test_held_out_verdicts_change_no_probability(spark, hostile_dir, tmp_path):
@@ -77,9 +74,7 @@ def test_pair_classifier_without_both_verdicts(spark, tmp_path, verdict):
     result = pair_classifier.learn_pair_classifier(
         spark, made_up.write_tables(tmp_path, candidate_pairs=pairs)
     )
-    assert [
-        0 <= probability <= 1 for (probability,) in rows(result, "probability")
-    ] == [True] * len(pairs)
+    assert result.where("probability BETWEEN 0 AND 1").count() == len(pairs)
 
 
 def test_name_language_on_held_out_places(spark, sample_dir, tmp_path):

@@ -51,9 +51,9 @@ def test_enriched_places_are_written_in_the_shape_of_the_gazetteer(spark, sample
 
 
 def test_validation_quarantines_the_rejected_elements(spark, hostile_dir, tmp_path):
-    judged = deliveries.validate_dumps(spark, hostile_dir, str(tmp_path))
+    checked = deliveries.validate_dumps(spark, hostile_dir, str(tmp_path))
     quarantine = spark.read.parquet(str(tmp_path))
-    rejected = judged.where("outcome IN ('malformed', 'no_id', 'bad_id')")
+    rejected = checked.where("outcome IN ('malformed', 'no_id', 'bad_id')")
     assert bag(quarantine, "source", "seq", "outcome") == bag(rejected, "source", "seq", "outcome")
     assert ("bad_id", '{"gazId": -4}') in rows(quarantine, "outcome", "raw")
 

@@ -19,9 +19,10 @@ SCORERS = {JARO_WINKLER: brute_force.jaro_winkler, LEVENSHTEIN: brute_force.leve
 @cache
 def all_pairs(measure: Measure = JARO_WINKLER) -> list[tuple]:
     return [
-        (
-            i, j, SCORERS[measure](a, b)
-        ) for i, a in enumerate(LEFT) for j, b in enumerate(RIGHT) if a and b
+        (i, j, SCORERS[measure](a, b))
+        for i, a in enumerate(LEFT)
+        for j, b in enumerate(RIGHT)
+        if a and b
     ]
 
 

@@ -155,11 +155,20 @@ def test_csv_keeps_every_character(spark, tmp_path):
     assert file.read_text(encoding="utf-8").startswith("#A|B b|C\n||0.8\n||0.8\n | |0.8\n")
 
 
-def test_an_export_replaces_only_an_earlier_export(spark, tmp_path):
-    exports.write_csv(spark.range(50), str(tmp_path))
-    exports.write_csv(spark.range(0), str(tmp_path))
-    assert read_csv(tmp_path) == (["id"], [])
+def test_an_export_replaces_an_earlier_one_only_when_it_is_complete(spark, tmp_path):
+    report = tmp_path / "report"
+    exports.write_csv(spark.range(2), str(report))
+    with pytest.raises(Exception, match="out of disk"):
+        exports.write_csv(spark.sql("SELECT string(raise_error('out of disk'))"), str(report))
+    assert read_csv(report) == (["id"], [["0"], ["1"]])
 
+    exports.write_csv(spark.range(0), str(report))
+    (kept,) = tmp_path.glob("report.replaced-*")
+    assert read_csv(report) == (["id"], [])
+    assert read_csv(kept) == (["id"], [["0"], ["1"]])
+
+
+def test_an_export_refuses_a_path_with_other_content(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     for path in (tmp_path, tmp_path / "notes.txt"):
         with pytest.raises(FileExistsError):
