@@ -4,7 +4,7 @@
 2. Each key is sent to the buckets of its signatures (see ``signatures``).
 3. Buckets are counted, and large ones are salted into tiles of bounded size (see ``skew``).
 4. Tasks narrow down and score the pairs of their tiles (see ``tile_search``).
-5. The rows are joined back to the similar keys, again in tiles if a key is hot.
+5. The rows are joined back to the similar keys, salted again if a key is hot.
 
 No pair that reaches the threshold is lost on the way.
 """
@@ -23,7 +23,7 @@ from placelink.functions.measures import JARO_WINKLER, Measure
 from placelink.operators import skew
 from placelink.operators.signatures import SignatureScheme
 from placelink.operators.tile_search import search_tiles
-from placelink.workspace import materialize, materialize_with
+from placelink.workspace import concurrently, materialize_with
 
 # Keys per side of a tile. Tiles of keys that begin alike are smaller, as far more of their pairs
 # have to be scored.
@@ -98,16 +98,30 @@ class SimilarKeys:
 
     def with_rows(self, left: DataFrame, right: DataFrame) -> DataFrame:
         """Repeat each pair for all left and right rows with its keys, and add their columns."""
-        pairs = self._attach(self.pairs, left, "left_key", self.sizes.left_bytes)
-        return self._attach(pairs, right, "right_key", self.sizes.right_bytes)
-
-    def _attach(self, pairs: DataFrame, rows: DataFrame, key: str, n_bytes: int) -> DataFrame:
-        """Choose the join here: Spark cannot estimate the pairs, and might broadcast them."""
-        rows, on = rows.where("key != ''").withColumnRenamed("key", key), [*self.within, key]
+        spark, pairs = self.pairs.sparkSession, self.pairs
+        jobs = [partial(self._prepared, left, "left"), partial(self._prepared, right, "right")]
+        sides = concurrently(spark, jobs)
+        small = [n <= MAX_BROADCAST_BYTES for n in (self.sizes.left_bytes, self.sizes.right_bytes)]
+        for side in sides:
+            pairs = side.copy_to_shards(pairs)
+
+        hottest = sides[0].most_rows_per_key * sides[1].most_rows_per_key
+        if hottest > 1 and all(small):
+            tasks = skew.task_count(spark, hottest / skew.OUTPUT_ROWS_PER_TASK)
+            pairs = pairs.repartition(tasks, *sides[0].keys, *sides[1].keys)
+        # The hint is needed either way: Spark cannot estimate the pairs, and might broadcast them.
+        for side, is_small in zip(sides, small):
+            pairs = skew.lookup(
+                pairs, side.rows.hint("broadcast" if is_small else "merge"), side.keys
+            )
+        return pairs.drop("left_shard", "right_shard")
+
+    def _prepared(self, rows: DataFrame, side: str) -> skew.Sharded:
+        on = [*self.within, f"{side}_key"]
+        rows = rows.where("key != ''").withColumnRenamed("key", on[-1])
         if self.sizes.most_rows_per_key > 2 * skew.FANOUT_TILE_SIDE:
-            return skew.fanout_join(materialize(pairs), rows, on)
-        strategy = "broadcast" if n_bytes <= MAX_BROADCAST_BYTES else "merge"
-        return skew.lookup(pairs, rows.hint(strategy), on)
+            return skew.sharded(rows, on, f"{side}_shard")
+        return skew.Sharded(rows, on)
 
 
 def similarity_join(left: DataFrame, right: DataFrame, search: Search) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ _FEW_ROWS = 4
 # A grid is three integers, so this many of them take a few tens of MB.
 MAX_BROADCAST_GRIDS = 1_000_000
 
-_OUTPUT_ROWS_PER_TASK = 2_000_000
+OUTPUT_ROWS_PER_TASK = 2_000_000
 _MAX_TASKS = 200_000
 
 
@@ -74,12 +75,46 @@ def fanout_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFra
     grids, hot_pairs = hot_key_grids(sides, on, F.lit(FANOUT_TILE_SIDE))
     if hot_pairs <= FANOUT_TILE_SIDE**2:
         return lookup(left, right, on)
-    tasks, keys = task_count(left.sparkSession, hot_pairs / _OUTPUT_ROWS_PER_TASK), [*on, "tile"]
+    tasks, keys = task_count(left.sparkSession, hot_pairs / OUTPUT_ROWS_PER_TASK), [*on, "tile"]
     left = assign_tiles(left, on, grids, F.lit(True)).repartition(tasks, *keys)
     right = assign_tiles(right, on, grids, F.lit(False)).repartition(tasks, *keys)
     return left.join(right.hint("merge"), keys).drop("tile")
 
 
+@dataclass(frozen=True)
+class Sharded:
+    """Rows salted so that only a few share a key and shard, however hot the key.
+
+    Whatever is joined to them by ``keys``, after ``copy_to_shards``, grows by a small factor only.
+    """
+
+    rows: DataFrame
+    keys: list[str]
+    shard_counts: DataFrame | None = None
+    most_rows_per_key: int = 1
+
+    def copy_to_shards(self, others: DataFrame) -> DataFrame:
+        """Repeat each of the other rows for all shards of its key."""
+        if self.shard_counts is None:
+            return others
+        *on, shard = self.keys
+        shards = f"explode(sequence(0L, coalesce(_shards, 1) - 1)) AS {shard}"
+        return lookup(others, self.shard_counts, on, "left").selectExpr(*others.columns, shards)
+
+
+def sharded(rows: DataFrame, on: Sequence[str], shard: str) -> Sharded:
+    """Count the keys, and add the column ``shard`` if any of them is hot."""
+    size = FANOUT_TILE_SIDE // 4
+    counted = rows.groupBy(*on).count().where(F.col("count") > size)
+    counted, seen = materialize_with(counted, most=F.max("count"))
+    if not seen["most"]:
+        return Sharded(rows, list(on))
+    shard_counts = counted.select(*on, F.ceil(F.col("count") / size).alias("_shards"))
+    own_shard = F.pmod(F.xxhash64(*rows.columns), F.coalesce("_shards", F.lit(1))).alias(shard)
+    salted = lookup(rows, shard_counts, on, "left").select(*rows.columns, own_shard)
+    return Sharded(salted, [*on, shard], shard_counts, seen["most"])
+
+
 def shared_values(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
     """Each pair once for every value that both its ends hold.
 

@@ -62,6 +62,17 @@ def test_salting_does_not_change_the_result(sides, small_limits):
     assert found(sides, Search(0.8)) == reaching(0.8)
 
 
+def test_the_pairs_of_a_hot_name_are_spread_over_all_tasks(spark):
+    left, right = (
+        spark.range(900).selectExpr(f"id AS {name}", "if(id < 600, 'Neustadt', NULL) AS key")
+        for name in "ij"
+    )
+    joined = similarity_join(left, right, Search(0.8)).withColumn("task", F.spark_partition_id())
+    table = joined.select("i", "j", "task").toArrow()
+    assert len(bag(table, "i", "j")) == len(table) == 600 * 600
+    assert max(bag(table, "task").values()) < 0.45 * len(table)
+
+
 def test_tiles_may_span_batches(spark, sides, monkeypatch):
     for limit in ("_KEYS_PER_RUN", "_TESTS_PER_STEP", "_PAIRS_PER_BATCH"):
         monkeypatch.setattr(tile_search, limit, 50)
