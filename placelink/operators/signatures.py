@@ -57,15 +57,18 @@ class SignatureScheme:
         """All signatures of a key: integers whose bytes are the tier and the symbols."""
 
         def of_batch(keys: pa.Array) -> pa.Array:
-            texts = Texts(keys)
-            tiers = [self._tier_signatures(texts, tier) for tier in range(self.depth + 1)]
-            owner, signature = np.concatenate(tiers, axis=1)
-            order = np.argsort(owner, kind="stable")
-            offsets = np.searchsorted(owner[order], np.arange(len(keys) + 1))
-            return pa.ListArray.from_arrays(offsets, signature[order].astype(np.int32))
+            return self.signatures_of(keys)
 
         return F.arrow_udf(of_batch, ArrayType(IntegerType())).asNondeterministic()(key)
 
+    def signatures_of(self, keys: pa.Array) -> pa.ListArray:
+        texts = Texts(keys)
+        tiers = [self._tier_signatures(texts, tier) for tier in range(self.depth + 1)]
+        owner, signature = np.concatenate(tiers, axis=1)
+        order = np.argsort(owner, kind="stable")
+        offsets = np.searchsorted(owner[order], np.arange(len(keys) + 1))
+        return pa.ListArray.from_arrays(offsets, signature[order].astype(np.int32))
+
     def is_last_tier(self, signature: Column) -> Column:
         return signature >= self.depth * _SYMBOLS**self.depth
 
