@@ -23,12 +23,20 @@ from placelink.plans import (
 )
 from placelink.plans.deliveries import convert_to_json_lines
 from placelink.plans.imports import ImportOptions, import_files
-from placelink.plans.matching import KINDS, extend_matches, match_in_parts, match_store
+from placelink.plans.matching import (
+    KINDS,
+    add_distances,
+    extend_matches,
+    match_in_parts,
+    match_store,
+)
+from placelink.plans.merges import merge_places, merge_records
 from placelink.plans.reports import export_report
+from placelink.schemas import SCHEMAS
 from placelink.sources.dumps import SOURCES
 from placelink.sources.exports import export, write_csv, write_html
 from placelink.sources.store import Snapshot, Store
-from placelink.sources.tables import run_sql
+from placelink.sources.tables import read_parquet, run_sql
 from placelink.sources.vocabulary import VOCABULARIES
 
 # Jobs that need nothing but a store's tables.
@@ -58,6 +66,18 @@ ANALYSES = {
     "unlinked": links.records_without_links,
 }
 
+_SWITCHES = {
+    "distances": "also fill in the edit distances of the matches",
+    "dnb": "list the authority records",
+    "gaz": "list the places",
+    "json-lines": "read what the convert command wrote",
+    "meta": "preferred names",
+    "names": "variant names",
+    "old-numbers": "also import the records' former numbers",
+    "single-file": "write one file; for short results",
+    "skip-existing": "import only ids that the store lacks, once each",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
@@ -78,6 +98,16 @@ def _import(spark: SparkSession, options: argparse.Namespace) -> None:
     print(json.dumps(result.counts))
 
 
+def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge a Parquet table of dump elements into a store, keeping each entry's latest version."""
+    store = Store(spark, options.store)
+    if options.gaz:
+        merge_places(store, read_parquet(spark, [options.gaz], SCHEMAS["gaz_dump"]))
+    else:
+        dump = read_parquet(spark, [options.dnb], SCHEMAS["dnb_dump"])
+        merge_records(store, dump, VOCABULARIES[options.vocabulary])
+
+
 def _match(spark: SparkSession, options: argparse.Namespace) -> None:
     """Match preferred names (--meta), variant names (--names) or, by default, both."""
     store = Store(spark, _stored(spark, options).root)
@@ -90,6 +120,9 @@ def _match(spark: SparkSession, options: argparse.Namespace) -> None:
             match_in_parts(store, kind, options.threshold, options.parts)
     else:
         match_store(store, kinds, options.threshold)
+    if options.distances:
+        for kind in kinds:
+            add_distances(store, kind)
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -164,18 +197,20 @@ def _parser() -> argparse.ArgumentParser:
 
     def switches(target, *names: str) -> None:
         for name in names:
-            target.add_argument(f"--{name}", action="store_true")
+            target.add_argument(f"--{name}", action="store_true", help=_SWITCHES[name])
 
     importing = command(_import, "store")
-    importing.add_argument("--vocabulary", choices=VOCABULARIES, default="published")
     switches(importing, "old-numbers", "skip-existing", "json-lines")
+    merging = command(_merge, "store")
+    for target in (importing, merging):
+        target.add_argument("--vocabulary", choices=VOCABULARIES, default="published")
     converting = command(_convert, "output").add_mutually_exclusive_group(required=True)
-    for target in (importing, converting):
+    for target in (importing, converting, merging.add_mutually_exclusive_group(required=True)):
         target.add_argument("--gaz", metavar="PATH", help="gazetteer dump: a file or a folder")
         target.add_argument("--dnb", metavar="PATH", help="authority dump: a file or a folder")
 
     matching = command(_match, "store")
-    switches(matching, "meta", "names")
+    switches(matching, "meta", "names", "distances")
     mode = matching.add_mutually_exclusive_group()
     mode.add_argument("--new-rows", action="store_true", help="only add the matches of new rows")
     mode.add_argument("--parts", type=int, help="work in this many parts, and resume after a stop")

@@ -2,7 +2,8 @@ WITH r AS MATERIALIZED (SELECT dnb_id, KEY(pref_name) AS key FROM first_records)
 p AS MATERIALIZED (SELECT gaz_id, KEY(pref_title) AS key FROM first_places),
 pairs AS (
     SELECT r.key AS a, p.key AS b, link.gaz_id AS linked
-    FROM r CROSS JOIN p LEFT JOIN known_links AS link ON link.dnb_id = r.dnb_id AND link.gaz_id = p.gaz_id
+    FROM r JOIN p ON true
+    LEFT JOIN known_links AS link ON link.dnb_id = r.dnb_id AND link.gaz_id = p.gaz_id
     WHERE a != '' AND b != ''
 ), kept AS (
     SELECT linked, unnest(['all',

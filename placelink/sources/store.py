@@ -169,9 +169,12 @@ class Store:
 
 
 def working_store(spark: SparkSession, output: str | None, data_dir: str | None = None) -> Store:
-    """A new store in ``output`` or the shared folder, starting from the tables in ``data_dir``."""
+    """The store in ``output``, or a new one in the shared folder.
+
+    If it is still empty, it starts from the tables in ``data_dir``.
+    """
     store = Store(spark, output or new_folder(spark, "store"))
-    if data_dir:
+    if data_dir and not store.snapshot().version:
         store.adopt(ParquetFolder(spark, data_dir))
     return store
 

@@ -4,10 +4,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from placelink.operators import assignment, components, numbering, similarity_join, skew
-from placelink.plans import listings
-from placelink.sources import store
 from tests import made_up
+from tests.helpers import shrink_limits
 
 
 @pytest.fixture(scope="session")
@@ -50,18 +48,6 @@ def empty_dir(tmp_path_factory):
     return made_up.write_tables(tmp_path_factory.mktemp("empty"), **tables)
 
 
-def shrink_limits(patch: pytest.MonkeyPatch) -> None:
-    """Make a few dozen rows take the paths that are meant for billions."""
-    patch.setattr(skew, "FANOUT_TILE_SIDE", 8)
-    patch.setattr(similarity_join, "TILE_SIDE", 16)
-    patch.setattr(similarity_join, "MAX_BROADCAST_BYTES", 0)
-    patch.setattr(numbering, "BUCKET_WIDTH", 1 << 10)
-    patch.setattr(components, "MAX_EDGES_PER_TASK", 20)
-    patch.setattr(assignment, "MAX_COMPONENT_ROWS", 12)
-    patch.setattr(listings, "MAX_TOP_ROWS", 10)
-    patch.setattr(store, "MAX_UPSERT_SEGMENTS", 2)
-
-
 @pytest.fixture
 def small_limits(monkeypatch):
     shrink_limits(monkeypatch)

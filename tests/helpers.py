@@ -1,4 +1,4 @@
-"""Ways to look at results."""
+"""Ways to look at results, and to make small inputs behave like large ones."""
 
 import csv
 from collections import Counter
@@ -6,9 +6,13 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from placelink import definitions
+from placelink.operators import assignment, components, numbering, similarity_join, skew
+from placelink.plans import listings
+from placelink.sources import store
 
 
 def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
@@ -48,6 +52,18 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shrink_limits(patch: pytest.MonkeyPatch) -> None:
+    """Make a few dozen rows take the paths that are meant for billions."""
+    patch.setattr(skew, "FANOUT_TILE_SIDE", 8)
+    patch.setattr(similarity_join, "TILE_SIDE", 16)
+    patch.setattr(similarity_join, "MAX_BROADCAST_BYTES", 0)
+    patch.setattr(numbering, "BUCKET_WIDTH", 1 << 10)
+    patch.setattr(components, "MAX_EDGES_PER_TASK", 20)
+    patch.setattr(assignment, "MAX_COMPONENT_ROWS", 12)
+    patch.setattr(listings, "MAX_TOP_ROWS", 10)
+    patch.setattr(store, "MAX_UPSERT_SEGMENTS", 2)
+
+
 def _plain(value):
     if isinstance(value, float):
         return round(value, 12)

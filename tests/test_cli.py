@@ -8,7 +8,7 @@ from placelink.cli import main
 from placelink.sources.store import Store
 from placelink.sources.vocabulary import PUBLISHED
 from tests.helpers import read_csv, rows
-from tests.made_up import node, place
+from tests.made_up import node, place, write_tables
 
 PREFIXES = PUBLISHED.same_as_prefixes
 
@@ -60,7 +60,7 @@ def folder(spark, tmp_path_factory):
         folder / "dnb.json",
         "--old-numbers",
     )
-    run("match", folder / "store", "--meta")
+    run("match", folder / "store", "--meta", "--distances")
     run("match", folder / "store", "--names", "--parts", 2)
     return folder
 
@@ -139,6 +139,15 @@ def test_a_repeated_import_doubles_rows_until_the_store_is_compacted(
     assert compacted == doubled[:3]
 
 
+def test_merge_keeps_the_latest_version(spark, tmp_path):
+    versions = [
+        (seq, None, json.dumps(place(7, title))) for seq, title in enumerate(["Rom", "Roma"])
+    ]
+    write_tables(tmp_path, gaz_dump=versions)
+    run("merge", tmp_path / "store", "--gaz", tmp_path / "gaz_dump.parquet")
+    assert rows(Store(spark, tmp_path / "store").snapshot()["gaz_meta"]) == [(1, 7, "Roma", None)]
+
+
 def test_mistakes_are_refused(folder, tmp_path):
     with pytest.raises(SystemExit):
         run("export", folder / "store", "--output", tmp_path, "--meta", "--names")

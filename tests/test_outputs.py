@@ -27,6 +27,11 @@ def test_csv_exports(spark, hostile_dir, tmp_path, query, folder, header):
     assert sorted(written) == sorted(["" if v is None else str(v) for v in row] for row in returned)
 
 
+def test_a_second_concordance_replaces_the_first(spark, hostile_dir, tmp_path):
+    first, second = (links.tiered_concordance(spark, hostile_dir, str(tmp_path)) for _ in range(2))
+    assert bag(Store(spark, tmp_path).snapshot()["concordance"]) == bag(first) == bag(second)
+
+
 def test_a_report_needs_one_kind_and_its_matches(spark, tmp_path):
     empty = Store(spark, tmp_path).snapshot()
     for both in (True, False):
