@@ -30,7 +30,7 @@ def sql(name: str) -> str:
 
     def include(relation: str) -> None:
         text = _text(relation)
-        for used in re.findall(r"\b(?:FROM|JOIN) (\w+)", text):
+        for used in re.findall(r"(?:\bFROM|\bJOIN|,) (\w+)", text):
             if used in _files() and used not in relations:
                 include(used)
         relations[relation] = re.sub(r"\b(KEY|SCORE)\(([\w., ]+)\)", _expand, text)

@@ -9,19 +9,13 @@ ones are worn down by passes that choose everything whose turn is certain, until
 
 from __future__ import annotations
 
-import heapq
 import math
-from collections import defaultdict, deque
-from collections.abc import Iterable, Iterator
 from functools import partial, reduce
-from itertools import groupby, islice
-from operator import itemgetter
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
+from placelink.operators.assignment_tasks import CHOSEN, settle_components
 from placelink.operators.components import connected_components
 from placelink.operators.homonyms import GroupedMatches
 from placelink.operators.numbering import number_rows
@@ -34,38 +28,38 @@ MAX_COMPONENT_ROWS = 500_000
 # Passes that choose one pair per seed are cheap, and go on while they leave at most this share.
 _WORTHWHILE_SHRINK = 0.85
 
-_ROWS_PER_BATCH = 10_000
 _SIDES = ("left", "right")
 _OTHER = {"left": "right", "right": "left"}
-_FIRSTS = ["left_first", "right_first", "score"]
-_CHOSEN = ["left_member", "right_member", "score"]
 
 
 def greedy_assignment(matches: GroupedMatches) -> DataFrame:
     """The chosen candidates: ``left_member``, ``right_member`` and ``score``."""
     chosen, n_edges = [], matches.edges.count()
-
-    def take(choices: DataFrame) -> tuple[GroupedMatches, int]:
-        chosen.append(materialize(choices))
-        free = [getattr(matches, s).join(chosen[-1], f"{s}_member", "left_anti") for s in _SIDES]
-        free = concurrently(choices.sparkSession, [partial(materialize, rows) for rows in free])
-        return _among(*free, matches.edges)
-
     while True:
         n_before = math.inf
         while MAX_COMPONENT_ROWS / 2 < n_edges < _WORTHWHILE_SHRINK * n_before:
             n_before = n_edges
-            matches, n_edges = take(_seeds(_best_edges(matches)).select(*_FIRSTS).toDF(*_CHOSEN))
+            firsts = _seeds(_best_edges(matches)).select("left_first", "right_first", "score")
+            chosen.append(materialize(firsts.toDF(*CHOSEN)))
+            matches, n_edges = _without(matches, chosen[-1])
 
         rows, seen = materialize_with(_by_component(matches), large=F.expr("count_if(NOT fits)"))
-        chosen.append(_settle_in_tasks(rows.where("fits")))
+        chosen.append(settle_components(rows.where("fits")))
         if not seen["large"]:
             return reduce(DataFrame.union, chosen)
 
         large = rows.where("NOT fits")
         members = [large.select(f"{s}_group", f"{s}_member").dropna() for s in _SIDES]
         matches, _ = _among(*members, large.where("score IS NOT NULL"))
-        matches, n_edges = take(_certain_choices(matches))
+        chosen.append(materialize(_certain_choices(matches)))
+        matches, n_edges = _without(matches, chosen[-1])
+
+
+def _without(matches: GroupedMatches, chosen: DataFrame) -> tuple[GroupedMatches, int]:
+    """The matches that are left once the chosen members are gone, and the number of their edges."""
+    free = [matches.members(side).join(chosen, f"{side}_member", "left_anti") for side in _SIDES]
+    free = concurrently(chosen.sparkSession, [partial(materialize, rows) for rows in free])
+    return _among(*free, matches.edges)
 
 
 def _among(left: DataFrame, right: DataFrame, edges: DataFrame) -> tuple[GroupedMatches, int]:
@@ -97,69 +91,15 @@ def _by_component(matches: GroupedMatches) -> DataFrame:
     labels = connected_components(
         edges.selectExpr("'<' || left_group AS a", "'>' || right_group AS b")
     )
-    rows = edges.unionByName(matches.left, True).unionByName(matches.right, True)
+    rows = edges
+    for side in _SIDES:
+        rows = rows.unionByName(matches.members(side), allowMissingColumns=True)
     node = F.expr("coalesce('<' || left_group, '>' || right_group)")
     labelled = lookup(rows.withColumn("node", node), labels, "node").drop("node")
     sizes = labelled.groupBy("component").agg((F.count("*") <= MAX_COMPONENT_ROWS).alias("fits"))
     return lookup(labelled, sizes, "component")
 
 
-def _settle_in_tasks(rows: DataFrame) -> DataFrame:
-    order = ["component", F.desc_nulls_first("score"), "left_member", "right_member"]
-    in_turn = rows.repartition("component").sortWithinPartitions(*order)
-    fields = in_turn.select("component", "score", "left_group", "right_group", *_CHOSEN[:2])
-    schema = rows.select(*_CHOSEN).schema
-    return fields.mapInArrow(partial(_settle, schema=to_arrow_schema(schema)), schema)
-
-
-def _settle(batches: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-    chosen = (pair for _, run in groupby(rows, itemgetter(0)) for pair in _settle_component(run))
-    while pairs := list(islice(chosen, _ROWS_PER_BATCH)):
-        yield pa.record_batch(list(zip(*pairs)), schema=schema)
-
-
-def _settle_component(rows: Iterable[tuple]) -> Iterator[tuple]:
-    """Go through a component's rows: its members in order, then its edges by falling score."""
-    free_left, free_right = defaultdict(deque), defaultdict(deque)
-    for score, tied in groupby(rows, itemgetter(1)):
-        partners = defaultdict(list)
-        for *_, left_group, right_group, left_member, right_member in tied:
-            if score is not None:
-                partners[left_group].append(right_group)
-            elif left_group is not None:
-                free_left[left_group].append(left_member)
-            else:
-                free_right[right_group].append(right_member)
-        for pair in _settle_tie(partners, free_left, free_right):
-            yield *pair, score
-
-
-def _settle_tie(partners: dict, free_left: dict, free_right: dict) -> Iterator[tuple]:
-    """At one score, let each left member in turn take its smallest free partner."""
-
-    def heap_of(groups: Iterable[str], free: dict) -> list[tuple]:
-        return sorted((free[group][0], group) for group in groups if free[group])
-
-    waiting = heap_of(partners, free_left)
-    offers = {group: heap_of(partners[group], free_right) for _, group in waiting}
-    while waiting:
-        _, left_group = heapq.heappop(waiting)
-        offered = offers[left_group]
-        while offered:
-            member, right_group = heapq.heappop(offered)
-            queue = free_right[right_group]
-            still_free = bool(queue) and queue[0] == member
-            if still_free:
-                yield free_left[left_group].popleft(), queue.popleft()
-            if queue:
-                heapq.heappush(offered, (queue[0], right_group))
-            if still_free:
-                if free_left[left_group]:
-                    heapq.heappush(waiting, (free_left[left_group][0], left_group))
-                break
-
-
 def _certain_choices(matches: GroupedMatches) -> DataFrame:
     """Choose at every seed not one pair, but all the ties that line up behind it.
 
@@ -178,7 +118,7 @@ def _certain_choices(matches: GroupedMatches) -> DataFrame:
 
     blocks = {side: at_seed(matches.edges, side) for side in _SIDES}
     left, right = (_queue(matches, side, blocks, at_seed(best[side], side)) for side in _SIDES)
-    return left.join(right, ["block", "score", "turn"]).select(*_CHOSEN)
+    return left.join(right, ["block", "score", "turn"]).select(*CHOSEN)
 
 
 def _queue(
@@ -201,7 +141,7 @@ def _queue(
     )
     unbound = blocks[side].join(bound, ["block", group], "left_anti")
     stops = unbound.groupBy("block").agg(F.min(f"{side}_first").alias("stop"))
-    members = lookup(lookup(getattr(matches, side), bound, group), stops, "block", "left")
+    members = lookup(lookup(matches.members(side), bound, group), stops, "block", "left")
     queue = number_rows(members.where(f"stop IS NULL OR {member} < stop"), ["block", member])
     starts = queue.groupBy("block").agg(F.min("position").alias("start"))
     return lookup(queue, starts, "block").selectExpr(

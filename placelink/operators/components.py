@@ -23,14 +23,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     graph by a constant factor whatever its shape, so long paths need only logarithmically many
     passes, and a hub is reduced by a partial aggregate like any other node.
     """
-    merges = []
-    edges, size = materialize_with(edges.select("a", "b").where("a != b"), edges=F.count("*"))
-    while size["edges"] > MAX_EDGES_PER_TASK:
+    edges, merges = materialize(edges.select("a", "b").where("a != b")), []
+    while True:
         merges.append(materialize(_first_neighbours(edges, seed=len(merges))))
-        edges, size = materialize_with(_contract(edges, merges[-1]), edges=F.count("*"))
+        edges, left = materialize_with(_contract(edges, merges[-1]), edges=F.count("*"))
+        if left["edges"] <= MAX_EDGES_PER_TASK:
+            break
 
     schema = edges.selectExpr("a AS node", "a AS component").schema
-    labels = materialize(edges.coalesce(1).mapInArrow(_union_find, schema))
+    labels = edges.coalesce(1).mapInArrow(_union_find, schema)
     for merge in reversed(merges):
         later = labels.withColumnRenamed("node", "into")
         labelled = lookup(merge, later, "into", "left")

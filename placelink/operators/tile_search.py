@@ -71,6 +71,7 @@ class _TileRun:
         self.tier, self.n_picked, last_picked = scheme.decode(rows["signature"].to_numpy())
         words = _words(key_bits(self.texts, self.tier))
         up_to = _words(np.tri(N_BITS + 2, N_BITS, -1, bool))[:, last_picked + 1]
+        # A key's bits up to the last one that its signature picks, and those after it.
         self.passed, self.ahead = words & up_to, words & ~up_to
         # Characters taken as shared: the prefix, the picked bits, and any without a bit of its own.
         self.granted = self.length - _count(words) + self.n_picked
@@ -78,15 +79,14 @@ class _TileRun:
 
     def candidates(self) -> Iterator[Pairs]:
         """The pairs that pass steps 1 and 2. Small tiles are quicker left to step 3 alone."""
-        strictness = np.unique(self.threshold, return_inverse=True)[1]
-        demand = strictness * self.is_left << 32 | self.length
+        # Left keys are ordered by threshold and then length, right keys by length alone.
+        strictness = np.unique(self.threshold, return_inverse=True)[1] * self.is_left
+        demand = strictness << 32 | self.length
         order = np.lexsort((-self.most_shared, demand, self.tile))
         left, right = order[self.is_left[order]], order[~self.is_left[order]]
-        first, end, own_first, own_end = (
-            np.searchsorted(self.tile[rows], self.tile[left], side)
-            for rows in (right, left)
-            for side in ("left", "right")
-        )
+
+        first, end = _span(self.tile[right], self.tile[left])
+        own_first, own_end = _span(self.tile[left], self.tile[left])
         small = (end - first) * (own_end - own_first) <= _SMALL_TILE_PAIRS
 
         batch = np.cumsum((end - first) * small) // _PAIRS_PER_BATCH
@@ -132,9 +132,8 @@ class _TileRun:
         for characters in self.head:
             unbroken = unbroken & (characters[left] == characters[right])
             prefix += unbroken
-        shared = _common(self.ahead, left, right) + np.minimum(
-            self.granted[left], self.granted[right]
-        )
+        granted = np.minimum(self.granted[left], self.granted[right])
+        shared = granted + _common(self.ahead, left, right)
         keep = (
             (shared >= self._needed(left, right, prefix))
             & (np.minimum(prefix, self.scheme.depth) == self.tier[left])
@@ -164,6 +163,11 @@ def _common(words: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarra
     return sum(np.bitwise_count(word[left] & word[right]) for word in words)
 
 
+def _span(ordered: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each value's run in a sorted array begins and ends."""
+    return np.searchsorted(ordered, values, "left"), np.searchsorted(ordered, values, "right")
+
+
 def _runs(rows: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
     """Split row numbers wherever one of the columns changes its value."""
     changes = np.any([np.diff(column[rows]) for column in columns], axis=0)

@@ -69,7 +69,7 @@ def proposed_repairs(tables: Tables, threshold: float = DEFAULT_THRESHOLD) -> Da
         "dnb_id", "pref_name", shortened("dnb_id")
     )
     plausible = (
-        lookup(cited.selectExpr("*", shortened("tidied")), records, "shortened")
+        lookup(cited.selectExpr("*", shortened("tidied")), records.hint("merge"), "shortened")
         .withColumn("repair", F.expr("if(tidied = dnb_id, 'format', 'typo')"))
         .withColumn("jarow", name_similarity("pref_name", "pref_title"))
         .where((F.col("repair") == "format") | (F.col("jarow") >= threshold))

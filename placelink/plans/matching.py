@@ -116,6 +116,8 @@ def extend_matches(store: Store, kind: MatchKind) -> Snapshot:
         return current
     old = current.restricted_to(basis["inputs"])
     new = current.added_since(old)
+    if any(old.added_since(current).segments.values()):
+        raise LookupError(f"the rows behind {kind.table} were rewritten; run a full matching")
 
     def side(table: str, own: str, other: str) -> DataFrame:
         """New rows meet the other side's old and its new rows; old rows meet only its new ones."""

@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
 from functools import partial
+from itertools import count
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -86,9 +88,7 @@ class Store:
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The latest version, or the one given."""
-        if version is None:
-            names = Location(self.spark, f"{self.root}/manifests").names()
-            version = int(names[-1].removesuffix(".json")) if names else 0
+        version = self._latest_version() if version is None else version
         if not version:
             return Snapshot(self.spark, self.root)
         manifest = json.loads(self._manifest(version).read_text())
@@ -164,6 +164,15 @@ class Store:
             raise ConcurrentChange(f"{self.root} is past version {base.version}") from error
         return Snapshot(self.spark, self.root, base.version + 1, **manifest)
 
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so bisection spares listing the many that a stream leaves."""
+
+        def is_unused(version: int) -> bool:
+            return not self._manifest(version).exists()
+
+        beyond = next(filter(is_unused, (2**n for n in count())))
+        return bisect_left(range(1, beyond), True, key=is_unused)
+
     def _manifest(self, version: int) -> Location:
         return Location(self.spark, f"{self.root}/manifests/{version:012d}.json")
 

@@ -14,7 +14,14 @@ from placelink.plans.deliveries import outcomes
 from placelink.plans.entries import union_all
 from placelink.plans.imports import ImportOptions, import_dumps, with_child_counts
 from placelink.schemas import RECORD_VALUES, columns_of
-from placelink.sources.dumps import AUTHORITY, GAZETTEER, IDENTIFIER_TABLES, accepted, parse_records
+from placelink.sources.dumps import (
+    AUTHORITY,
+    GAZETTEER,
+    IDENTIFIER_TABLES,
+    Source,
+    accepted,
+    parse_records,
+)
 from placelink.sources.store import Store
 from placelink.sources.vocabulary import EXAMPLE, Vocabulary
 from placelink.streaming.feeds import replay_into_store
@@ -23,13 +30,18 @@ from placelink.streaming.sinks import into_store, keep_up_to_date
 _MICROSECONDS_PER_DAY = 86_400_000_000
 
 
-def import_places(store: Store, places: DataFrame) -> DataStreamWriter:
-    """Append arriving objects to the six place tables, and rejected ones to ``quarantine``."""
+def import_feed(
+    store: Store,
+    elements: DataFrame,
+    source: Source = GAZETTEER,
+    options: ImportOptions = ImportOptions(quarantine=True),
+) -> DataStreamWriter:
+    """Append a dump's arriving elements to its tables; by default, quarantine the rejected ones."""
 
     def append(batch: DataFrame, notes: dict) -> None:
-        import_dumps(store, {GAZETTEER: batch}, ImportOptions(quarantine=True), notes)
+        import_dumps(store, {source: batch}, options, notes)
 
-    return into_store(places, store, "places", append)
+    return into_store(elements, store, source.dump_table, append)
 
 
 def track_latest_records(
@@ -62,7 +74,7 @@ def stream_import_places(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Stream ``gaz_dump`` into a new store, and list each object with the rows written for it."""
-    stored = replay_into_store(spark, data_dir, output, import_places, "gaz_dump")
+    stored = replay_into_store(spark, data_dir, output, import_feed, "gaz_dump")
     counted = with_child_counts(
         stored, "gaz_meta", n_names=["gaz_name"], n_identifiers=list(IDENTIFIER_TABLES)
     )

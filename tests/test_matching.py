@@ -53,6 +53,13 @@ def test_a_merge_drops_the_matches_that_it_makes_stale(store, deliveries):
         matching.extend_matches(store, META)
 
 
+def test_matches_of_rewritten_rows_are_not_extended(store):
+    matched = matching.match_store(store, [META])
+    store.commit(matched, overwrite={"gaz_meta": matched["gaz_meta"]})
+    with pytest.raises(LookupError, match="rewritten"):
+        matching.extend_matches(store, META)
+
+
 def test_matching_in_parts_keeps_finished_work_and_shows_only_whole_results(store, monkeypatch):
     earlier = matches(matching.match_store(store, [NAMES]), NAMES)
     searches, join = [], matching.similarity_join
