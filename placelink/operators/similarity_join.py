@@ -34,16 +34,13 @@ _LAST_TIER_DIVISOR = 12
 MAX_BROADCAST_BYTES = 32 << 20
 _ROW_BYTES = "(octet_length(key) + 64)"
 
-# Tiles differ in work, so tasks stay short until there are several waves of them to even out.
-_KEY_PAIRS_PER_SHORT_TASK = 2e8
 _KEY_PAIRS_PER_TASK = 5e9
-_WAVES = 6
-_KEYS_PER_TASK = 100_000
+_KEYS_PER_TASK = 1_000_000
 
 # Each further symbol per signature shuffles more rows to test fewer pairs, which pays from these
 # numbers of key pairs per key on. Lossy signatures are far fewer per key, so there it pays sooner.
-_DEEPER_FROM = (2_000_000,)
-_DEEPER_FROM_IF_LOSSY = (1_000, 500_000)
+_DEEPER_FROM = (500_000,)
+_DEEPER_FROM_IF_LOSSY = (200_000, 3_000_000)
 
 
 @dataclass(frozen=True)
@@ -194,9 +191,7 @@ def _tiles(
         rows = skew.assign_tiles(rows, bucket, grids, F.col("is_left"))
     else:
         rows = rows.withColumn("tile", F.xxhash64(*bucket))
-    cores = spark.sparkContext.defaultParallelism
-    short_tasks = min(sizes.pairs / _KEY_PAIRS_PER_SHORT_TASK, _WAVES * cores)
-    tasks = skew.task_count(spark, max(short_tasks, sizes.pairs / _KEY_PAIRS_PER_TASK, key_tasks))
+    tasks = skew.task_count(spark, max(sizes.pairs / _KEY_PAIRS_PER_TASK, key_tasks))
     return rows.repartition(tasks, "tile").sortWithinPartitions("tile")
 
 

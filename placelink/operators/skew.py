@@ -13,13 +13,17 @@ from placelink.workspace import materialize_with
 
 FANOUT_TILE_SIDE = 256
 
-# A key with no more rows than this on one side makes about as much output as it has input.
-_FEW_ROWS = 4
+# A join to at most this many rows per key makes output in proportion to the bytes shuffled, which
+# is what adaptive execution balances.
+SHARD_ROWS = 64
 
 # A grid is three integers, so this many of them take a few tens of MB.
 MAX_BROADCAST_GRIDS = 1_000_000
 
-OUTPUT_ROWS_PER_TASK = 2_000_000
+OUTPUT_ROWS_PER_TASK = 5_000_000
+
+_SHORT_TASKS_PER_FULL = 25
+_WAVES = 6
 _MAX_TASKS = 200_000
 
 
@@ -66,15 +70,16 @@ def fanout_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFra
     """Inner equi-join for keys that may repeat heavily on both sides.
 
     The output of such a key is the product of its row counts, which adaptive execution cannot see
-    from the bytes shuffled. So the keys are counted first, which reads both inputs once more, and
-    hot ones are salted into tiles that are spread over as many tasks as the output needs.
-    Rows are salted by their content, so inputs with repeated rows should keep their row ids.
+    from the bytes shuffled. So the keys are counted first, and hot ones are salted into tiles that
+    are spread over as many tasks as the output needs. ``left`` is counted only if ``right`` has a
+    frequent key, so it should be the dearer one. Rows are salted by their content, so inputs with
+    repeated rows should keep their row ids.
     """
     left, right = (rows.dropna(subset=list(on)) for rows in (left, right))
+    if right.groupBy(*on).count().where(F.col("count") > SHARD_ROWS).isEmpty():
+        return lookup(left, right, on)
     sides = left.select(*on, F.lit(True).alias("is_left")).union(right.select(*on, F.lit(False)))
     grids, hot_pairs = hot_key_grids(sides, on, F.lit(FANOUT_TILE_SIDE))
-    if hot_pairs <= FANOUT_TILE_SIDE**2:
-        return lookup(left, right, on)
     tasks, keys = task_count(left.sparkSession, hot_pairs / OUTPUT_ROWS_PER_TASK), [*on, "tile"]
     left = assign_tiles(left, on, grids, F.lit(True)).repartition(tasks, *keys)
     right = assign_tiles(right, on, grids, F.lit(False)).repartition(tasks, *keys)
@@ -104,12 +109,11 @@ class Sharded:
 
 def sharded(rows: DataFrame, on: Sequence[str], shard: str) -> Sharded:
     """Count the keys, and add the column ``shard`` if any of them is hot."""
-    size = FANOUT_TILE_SIDE // 4
-    counted = rows.groupBy(*on).count().where(F.col("count") > size)
+    counted = rows.groupBy(*on).count().where(F.col("count") > SHARD_ROWS)
     counted, seen = materialize_with(counted, most=F.max("count"))
     if not seen["most"]:
         return Sharded(rows, list(on))
-    shard_counts = counted.select(*on, F.ceil(F.col("count") / size).alias("_shards"))
+    shard_counts = counted.select(*on, F.ceil(F.col("count") / SHARD_ROWS).alias("_shards"))
     own_shard = F.pmod(F.xxhash64(*rows.columns), F.coalesce("_shards", F.lit(1))).alias(shard)
     salted = lookup(rows, shard_counts, on, "left").select(*rows.columns, own_shard)
     return Sharded(salted, [*on, shard], shard_counts, seen["most"])
@@ -138,9 +142,8 @@ def shared_values(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFr
 def hot_key_grids(rows: DataFrame, on: Sequence[str], tile_side: Column) -> tuple[DataFrame, float]:
     """The grid of tiles for each key with more left or right rows than a tile holds.
 
-    Also returns how many pairs those of the keys make that multiply their rows.
+    Also returns how many pairs of rows those keys make.
     """
-    multiplies = f"least(n_left, n_right) > {_FEW_ROWS}"
     sizes = rows.groupBy(*on).agg(
         F.expr("count_if(is_left) AS n_left"), F.expr("count_if(NOT is_left) AS n_right")
     )
@@ -149,7 +152,7 @@ def hot_key_grids(rows: DataFrame, on: Sequence[str], tile_side: Column) -> tupl
             F.xxhash64(*on).alias("_grid"),
             F.ceil(F.col("n_left") / tile_side).alias("_grid_rows"),
             F.ceil(F.col("n_right") / tile_side).alias("_grid_columns"),
-            F.expr(f"if({multiplies}, double(n_left) * n_right, 0) AS pairs"),
+            F.expr("double(n_left) * n_right AS pairs"),
         ),
         keys=F.count("*"),
         pairs=F.expr("coalesce(sum(pairs), 0)"),
@@ -176,8 +179,12 @@ def assign_tiles(
     return copied.select(*rows.columns, F.xxhash64("_grid", cell).alias("tile"))
 
 
-def task_count(spark: SparkSession, wanted: float = 0) -> int:
-    """Partitions for a step whose work does not show in its input size; never below the usual."""
-    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    at_least = min(usual, spark.sparkContext.defaultParallelism)
-    return max(at_least, min(math.ceil(wanted), _MAX_TASKS))
+def task_count(spark: SparkSession, full_tasks: float = 0) -> int:
+    """Partitions for a step whose work, worth ``full_tasks``, does not show in its input size.
+
+    Tiles differ in work, so tasks are kept short until there are several waves of them to even out.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions", None) or cores)
+    short_tasks = min(full_tasks * _SHORT_TASKS_PER_FULL, _WAVES * cores)
+    return max(usual, math.ceil(min(max(full_tasks, short_tasks), _MAX_TASKS)))

@@ -24,9 +24,12 @@ TOLERANCE = 0.1
 CLOSE_TOLERANCE = 0.02
 CLOSE_MATCH = 0.9
 
+# The lowest scores searched for, in turn. Each is far dearer per name than the one before.
+_SEARCH_FLOORS = (0.8, TOLERANCE)
+
 SAMPLE_SIZE = 3000
 _MAX_HEAVY_KEYS = 500
-_GUESSES_PER_PREFIX = 6
+_GUESSES_PER_PREFIX = 4
 _SKETCH_BITS = 14
 
 
@@ -42,33 +45,36 @@ def lossy_matches(
     return matches.selectExpr(*kind.row_ids, "score AS jarow")
 
 
-def nearest_places(tables: Tables) -> DataFrame:
+def nearest_places(tables: Tables, may_miss: float = 0.08) -> DataFrame:
     """For each named record row, a place row whose score is within the tolerance of the best.
 
-    Each name first gets a cheap guess. An exact join then looks only for places that beat the guess
-    by more than the tolerance, which is fast because that bar is high. So the bound always holds.
+    Each name first gets a cheap guess. Exact joins then look only for places that beat it by more
+    than the tolerance, which is fast where that bar is high. They stop once the tolerance is proven
+    for all close matches and for all but the share ``may_miss`` of the rows.
     """
-    sides = [
-        partial(materialize, keyed_rows(tables, table).where("key != ''")) for table in META.inputs
-    ]
-    records, place_rows = concurrently(tables.spark, sides)
+    named = [keyed_rows(tables, table).where("key != ''") for table in META.inputs]
+    records, place_rows = concurrently(tables.spark, [partial(materialize, rows) for rows in named])
     places = place_rows.groupBy("key").agg(F.min("gaz_meta_id").alias("gaz_meta_id"))
-    guesses = materialize(_guesses(records.select("key").distinct(), places))
+    record_rows = records.withColumnRenamed("key", "left_key")
+
+    def best_of(pairs: DataFrame) -> DataFrame:
+        return materialize(first_per_group(pairs, ["left_key"], [F.desc("score"), "right_key"]))
+
+    reached = F.coalesce("score", F.lit(0.0))
+    bar = F.least(reached + TOLERANCE, F.greatest(reached + CLOSE_TOLERANCE, F.lit(CLOSE_MATCH)))
+    chosen, unproven = best_of(_guesses(records.select("key").distinct(), places)), reached < 1
+    for floor in _SEARCH_FLOORS:
+        # Bars are lowered to fortieths, because keys with the same bar are tested together.
+        demands = chosen.where(unproven).select("left_key", F.floor(bar * 40) / 40)
+        better = similar_keys(demands.toDF("key", "at_least"), place_rows, Search(floor))
+        chosen, unproven = best_of(chosen.unionByName(better.pairs)), bar < floor
+        share = lookup(record_rows, chosen, "left_key").agg(F.avg(unproven.cast("int"))).first()[0]
+        if (share or 0) <= may_miss:
+            break
 
-    guessed = F.coalesce("score", F.lit(0.0))
-    bar = F.least(guessed + TOLERANCE, F.greatest(guessed + CLOSE_TOLERANCE, F.lit(CLOSE_MATCH)))
-    # Rounded down to twentieths, because keys with the same bar are tested together.
-    demanding = guesses.where(guessed < 1).select(
-        F.col("left_key").alias("key"), (F.floor(bar * 20) / 20).alias("at_least")
-    )
-    better = similar_keys(demanding, place_rows, Search(TOLERANCE)).pairs
-    chosen = first_per_group(
-        guesses.unionByName(better), ["left_key"], [F.desc("score"), "right_key"]
-    )
     chosen = lookup(chosen, places.withColumnRenamed("key", "right_key"), "right_key", "left")
-    return lookup(records.withColumnRenamed("key", "left_key"), chosen, "left_key").selectExpr(
-        "dnb_meta_id", "gaz_meta_id", "score AS jarow"
-    )
+    nearest = lookup(record_rows, chosen, "left_key")
+    return nearest.selectExpr("dnb_meta_id", "gaz_meta_id", "score AS jarow")
 
 
 def estimated_volume(
@@ -107,7 +113,9 @@ def estimated_volume(
 
     search = Search(min(percents) / 100, within=("heavy",))
     similar = similarity_join(records, places, search).where("left_key != right_key")
-    equal = keys.where("key != ''").selectExpr("1.0D AS score", "n_left AS weight", "n_right")
+    equal = keys.where("key != '' AND least(n_left, n_right) > 0").selectExpr(
+        "1.0D AS score", "n_left AS weight", "n_right"
+    )
     # Decimal sums do not depend on the order of their terms, so the estimate is reproducible.
     volume = F.expr("cast(weight * n_right AS DECIMAL(28, 6)) AS volume")
     thresholds = F.explode(F.lit(list(percents))).alias("threshold_pct")
@@ -145,19 +153,18 @@ def key_profile(tables: Tables) -> DataFrame:
 
 
 def _guesses(records: DataFrame, places: DataFrame) -> DataFrame:
-    """Each record key's best among the shortest place keys that begin like it, which score high."""
+    """Each record key with the shortest place keys that begin like it, which tend to score high."""
     lengths = f"sequence(1, least({MAX_PREFIX}, length(key)))"
     prefixes = f"explode(transform({lengths}, n -> left(key, n))) AS prefix"
     offered = places.selectExpr("key AS right_key", prefixes)
-    shortest = top_per_group(
-        offered, ["prefix"], [F.length("right_key"), "right_key"], _GUESSES_PER_PREFIX
-    )
-    records = records.repartition(task_count(records.sparkSession), "key")
-    tried = lookup(records.selectExpr("key AS left_key", prefixes), shortest, "prefix", "left")
-    scored = tried.select(
-        "left_key", "right_key", jaro_winkler("left_key", "right_key").alias("score")
+    by_length = [F.length("right_key"), "right_key"]
+    shortest = top_per_group(offered, ["prefix"], by_length, _GUESSES_PER_PREFIX)
+    return (
+        lookup(records.selectExpr("key AS left_key", prefixes), shortest, "prefix", "left")
+        .drop("prefix", "position")
+        .repartition(task_count(records.sparkSession), "left_key")
+        .withColumn("score", jaro_winkler("left_key", "right_key"))
     )
-    return first_per_group(scored, ["left_key"], [F.desc("score"), "right_key"])
 
 
 def approx_match_variant_names(spark: SparkSession, data_dir: str) -> DataFrame:

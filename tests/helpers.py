@@ -55,6 +55,7 @@ def final_plan(result: DataFrame) -> str:
 def shrink_limits(patch: pytest.MonkeyPatch) -> None:
     """Make a few dozen rows take the paths that are meant for billions."""
     patch.setattr(skew, "FANOUT_TILE_SIDE", 8)
+    patch.setattr(skew, "SHARD_ROWS", 2)
     patch.setattr(similarity_join, "TILE_SIDE", 16)
     patch.setattr(similarity_join, "MAX_BROADCAST_BYTES", 0)
     patch.setattr(numbering, "BUCKET_WIDTH", 1 << 10)

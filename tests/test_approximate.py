@@ -49,7 +49,8 @@ def test_lossy_matching_misses_few_pairs(spark, data_dir):
     assert len(true - found) <= math.ceil(0.05 * sum(score < 1 for *_, score in true))
 
 
-def test_every_nearest_place_is_within_the_tolerance(spark, data_dir):
+@pytest.mark.parametrize("may_miss", [0, 0.5])
+def test_nearest_places_are_within_the_tolerance(spark, data_dir, may_miss):
     keys = keys_by_table(data_dir)
     places = dict(keys["gaz_meta"])
     records = dict(sorted(keys["dnb_meta"]))
@@ -58,11 +59,13 @@ def test_every_nearest_place_is_within_the_tolerance(spark, data_dir):
     all_scores = score_texts(texts, record.ravel(), place.ravel() + len(records))
     best_scores = all_scores.reshape(record.shape).max(axis=1, initial=0)
 
-    found = sorted(rows(approximate.approx_nearest_place(spark, data_dir)))
+    found = sorted(rows(approximate.nearest_places(ParquetFolder(spark, data_dir), may_miss)))
     assert [row[0] for row in found] == list(records)
     for (_, place, score), key, best in zip(found, records.values(), best_scores):
         assert score == (None if place is None else brute_force.jaro_winkler(key, places[place]))
-        assert best - (score or 0) <= (0 if best == 1 else 0.02 if best >= 0.9 else 0.1)
+        assert best < 0.9 or best - score <= (0 if best == 1 else 0.02)
+    shortfalls = best_scores - [score or 0 for *_, score in found]
+    assert sum(shortfalls > 0.1) <= may_miss * len(found)
 
 
 def test_match_volume(spark, data_dir):

@@ -88,6 +88,8 @@ def test_an_interrupted_import_ends_like_a_whole_one(
 
     assert not run(n_parts=3, max_parts=1)
     finished = store.snapshot().segments["dnb_meta"]
+    with pytest.raises(ValueError, match="old_numbers=True"):
+        import_in_parts(store, AUTHORITY, dump)
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(Store, "publish", crash)
         run(n_parts=3)
