@@ -24,7 +24,7 @@ from placelink.files import Location
 from placelink.operators.skew import first_per_group
 from placelink.schemas import PLACE_TABLES, RECORD_TABLES, SCHEMAS, UPSERT_KEYS
 from placelink.sources.tables import ParquetFolder, read_parquet, scan_last_ids
-from placelink.workspace import concurrently, new_folder
+from placelink.workspace import concurrently, new_folder, observed
 
 # A table that is updated in place is rewritten once its readers would merge more segments.
 MAX_UPSERT_SEGMENTS = 16
@@ -131,7 +131,7 @@ class Store:
             table: [*(base.segments.get(table, []) if table in append else []), path]
             for table, path in self.write_segments(written).items()
         }
-        last_ids = {table: observation.get["id"] for table, observation in watched.items()}
+        last_ids = {table: observed(watch).get("id") for table, watch in watched.items()}
         return self.publish(base, dict.fromkeys(drop) | segments, notes, last_ids)
 
     def write_segments(self, tables: Frames) -> dict[str, str]:

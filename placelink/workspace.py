@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from threading import Thread
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -19,6 +20,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from placelink.files import ScratchFolder
 
+OBSERVATION_SECONDS = 60
+
 _open_scope: ContextVar[list[ScratchFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -60,7 +63,19 @@ def materialize_with(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dic
     observation = Observation()
     named = [figure.alias(name) for name, figure in figures.items()]
     table = materialize(rows.observe(observation, *named))
-    return table, observation.get
+    return table, observed(observation) or table.agg(*named).first().asDict()
+
+
+def observed(observation: Observation) -> dict[str, Any]:
+    """The figures of a finished action, or none if they do not arrive.
+
+    They travel as a listener event, which a busy application may drop; waiting for good would hang.
+    """
+    figures: dict[str, Any] = {}
+    waiter = Thread(target=lambda: figures.update(observation.get), daemon=True)
+    waiter.start()
+    waiter.join(OBSERVATION_SECONDS)
+    return dict(figures)
 
 
 @contextmanager

@@ -1,8 +1,10 @@
 from pathlib import Path
+from threading import Event
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from placelink import workspace
@@ -76,6 +78,15 @@ def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark)
     assert not any(file.exists() for file in files_of(inner))
 
 
+def test_lost_observations_are_made_up_for_by_reading(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "OBSERVATION_SECONDS", 0.01)
+    monkeypatch.setattr(Observation, "get", property(lambda _: Event().wait()))
+    assert workspace.materialize_with(spark.range(3), last=F.max("id"))[1] == {"last": 2}
+    store = Store(spark, tmp_path)
+    stored = store.commit(store.snapshot(), append={"gaz_ident_gnd": citations(spark, 1, 9)})
+    assert stored.last_ids(["gaz_ident_gnd"]) == {"gaz_ident_gnd": 9}
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
