@@ -77,4 +77,5 @@ class ScratchFolder(Location):
         self._fs.delete(self._path, True)
 
     def remove_at_exit(self) -> None:
+        self.make_folder()
         self._fs.deleteOnExit(self._path)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placelink.operators.skew import lookup
-from placelink.workspace import materialize, materialize_with
+from placelink.workspace import materialize, materialize_with, release
 
 # Once contraction has left no more edges than this, one task is quicker than further shuffles.
 MAX_EDGES_PER_TASK = 200_000
@@ -26,7 +26,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges, merges = materialize(edges.select("a", "b").where("a != b")), []
     while True:
         merges.append(materialize(_first_neighbours(edges, seed=len(merges))))
-        edges, left = materialize_with(_contract(edges, merges[-1]), edges=F.count("*"))
+        contracted, left = materialize_with(_contract(edges, merges[-1]), edges=F.count("*"))
+        release(edges)
+        edges = contracted
         if left["edges"] <= MAX_EDGES_PER_TASK:
             break
 
@@ -35,7 +37,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for merge in reversed(merges):
         later = labels.withColumnRenamed("node", "into")
         labelled = lookup(merge, later, "into", "left")
-        labels = materialize(labelled.selectExpr("node", "coalesce(component, into) AS component"))
+        resolved = materialize(labelled.selectExpr("node", "coalesce(component, into) AS component"))
+        release(edges, merge, labels)
+        labels = resolved
     return labels
 
 

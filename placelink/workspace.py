@@ -14,6 +14,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from threading import Thread
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -23,6 +24,7 @@ from placelink.files import ScratchFolder
 OBSERVATION_SECONDS = 60
 
 _open_scope: ContextVar[list[ScratchFolder] | None] = ContextVar("scratch_scope", default=None)
+_folder_of: WeakKeyDictionary[DataFrame, ScratchFolder] = WeakKeyDictionary()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -42,20 +44,31 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and return that table, free of lineage.
-
-    The table lasts until the enclosing ``scratch_scope`` ends, or else until the process does.
-    """
-    spark = rows.sparkSession
+def scratch_folder(spark: SparkSession) -> ScratchFolder:
+    """A folder that lasts until the enclosing ``scratch_scope`` ends, or else the process does."""
     folder = ScratchFolder(spark, f"{shared_root(spark)}/scratch")
-    rows.write.parquet(folder.path)
     scope = _open_scope.get()
     if scope is None:
         folder.remove_at_exit()
     else:
         scope.append(folder)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return folder
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a table in a ``scratch_folder`` and return it, free of lineage."""
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.mode("append").parquet(folder.path)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    _folder_of[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned and that nothing will read again."""
+    for table in tables:
+        if folder := _folder_of.pop(table, None):
+            folder.remove()
 
 
 def materialize_with(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -79,12 +92,16 @@ def observed(observation: Observation) -> dict[str, Any]:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Remove the scratch tables made inside the block. For jobs that end by writing a result."""
-    made: list[ScratchFolder] = []
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the scratch tables made inside the block.
+
+    A job ends by writing its result, or by passing it to the function that the block is given,
+    which materializes it outside the scope.
+    """
+    outside, made = copy_context(), []
     token = _open_scope.set(made)
     try:
-        yield
+        yield lambda result: outside.run(materialize, result)
     finally:
         _open_scope.reset(token)
         for folder in made:
