@@ -164,7 +164,7 @@ def _places(texts: DataFrame, prefixes: DataFrame, widths: Sequence[int], reach:
             for width, grams, passing in _passing(words, widths, wanted.value):
                 for some in portions(np.full(len(passing), 2 * reach + 1), _CONTEXT_WORDS_PER_BATCH):
                     places = passing[some]
-                    doc = np.searchsorted(words.bounds, places, "right") - 1
+                    doc = words.text_at(places)
                     first = words.bounds[doc]
                     starts = np.maximum(places - reach, first)
                     sizes = np.minimum(places + reach + 1, words.bounds[doc + 1]) - starts

@@ -2,13 +2,12 @@
 
 Seeds are joined to their first occurrence, so a passage in n documents makes n - 1 pairs and all
 but its first holder can lose it. A pair's matches are chained, and only the blocks of words around
-a chain are shuffled for the alignment.
+a chain are shuffled for the alignment. What first occurrences may hide, ``verbatim`` finds.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -18,43 +17,30 @@ from pyspark.sql import functions as F
 
 from placelink.llm.batches import (
     as_binaries,
+    bounds_of,
     bytes_of,
     group_bounds,
-    room_of,
     row_of,
     text_slices,
     whole_groups,
 )
 from placelink.llm.chaining import align_chain, collinear_chains
 from placelink.llm.corpus import maybe_among, one_text_per_id, texts_of
-from placelink.llm.words import Words, code_point_positions, gram_hashes, mix
+from placelink.llm.seeds import PassageSearch, shared_seeds
+from placelink.llm.verbatim import uncovered_repeats
+from placelink.llm.words import Words, code_point_positions
 from placelink.operators.skew import lookup, task_count
-from placelink.workspace import materialize, materialize_with, release, scratch_scope
+from placelink.workspace import materialize, materialize_with, scratch_scope
 
 BLOCK_WORDS = 32
 
 _CHAINS_PER_TASK = 200_000
 
-_SPAN_COLUMNS = ["start", "end", "n_words"]
-_SOURCE_COLUMNS = ["source_start", "source_end", "source_words"]
-PASSAGE_COLUMNS = ["doc_id", *_SPAN_COLUMNS, "source_id", *_SOURCE_COLUMNS, "edits"]
-
-
-@dataclass(frozen=True)
-class PassageSearch:
-    """A passage has ``min_words`` words or more, and at most one edit per ``words_per_edit``.
-
-    Of every ``window`` neighbouring runs of ``seed_words`` words, the one with the least hash is a
-    seed (Schleimer, Wilkerson and Aiken 2003), so texts that agree in 19 words share one. A chain
-    is aligned if its seeds cover ``min_covered`` words, which those of 31 equal words always do.
-    """
-
-    min_words: int = 50
-    words_per_edit: int = 5
-    seed_words: int = 8
-    window: int = 12
-    min_covered: int = 14
-    gap_cost: float = 0.1
+_ALIGNED_COLUMNS = [
+    *("doc_id", "start", "end", "n_words"),
+    *("source_id", "source_start", "source_end", "source_words"),
+    *("edits", "word"),
+]
 
 
 def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
@@ -71,12 +57,13 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
     """
     with scratch_scope() as keep:
         texts = one_text_per_id(texts_of(docs))
-        seeds = materialize(_seeds(texts, search))
-        numbered = _chains(_anchors(seeds), search).withColumn("chain", F.monotonically_increasing_id())
+        seeds = shared_seeds(texts, search)
+        numbered = _chains(seeds, search).withColumn("chain", F.monotonically_increasing_id())
         chains, seen = materialize_with(numbered, chains=F.count("*"))
-        release(seeds)
         tasks = task_count(docs.sparkSession, seen["chains"] / _CHAINS_PER_TASK)
-        return keep(_aligned(_with_excerpts(chains, texts, search, tasks), search).distinct())
+        aligned = materialize(_aligned(_with_excerpts(chains, texts, search, tasks), search))
+        passages = aligned.union(uncovered_repeats(texts, seeds, aligned, search))
+        return keep(passages.drop("word").distinct())
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -97,63 +84,7 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     return joined.select(shortened.alias("row")).select("row.*")
 
 
-def _seeds(texts: DataFrame, search: PassageSearch) -> DataFrame:
-    """Each ``seed`` with its ``doc_id`` and word ``x``, and whether it ``is_first`` in that text."""
-
-    def pick(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            words = Words.of(batch["text"])
-            places, seeds = _minimizers(words, search)
-            doc = np.searchsorted(words.bounds, places, "right") - 1
-            is_first = np.zeros(len(places), bool)
-            is_first[np.unique(seeds + mix(doc.astype(np.uint64)), return_index=True)[1]] = True
-            yield pa.record_batch(
-                {
-                    "seed": seeds.view(np.int64),
-                    "doc_id": batch["doc_id"].take(doc),
-                    "x": (places - words.bounds[doc]).astype(np.int32),
-                    "is_first": is_first,
-                }
-            )
-
-    return texts.mapInArrow(pick, "seed long, doc_id long, x int, is_first boolean")
-
-
-def _minimizers(words: Words, search: PassageSearch) -> tuple[np.ndarray, np.ndarray]:
-    """The places and hashes of the seeds.
-
-    In a stretch that repeats a few words over and over, all seeds would be equal. They are thinned
-    to one per window and numbered instead, so that two such stretches match in order.
-    """
-    grams = gram_hashes(words.hashes(), search.seed_words)
-    least, width = grams >> 32 << 32 | np.arange(len(grams), dtype=np.uint64), 1
-    while width < search.window:
-        step = min(width, search.window - width)
-        least[:-step] = np.minimum(least[:-step], least[step:])
-        width += step
-    whole_windows = room_of(words.bounds) >= search.seed_words + search.window - 1
-    places = (least[whole_windows] & 0xFFFFFFFF).view(np.int64)
-    places = places[np.diff(places, prepend=-1) != 0]
-    seeds, doc = grams[places], np.searchsorted(words.bounds, places, "right")
-
-    is_new = np.ones(len(places), bool)
-    is_new[1:] = (seeds[1:] != seeds[:-1]) | (doc[1:] != doc[:-1])
-    number = (places - np.maximum.accumulate(np.where(is_new, places, 0))) // search.window
-    kept = is_new | (np.diff(number, prepend=-1) != 0)
-    return places[kept], seeds[kept] + number[kept].astype(np.uint64)
-
-
-def _anchors(seeds: DataFrame) -> DataFrame:
-    """Each occurrence of a seed outside its first holder, with that ``source_id`` and word ``y``."""
-    holders = seeds.where("is_first").groupBy("seed")
-    firsts = holders.agg(
-        F.min("doc_id").alias("source_id"), F.min_by("x", "doc_id").alias("y"), F.count("*").alias("n")
-    )
-    matched = lookup(seeds.drop("is_first"), firsts.where("n > 1").drop("n"), "seed")
-    return matched.where("doc_id != source_id").select("doc_id", "source_id", "x", "y")
-
-
-def _chains(anchors: DataFrame, search: PassageSearch) -> DataFrame:
+def _chains(seeds: DataFrame, search: PassageSearch) -> DataFrame:
     """The chains that are worth aligning. A pair has at most one anchor per word of its document."""
     pair, positions = ["doc_id", "source_id"], pa.list_(pa.int32())
 
@@ -175,7 +106,8 @@ def _chains(anchors: DataFrame, search: PassageSearch) -> DataFrame:
             columns = [*ids.columns, pa.array(all_xs, positions), pa.array(all_ys, positions)]
             yield pa.record_batch(columns, [*pair, "xs", "ys"])
 
-    spread = anchors.repartition(task_count(anchors.sparkSession), *pair)
+    anchors = seeds.where("doc_id != source_id").drop("seed")
+    spread = anchors.repartition(task_count(seeds.sparkSession), *pair)
     layout = "doc_id long, source_id long, xs array<int>, ys array<int>"
     return spread.sortWithinPartitions(*pair, "x").mapInArrow(chain, layout)
 
@@ -205,9 +137,9 @@ def _with_excerpts(
 
     wanted = blocks_around("doc_id", "xs", False).union(blocks_around("source_id", "ys", True))
     address = ["doc_id", "block"]
+    is_wanted = maybe_among(materialize(wanted.select(address).distinct()), *map(F.col, address))
     blocks = texts.mapInArrow(_blocks, "doc_id long, block long, char long, text string")
-    blocks = blocks.where(maybe_among(materialize(wanted.select(address).distinct()), *map(F.col, address)))
-    fetched = lookup(wanted, blocks, address).drop("doc_id").repartition(tasks, "chain")
+    fetched = lookup(wanted, blocks.where(is_wanted), address).drop("doc_id").repartition(tasks, "chain")
     is_source = F.col("is_source")
     excerpts = fetched.groupBy("chain").agg(*excerpt(~is_source, ""), *excerpt(is_source, "source_"))
     return excerpts.join(chains.repartition(tasks, "chain"), "chain")
@@ -217,7 +149,7 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text cut before every ``BLOCK_WORDS``-th word, with the character at which it is cut."""
     for batch in text_slices(batches):
         words, (data, text_bounds) = Words.of(batch["text"]), bytes_of(batch["text"])
-        block_bounds = np.append(0, np.cumsum(np.maximum(-(-words.counts // BLOCK_WORDS), 1)))
+        block_bounds = bounds_of(np.maximum(-(-words.counts // BLOCK_WORDS), 1))
         doc = row_of(block_bounds)
         block = np.arange(len(doc)) - block_bounds[doc]
         cuts, later = text_bounds[doc], block > 0
@@ -251,19 +183,19 @@ def _aligned(chains: DataFrame, search: PassageSearch) -> DataFrame:
             rows, *spans, edits = np.array(found, np.int64).reshape(-1, 6).T
             columns = [batch["doc_id"].take(rows), *own.spans(rows, *spans[:2])]
             columns += [batch["source_id"].take(rows), *source.spans(rows, *spans[2:]), edits]
-            yield pa.record_batch(columns, PASSAGE_COLUMNS)
+            yield pa.record_batch([*columns, own.first_word[rows] + spans[0]], _ALIGNED_COLUMNS)
 
-    return chains.mapInArrow(align, ", ".join(f"{name} long" for name in PASSAGE_COLUMNS))
+    return chains.mapInArrow(align, ", ".join(f"{name} long" for name in _ALIGNED_COLUMNS))
 
 
 class _Excerpts:
     """One side of a batch of chains. Words are counted from the start of each excerpt."""
 
     def __init__(self, batch: pa.RecordBatch, prefix: str, anchors: str):
-        self._words = Words.of(batch[f"{prefix}text"])
+        self._texts = batch[f"{prefix}text"]
+        self._words = Words.of(self._texts)
         self._hashes = self._words.hashes()
-        self._data, self._text_bounds = bytes_of(batch[f"{prefix}text"])
-        self._first_word = batch[f"{prefix}word"].to_numpy()
+        self.first_word = batch[f"{prefix}word"].to_numpy()
         self._first_char = batch[f"{prefix}char"].to_numpy()
         self._anchors = batch[anchors].values.to_numpy()
         self._anchor_bounds = batch[anchors].offsets.to_numpy()
@@ -273,11 +205,9 @@ class _Excerpts:
 
     def anchors(self, row: int) -> list[int]:
         places = self._anchors[slice(*self._anchor_bounds[row : row + 2])]
-        return (places - self._first_word[row]).tolist()
+        return (places - self.first_word[row]).tolist()
 
     def spans(self, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
         """Ranges of words as ranges of the whole text's characters, and their lengths in words."""
-        first = self._words.bounds[rows]
-        edges = [self._words.starts[first + starts], self._words.ends[first + ends - 1]]
-        *chars, origin = code_point_positions(self._data, np.array([*edges, self._text_bounds[rows]]))
-        return [*(edge - origin + self._first_char[rows] for edge in chars), ends - starts]
+        characters = self._words.characters(self._texts, rows, starts, ends)
+        return [*(self._first_char[rows] + characters), ends - starts]

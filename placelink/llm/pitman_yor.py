@@ -30,7 +30,7 @@ class PitmanYor:
 
     discount: float = 0.75
     initial_strength: float = 10.0
-    burn_in: int = 8
+    burn_in: int = 6
     samples: int = 4
     seed: int = 0
 

@@ -50,6 +50,20 @@ class Words:
     def counts(self) -> np.ndarray:
         return np.diff(self.bounds)
 
+    def text_at(self, places: np.ndarray) -> np.ndarray:
+        """The number of the text that holds each of these words."""
+        return np.searchsorted(self.bounds, places, "right") - 1
+
+    def characters(
+        self, texts: pa.Array, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    ) -> np.ndarray:
+        """Ranges of the words of some of the ``texts`` as ranges of their code points."""
+        data, text_bounds = bytes_of(texts)
+        first = self.bounds[rows]
+        edges = [text_bounds[rows], self.starts[first + starts], self.ends[first + ends - 1]]
+        origin, *span = code_point_positions(data, np.array(edges))
+        return span - origin
+
     def vocabulary_hashes(self) -> np.ndarray:
         words = self.vocabulary.to_numpy(zero_copy_only=False)
         return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
