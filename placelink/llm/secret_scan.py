@@ -37,7 +37,7 @@ LOWER_CASE = bytes(range(256)).lower()
 
 @dataclass(frozen=True)
 class Rule:
-    """One kind of secret. Each match of ``pattern`` must start with a keyword, as ``view`` shows it.
+    """One kind of secret. In ``view``, each match of ``pattern`` must start with a keyword.
 
     Patterns see ``?`` for every character outside ASCII.
     """
@@ -106,34 +106,39 @@ CHECKSUM_RULES = (
 
 
 class Scanner:
-    """One Aho-Corasick automaton for the keywords of all rules that share a view."""
+    """One Aho-Corasick automaton for the keywords of all rules that share a view.
+
+    A rule's keywords are cut to one length, so that its hits come in the order of their starts and
+    need not be kept.
+    """
 
     def __init__(self, rules: Sequence[Rule]):
         self._rules = rules
         self._patterns = [re.compile(rule.pattern, re.ASCII) for rule in rules]
         self._automata = defaultdict(ahocorasick.Automaton)
         for number, rule in enumerate(rules):
-            automaton = self._automata[rule.view]
-            for keyword in rule.keywords:
-                automaton.add_word(keyword, [*automaton.get(keyword, []), (len(keyword), number)])
+            automaton, length = self._automata[rule.view], min(map(len, rule.keywords))
+            for keyword in {keyword[:length] for keyword in rule.keywords}:
+                automaton.add_word(keyword, [*automaton.get(keyword, []), (length, number)])
         for automaton in self._automata.values():
             automaton.make_automaton()
 
     def spans(self, text: str) -> list[tuple[str, int, int]]:
         narrow = text.encode("ascii", "replace")
-        hits = sorted(
+        hits = (
             (last + 1 - length, number)
             for view, automaton in self._automata.items()
             for last, announced in automaton.iter(narrow.translate(view).decode())
             for length, number in announced
         )
-        subject, free_from, spans = narrow.decode(), [0] * len(self._rules), []
+        subject, free_from, found = narrow.decode(), [0] * len(self._rules), []
         for start, number in hits:
-            if start >= free_from[number] and (match := self._patterns[number].match(subject, start)):
+            match = start >= free_from[number] and self._patterns[number].match(subject, start)
+            if match:
                 free_from[number] = match.end()
                 if self._rules[number].is_valid(match):
-                    spans.append((self._rules[number].kind, start, match.end()))
-        return spans
+                    found.append((start, number, match.end()))
+        return [(self._rules[number].kind, start, end) for start, number, end in sorted(found)]
 
 
 def find_secrets(docs: DataFrame, rules: Sequence[Rule] = BASE_RULES + CHECKSUM_RULES) -> DataFrame:
