@@ -87,7 +87,8 @@ def align_chain(
             continue
         back, source_back, edits_back = extend(words, source, x - 1, y - 1, -1, words_per_edit)
         ahead, source_ahead, edits_ahead = extend(words, source, x, y, 1, words_per_edit)
-        new = Alignment(x - back, x + ahead, y - source_back, y + source_ahead, edits_back + edits_ahead)
+        edits = edits_back + edits_ahead
+        new = Alignment(x - back, x + ahead, y - source_back, y + source_ahead, edits)
         while found and new.start <= found[-1].start:
             found.pop()
         joined = _joined(found[-1], new, words_per_edit) if found else None
@@ -111,8 +112,8 @@ def extend(
     while front:
         reached: dict[int, int] = {}
         for diagonal, used in front.items():
-            limit, shifted = min(room, source_room - diagonal), y + direction * diagonal
-            while used < limit and words[x + direction * used] == source[shifted + direction * used]:
+            limit, start = min(room, source_room - diagonal), y + direction * diagonal
+            while used < limit and words[x + direction * used] == source[start + direction * used]:
                 used += 1
             score = used + min(diagonal, 0) - edit_cost * edits
             if score > best_score:

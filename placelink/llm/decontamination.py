@@ -82,7 +82,8 @@ def find_contamination(
         result = scanned.where("shingle IS NULL").select("row", "doc_id", "n_words")
         for name, values in (("hit_words", hit_words), ("item_ids", item_ids)):
             listed = values.groupBy("row").agg(F.sort_array(F.collect_set("value")).alias(name))
-            result = result.join(listed, "row", "left").withColumn(name, F.coalesce(name, F.array()))
+            result = result.join(listed, "row", "left")
+            result = result.withColumn(name, F.coalesce(name, F.array()))
         return keep(result.drop("row"))
 
 
@@ -119,7 +120,8 @@ def _item_windows(items: DataFrame, overlap: Overlap) -> DataFrame:
 
 def _frequencies(texts: DataFrame, probes: DataFrame, widths: Sequence[int]) -> DataFrame:
     """How often each ``shingle`` of the probes occurs in the corpus, if it does."""
-    wanted = _shared_filter(materialize(probes.selectExpr("explode(shingles) AS shingle").distinct()))
+    distinct = probes.selectExpr("explode(shingles) AS shingle").distinct()
+    wanted = _shared_filter(materialize(distinct))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -150,10 +152,9 @@ def _places(texts: DataFrame, prefixes: DataFrame, widths: Sequence[int], reach:
     The latter have the words up to ``reach`` on either side, which begin at the word ``near_from``.
     """
     wanted = _shared_filter(prefixes)
-    numbers = dict.fromkeys(["row", "doc_id", "n_words", "shingle", "place", "near_from"], pa.int64())
-    layout = pa.schema(
-        {**numbers, "near_words": pa.list_(pa.string()), "near_shingles": pa.list_(pa.int64())}
-    )
+    numbers = ["row", "doc_id", "n_words", "shingle", "place", "near_from"]
+    lists = {"near_words": pa.list_(pa.string()), "near_shingles": pa.list_(pa.int64())}
+    layout = pa.schema(dict.fromkeys(numbers, pa.int64()) | lists)
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -162,7 +163,8 @@ def _places(texts: DataFrame, prefixes: DataFrame, widths: Sequence[int], reach:
             blanks = [pa.nulls(len(batch), kind) for kind in layout.types[len(heads) :]]
             yield pa.record_batch(heads + blanks, layout)
             for width, grams, passing in _passing(words, widths, wanted.value):
-                for some in portions(np.full(len(passing), 2 * reach + 1), _CONTEXT_WORDS_PER_BATCH):
+                context_sizes = np.full(len(passing), 2 * reach + 1)
+                for some in portions(context_sizes, _CONTEXT_WORDS_PER_BATCH):
                     places = passing[some]
                     doc = words.text_at(places)
                     first = words.bounds[doc]
@@ -196,7 +198,8 @@ def _verified(candidates: DataFrame, overlap: Overlap) -> DataFrame:
     contained = placed.where(f"size({held}) >= needed")
     if overlap.verbatim:
         contained = contained.where(f"slice(near_words, {first}, size(words)) = words")
-    return contained.selectExpr("row", "probe", "start", "least(start + size(words), n_words) AS end")
+    end = "least(start + size(words), n_words) AS end"
+    return contained.selectExpr("row", "probe", "start", end)
 
 
 def _shared_filter(shingles: DataFrame) -> Broadcast[np.ndarray]:

@@ -1,8 +1,8 @@
 """Exact deduplication: group by a 128-bit hash, then compare the bytes inside each group.
 
 A first scan counts the hashes, so that only texts whose hash repeats are ever shuffled. Those are
-grouped by hash *and* bytes, so a collision never merges two texts. Every map task reduces its copies
-of a text to one row first, which keeps even a group of a third of all rows from meeting in a task.
+grouped by hash *and* bytes, so a collision never merges two texts. Every map task first reduces its
+copies of a text to one row, which keeps even a group of a third of all rows from meeting in a task.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ def exact_duplicates(
 ) -> DataFrame:
     """For each row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
-    Of the rows with one text, that with the smallest id stays, or with ``keep_largest`` the largest.
+    Of the rows with one text, the smallest id stays, or with ``keep_largest`` the largest.
     Null and empty texts form one group. A null id stays only if its group has no other id. Repeated
     rows all count and all get the same answer. An empty table gives no rows.
     """
@@ -40,7 +40,7 @@ def exact_duplicates(
             F.when(_may_repeat(docs, content_hash), content).alias("content"),
         )
     )
-    suspects = hashed.where("content IS NOT NULL").withColumn("hash", content_hash(F.col("content")))
+    suspects = hashed.dropna(subset="content").withColumn("hash", content_hash(F.col("content")))
     groups = suspects.groupBy("hash", "content").agg(
         (F.max if keep_largest else F.min)("doc_id").alias("keep_id"),
         F.count("*").alias("group_size"),

@@ -27,7 +27,7 @@ _TILES_PER_TASK = 500
 
 @dataclass(frozen=True)
 class Comparison:
-    """``prepare`` makes a test for the pairs among some payloads, about ``at_once`` bytes of them."""
+    """``prepare`` makes a test for the pairs among payloads of about ``at_once`` bytes in all."""
 
     prepare: Callable[[pa.Array], PairTest]
     at_once: int
@@ -73,7 +73,8 @@ def _compare_with_centres(members: DataFrame, comparison: Comparison) -> DataFra
                 others = block["centre_payload"].dictionary_encode()
                 test = comparison.prepare(pa.concat_arrays([block["payload"], others.dictionary]))
                 close = test(np.arange(len(block)), len(block) + others.indices.to_numpy())
-                yield block.drop_columns("centre_payload").append_column("is_close", pa.array(close))
+                own = block.drop_columns("centre_payload")
+                yield own.append_column("is_close", pa.array(close))
 
     layout = paired.drop("centre_payload").withColumn("is_close", F.lit(None).cast("boolean"))
     return materialize(paired.mapInArrow(compare, layout.schema))
@@ -100,7 +101,8 @@ def _tiles_of_outsiders(compared: DataFrame) -> tuple[DataFrame, int]:
         "explode(sequence(0L, IF(is_close, far, far + near) - 1)) AS other",
     )
     tile = "shiftleft(least(block, other), 32) + greatest(block, other) AS tile"
-    return placed.where("block != other").selectExpr("group", tile, "node", "payload"), seen["tiles"]
+    tiles = placed.where("block != other").selectExpr("group", tile, "node", "payload")
+    return tiles, seen["tiles"]
 
 
 def _search_tiles(tiles: DataFrame, comparison: Comparison, full_tiles: float) -> DataFrame:

@@ -4,13 +4,13 @@ Words are hashed into classes, and a word follows its context in two steps (Good
 
     P(word | context) = P(class | context) * P(word | context, class)
 
-Each step is a set of restaurant franchises that share nothing: one for each range of contexts, whose
-dishes are classes, and one for each class, whose dishes are words. So a task runs a whole Gibbs
-chain by itself, the restaurant of a hot context is spread over all classes, and the model is never
-gathered anywhere. A small corpus has one class, which leaves the plain bigram model.
+Each step is a set of restaurant franchises that share nothing: one for each range of contexts,
+whose dishes are classes, and one for each class, whose dishes are words. So a task runs a whole
+Gibbs chain by itself, the restaurant of a hot context is spread over all classes, and the model is
+never gathered anywhere. A small corpus has one class, which leaves the plain bigram model.
 
-The corpus is handled in chunks. A chunk sends each franchise one message with its distinct pairs and
-their counts, and gets their probabilities back; a hot pair costs one entry per chunk.
+The corpus is handled in chunks. A chunk sends each franchise one message with its distinct pairs
+and their counts, and gets their probabilities back; a hot pair costs one entry per chunk.
 """
 
 from __future__ import annotations
@@ -67,7 +67,8 @@ def score_texts(
     and an empty table gives no rows.
     """
     is_held_out = F.lit(False) if held_out is None else F.coalesce(held_out, F.lit(False))
-    bundled = texts_of(docs, is_held_out.alias("held_out")).mapInArrow(_bundle, "texts binary, size long")
+    rows = texts_of(docs, is_held_out.alias("held_out"))
+    bundled = rows.mapInArrow(_bundle, "texts binary, size long")
     chunks, corpus = materialize_with(
         bundled.withColumn("chunk", F.monotonically_increasing_id()), size=F.sum("size")
     )
@@ -84,7 +85,8 @@ def score_texts(
         for inbox in each_group(batches, ["franchise"]):
             franchise = inbox["franchise"][0].as_py()
             predict = _predict_words if franchise < classes else _predict_classes
-            bodies = predict([body.as_buffer() for body in inbox["body"]], model, franchise, classes)
+            asked = [body.as_buffer() for body in inbox["body"]]
+            bodies = predict(asked, model, franchise, classes)
             yield _messages(inbox["franchise"], inbox["chunk"], bodies)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,7 +130,8 @@ class _Chunk:
         words = Words.of(self._rows["text"])
         hashes = np.append(words.vocabulary_hashes(), np.uint64(_END_HASH))
         self._vocabulary, code = np.unique(hashes, return_inverse=True)
-        self._tokens = code.astype(np.int32)[np.insert(words.codes, words.bounds[1:], len(code) - 1)]
+        end = len(words.vocabulary)
+        self._tokens = code.astype(np.int32)[np.insert(words.codes, words.bounds[1:], end)]
         self._bounds = bounds_of(words.counts + 1)
         del words
         self._class = ((self._vocabulary >> 32) * classes >> 32).view(np.int64)
@@ -151,7 +154,8 @@ class _Chunk:
             bodies[franchise] = pack_arrays(gaps, pair_counts[pairs], self._vocabulary[words])
         context_range = self._steps // self._classes * self._classes >> CONTEXT_BITS
         for franchise, steps in _runs(self._classes + context_range):
-            bodies[franchise] = pack_arrays(np.diff(self._steps[steps], prepend=0), step_counts[steps])
+            gaps = np.diff(self._steps[steps], prepend=0)
+            bodies[franchise] = pack_arrays(gaps, step_counts[steps])
         return bodies
 
     def scores(self, answers: list[pa.Buffer]) -> pa.RecordBatch:
@@ -195,7 +199,8 @@ def _predict_words(
     dishes = pairs >> CONTEXT_BITS
     word_counts = np.bincount(dishes, customers, len(vocabulary)).astype(np.int64)
     known = np.count_nonzero(word_counts)
-    chances = model.predict(_distinct(_context_of(pairs))[1], dishes, customers, known + 1, franchise)
+    _, contexts = _distinct(_context_of(pairs))
+    chances = model.predict(contexts, dishes, customers, known + 1, franchise)
     replies = zip(_split_like(_surprise(chances)[pair], gaps), words_of_chunks)
     return [
         pack_arrays(surprises, word_counts[words], np.array([0 if number else known]))

@@ -47,8 +47,8 @@ def cut_pieces(
     """A stored table of pieces: ``doc_id``, ``start``, ``length``, ``doc_tokens`` and ``ids``.
 
     Each text is encoded and followed by ``end_id``. Only a document of more than ``max_tokens`` is
-    cut, into full pieces and a rest. ``ids`` holds little-endian unsigned 32-bit integers. A null or
-    empty text is just the end id; null and repeated ids are kept as they come.
+    cut, into full pieces and a rest. ``ids`` holds little-endian unsigned 32-bit integers. A null
+    or empty text is just the end id; null and repeated ids are kept as they come.
     """
     encoder = Encoder(docs.sparkSession, tokenizer)
 

@@ -85,7 +85,7 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
 
 
 def _chains(seeds: DataFrame, search: PassageSearch) -> DataFrame:
-    """The chains that are worth aligning. A pair has at most one anchor per word of its document."""
+    """The chains worth aligning. A pair has at most one anchor per word of its document."""
     pair, positions = ["doc_id", "source_id"], pa.list_(pa.int32())
 
     def chain(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,7 +95,8 @@ def _chains(seeds: DataFrame, search: PassageSearch) -> DataFrame:
             for start, end in pairwise(group_bounds(batch, pair).tolist()):
                 if (end - start) * search.seed_words < search.min_covered:
                     continue
-                for found in collinear_chains(points[start:end], search.seed_words, search.gap_cost):
+                anchors = points[start:end]
+                for found in collinear_chains(anchors, search.seed_words, search.gap_cost):
                     xs, ys = zip(*found)
                     covered = sum(min(b - a, search.seed_words) for a, b in pairwise(xs))
                     if covered + search.seed_words >= search.min_covered:
@@ -125,7 +126,8 @@ def _with_excerpts(
         first = f"greatest({places}[0] - {margin}, 0) div {BLOCK_WORDS}"
         last = f"(element_at({places}, -1) + {search.seed_words + margin - 1}) div {BLOCK_WORDS}"
         blocks = f"explode(sequence({first}, {last})) AS block"
-        return chains.selectExpr("chain", f"{is_source} AS is_source", f"{doc_id} AS doc_id", blocks)
+        side = [f"{is_source} AS is_source", f"{doc_id} AS doc_id"]
+        return chains.selectExpr("chain", *side, blocks)
 
     def excerpt(side: Column, prefix: str) -> list[Column]:
         blocks = F.sort_array(F.collect_list(F.when(side, F.struct("block", "char", "text"))))
@@ -139,9 +141,9 @@ def _with_excerpts(
     address = ["doc_id", "block"]
     is_wanted = maybe_among(materialize(wanted.select(address).distinct()), *map(F.col, address))
     blocks = texts.mapInArrow(_blocks, "doc_id long, block long, char long, text string")
-    fetched = lookup(wanted, blocks.where(is_wanted), address).drop("doc_id").repartition(tasks, "chain")
-    is_source = F.col("is_source")
-    excerpts = fetched.groupBy("chain").agg(*excerpt(~is_source, ""), *excerpt(is_source, "source_"))
+    fetched = lookup(wanted, blocks.where(is_wanted), address).drop("doc_id")
+    both_sides = [*excerpt(~F.col("is_source"), ""), *excerpt(F.col("is_source"), "source_")]
+    excerpts = fetched.repartition(tasks, "chain").groupBy("chain").agg(*both_sides)
     return excerpts.join(chains.repartition(tasks, "chain"), "chain")
 
 

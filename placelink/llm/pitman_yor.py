@@ -47,7 +47,8 @@ class PitmanYor:
         served, served_dish = _renumbered(dishes[seen], n_dishes)
         visited, restaurant = _renumbered(contexts[seen], n_contexts)
         children = Restaurants(restaurant, counts[seen], self, random)
-        parent = Restaurants(np.zeros_like(served), _totals(served_dish, children.tables), self, random)
+        ordered = _totals(served_dish, children.tables)
+        parent = Restaurants(np.zeros_like(served), ordered, self, random)
 
         total = np.zeros(len(counts))
         for sweep in range(self.burn_in + self.samples):
@@ -138,7 +139,8 @@ class Restaurants:
             return (ends - math.lgamma(start)) @ times
 
         def log_density(strength: float) -> float:
-            seating = log_rising(strength / self._discount, *tables) - log_rising(strength, *customers)
+            opened = log_rising(strength / self._discount, *tables)
+            seating = opened - log_rising(strength, *customers)
             return seating + math.log(strength) - strength / _STRENGTH_PRIOR_MEAN
 
         current = log_density(self.strength)

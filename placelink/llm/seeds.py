@@ -45,8 +45,8 @@ class PassageSearch:
 def shared_seeds(texts: DataFrame, search: PassageSearch) -> DataFrame:
     """A stored table with every occurrence of a ``seed`` that several documents hold.
 
-    It is at word ``x`` of ``doc_id``, and first occurs at word ``y`` of ``source_id``. Matching with
-    the first occurrence only makes n rows, not n², of a seed that n documents hold.
+    It is at word ``x`` of ``doc_id``, and first occurs at word ``y`` of ``source_id``. Matching
+    with the first occurrence only makes n rows, not n², of a seed that n documents hold.
     """
 
     def pick(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,7 +66,8 @@ def shared_seeds(texts: DataFrame, search: PassageSearch) -> DataFrame:
             )
 
     with scratch_scope() as keep:
-        seeds = materialize(texts.mapInArrow(pick, "seed long, doc_id long, x int, is_first boolean"))
+        layout = "seed long, doc_id long, x int, is_first boolean"
+        seeds = materialize(texts.mapInArrow(pick, layout))
         firsts = seeds.where("is_first").groupBy("seed").agg(
             F.min("doc_id").alias("source_id"),
             F.min_by("x", "doc_id").alias("y"),

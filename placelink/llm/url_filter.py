@@ -33,7 +33,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, unlisted: str = ALLOW) -> Dat
 
     A rule (``host``, ``path``, ``verdict``) fits its host and all subdomains, if the URL's path
     starts with its path. The longest rule wins, then the one with the longer host; a rule that is
-    listed with both verdicts blocks. Where none fits, the rule is null and the verdict ``unlisted``.
+    listed with both verdicts blocks. If none fits, the rule is null and the verdict ``unlisted``.
 
     A URL's keys are the host suffixes and path prefixes that some rule could spell. The keys of all
     pages are the universe of a cascade that tells exactly which are listed, and a second cascade
@@ -61,7 +61,8 @@ def _checked(rules: DataFrame) -> tuple[DataFrame, int, str]:
     )
     labels, length = F.size(F.split("host", r"\.")), F.length("path")
     sound = F.col("verdict").isin(ALLOW, BLOCK) & F.col("path").rlike(r"^(/|\z)")
-    sound &= ~F.col("host").contains("/") & (labels <= MAX_HOST_LABELS) & (length <= MAX_PATH_LENGTH)
+    sound &= ~F.col("host").contains("/") & (labels <= MAX_HOST_LABELS)
+    sound &= length <= MAX_PATH_LENGTH
     shape = F.struct(labels.alias("labels"), length.alias("length"))
     distinct = plain.groupBy(F.concat("host", "path").alias("key"), shape.alias("shape")).agg(
         F.bool_and(F.col("verdict") == ALLOW).alias("allows"), F.bool_and(sound).alias("sound")
@@ -98,7 +99,8 @@ def _by_cascades(located: DataFrame, keys: Column, listed: DataFrame) -> DataFra
     rules = bloom.BloomCascade.of(listed, located.select(F.explode(keys).alias("key")))
     allowing = bloom.BloomCascade.of(listed.where("allows"), listed)
     best = F.array_max(F.transform(F.filter(keys, rules.holds), _precedence))
-    return located.withColumn("rule", best["key"]).withColumn("allows", allowing.holds(F.col("rule")))
+    ruled = located.withColumn("rule", best["key"])
+    return ruled.withColumn("allows", allowing.holds(F.col("rule")))
 
 
 def _by_join(located: DataFrame, keys: Column, listed: DataFrame) -> DataFrame:

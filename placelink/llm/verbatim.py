@@ -66,7 +66,7 @@ def uncovered_repeats(
 
 
 def _seeds_in_runs(seeds: DataFrame, aligned: DataFrame, search: PassageSearch) -> DataFrame:
-    """The shared seeds in runs that may span a passage, and whether each is open or near one that is."""
+    """The seeds in runs that may span a passage, and whether each is open or near an open one."""
     shortest_run = search.min_words - search.window_words - (search.window - 1)
 
     def mark(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,10 +84,12 @@ def _seeds_in_runs(seeds: DataFrame, aligned: DataFrame, search: PassageSearch)
 
             reach = place[rows] + np.array([[-search.min_words], [search.min_words]])
             before, after = np.searchsorted(place[rows[is_open[rows]]], reach)
-            columns = [*batch.select(["seed", "doc_id", "x"]).take(rows).columns, is_open[rows]]
-            yield pa.record_batch([*columns, before < after], ["seed", "doc_id", "x", "is_open", "near_open"])
+            kept = batch.select(["seed", "doc_id", "x"]).take(rows)
+            flagged = kept.append_column("is_open", pa.array(is_open[rows]))
+            yield flagged.append_column("near_open", pa.array(before < after))
 
-    events = seeds.selectExpr("seed", "doc_id", "x", "doc_id != source_id AS repeats", "0L AS covers")
+    repeats = "doc_id != source_id AS repeats"
+    events = seeds.selectExpr("seed", "doc_id", "x", repeats, "0L AS covers")
     events = events.union(aligned.selectExpr("0L", "doc_id", "word", "false", "n_words"))
     spread = events.repartition(task_count(seeds.sparkSession), "doc_id")
     return spread.sortWithinPartitions("doc_id", "x", F.desc("covers")).mapInArrow(

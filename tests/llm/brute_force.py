@@ -12,7 +12,8 @@ _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 _SECRETS = {
     "assign": (
-        r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        "(?ai)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         6,
     ),
     "access": ("(AKIA[A-Z0-9]+)", 20),

@@ -13,9 +13,9 @@ _SYLLABLES = "an be ci do eu fa gö hi jo ku lé mo nu pa ri so tu 北 𠀀".spl
 CLASHING_COLUMNS = "row hash content score kept spans length start sequence_id node group x".split()
 
 ODD_TEXTS = [
-    *(None, "", " ", "\t\n\x0b\x0c\r", "one", "ONE", "one two", "One\ttwo ", "a b c d", "a b c d e"),
-    *("É é", "é É", "no\u00a0break\u2003spaces\x1c\x85", "\x00 nul \x00", "<|endoftext|> it's 12,5"),
-    *("again " * 300, "x" * 5000, "?!... ---", "é\n  é \n\n𠀀 "),
+    *(None, "", " ", "\t\n\x0b\x0c\r", "one", "ONE", "one two", "One\ttwo ", "a b c d"),
+    *("a b c d e", "É é", "é É", "no break spaces\x1c\x85", "\x00 nul \x00"),
+    *("<|endoftext|> it's 12,5", "again " * 300, "x" * 5000, "?!... ---", "é\n  é \n\n𠀀 "),
 ]
 
 ODD_URLS = [
@@ -39,7 +39,8 @@ def edited(text: str, seed: int, edits: int) -> str:
     """The text with some words replaced, added or dropped."""
     draw, changed = random.Random(seed), text.split()
     for number in range(edits):
-        place, (removed, added) = draw.randrange(len(changed)), draw.choice([(1, 1), (0, 1), (1, 0)])
+        place = draw.randrange(len(changed))
+        removed, added = draw.choice([(1, 1), (0, 1), (1, 0)])
         changed[place : place + removed] = [f"edit{seed}n{number}"] * added
     return " ".join(changed)
 
@@ -63,7 +64,8 @@ def odd_documents() -> list[tuple]:
 
 def write_corpus(folder: Path, empty: bool = False) -> str:
     """The four tables with odd rows or without any, and with columns whose names clash."""
-    items = [(10, prose(900, 14)), (9, prose(900, 12)), (9, "Two!"), (None, "c d"), (3, None), (4, "-")]
+    items = [(10, prose(900, 14)), (9, prose(900, 12)), (9, "Two!")]
+    items += [(None, "c d"), (3, None), (4, "-")]
     labels = [(7 * n - 50, int(n >= len(ODD_TEXTS))) for n in range(40)]
     labels += [(None, 1), (-50, None), (-43, 1), (-36, 7)]
     pages = [(n // 2 or None, url) for n, url in enumerate(ODD_URLS + ODD_URLS[-1:])]

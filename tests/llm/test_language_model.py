@@ -41,7 +41,8 @@ def test_drawn_tables_have_the_exact_mean(customers, weight):
 
 def test_predictions_converge_to_the_exact_posterior_mean(monkeypatch):
     monkeypatch.setattr(pitman_yor, "_STRENGTH_STEPS", ())
-    contexts, dishes, counts = np.array([[0, 0, 1, 1, 0, 2], [0, 1, 0, 1, 2, 0], [4, 2, 3, 0, 0, 0]])
+    pairs = [(0, 0, 4), (0, 1, 2), (1, 0, 3), (1, 1, 0), (0, 2, 0), (2, 0, 0)]
+    contexts, dishes, counts = np.array(pairs).T
     d, strength, menu = 0.5, 1.5, 3
 
     def weight(customers, tables) -> float:
@@ -51,7 +52,8 @@ def test_predictions_converge_to_the_exact_posterior_mean(monkeypatch):
 
     def predictive(customers, tables, base):
         passed_on = (strength + d * sum(tables)) * base
-        return (np.array(customers) - d * np.array(tables) + passed_on) / (strength + sum(customers))
+        own = np.array(customers) - d * np.array(tables)
+        return (own + passed_on) / (strength + sum(customers))
 
     weights, predictions = [], []
     for a, b, c in product(range(1, 5), range(1, 3), range(1, 4)):
@@ -59,8 +61,9 @@ def test_predictions_converge_to_the_exact_posterior_mean(monkeypatch):
             below = weight([4, 2], [a, b]) * weight([3], [c])
             weights.append(below * weight([a + c, b], top) / menu ** sum(top))
             parent = predictive([a + c, b, 0], [*top, 0], 1 / menu)
-            own = [predictive([4, 2, 0], [a, b, 0], parent), predictive([3, 0, 0], [c, 0, 0], parent)]
-            predictions.append(np.array([*own, parent])[contexts, dishes])
+            first = predictive([4, 2, 0], [a, b, 0], parent)
+            second = predictive([3, 0, 0], [c, 0, 0], parent)
+            predictions.append(np.array([first, second, parent])[contexts, dishes])
 
     model = PitmanYor(discount=d, initial_strength=strength, samples=3000)
     sampled = model.predict(contexts, dishes, counts, menu, chain=0)

@@ -1,7 +1,6 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
-import pytest
 
 import corpus_pipeline
 from placelink.llm import queries

@@ -40,7 +40,8 @@ def test_scores_equal_the_textbook_discriminant(spark):
         covariance += np.diag(0.1 * points.var(axis=0) + 1e-4)
         centred = points - points[labels == label].mean(axis=0)
         distances = (centred @ np.linalg.inv(covariance) * centred).sum(axis=1)
-        return (sum(labels == label) + 1) * np.exp(-distances / 2) / np.linalg.det(covariance) ** 0.5
+        density = np.exp(-distances / 2) / np.sqrt(np.linalg.det(covariance))
+        return (sum(labels == label) + 1) * density
 
     scored = docs.select("doc_id", model.score())
     expected = weight(1) / (weight(0) + weight(1))

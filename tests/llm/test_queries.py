@@ -69,7 +69,7 @@ def test_quality_scores(corpus):
     if corpus.is_sample:
         labels = dict(rows(pq.read_table(f"{corpus.folder}/labels.parquet"), "doc_id", "quality"))
         for label in (0, 1):
-            right = [p == label for n, held_out, _, p in scored if held_out and labels.get(n) == label]
+            right = [p == label for n, held, _, p in scored if held and labels.get(n) == label]
             assert sum(right) >= 0.9 * len(right) > 0
 
 

@@ -12,13 +12,14 @@ from placelink.llm.secret_scan import BASE_RULES, CHECKSUM_RULES, Scanner, find_
 from tests.llm import brute_force, made_up
 
 FRAGMENTS = [
-    *("password", "PassWd", "secreToken", "api_key", "APIKEY", "ſecret", "to\u212aen", "AKIA", "akia"),
-    *("=", ":", " ", "'", '"', "\n", "é", "𠀀", "-", "abc", "ABCDEFGH", "0123456789ab", "f"),
+    *("password", "PassWd", "secreToken", "api_key", "APIKEY", "ſecret", "toKen", "AKIA"),
+    *("akia", "=", ":", " ", "'", '"', "\n", "é", "𠀀", "-", "abc", "ABCDEFGH", "0123456789ab", "f"),
 ]
 
 
 def spelt(value: int, alphabet: str, width: int) -> str:
-    return "".join(alphabet[value // len(alphabet) ** n % len(alphabet)] for n in range(width))[::-1]
+    places = reversed(range(width))
+    return "".join(alphabet[value // len(alphabet) ** n % len(alphabet)] for n in places)
 
 
 def crc_token(body: str) -> str:

@@ -18,7 +18,7 @@ from placelink.llm.tokenizing import Encoder
 from tests.helpers import bag, rows
 from tests.llm import made_up
 
-FRAGMENTS = [*" \n\t\r\u00a0\u2003\x85\x1c.,'!aZ1é𠀀", "'s", "'ll", " the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\u00a0\u2003\x85\x1c.,'!aZ1éЖµ×𠀀", "'s", "'ll", " the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -85,7 +85,8 @@ def test_a_plan_places_every_piece_without_gaps(histogram):
 
 def test_a_plan_fills_the_shortest_pack_first_and_ignores_the_number_of_pieces():
     slots = plan_slots({7: 10**12, 6: 10**12, 3: 10**12}, 10)
-    assert [(slot.first_sequence, slot.offset) for slot in slots] == [(0, 0), (10**12, 0), (10**12, 6)]
+    places = [(slot.first_sequence, slot.offset) for slot in slots]
+    assert places == [(0, 0), (10**12, 0), (10**12, 6)]
     with pytest.raises(ValueError):
         plan_slots({11: 1}, 10)
 
@@ -94,7 +95,8 @@ def test_sequences_hold_the_pieces_where_the_layout_says(spark):
     texts = [made_up.prose(n, n % 9) for n in range(30)] + ["the same"] * 30
     pieces = cut_pieces(made_up.documents(spark, texts), 1, max_tokens=24)
     placed = place_pieces(pieces, 24)
-    assert bag(place_pieces(pieces.repartition(5).withColumn("offset", F.lit("x")), 24)) == bag(placed)
+    shuffled = pieces.repartition(5).withColumn("offset", F.lit("x"))
+    assert bag(place_pieces(shuffled, 24)) == bag(placed)
 
     sequences = {row[0]: row[1:] for row in rows(assemble_sequences(placed, 99, 24))}
     for doc_id, _, length, _, ids, sequence_id, offset in rows(placed):
