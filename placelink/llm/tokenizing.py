@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from array import array
-from itertools import batched
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,8 @@ ID_TYPE = np.dtype("<u4")
 MAX_REMEMBERED_WORDS = 500_000
 _MAX_REMEMBERED_BYTES = 32
 
-_WORDS_PER_CALL = 2048
+# Latin, Greek and Cyrillic letters, which every recent version of Unicode counts as letters.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
 
 
 def default_tokenizer() -> str:
@@ -60,24 +62,38 @@ class Encoder:
 
     def _ids_of(self, words: list[bytes]) -> list[bytes]:
         state = self._state.value
-        if "tokenizer" not in state:
-            # Spark gives a task one core, and the library would otherwise take them all.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            state["tokenizer"] = _load(state["definition"])
-        tokenizer, remembered = state["tokenizer"], state["remembered"]
+        if "encode" not in state:
+            state["encode"] = _word_encoder(_load(state["definition"]), self._words_are_independent)
+        encode, remembered = state["encode"], state["remembered"]
         found = list(map(remembered.get, words))
-        missing = [index for index, ids in enumerate(found) if ids is None]
-        for indexes in batched(missing, _WORDS_PER_CALL):
-            unknown = [words[index].decode(errors="replace") for index in indexes]
-            encodings = tokenizer.encode_batch_fast(unknown, add_special_tokens=False)
-            has_room = len(remembered) < MAX_REMEMBERED_WORDS
-            for index, encoding in zip(indexes, encodings):
-                found[index] = array("I", encoding.ids).tobytes()
-                if has_room and len(words[index]) <= _MAX_REMEMBERED_BYTES:
-                    remembered[words[index]] = found[index]
+        for index in [index for index, ids in enumerate(found) if ids is None]:
+            word = words[index]
+            found[index] = array("I", encode(word.decode(errors="replace"))).tobytes()
+            if len(remembered) < MAX_REMEMBERED_WORDS and len(word) <= _MAX_REMEMBERED_BYTES:
+                remembered[word] = found[index]
         return found
 
 
+def _word_encoder(tokenizer: Tokenizer, is_byte_level: bool) -> Callable[[str], list[int]]:
+    """A word of letters alone needs no splitting, and goes straight to the tokenizer's model."""
+
+    def encode_any(word: str) -> list[int]:
+        return tokenizer.encode(word, add_special_tokens=False).ids
+
+    if not is_byte_level:
+        return encode_any
+    split, merge = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
+    symbols = {ord(character): split(character)[0][0] for character in f" {_LETTERS}"}
+    is_plain = re.compile(f" ?[{_LETTERS}]+").fullmatch
+
+    def encode(word: str) -> list[int]:
+        if is_plain(word):
+            return [token.id for token in merge(word.translate(symbols))]
+        return encode_any(word)
+
+    return encode
+
+
 def _load(definition: str) -> Tokenizer:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
@@ -101,14 +117,14 @@ def _encodes_word_by_word(definition: dict) -> bool:
 def _safe_cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     """For each inner byte, whether the byte-level pattern starts a token there in any context.
 
-    It does at a space or line feed next to a visible character of the same text, and at a comma or
-    full stop after a letter.
+    It does at a space or line feed next to a visible character of the same text, at a visible
+    character after a line feed, and at a digit or mark after a letter.
     """
     visible = (data > ord(" ")) & (data <= ord("~"))
+    letter = (data | 0x20 >= ord("a")) & (data | 0x20 <= ord("z"))
+    line_feed = data == ord("\n")
     continues_visibly = np.append(visible, False)
     continues_visibly[text_bounds] = False
-    here, lowered = data[1:-1], data[:-2] | 0x20
-    blank = (here == ord(" ")) | (here == ord("\n"))
-    stop = (here == ord(",")) | (here == ord("."))
-    after_letter = (lowered >= ord("a")) & (lowered <= ord("z"))
-    return blank & (visible[:-2] | continues_visibly[2:-1]) | stop & after_letter
+    before, here = slice(None, -2), slice(1, -1)
+    at_blank = (line_feed | (data == ord(" ")))[here] & (visible[before] | continues_visibly[2:-1])
+    return at_blank | visible[here] & (line_feed[before] | letter[before] & ~letter[here])
