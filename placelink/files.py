@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -28,8 +31,11 @@ class Location:
         return self._fs.exists(self._path)
 
     def size(self) -> int:
-        """Bytes in the file, or in all files below the folder."""
-        return self._fs.getContentSummary(self._path).getLength()
+        """Bytes in the file, below the folder, or in all that the pattern matches."""
+        if self.exists():
+            return self._fs.getContentSummary(self._path).getLength()
+        matches = self._fs.globStatus(self._path) or []
+        return sum(self._fs.getContentSummary(match.getPath()).getLength() for match in matches)
 
     def names(self) -> list[str]:
         """Sorted names in the folder, without hidden ones and markers such as ``_SUCCESS``."""
@@ -54,15 +60,18 @@ class Location:
         finally:
             stream.close()
 
-    def publish_text(self, text: str) -> None:
-        """Create the file so that readers see all of it or nothing; never replace one."""
-        folder, _, name = self.uri.rpartition("/")
-        draft = Location(self._spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
-        stream = self._fs.create(draft._path, False)
+    def write_text(self, text: str) -> None:
+        stream = self._fs.create(self._path)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+
+    def publish_text(self, text: str) -> None:
+        """Create the file so that readers see all of it or nothing; never replace one."""
+        folder, _, name = self.uri.rpartition("/")
+        draft = Location(self._spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
+        draft.write_text(text)
         draft.move_to(self)
 
 
@@ -79,3 +88,8 @@ class ScratchFolder(Location):
     def remove_at_exit(self) -> None:
         self.make_folder()
         self._fs.deleteOnExit(self._path)
+
+
+def task_file_system(uri: str) -> tuple[FileSystem, str]:
+    """For code inside a task: Arrow's file system and path for the ``uri`` of a ``Location``."""
+    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe=":/@"))

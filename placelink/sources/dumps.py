@@ -7,6 +7,8 @@ one array of child rows per child table, named after that table.
 
 from __future__ import annotations
 
+import secrets
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -38,16 +40,19 @@ IDENTIFIER_TABLES = {
 }
 
 # The id is a variant because the number 0 means "no id" while the string "0" is one.
-_PLACE_FIELDS = [
-    "gazId VARIANT",
-    "prefName STRUCT<title STRING, language STRING>",
-    "names ARRAY<STRUCT<title STRING, language STRING>>",
-    "identifiers ARRAY<STRUCT<value STRING, context STRING>>",
-]
+_PLACE_FIELDS = {
+    "gazId": "VARIANT",
+    "prefName": "STRUCT<title STRING, language STRING>",
+    "names": "ARRAY<STRUCT<title STRING, language STRING>>",
+    "identifiers": "ARRAY<STRUCT<value STRING, context STRING>>",
+}
 
 _STRICT_JSON = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
     'columnNameOfCorruptRecord', 'unparsed')"""
-_END_MARK = "placelink_end"
+
+# The keys of the frame around an element. They are drawn anew in each process, so no input can
+# forge them.
+_ITEMS, _END_MARK = (f"{role}_{secrets.token_hex(8)}" for role in ("items", "end"))
 
 
 @dataclass(frozen=True)
@@ -113,13 +118,13 @@ def parse_places(dump: DataFrame) -> DataFrame:
 def parse_records(dump: DataFrame, vocabulary: Vocabulary = EXAMPLE) -> DataFrame:
     """Parse JSON-LD nodes. One is accepted if its ``@id`` names a record, whatever its type."""
     values = "ARRAY<STRUCT<`@value` STRING>>"
-    fields = [
-        "`@id` STRING",
-        f"`{vocabulary.same_as}` ARRAY<STRUCT<`@id` STRING>>",
-        f"`{vocabulary.preferred_names}` {values}",
-        f"`{vocabulary.variant_names}` {values}",
-        f"`{vocabulary.old_numbers}` {values}",
-    ]
+    fields = {
+        "@id": "STRING",
+        vocabulary.same_as: "ARRAY<STRUCT<`@id` STRING>>",
+        vocabulary.preferred_names: values,
+        vocabulary.variant_names: values,
+        vocabulary.old_numbers: values,
+    }
     uri, prefix = "entry.`@id`", vocabulary.record_prefix
     is_record = f"startswith({uri}, {literal(prefix)}) AND NOT endswith({uri}, '/about')"
     outside_ids = {
@@ -157,7 +162,7 @@ def n_children(table: str) -> Column:
 
 def is_well_formed() -> Column:
     """Whether the column ``raw`` is exactly one JSON object."""
-    return F.expr(f"{_only_object([])} IS NOT NULL")
+    return F.expr(f"{_only_object({})} IS NOT NULL")
 
 
 def _identifiers(context: str, column: str) -> str:
@@ -170,27 +175,41 @@ def _non_empty(key: str) -> str:
     return f"filter(entry.`{key}`.`@value`, value -> value != '')"
 
 
-def _with_entry(dump: DataFrame, fields: list[str]) -> DataFrame:
+def _with_entry(dump: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     """Add the struct ``entry``, which is null unless ``raw`` is exactly one JSON object.
 
     Text is parsed once. Only if that fails is it parsed again, to tell broken JSON from sound
-    JSON with a value of the wrong type; such a value is read as null.
+    JSON with a value of the wrong type.
     """
-    lenient = f"from_json(raw, {literal(_entry_type(fields))}, {_STRICT_JSON})"
-    entry = f"coalesce({_only_object(fields)}, if({_only_object([])} IS NULL, NULL, {lenient}))"
+    lenient = f"if({_only_object({})} IS NULL, NULL, {_element_by_element(fields)})"
+    entry = f"coalesce({_only_object(fields)}, {lenient})"
     # A generator keeps the optimizer from repeating the parse for every filter on its result.
     return dump.selectExpr("*", f"explode(array({entry})) AS entry")
 
 
-def _only_object(fields: list[str]) -> str:
+def _only_object(fields: Mapping[str, str]) -> str:
     """Parse ``raw`` with an end mark behind it, since ``from_json`` overlooks trailing text."""
-    framed = f"""'{{"placelink_items":[' || raw || ',{{"{_END_MARK}":true}}]}}'"""
-    frame = literal(f"placelink_items ARRAY<{_entry_type(fields)}>, unparsed STRING")
-    items = "parsed.placelink_items"
+    framed = f"""'{{"{_ITEMS}":[' || raw || ',{{"{_END_MARK}":true}}]}}'"""
+    frame = literal(f"{_ITEMS} ARRAY<{_entry_type(fields)}>, unparsed STRING")
+    items = f"parsed.{_ITEMS}"
     complete = f"parsed.unparsed IS NULL AND size({items}) = 2 AND get({items}, 1).{_END_MARK}"
     parsed = f"from_json({framed}, {frame}, {_STRICT_JSON})"
     return f"transform(array({parsed}), parsed -> if({complete}, get({items}, 0), NULL))[0]"
 
 
-def _entry_type(fields: list[str]) -> str:
-    return f"STRUCT<{', '.join([*fields, f'{_END_MARK} BOOLEAN'])}>"
+def _element_by_element(fields: Mapping[str, str]) -> str:
+    """Parse ``raw`` so that a value of the wrong type is null, and costs its array nothing else."""
+    loose, values = dict(fields), {name: f"loose.`{name}`" for name in [*fields, _END_MARK]}
+    for name, kind in fields.items():
+        if kind.startswith("ARRAY<"):
+            element = f"from_json(to_json(item), {literal(kind.removeprefix('ARRAY<')[:-1])})"
+            loose[name] = "ARRAY<VARIANT>"
+            values[name] = f"transform({values[name]}, item -> {element})"
+    entry = ", ".join(f"{literal(name)}, {value}" for name, value in values.items())
+    parsed = f"from_json(raw, {literal(_entry_type(loose))}, {_STRICT_JSON})"
+    return f"transform(array({parsed}), loose -> named_struct({entry}))[0]"
+
+
+def _entry_type(fields: Mapping[str, str]) -> str:
+    declared = {**fields, _END_MARK: "BOOLEAN"}
+    return f"STRUCT<{', '.join(f'`{name}` {kind}' for name, kind in declared.items())}>"

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import partial
 from threading import Thread
 from typing import Any
 from weakref import WeakKeyDictionary
@@ -64,6 +65,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return table
 
 
+def stored(*frames: DataFrame) -> list[DataFrame]:
+    """Materialize, side by side, those frames that are not scratch tables already."""
+    missing = [rows for rows in frames if rows not in _folder_of]
+    made = concurrently(frames[0].sparkSession, [partial(materialize, rows) for rows in missing])
+    return [rows if rows in _folder_of else made.pop(0) for rows in frames]
+
+
 def release(*tables: DataFrame) -> None:
     """Remove tables that ``materialize`` returned and that nothing will read again."""
     for table in tables:
@@ -108,6 +116,14 @@ def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
             folder.remove()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, Any]) -> SparkSession:
+    """A session like the caller's but for some settings, so that the caller's stays as it is."""
+    session = spark.newSession()
+    for name, value in (spark.conf.getAll | dict(settings)).items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order."""
     inherit = inheritable_thread_target(spark)
