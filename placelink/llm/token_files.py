@@ -13,21 +13,19 @@ written last, so whatever a lost executor leaves behind is never read.
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import ExitStack
 from itertools import chain
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
+from pyarrow.fs import LocalFileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placelink.files import Location
+from placelink.files import Location, task_file_system
 from placelink.llm.batches import as_binaries, portions, text_slices
 from placelink.llm.corpus import texts_of
 from placelink.llm.tokenizing import ID_TYPE, Encoder
@@ -95,7 +93,7 @@ def _write_shard(
 ) -> dict:
     position = TaskContext.get().partitionId()
     shard, n_documents, n_tokens = f"shard-{position:06}-{uuid.uuid4().hex[:12]}", 0, 0
-    files, folder = _file_system(uri)
+    files, folder = task_file_system(uri)
     with ExitStack() as stack:
         id_file, offset_file, doc_file = (
             stack.enter_context(files.open_output_stream(f"{folder}/{shard}.{part}"))
@@ -119,7 +117,7 @@ def _write_shard(
 
 def _read_shard(uri: str, entry: dict) -> Iterator[pa.RecordBatch]:
     """Files on a mounted file system are mapped; from other stores, ranges are fetched."""
-    files, folder = _file_system(uri)
+    files, folder = task_file_system(uri)
     open_file = pa.memory_map if isinstance(files, LocalFileSystem) else files.open_input_file
     id_type = np.dtype(entry["id_type"])
     with ExitStack() as stack:
@@ -144,8 +142,3 @@ def _read_shard(uri: str, entry: dict) -> Iterator[pa.RecordBatch]:
                     "ids": as_binaries(ids, bounds - bounds[0]),
                 }
             )
-
-
-def _file_system(uri: str) -> tuple[FileSystem, str]:
-    """Arrow's access to a folder that is named as Hadoop names it."""
-    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe=":/@"))
