@@ -32,9 +32,11 @@ from placelink.plans.matching import (
 )
 from placelink.plans.merges import merge_places, merge_records
 from placelink.plans.reports import export_report
+from placelink.plans.reviews import apply_verdicts
 from placelink.schemas import SCHEMAS
 from placelink.sources.dumps import SOURCES
-from placelink.sources.exports import export, write_csv, write_html
+from placelink.sources.exports import export, write_csv
+from placelink.sources.pages import ROWS_PER_PAGE, STYLESHEET, write_pages
 from placelink.sources.store import Snapshot, Store
 from placelink.sources.tables import read_parquet, run_sql
 from placelink.sources.vocabulary import VOCABULARIES
@@ -139,12 +141,18 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _page(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Write the first entries of one catalogue as a web page."""
-    listing = listings.record_listing if options.dnb else listings.place_listing
-    title = "Authority records" if options.dnb else "Places"
-    write_html(
-        listing(_stored(spark, options), options.limit), options.output, title, options.stylesheet
-    )
+    """Write one catalogue, or by default both, as a folder of numbered web pages."""
+    catalogues = {"dnb": listings.record_pages, "gaz": listings.place_pages}
+    names = [name for name in catalogues if getattr(options, name)] or catalogues
+    chosen = [catalogues[name](_stored(spark, options), options.limit) for name in names]
+    write_pages(chosen, options.output, options.rows_per_page, options.stylesheet)
+
+
+def _review(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Add the cited ids that reviewers confirmed, and withdraw those that they rejected."""
+    proposals = read_parquet(spark, [options.pairs], SCHEMAS["candidate_pairs"])
+    outcome = apply_verdicts(Store(spark, _stored(spark, options).root), proposals)
+    print(json.dumps(dict(outcome.groupBy("action").count().collect())))
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -223,9 +231,10 @@ def _parser() -> argparse.ArgumentParser:
         target.add_argument("--threshold", type=float, default=DEFAULT_THRESHOLD)
 
     paging = command(_page, "store", "output")
-    switches(paging.add_mutually_exclusive_group(required=True), "gaz", "dnb")
-    paging.add_argument("--limit", type=int, default=listings.DEFAULT_LIMIT)
-    paging.add_argument("--stylesheet", metavar="URL")
+    switches(paging, "gaz", "dnb")
+    paging.add_argument("--limit", type=int, default=-1, help="number of rows; negative for all")
+    paging.add_argument("--rows-per-page", type=int, default=ROWS_PER_PAGE)
+    paging.add_argument("--stylesheet", metavar="URL", default=STYLESHEET)
 
     querying = command(_sql, "store")
     querying.add_argument("query")
@@ -234,4 +243,5 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_analyze, "store", "output").add_argument("job", choices=ANALYSES)
     command(_compact, "store")
+    command(_review, "store", "pairs")
     return parser

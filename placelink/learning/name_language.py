@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placelink.learning.holdout import split
+from placelink.sources.exports import save_model
 from placelink.sources.tables import ParquetFolder
 from placelink.workspace import new_folder
 
@@ -53,5 +54,5 @@ def predict_name_language(
     model = fit(names.where("split = 'train'"))
     if model is None:
         return names.selectExpr("id", "split", "string(NULL) AS predicted_lang")
-    model.save(output or new_folder(spark, "name-language"))
+    save_model(spark, model, output or new_folder(spark, "name-language"))
     return tag(model, names).select("id", "split", "predicted_lang")

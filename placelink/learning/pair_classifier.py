@@ -12,6 +12,7 @@ from placelink.functions.jaro_winkler import jaro_winkler
 from placelink.functions.transliteration import drop_qualifier, fold_case
 from placelink.learning.holdout import split
 from placelink.plans.proposals import keyed_pairs
+from placelink.sources.exports import save_model
 from placelink.sources.tables import ParquetFolder
 from placelink.workspace import materialize, new_folder
 
@@ -91,5 +92,5 @@ def learn_pair_classifier(
     described = describe_pairs(proposals, "gaz_id", "verdict")
     pairs = materialize(described.withColumn("split", split(F.isnotnull("verdict"))))
     model = fit(pairs.where("split = 'train'"))
-    model.save(output or new_folder(spark, "pair-classifier"))
+    save_model(spark, model, output or new_folder(spark, "pair-classifier"))
     return predict(model, pairs.select("pair_id", "split", "features"))

@@ -112,10 +112,10 @@ def test_sql(folder, tmp_path):
 
 
 def test_page(folder, tmp_path):
-    run("page", folder / "store", "--gaz", "--output", tmp_path / "places.html")
-    table_rows = (tmp_path / "places.html").read_text(encoding="utf-8").split("<tr>")[2:]
+    run("page", folder / "store", "--gaz", "--output", tmp_path / "pages")
+    table_rows = (tmp_path / "pages/gaz-00001.html").read_text(encoding="utf-8").split("<tr>")[2:]
     assert [row.split("</td>")[0] for row in table_rows] == [f"<td>{n}" for n in (0, 9, 10, 11, 12)]
-    assert "<td>Athens &lt;Attica&gt;</td><td></td>" in table_rows[-1]
+    assert "<td>Athens &lt;Attica&gt;</td><td>None</td>" in table_rows[-1]
 
 
 def test_analysis(spark, folder, tmp_path):

@@ -9,6 +9,7 @@ from placelink.plans.deliveries import convert_to_json_lines
 from placelink.sources import documents, dumps, exports
 from placelink.sources.documents import MalformedDump
 from placelink.sources.dumps import AUTHORITY, GAZETTEER
+from placelink.sources.vocabulary import EXAMPLE
 from tests import made_up
 from tests.helpers import read_csv, rows
 
@@ -34,6 +35,8 @@ PLACE_OUTCOMES = [
     *(('{"gazId": 1}' + tail, "malformed", None) for tail in ("x", "}", "]}", "{}", ",{}", ",")),
     *(('{"gazId": 1' + tail, "malformed", None) for tail in ("", ",}", ',"a":NaN}', ',"a":"\t"}')),
     ('{"gazId": 1, "names": [{"title": tru}, {}]}', "malformed", None),
+    ('{"gazId":"1"},{"placelink_end":true}]} junk', "malformed", None),
+    ('{"gazId":"1"}],"placelink_items":[{"gazId":"2"}', "malformed", None),
 ]
 
 
@@ -74,6 +77,35 @@ def test_place_outcomes(spark):
     assert rows(parsed, "raw", "outcome", "gaz_id") == PLACE_OUTCOMES
 
 
+def test_an_odd_array_element_costs_its_siblings_nothing(spark):
+    def mixed(entry: dict) -> list[str]:
+        odd = ["x", 7, [{"title": "C", "@value": "C"}], '{"title": "D", "@value": "D"}']
+        lists = {key: [v[0], *odd, *v[1:]] for key, v in entry.items() if isinstance(v, list)}
+        return [json.dumps(entry | lists)]
+
+    contexts = [context for context, _ in dumps.IDENTIFIER_TABLES.values()]
+    place = made_up.place(1, "P", ["A", "B"], [(context, 12) for context in contexts])
+    (parsed,) = dumps.parse_places(dump_of(spark, mixed(place))).collect()
+    assert [name.title for name in parsed.gaz_name] == ["A", None, None, None, None, "B"]
+    assert [str(row[0]) for t in dumps.IDENTIFIER_TABLES for row in parsed[t]] == ["12"] * 4
+
+    same_as = ["unknown", EXAMPLE.same_as_prefixes["owl_viaf"] + "5"]
+    node = made_up.node("1-1", "R", ["A", "B"], same_as, ["(X)1", "2"])
+    (parsed,) = dumps.parse_records(dump_of(spark, mixed(node))).collect()
+    assert (parsed.pref_name, parsed.owl_viaf) == ("R", "5")
+    assert [row[0] for row in parsed.dnb_name + parsed.dnb_old_auth] == ["A", "B", "(X)1", "2"]
+
+
+def test_splits_are_bounded_and_leave_the_session_alone(tiny_splits, tmp_path, monkeypatch):
+    monkeypatch.setattr(documents, "MAX_SPLITS", 3)
+    n_splits, chain = [], documents._chain
+    monkeypatch.setattr(documents, "_chain", lambda s, n: n_splits.append(len(s)) or chain(s, n))
+    (tmp_path / "dump.json").write_text(json.dumps([{"n": n} for n in range(1000)]))
+    settings = tiny_splits.conf.getAll
+    assert documents.read_documents(tiny_splits, str(tmp_path / "*.json"), 1).count() == 1000
+    assert n_splits == [3] and tiny_splits.conf.getAll == settings
+
+
 @pytest.mark.parametrize("source", [GAZETTEER, AUTHORITY])
 def test_a_document_is_read_in_splits(tiny_splits, tmp_path, tricky_elements, source):
     items = tricky_elements
@@ -152,7 +184,7 @@ def test_csv_keeps_every_character(spark, tmp_path):
         ["#A", "B b", "C"], [[name or "", name or "", "0.8"] for name in names]
     )
     (file,) = tmp_path.glob("part-*")
-    assert file.read_text(encoding="utf-8").startswith("#A|B b|C\n||0.8\n||0.8\n | |0.8\n")
+    assert file.read_bytes().startswith(b"#A|B b|C\r\n||0.8\r\n||0.8\r\n | |0.8\r\n")
 
 
 def test_an_export_replaces_an_earlier_one_only_when_it_is_complete(spark, tmp_path):
