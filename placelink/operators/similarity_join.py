@@ -21,9 +21,9 @@ from pyspark.sql.types import DoubleType
 
 from placelink.functions.measures import JARO_WINKLER, Measure
 from placelink.operators import skew
-from placelink.operators.signatures import SignatureScheme
+from placelink.operators.signatures import MAX_DEPTH, SignatureScheme
 from placelink.operators.tile_search import search_tiles
-from placelink.workspace import concurrently, materialize_with
+from placelink.workspace import concurrently, materialize_with, stored
 
 # Keys per side of a tile. Tiles of keys that begin alike are smaller, as far more of their pairs
 # have to be scored.
@@ -37,10 +37,9 @@ _ROW_BYTES = "(octet_length(key) + 64)"
 _KEY_PAIRS_PER_TASK = 5e9
 _KEYS_PER_TASK = 1_000_000
 
-# Each further symbol per signature shuffles more rows to test fewer pairs, which pays from these
-# numbers of key pairs per key on. Lossy signatures are far fewer per key, so there it pays sooner.
-_DEEPER_FROM = (500_000,)
-_DEEPER_FROM_IF_LOSSY = (200_000, 3_000_000)
+# A second symbol per signature shuffles more rows to test fewer pairs, which pays from this number
+# of key pairs per key on.
+_DEEPER_FROM = 500_000
 
 
 @dataclass(frozen=True)
@@ -53,7 +52,11 @@ class Search:
         measure: How keys are scored.
         within: Columns of both inputs that must be equal too.
         ordered: Keep only pairs with ``left_key <= right_key``, which halves a self-join.
-        depth: Symbols per signature. It affects speed only, and by default follows the input size.
+        best_of: ``left`` or ``right``, if only the closest partners of that side's keys matter.
+            All of those are found, ties included, but most other pairs are dropped in their tiles.
+        depth: Symbols per signature. For an exact search it affects speed only, and by default
+            follows the input size. A lossy search uses the deepest at every size, so that whether
+            it finds a pair depends on that pair alone.
         max_skips: Trade completeness for speed; see ``SignatureScheme``. Scores stay exact, and
             equal keys are always found.
     """
@@ -62,6 +65,7 @@ class Search:
     measure: Measure = JARO_WINKLER
     within: tuple[str, ...] = ()
     ordered: bool = False
+    best_of: str | None = None
     depth: int | None = None
     max_skips: int | None = None
 
@@ -125,8 +129,9 @@ def similarity_join(left: DataFrame, right: DataFrame, search: Search) -> DataFr
     """Every pair of a left and a right row whose ``key`` columns are similar.
 
     The result has ``left_key``, ``right_key``, ``score`` and the other columns of both inputs,
-    whose names must differ. Null and empty keys match nothing.
+    whose names must differ. Null and empty keys match nothing. Each input is computed once.
     """
+    left, right = stored(left, right)
     return similar_keys(left, right, search).with_rows(left, right)
 
 
@@ -143,10 +148,10 @@ def similar_keys(left: DataFrame, right: DataFrame, search: Search) -> SimilarKe
         most_keys_per_initial=F.expr("coalesce(get(approx_top_k(ascii(key), 1, 256), 0).count, 0)"),
     )
     sizes = InputSizes(**seen)
-    steps = _DEEPER_FROM if search.max_skips is None else _DEEPER_FROM_IF_LOSSY
-    depth = search.depth or 1 + sum(sizes.pairs > step * sizes.keys for step in steps)
+    quickest_depth = 1 + (sizes.pairs > _DEEPER_FROM * sizes.keys)
+    depth = search.depth or (quickest_depth if search.max_skips is None else MAX_DEPTH)
     scheme = SignatureScheme(search.measure, search.threshold, depth, search.max_skips)
-    pairs = _scored_pairs(_tiles(keys, sizes, scheme, within), scheme, within, search.ordered)
+    pairs = _scored_pairs(_tiles(keys, sizes, scheme, within), scheme, search)
     return SimilarKeys(pairs, search.within, sizes)
 
 
@@ -195,11 +200,10 @@ def _tiles(
     return rows.repartition(tasks, "tile").sortWithinPartitions("tile")
 
 
-def _scored_pairs(
-    tiles: DataFrame, scheme: SignatureScheme, within: list[str], ordered: bool
-) -> DataFrame:
-    demands = _demands(tiles)
-    search = partial(search_tiles, scheme=scheme, carry=within + demands, ordered=ordered)
+def _scored_pairs(tiles: DataFrame, scheme: SignatureScheme, wanted: Search) -> DataFrame:
+    within, demands = list(wanted.within), _demands(tiles)
+    options = {"ordered": wanted.ordered, "best_of": wanted.best_of}
+    search = partial(search_tiles, scheme=scheme, carry=within + demands, **options)
     schema = tiles.selectExpr(*within, *demands, "key AS left_key", "key AS right_key").schema
     if scheme.measure.kernel:
         return tiles.mapInArrow(search, schema.add("score", DoubleType())).drop(*demands)

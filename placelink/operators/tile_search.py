@@ -31,13 +31,18 @@ Pairs = tuple[np.ndarray, np.ndarray]
 
 
 def search_tiles(
-    batches: Iterable[pa.RecordBatch], scheme: SignatureScheme, carry: list[str], ordered: bool
+    batches: Iterable[pa.RecordBatch],
+    scheme: SignatureScheme,
+    carry: list[str],
+    ordered: bool = False,
+    best_of: str | None = None,
 ) -> Iterator[pa.RecordBatch]:
     """Turn rows of ``tile``, ``signature``, ``is_left`` and ``key``, sorted by tile, into pairs.
 
     A left row's ``at_least``, if there is such a column, takes the place of the threshold.
     The pairs have the columns ``carry``, ``left_key`` and ``right_key``. If the measure has a
     kernel they also have a ``score`` that reaches the threshold; otherwise they are candidates.
+    With ``best_of``, a scored pair is dropped if its batch has a better one for that side's key.
     """
     for rows in _whole_tiles(batches):
         run = _TileRun(rows, scheme)
@@ -47,6 +52,8 @@ def search_tiles(
             if scheme.measure.kernel:
                 score = scheme.measure.kernel(run.texts, left, right)
                 similar = score >= run.threshold[left]
+                if best_of:
+                    similar &= _is_best(left if best_of == "left" else right, score)
                 left, right, scored = left[similar], right[similar], {"score": score[similar]}
             keys = {"left_key": rows["key"].take(left), "right_key": rows["key"].take(right)}
             yield pa.record_batch({name: rows[name].take(left) for name in carry} | keys | scored)
@@ -150,6 +157,12 @@ class _TileRun:
         return self.scheme.measure.needed(*lengths, prefix, self.threshold[left])
 
 
+def _is_best(rows: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    best = np.full(rows.max(initial=0) + 1, -np.inf)
+    np.maximum.at(best, rows, scores)
+    return scores == best[rows]
+
+
 def _words(bits: np.ndarray) -> np.ndarray:
     """Rows of booleans as two rows of 64-bit words, the low bits first."""
     return np.packbits(bits, axis=1, bitorder="little").view("<u8").T.copy()

@@ -16,7 +16,7 @@ from placelink.plans.entries import one_row_each, union_all
 from placelink.plans.matching import KINDS, META, NAMES, MatchKind, all_keys, keyed_rows
 from placelink.schemas import NAME_COLUMNS
 from placelink.sources.tables import ParquetFolder, Tables
-from placelink.workspace import concurrently, materialize, materialize_with
+from placelink.workspace import concurrently, materialize, materialize_with, scratch_scope, stored
 
 # The nearest place falls short of the best by at most the first tolerance, and by at most the
 # second if the best is a close match.
@@ -27,9 +27,14 @@ CLOSE_MATCH = 0.9
 # The lowest scores searched for, in turn. Each is far dearer per name than the one before.
 _SEARCH_FLOORS = (0.8, TOLERANCE)
 
+# What a key may share with a guess: its beginning, or any one, three or five characters in a row.
+_PREFIXES = f"transform(sequence(1, least({MAX_PREFIX}, length({{key}}))), n -> left({{key}}, n))"
+_PIECES = """array_distinct(flatten(transform(sequence(1, length({key})),
+    at -> transform(array(1, 3, 5), n -> substr({key}, at, n)))))"""
+
 SAMPLE_SIZE = 3000
 _MAX_HEAVY_KEYS = 500
-_GUESSES_PER_PREFIX = 4
+_GUESSES_PER_PIECE = 4
 _SKETCH_BITS = 14
 
 
@@ -38,43 +43,51 @@ def lossy_matches(
 ) -> DataFrame:
     """Most of the matches of a kind, with exact scores, from a few signatures per key.
 
-    A pair is missed only if its names differ in their first letters *and* in their rarest ones.
+    A pair is missed only if its names differ in their first letters *and* in their rarest ones,
+    whatever else the tables hold.
     """
     left, right = (keyed_rows(tables, table) for table in kind.inputs)
     matches = similarity_join(left, right, Search(threshold, max_skips=max_skips))
     return matches.selectExpr(*kind.row_ids, "score AS jarow")
 
 
-def nearest_places(tables: Tables, may_miss: float = 0.08) -> DataFrame:
+def nearest_places(tables: Tables) -> DataFrame:
     """For each named record row, a place row whose score is within the tolerance of the best.
 
-    Each name first gets a cheap guess. Exact joins then look only for places that beat it by more
-    than the tolerance, which is fast where that bar is high. They stop once the tolerance is proven
-    for all close matches and for all but the share ``may_miss`` of the rows.
+    Each name first gets a few cheap guesses: places that begin like it, and if those are poor,
+    places that share a piece of it. Exact joins then look only for the best place that beats the
+    guess by more than the tolerance, which is fast where that bar is high. So the tolerance holds
+    for every row, and a record's answer does not depend on the other records.
     """
-    named = [keyed_rows(tables, table).where("key != ''") for table in META.inputs]
-    records, place_rows = concurrently(tables.spark, [partial(materialize, rows) for rows in named])
-    places = place_rows.groupBy("key").agg(F.min("gaz_meta_id").alias("gaz_meta_id"))
-    record_rows = records.withColumnRenamed("key", "left_key")
 
-    def best_of(pairs: DataFrame) -> DataFrame:
-        return materialize(first_per_group(pairs, ["left_key"], [F.desc("score"), "right_key"]))
+    def best_of(*pairs: DataFrame) -> DataFrame:
+        order = [F.desc("score"), "right_key"]
+        return materialize(first_per_group(union_all(pairs), ["left_key"], order))
 
     reached = F.coalesce("score", F.lit(0.0))
     bar = F.least(reached + TOLERANCE, F.greatest(reached + CLOSE_TOLERANCE, F.lit(CLOSE_MATCH)))
-    chosen, unproven = best_of(_guesses(records.select("key").distinct(), places)), reached < 1
-    for floor in _SEARCH_FLOORS:
-        # Bars are lowered to fortieths, because keys with the same bar are tested together.
-        demands = chosen.where(unproven).select("left_key", F.floor(bar * 40) / 40)
-        better = similar_keys(demands.toDF("key", "at_least"), place_rows, Search(floor))
-        chosen, unproven = best_of(chosen.unionByName(better.pairs)), bar < floor
-        share = lookup(record_rows, chosen, "left_key").agg(F.avg(unproven.cast("int"))).first()[0]
-        if (share or 0) <= may_miss:
-            break
-
-    chosen = lookup(chosen, places.withColumnRenamed("key", "right_key"), "right_key", "left")
-    nearest = lookup(record_rows, chosen, "left_key")
-    return nearest.selectExpr("dnb_meta_id", "gaz_meta_id", "score AS jarow")
+    with scratch_scope() as keep:
+        named = (keyed_rows(tables, table).where("key != ''") for table in META.inputs)
+        record_rows, place_rows = stored(*named)
+        records = record_rows.withColumnRenamed("key", "left_key")
+        places = place_rows.groupBy(F.col("key").alias("right_key")).agg(
+            F.min("gaz_meta_id").alias("gaz_meta_id")
+        )
+        chosen = best_of(_guesses(records.select("left_key").distinct(), places, _PREFIXES))
+        chosen = best_of(chosen, _guesses(chosen.where(bar < CLOSE_MATCH), places, _PIECES))
+
+        # A name without any guess shares no character with a place, and scores 0 against all.
+        unproven = F.col("score") < 1
+        for floor in _SEARCH_FLOORS:
+            # Bars are lowered to fortieths, because keys with the same bar are tested together.
+            demands = chosen.where(unproven).select("left_key", F.floor(bar * 40) / 40)
+            if not demands.isEmpty():
+                search = Search(floor, best_of="left")
+                better = similar_keys(demands.toDF("key", "at_least"), place_rows, search)
+                chosen = best_of(chosen, better.pairs)
+            unproven &= bar < floor
+        nearest = lookup(records, lookup(chosen, places, "right_key", "left"), "left_key")
+        return keep(nearest.selectExpr("dnb_meta_id", "gaz_meta_id", "score AS jarow"))
 
 
 def estimated_volume(
@@ -152,16 +165,21 @@ def key_profile(tables: Tables) -> DataFrame:
     )
 
 
-def _guesses(records: DataFrame, places: DataFrame) -> DataFrame:
-    """Each record key with the shortest place keys that begin like it, which tend to score high."""
-    lengths = f"sequence(1, least({MAX_PREFIX}, length(key)))"
-    prefixes = f"explode(transform({lengths}, n -> left(key, n))) AS prefix"
-    offered = places.selectExpr("key AS right_key", prefixes)
+def _guesses(records: DataFrame, places: DataFrame, pieces: str) -> DataFrame:
+    """Each ``left_key`` with the shortest place keys that share one of its pieces, and their score.
+
+    Short keys tend to score high, as they have little that the other lacks.
+    """
+
+    def with_pieces(keys: DataFrame, key: str) -> DataFrame:
+        return keys.selectExpr(key, f"explode({pieces.format(key=key)}) AS piece")
+
     by_length = [F.length("right_key"), "right_key"]
-    shortest = top_per_group(offered, ["prefix"], by_length, _GUESSES_PER_PREFIX)
+    held = with_pieces(places, "right_key")
+    offered = top_per_group(held, ["piece"], by_length, _GUESSES_PER_PIECE)
     return (
-        lookup(records.selectExpr("key AS left_key", prefixes), shortest, "prefix", "left")
-        .drop("prefix", "position")
+        lookup(with_pieces(records, "left_key"), offered, "piece", "left")
+        .select("left_key", "right_key")
         .repartition(task_count(records.sparkSession), "left_key")
         .withColumn("score", jaro_winkler("left_key", "right_key"))
     )

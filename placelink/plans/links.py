@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from placelink.functions.scores import DEFAULT_THRESHOLD
 from placelink.functions.transliteration import link_key, name_key
-from placelink.operators.homonyms import grouped_matches, partners_by_key
+from placelink.operators.homonyms import closest_partners, partners_by_key
 from placelink.operators.skew import fanout_join, first_per_group, flag, lookup
 from placelink.plans import entries
 from placelink.plans.citations import resolved_citations
@@ -19,9 +19,27 @@ from placelink.sources.store import working_store
 from placelink.sources.tables import ParquetFolder, Tables, run_sql
 from placelink.workspace import concurrently, materialize, new_folder, scratch_scope
 
+# An equi-join on the name. A name with many rows is salted into a grid of tiles of about 256 by 256
+# rows, because adaptive execution cannot see how much output such a key makes.
 SAME_PREFERRED_NAME = """
-    SELECT dnb_id, pref_name, gaz_id, pref_title
-    FROM dnb_meta JOIN gaz_meta ON pref_name = pref_title
+    WITH grids AS (
+        SELECT name, ceil(count_if(is_record) / 256) AS height,
+            ceil(count_if(NOT is_record) / 256) AS width
+        FROM (SELECT pref_name AS name, true AS is_record FROM dnb_meta
+              UNION ALL SELECT pref_title, false FROM gaz_meta)
+        GROUP BY name HAVING height * width > 1
+    ), records AS (
+        SELECT dnb_id, pref_name, pmod(xxhash64(id), coalesce(height, 1)) AS tile_row,
+            explode(sequence(0L, coalesce(width, 1) - 1)) AS tile_column
+        FROM dnb_meta LEFT JOIN grids ON pref_name = name AND hash(pref_name) = hash(name)
+    ), places AS (
+        SELECT gaz_id, pref_title, pmod(xxhash64(id), coalesce(width, 1)) AS tile_column,
+            explode(sequence(0L, coalesce(height, 1) - 1)) AS tile_row
+        FROM gaz_meta LEFT JOIN grids ON pref_title = name AND hash(pref_title) = hash(name)
+    )
+    SELECT /*+ MERGE(p) */ dnb_id, pref_name, gaz_id, pref_title
+    FROM records AS r JOIN places AS p
+        ON pref_name = pref_title AND r.tile_row = p.tile_row AND r.tile_column = p.tile_column
 """
 
 # The context under which the gazetteer is handed each id of a linked record.
@@ -97,10 +115,9 @@ def concordance(tables: Tables) -> DataFrame:
     exact = materialize(first_per_group(evidence, ["member"], [strength]))
 
     remaining = lookup(entries.preferred_keys(tables, "gaz_meta"), exact, "member", "left_anti")
-    matches = grouped_matches(
-        entries.preferred_keys(tables, "dnb_meta"), remaining, DEFAULT_THRESHOLD
-    )
-    similar = matches.closest_partners().withColumn("method", F.lit("similar_name"))
+    records = entries.preferred_keys(tables, "dnb_meta")
+    closest = closest_partners(records, remaining, DEFAULT_THRESHOLD)
+    similar = closest.withColumn("method", F.lit("similar_name"))
     linked = union_all([exact, similar]).withColumnRenamed("member", "gaz_id")
     return entries.place_ids(tables).join(linked, "gaz_id", "left").selectExpr(
         "gaz_id",
@@ -184,7 +201,7 @@ def export_identifier_links(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Export, as CSV, every link between a record and a place that cites its id."""
-    links = identifier_links(ParquetFolder(spark, data_dir))
+    links = materialize(identifier_links(ParquetFolder(spark, data_dir)))
     write_csv(links, output or new_folder(spark, "identifier-links"))
     return links
 

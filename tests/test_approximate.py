@@ -10,10 +10,11 @@ import pytest
 
 from placelink.functions.code_points import Texts
 from placelink.functions.jaro_winkler import score_texts
+from placelink.operators import similarity_join
 from placelink.plans import approximate, proposals
 from placelink.plans.matching import KINDS
 from placelink.sources.tables import ParquetFolder
-from tests import brute_force
+from tests import brute_force, made_up
 from tests.helpers import bag, defined, rows
 
 
@@ -49,8 +50,40 @@ def test_lossy_matching_misses_few_pairs(spark, data_dir):
     assert len(true - found) <= math.ceil(0.05 * sum(score < 1 for *_, score in true))
 
 
-@pytest.mark.parametrize("may_miss", [0, 0.5])
-def test_nearest_places_are_within_the_tolerance(spark, data_dir, may_miss):
+def test_lossy_matching_finds_the_same_pairs_in_larger_tables(spark, tmp_path, monkeypatch):
+    words = made_up.similar_words(5, 600)
+
+    def found(size: int) -> set:
+        names = [(n, n, word) for n, word in enumerate(words[:size])]
+        folder = made_up.write_tables(tmp_path / str(size), dnb_name=names, gaz_name=names)
+        pairs = rows(approximate.approx_match_variant_names(spark, folder))
+        return {pair for pair in pairs if max(pair[:2]) < 400}
+
+    among_few = found(400)
+    monkeypatch.setattr(similarity_join, "_DEEPER_FROM", 0)
+    assert found(600) == among_few
+
+
+def test_names_that_begin_like_no_place_bring_few_pairs(spark, sample_dir, tmp_path, monkeypatch):
+    records = rows(pq.read_table(f"{sample_dir}/dnb_meta.parquet"), "id", "dnb_id", "pref_name")
+    folder = made_up.write_tables(
+        tmp_path,
+        dnb_meta=[(n, dnb_id, name if n % 5 else f"~{name}") for n, dnb_id, name in records],
+        gaz_meta=rows(pq.read_table(f"{sample_dir}/gaz_meta.parquet")),
+    )
+    n_pairs = []
+
+    def counting(*arguments):
+        similar = similarity_join.similar_keys(*arguments)
+        n_pairs.append(similar.pairs.count())
+        return similar
+
+    monkeypatch.setattr(approximate, "similar_keys", counting)
+    approximate.approx_nearest_place(spark, folder)
+    assert 0 < sum(n_pairs) < len(records)
+
+
+def test_nearest_places_are_within_the_tolerance(spark, data_dir):
     keys = keys_by_table(data_dir)
     places = dict(keys["gaz_meta"])
     records = dict(sorted(keys["dnb_meta"]))
@@ -59,13 +92,13 @@ def test_nearest_places_are_within_the_tolerance(spark, data_dir, may_miss):
     all_scores = score_texts(texts, record.ravel(), place.ravel() + len(records))
     best_scores = all_scores.reshape(record.shape).max(axis=1, initial=0)
 
-    found = sorted(rows(approximate.nearest_places(ParquetFolder(spark, data_dir), may_miss)))
+    found = sorted(rows(approximate.nearest_places(ParquetFolder(spark, data_dir))))
     assert [row[0] for row in found] == list(records)
     for (_, place, score), key, best in zip(found, records.values(), best_scores):
         assert score == (None if place is None else brute_force.jaro_winkler(key, places[place]))
         assert best < 0.9 or best - score <= (0 if best == 1 else 0.02)
     shortfalls = best_scores - [score or 0 for *_, score in found]
-    assert sum(shortfalls > 0.1) <= may_miss * len(found)
+    assert not any(shortfalls > 0.1)
 
 
 def test_match_volume(spark, data_dir):
