@@ -23,6 +23,10 @@ from placelink.functions.jaro_winkler import (
 _ROUNDING_MARGIN = 1e-8
 
 
+def _no_overlap(a: ArrayLike, b: ArrayLike, prefix: ArrayLike, threshold: ArrayLike) -> int:
+    return 0
+
+
 @dataclass(frozen=True)
 class Measure:
     """A symmetric similarity of two keys, and the bound that lets a join skip hopeless pairs.
@@ -33,12 +37,13 @@ class Measure:
             counted, two keys of lengths ``a`` and ``b`` must at least share to reach the
             threshold if they begin with the same ``prefix`` characters (4 stands for four or
             more). It is called with NumPy arrays, and must not fall as a length grows or rise as
-            the prefix grows. A value that is too low only costs time; 0 is always right.
+            the prefix grows. A value that is too low only costs time. The default of 0 is always
+            right, and has every pair of distinct keys scored, tile by tile.
         kernel: The same score for texts that a task has already decoded, if there is such a form.
     """
 
     score: Callable[[Column, Column], Column]
-    min_overlap: Callable[[ArrayLike, ArrayLike, ArrayLike, ArrayLike], ArrayLike]
+    min_overlap: Callable[[ArrayLike, ArrayLike, ArrayLike, ArrayLike], ArrayLike] = _no_overlap
     kernel: Callable[[Texts, np.ndarray, np.ndarray], np.ndarray] | None = None
 
     def needed(

@@ -17,8 +17,8 @@ FANOUT_TILE_SIDE = 256
 # is what adaptive execution balances.
 SHARD_ROWS = 64
 
-# A grid is three integers, so this many of them take a few tens of MB.
-MAX_BROADCAST_GRIDS = 1_000_000
+# What is broadcast here has at most three integers a row, so this many take a few tens of MB.
+MAX_BROADCAST_ROWS = 1_000_000
 
 OUTPUT_ROWS_PER_TASK = 5_000_000
 
@@ -42,6 +42,18 @@ def lookup(
     return hashed_rows.join(hashed_table, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
+def with_keys_among(rows: DataFrame, keys: DataFrame, n_keys: int) -> DataFrame:
+    """Before a shuffle, thin ``rows`` out to about those with one of at most ``n_keys`` keys.
+
+    Only the keys' hashes are broadcast, and only if they are few; otherwise all rows stay.
+    """
+    if n_keys > MAX_BROADCAST_ROWS:
+        return rows
+    key_hash = F.xxhash64(*keys.columns)
+    wanted = F.broadcast(keys.select(key_hash.alias("_wanted")))
+    return rows.join(wanted, key_hash == F.col("_wanted"), "left_semi")
+
+
 def flag(rows: DataFrame, table: DataFrame, on: str | Sequence[str], name: str) -> DataFrame:
     """Add the boolean column ``name``: whether ``table`` holds the row's key."""
     present = table.select(on).distinct().withColumn(name, F.lit(True))
@@ -158,7 +170,7 @@ def hot_key_grids(rows: DataFrame, on: Sequence[str], tile_side: Column) -> tupl
         pairs=F.expr("coalesce(sum(pairs), 0)"),
     )
     grids = grids.drop("pairs")
-    return F.broadcast(grids) if hot["keys"] <= MAX_BROADCAST_GRIDS else grids, hot["pairs"]
+    return F.broadcast(grids) if hot["keys"] <= MAX_BROADCAST_ROWS else grids, hot["pairs"]
 
 
 def assign_tiles(

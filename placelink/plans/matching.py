@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+import logging
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +24,9 @@ from placelink.plans.imports import both_dumps, import_dumps
 from placelink.schemas import NAME_COLUMNS, columns_of
 from placelink.sources.store import Snapshot, Store, working_store
 from placelink.sources.tables import ParquetFolder, Tables
-from placelink.workspace import concurrently, materialize, scratch_scope
+from placelink.workspace import concurrently, scratch_scope, stored
+
+log = logging.getLogger(__name__)
 
 THRESHOLD_DECIMALS = 5
 
@@ -83,56 +89,68 @@ def find_matches(
 
 
 def match_store(
-    store: Store, kinds: Sequence[MatchKind] = KINDS, threshold: float = DEFAULT_THRESHOLD
+    store: Store,
+    kinds: Sequence[MatchKind] = KINDS,
+    threshold: float = DEFAULT_THRESHOLD,
+    normalize: Normalizer = name_key,
+    measure: Measure = JARO_WINKLER,
 ) -> Snapshot:
-    """Replace the store's matches of the given kinds, and leave those of any other kind."""
+    """Replace the store's matches of the given kinds, and leave those of any other kind.
+
+    Whatever the measure, its score is stored as ``jarow``.
+    """
     if not kinds:
         raise ValueError("name at least one kind of matching")
-    before = store.snapshot()
+    before, method = store.snapshot(), _method(threshold, normalize, measure)
+
+    def prepare(kind: MatchKind) -> DataFrame:
+        log.info("%s: reading the names of %s and %s", kind.table, *kind.inputs)
+        matches = find_matches(before, kind, threshold, normalize, measure)
+        log.info("%s: scoring the pairs that may reach %s", kind.table, threshold)
+        return _as_stored(matches, kind)
+
     with scratch_scope():
-        found = concurrently(
-            store.spark, [partial(find_matches, before, k, threshold) for k in kinds]
-        )
-        return store.commit(
-            before,
-            overwrite={
-                kind.table: _as_stored(matches, kind) for kind, matches in zip(kinds, found)
-            },
-            notes={kind.table: _basis(before, kind, threshold) for kind in kinds},
-        )
-
-
-def extend_matches(store: Store, kind: MatchKind) -> Snapshot:
+        jobs = [partial(_bases, before, kinds, method), *(partial(prepare, k) for k in kinds)]
+        bases, *found = concurrently(store.spark, jobs)
+        after = store.commit(before, overwrite=dict(zip(bases, found)), notes=bases)
+    log.info("stored %s in %s", " and ".join(bases), store.root)
+    return after
+
+
+def extend_matches(
+    store: Store, kind: MatchKind, normalize: Normalizer = name_key, measure: Measure = JARO_WINKLER
+) -> Snapshot:
     """Add the matches of the rows imported since the last matching, at that matching's threshold.
 
-    Earlier rows are not compared with each other again. The new rows of the match table also say
-    in ``new_side`` which of their two rows is new: ``dnb``, ``gaz`` or ``both``.
+    The normalization and measure must be that matching's too. Earlier rows are not compared with
+    each other again. The new rows of the match table also say in ``new_side`` which of their two
+    rows is new: ``dnb``, ``gaz`` or ``both``.
     """
     current = store.snapshot()
     if kind.table not in current:
         raise LookupError(f"{store.root} has no {kind.table} to extend; run a full matching")
-    basis = current.notes[kind.table]
-    if basis == _basis(current, kind, basis["threshold"]):
-        return current
-    old = current.restricted_to(basis["inputs"])
-    new = current.added_since(old)
-    if any(old.added_since(current).segments.values()):
+    earlier = current.notes[kind.table]
+    basis = _bases(current, [kind], _method(earlier["threshold"], normalize, measure))[kind.table]
+    if basis["functions"] != earlier.get("functions"):
+        raise ValueError(f"{kind.table} was made with another normalization or measure")
+    if basis["rewritten_at"] != earlier["rewritten_at"]:
         raise LookupError(f"the rows behind {kind.table} were rewritten; run a full matching")
+    if basis == earlier:
+        return current
 
     def side(table: str, own: str, other: str) -> DataFrame:
         """New rows meet the other side's old and its new rows; old rows meet only its new ones."""
-        fresh = keyed_rows(new, table).withColumn("new_side", F.explode(F.lit([own, "both"])))
-        return fresh.union(keyed_rows(old, table).withColumn("new_side", F.lit(other)))
+        is_new = F.col(f"{table}_id") > earlier["last_ids"][table]
+        meetings = F.when(is_new, F.lit([own, "both"])).otherwise(F.lit([other]))
+        return keyed_rows(current, table, normalize).withColumn("new_side", F.explode(meetings))
 
+    log.info("%s: matching the rows after %s", kind.table, earlier["last_ids"])
     with scratch_scope():
         left, right = side(kind.record_table, "dnb", "gaz"), side(kind.place_table, "gaz", "dnb")
-        matches = similarity_join(left, right, Search(basis["threshold"], within=("new_side",)))
+        matches = similarity_join(left, right, Search(basis["threshold"], measure, ("new_side",)))
         last_id = current.last_ids([kind.table])[kind.table]
-        return store.commit(
-            current,
-            append={kind.table: _as_stored(matches, kind, last_id, "new_side")},
-            notes={kind.table: _basis(current, kind, basis["threshold"])},
-        )
+        added = _as_stored(matches, kind, last_id, "new_side")
+        return store.commit(current, append={kind.table: added}, notes={kind.table: basis})
 
 
 def match_in_parts(
@@ -141,30 +159,33 @@ def match_in_parts(
     threshold: float = DEFAULT_THRESHOLD,
     n_parts: int = 16,
     max_parts: int | None = None,
+    normalize: Normalizer = name_key,
+    measure: Measure = JARO_WINKLER,
 ) -> bool:
     """Match in parts that are saved one by one, going on from where an earlier call stopped.
 
     Each part is a share of the records' distinct keys. Saved parts are reused only for the same
-    threshold, number of parts and names, and readers see the earlier matches until the last part
-    is done. ``max_parts`` limits the work of this call. Returns whether all is done.
+    threshold, normalization, measure, number of parts and keys, and readers see the earlier matches
+    until the last part is done. ``max_parts`` limits the work of this call. Returns whether all is
+    done.
     """
-    current = store.snapshot()
-    search = Search(round(threshold, THRESHOLD_DECIMALS))
-    run = {"threshold": search.threshold, "n_parts": n_parts, "names": _fingerprint(current, kind)}
+    current, method = store.snapshot(), _method(threshold, normalize, measure)
     progress_note = f"{kind.table} in parts"
     progress = current.notes.get(progress_note, {})
-    saved = list(progress["saved"]) if progress.get("run") == run else []
-
-    left, right = (keyed_rows(current, table) for table in kind.inputs)
-    for part in range(len(saved), n_parts)[:max_parts]:
-        with scratch_scope():
-            share = left.where(F.pmod(F.xxhash64("key"), n_parts) == part)
-            rows = _as_stored(similarity_join(share, right, search), kind)
-            rows = rows.withColumn("id", F.col("id") * n_parts + part)
-            saved.append(store.write_segments({kind.table: rows})[kind.table])
-        current = store.publish(current, {}, {progress_note: {"run": run, "saved": saved}})
+    with scratch_scope():
+        left, right = stored(*(keyed_rows(current, table, normalize) for table in kind.inputs))
+        run = method | {"n_parts": n_parts, "keys": _fingerprint(left, right)}
+        saved = list(progress["saved"]) if progress.get("run") == run else []
+        for part in range(len(saved), n_parts)[:max_parts]:
+            with scratch_scope():
+                share = left.where(F.pmod(F.xxhash64("key"), n_parts) == part)
+                matches = similarity_join(share, right, Search(method["threshold"], measure))
+                rows = _as_stored(matches, kind).withColumn("id", F.col("id") * n_parts + part)
+                saved.append(store.write_segments({kind.table: rows})[kind.table])
+            current = store.publish(current, {}, {progress_note: {"run": run, "saved": saved}})
+            log.info("%s: saved part %d of %d", kind.table, len(saved), n_parts)
     if len(saved) == n_parts and current.segments.get(kind.table) != saved:
-        store.publish(current, {kind.table: saved}, {kind.table: _basis(current, kind, threshold)})
+        store.publish(current, {kind.table: saved}, _bases(current, [kind], method))
     return len(saved) == n_parts
 
 
@@ -188,20 +209,20 @@ def stored_matches(tables: Tables, kind: MatchKind) -> DataFrame:
 def all_name_matches(tables: Tables, threshold: float) -> DataFrame:
     """Records and places that match on any names, with their best score and number of matches."""
     sides = [
-        partial(materialize, names.withColumn("key", name_key("name")).drop("name").distinct())
+        names.withColumn("key", name_key("name")).drop("name").distinct()
         for names in (record_names(tables), place_names(tables))
     ]
-    pairs = similarity_join(*concurrently(tables.spark, sides), Search(threshold))
+    pairs = similarity_join(*sides, Search(threshold))
     return pairs.groupBy("dnb_id", "gaz_id").agg(
         F.max("score").alias("jarow"), F.count("*").alias("n_key_pairs")
     )
 
 
 def matched_store(
-    spark: SparkSession, data_dir: str, output: str | None, *kinds: MatchKind
+    spark: SparkSession, data_dir: str, output: str | None, *kinds: MatchKind, **how
 ) -> Snapshot:
-    """A working store with the tables in ``data_dir``, matched at the default threshold."""
-    return match_store(working_store(spark, output, data_dir), kinds)
+    """A working store with the tables in ``data_dir``, after ``match_store`` with these options."""
+    return match_store(working_store(spark, output, data_dir), kinds, **how)
 
 
 def _as_stored(matches: DataFrame, kind: MatchKind, last_id: int = 0, *extra: str) -> DataFrame:
@@ -212,17 +233,34 @@ def _as_stored(matches: DataFrame, kind: MatchKind, last_id: int = 0, *extra: st
     return matches.selectExpr(*columns, *extra)
 
 
-def _basis(tables: Snapshot, kind: MatchKind, threshold: float) -> dict:
-    """What a match table was computed from."""
-    inputs = {table: tables.segments.get(table, []) for table in kind.inputs}
-    return {"threshold": round(threshold, THRESHOLD_DECIMALS), "inputs": inputs}
+def _method(threshold: float, normalize: Normalizer, measure: Measure) -> dict:
+    """How names are matched, in a form that the store's notes can keep and compare."""
+    functions = [_identity(normalize, "name"), _identity(measure.score, "left", "right")]
+    return {"threshold": round(threshold, THRESHOLD_DECIMALS), "functions": functions}
 
 
-def _fingerprint(tables: Tables, kind: MatchKind) -> list[int]:
-    hashes = union_all(
-        tables[table].selectExpr(f"xxhash64('{table}', id, {NAME_COLUMNS[table]}) AS hash")
-        for table in kind.inputs
-    )
+def _identity(function: Callable[..., Column], *arguments: str) -> str:
+    """The library's functions go by name, and a caller's by their code and expression."""
+    if getattr(function, "__module__", "").startswith("placelink.functions."):
+        return function.__qualname__
+    # Spark numbers the variables of lambda functions anew for every expression.
+    expression = re.sub(r"\b([xyz])_[0-9]+\b", r"\1", str(function(*map(F.col, arguments))))
+    return hashlib.sha256(cloudpickle.dumps(function) + expression.encode()).hexdigest()
+
+
+def _bases(tables: Snapshot, kinds: Sequence[MatchKind], method: dict) -> dict[str, dict]:
+    """For each kind's match table, what it is computed from."""
+    last_ids = tables.last_ids([table for kind in kinds for table in kind.inputs])
+    return {
+        kind.table: method
+        | {"last_ids": {table: last_ids[table] for table in kind.inputs}}
+        | {"rewritten_at": [tables.rewritten_at.get(table, 0) for table in kind.inputs]}
+        for kind in kinds
+    }
+
+
+def _fingerprint(*sides: DataFrame) -> list[int]:
+    hashes = union_all(rows.selectExpr(f"xxhash64({n}, *) AS hash") for n, rows in enumerate(sides))
     return list(hashes.agg(F.count("*"), F.bit_xor("hash")).first())
 
 
@@ -238,8 +276,8 @@ def match_preferred_names(
     threshold: float = DEFAULT_THRESHOLD,
 ) -> DataFrame:
     """Find and store every pair of a record row and a place row with similar preferred names."""
-    stored = match_store(working_store(spark, output, data_dir), [META], threshold)
-    return stored[META.table].select(*META.row_ids, "jarow")
+    matched = match_store(working_store(spark, output, data_dir), [META], threshold)
+    return matched[META.table].select(*META.row_ids, "jarow")
 
 
 def match_variant_names(
@@ -249,17 +287,17 @@ def match_variant_names(
     threshold: float = DEFAULT_THRESHOLD,
 ) -> DataFrame:
     """Find and store every similar pair of a variant name and a place's alternative name."""
-    stored = match_store(working_store(spark, output, data_dir), [NAMES], threshold)
-    return stored[NAMES.table].select(*NAMES.row_ids, "jarow")
+    matched = match_store(working_store(spark, output, data_dir), [NAMES], threshold)
+    return matched[NAMES.table].select(*NAMES.row_ids, "jarow")
 
 
 def rematch_and_replace(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Match both kinds at 0.9, then again at 0.98, and list what the match tables then hold."""
     store = working_store(spark, output, data_dir)
     match_store(store, KINDS, 0.9)
-    stored = match_store(store, KINDS, 0.98)
+    matched = match_store(store, KINDS, 0.98)
     return union_all(
-        stored[kind.table]
+        matched[kind.table]
         .select(F.lit(kind.name), *kind.row_ids, "jarow")
         .toDF("kind", "dnb_row_id", "gaz_row_id", "jarow")
         for kind in KINDS

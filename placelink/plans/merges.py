@@ -53,7 +53,9 @@ def merge_records(store: Store, dump: DataFrame, vocabulary: Vocabulary = EXAMPL
         delivered = winners.rows.select("dnb_id")
         records = own_rows(ranked, "dnb_meta", "action")
         merged = {"dnb_meta": _replacing(before, "dnb_meta", delivered, records)}
+        # An orphan that points at a newly given id goes too, or the new record would adopt it.
         parents = lookup(before["dnb_meta"], delivered, "dnb_id").selectExpr("id AS dnb_meta_id")
+        parents = parents.union(ranked.where("stored_id IS NULL").select("dnb_meta_id"))
         for table in child_tables:
             children = child_rows(ranked, table, last_ids[table])
             merged[table] = _replacing(before, table, parents, children)

@@ -1,7 +1,2 @@
-WITH cores AS MATERIALIZED (
-    SELECT table_name, id, trim(translate(regexp_extract(name_key, '^[^(<,]*'),
-        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), ' ') AS key
-    FROM normalize_names
-)
 SELECT r.id AS dnb_meta_id, p.id AS gaz_meta_id, SCORE(r.key, p.key) AS jarow
-FROM cores AS r, cores AS p WHERE r.table_name = 'dnb_meta' AND p.table_name = 'gaz_meta' AND jarow >= 0.9
+FROM core_keys AS r, core_keys AS p WHERE r.table_name = 'dnb_meta' AND p.table_name = 'gaz_meta' AND jarow >= 0.9

@@ -26,8 +26,11 @@ from placelink.schemas import PLACE_TABLES, RECORD_TABLES, SCHEMAS, UPSERT_KEYS
 from placelink.sources.tables import ParquetFolder, read_parquet, scan_last_ids
 from placelink.workspace import concurrently, new_folder, observed
 
-# A table that is updated in place is rewritten once its readers would merge more segments.
-MAX_UPSERT_SEGMENTS = 16
+# Streams add a segment per batch, and keep their tables at this many by merging the newest ones.
+MAX_SEGMENTS = 16
+
+# A table with a column of this name is kept in its order, so that readers can skip by it.
+BUCKET = "bucket"
 
 Frames = Mapping[str, DataFrame]
 
@@ -38,7 +41,10 @@ class ConcurrentChange(RuntimeError):
 
 @dataclass(frozen=True)
 class Snapshot:
-    """The tables of a store at one version. It stays readable whatever happens to the store."""
+    """The tables of a store at one version. It stays readable whatever happens to the store.
+
+    Since the version that ``rewritten_at`` names for a table, rows were only appended to it.
+    """
 
     spark: SparkSession
     root: str
@@ -46,6 +52,7 @@ class Snapshot:
     segments: Mapping[str, list[str]] = field(default_factory=dict)
     notes: Mapping[str, Any] = field(default_factory=dict)
     known_last_ids: Mapping[str, int] = field(default_factory=dict)
+    rewritten_at: Mapping[str, int] = field(default_factory=dict)
 
     def __contains__(self, table: str) -> bool:
         return table in self.segments
@@ -59,15 +66,11 @@ class Snapshot:
         """An imported table with ``source_seq``, the dump position that each row came from."""
         return self.with_fields(table, "source_seq BIGINT")
 
-    def restricted_to(self, segments: Mapping[str, list[str]]) -> Snapshot:
-        return replace(self, segments=segments, known_last_ids={})
-
     def added_since(self, earlier: Snapshot) -> Snapshot:
-        """Only the rows that were written after ``earlier``."""
+        """Only the segments that were written after ``earlier``."""
         known = {path for paths in earlier.segments.values() for path in paths}
-        return self.restricted_to(
-            {table: [p for p in paths if p not in known] for table, paths in self.segments.items()}
-        )
+        added = {t: [p for p in paths if p not in known] for t, paths in self.segments.items()}
+        return replace(self, segments=added, known_last_ids={})
 
     def last_ids(self, names: Iterable[str]) -> dict[str, int]:
         known = {name: self.known_last_ids.get(name) for name in names}
@@ -75,8 +78,11 @@ class Snapshot:
 
     def with_fields(self, table: str, *extra_fields: str) -> DataFrame:
         """A table with columns that jobs write beyond the declared ones; null if they did not."""
-        paths = [p if ":" in p else f"{self.root}/{p}" for p in self.segments.get(table, [])]
-        return read_parquet(self.spark, paths, ", ".join([SCHEMAS[table], *extra_fields]))
+        schema = ", ".join([SCHEMAS[table], *extra_fields])
+        return read_parquet(self.spark, self.paths_of(table), schema)
+
+    def paths_of(self, table: str) -> list[str]:
+        return [p if _is_adopted(p) else f"{self.root}/{p}" for p in self.segments.get(table, [])]
 
 
 class Store:
@@ -117,12 +123,7 @@ class Store:
         """
         append, overwrite = dict(append or {}), dict(overwrite or {})
         for table, rows in (upsert or {}).items():
-            rows = rows.withColumn("version", F.lit(base.version + 1).cast("bigint"))
-            if len(base.segments.get(table, [])) < MAX_UPSERT_SEGMENTS:
-                append[table] = rows
-            else:
-                merged = rows.unionByName(base[table].withColumn("version", F.lit(base.version)))
-                overwrite[table] = _newest(table, merged)
+            append[table] = rows.withColumn("version", F.lit(base.version + 1).cast("bigint"))
         written = append | overwrite
         watched = {table: Observation() for table, rows in written.items() if "id" in rows.columns}
         for table, observation in watched.items():
@@ -132,7 +133,32 @@ class Store:
             for table, path in self.write_segments(written).items()
         }
         last_ids = {table: observed(watch).get("id") for table, watch in watched.items()}
-        return self.publish(base, dict.fromkeys(drop) | segments, notes, last_ids)
+        dropped = dict.fromkeys(drop)
+        return self.publish(base, dropped | segments, notes, last_ids, [*dropped, *overwrite])
+
+    def merge_segments(self, base: Snapshot, tables: Iterable[str]) -> Snapshot:
+        """Bring these tables back to ``MAX_SEGMENTS`` without changing their content.
+
+        The newest segments are merged, and older ones only while they are at most twice as large as
+        those together. So a row is rewritten only about once for each doubling of its table.
+        """
+        kept, merged = {}, {}
+        for table in (t for t in tables if len(base.segments.get(t, [])) > MAX_SEGMENTS):
+            segments, paths = base.segments[table], base.paths_of(table)
+            sizes = [Location(self.spark, path).size() for path in paths]
+            first, adopted = MAX_SEGMENTS - 1, sum(map(_is_adopted, segments))
+            while first > adopted and sizes[first - 1] <= 2 * sum(sizes[first:]):
+                first -= 1
+            rows = self.spark.read.parquet(*paths[first:], mergeSchema=True)
+            rows = _newest(table, rows) if table in UPSERT_KEYS else rows
+            kept[table] = segments[:first]
+            is_bucketed = BUCKET in rows.columns
+            merged[table] = rows.orderBy(BUCKET) if is_bucketed else rows.hint("rebalance")
+        if not merged:
+            return base
+        written = self.write_segments(merged)
+        segments = {table: [*kept[table], path] for table, path in written.items()}
+        return self.publish(base, segments, {}, base.known_last_ids)
 
     def write_segments(self, tables: Frames) -> dict[str, str]:
         """Write each DataFrame as a segment of its table, which readers do not see yet."""
@@ -149,6 +175,7 @@ class Store:
         segments: Mapping[str, list[str] | None],
         notes: Mapping[str, Any] | None = None,
         last_ids: Mapping[str, int | None] | None = None,
+        rewritten: Iterable[str] = (),
     ) -> Snapshot:
         """Write the manifest after ``base``'s with some entries changed; ``None`` removes one."""
         manifest = {
@@ -157,6 +184,7 @@ class Store:
             "known_last_ids": _updated(
                 base.known_last_ids, dict.fromkeys(segments) | (last_ids or {})
             ),
+            "rewritten_at": {**base.rewritten_at, **dict.fromkeys(rewritten, base.version + 1)},
         }
         try:
             self._manifest(base.version + 1).publish_text(json.dumps(manifest, indent=1))
@@ -188,6 +216,18 @@ def working_store(spark: SparkSession, output: str | None, data_dir: str | None
     return store
 
 
+def emptied_store(spark: SparkSession, output: str | None) -> Store:
+    """A ``working_store`` without tables or notes. Its earlier versions, if any, stay readable."""
+    store = working_store(spark, output)
+    if version := store.snapshot().version:
+        store.publish(Snapshot(spark, store.root, version), {})
+    return store
+
+
+def _is_adopted(segment: str) -> bool:
+    return ":" in segment
+
+
 def _newest(table: str, rows: DataFrame) -> DataFrame:
     return first_per_group(rows, UPSERT_KEYS[table], [F.desc("version")])
 

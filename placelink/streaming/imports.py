@@ -6,12 +6,15 @@ uses a watermark: a row counts however late it is, and state grows with the entr
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from placelink.operators.skew import lookup
 from placelink.plans.deliveries import outcomes
-from placelink.plans.entries import union_all
+from placelink.plans.entries import union_all, with_counts
 from placelink.plans.imports import ImportOptions, import_dumps, with_child_counts
 from placelink.schemas import RECORD_VALUES, columns_of
 from placelink.sources.dumps import (
@@ -22,9 +25,10 @@ from placelink.sources.dumps import (
     accepted,
     parse_records,
 )
-from placelink.sources.store import Store
+from placelink.sources.store import Snapshot, Store, working_store
+from placelink.sources.tables import ParquetFolder
 from placelink.sources.vocabulary import EXAMPLE, Vocabulary
-from placelink.streaming.feeds import replay_into_store
+from placelink.streaming.feeds import replay, replay_into_store
 from placelink.streaming.sinks import into_store, keep_up_to_date
 
 _MICROSECONDS_PER_DAY = 86_400_000_000
@@ -36,10 +40,13 @@ def import_feed(
     source: Source = GAZETTEER,
     options: ImportOptions = ImportOptions(quarantine=True),
 ) -> DataStreamWriter:
-    """Append a dump's arriving elements to its tables; by default, quarantine the rejected ones."""
+    """Append a dump's arriving elements to its tables; by default, quarantine the rejected ones.
+
+    Running counts of all outcomes are logged and kept in the store; see ``import_totals``.
+    """
 
-    def append(batch: DataFrame, notes: dict) -> None:
-        import_dumps(store, {source: batch}, options, notes)
+    def append(batch: DataFrame, notes: dict) -> Snapshot:
+        return import_dumps(store, {source: batch}, options, notes).store
 
     return into_store(elements, store, source.dump_table, append)
 
@@ -83,6 +90,26 @@ def stream_import_places(
     )
 
 
+def stream_import_records(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Stream ``dnb_dump`` into the store, and list every record row with its number of children.
+
+    Variant names and old numbers go to their record's first row, whose id is ``first_id``.
+    """
+    store = working_store(spark, output, data_dir)
+    options = ImportOptions(old_numbers=True, quarantine=True)
+    job = partial(import_feed, store, source=AUTHORITY, options=options)
+    replay(ParquetFolder(spark, data_dir), ["dnb_dump"], f"{store.root}/feeds", job, in_order=True)
+
+    final = store.snapshot()
+    firsts = final["dnb_meta"].groupBy("dnb_id").agg(F.min("id").alias("first_id"))
+    rows = lookup(final["dnb_meta"], firsts, "dnb_id").withColumn("dnb_meta_id", F.col("id"))
+    children = {"n_variants": final["dnb_name"], "n_old_numbers": final["dnb_old_auth"]}
+    counted = with_counts(rows, "dnb_meta_id", children)
+    return counted.select(*columns_of("dnb_meta"), "first_id", *children)
+
+
 def stream_latest_records(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from placelink import definitions
-from placelink.operators import assignment, components, numbering, similarity_join, skew
+from placelink.operators import assignment, components, key_index, numbering, similarity_join, skew
 from placelink.plans import listings
 from placelink.sources import store
 
@@ -62,7 +62,8 @@ def shrink_limits(patch: pytest.MonkeyPatch) -> None:
     patch.setattr(components, "MAX_EDGES_PER_TASK", 20)
     patch.setattr(assignment, "MAX_COMPONENT_ROWS", 12)
     patch.setattr(listings, "MAX_TOP_ROWS", 10)
-    patch.setattr(store, "MAX_UPSERT_SEGMENTS", 2)
+    patch.setattr(store, "MAX_SEGMENTS", 2)
+    patch.setattr(key_index, "MAX_PROBE_BYTES", 0)
 
 
 def _plain(value):

@@ -2,7 +2,7 @@ import json
 
 import pytest
 
-from placelink.plans import maintenance, merges
+from placelink.plans import imports, maintenance, merges, reports, reviews
 from placelink.plans.imports import (
     ImportOptions,
     both_dumps,
@@ -125,3 +125,37 @@ def test_compacting_twice_removes_nothing_more(store):
     assert content(store.snapshot(), survivors) == content(once, survivors)
     assert all(set(rows(table, "n_copies")) == {(1,)} for table in survivors.values())
     assert bag(once["dnb_meta"]) < bag(before["dnb_meta"])
+
+
+def test_a_new_record_adopts_no_orphan(spark, tmp_path):
+    folder = made_up.write_tables(
+        tmp_path / "tables",
+        dnb_meta=[(1, "1-1", "Old")],
+        dnb_name=[(1, 2, "Orphan")],
+        dnb_dump=[(1, 1, None, json.dumps(made_up.node("2-2", "New", ["Own"])))],
+    )
+    for _ in range(2):
+        merged = merges.upsert_authority_records(spark, folder, str(tmp_path / "store"))
+        assert sorted(rows(merged, "id", "n_variants")) == [(1, 0), (2, 1)]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [imports.import_both_dumps, reports.dumps_to_meta_report, reports.dumps_to_names_report],
+)
+def test_a_new_store_owes_nothing_to_what_its_folder_held(spark, store, hostile_dir, query):
+    earlier = store.snapshot()
+    assert bag(query(spark, hostile_dir, store.root)) == bag(defined(query.__name__, hostile_dir))
+    assert store.snapshot(earlier.version) == earlier
+
+
+def test_verdicts_change_only_the_citations_and_only_once(spark, store, hostile_dir):
+    before, columns = store.snapshot(), columns_of("gaz_ident_gnd")
+    first = reviews.apply_review_verdicts(spark, hostile_dir, store.root)
+    second = reviews.apply_review_verdicts(spark, hostile_dir, store.root)
+    assert set(rows(first, "action")) >= {("kept",), ("added",)}
+    assert set(rows(second, "action")) == {("kept",)}
+    remaining = bag(first.where("action != 'removed'"), *columns)
+    assert bag(store.snapshot()["gaz_ident_gnd"]) == bag(second, *columns) == remaining
+    changed = store.snapshot().added_since(before).segments
+    assert [table for table, added in changed.items() if added] == ["gaz_ident_gnd"]

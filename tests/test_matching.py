@@ -1,5 +1,10 @@
+import logging
+
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from placelink.functions.measures import Measure, levenshtein_similarity
 from placelink.plans import matching, reports
 from placelink.plans.imports import both_dumps, import_dumps
 from placelink.plans.matching import META, NAMES
@@ -7,7 +12,7 @@ from placelink.plans.merges import merge_places
 from placelink.sources.store import working_store
 from placelink.sources.tables import ParquetFolder
 from tests.brute_force import edit_distance
-from tests.helpers import bag, defined, final_plan, rows
+from tests.helpers import bag, defined, final_plan, read_csv, rows
 
 
 @pytest.fixture
@@ -111,3 +116,38 @@ def test_stored_matches_can_be_given_their_edit_distances(spark, hostile_dir):
     for a, b, leven, dleven, hamm, edit in found:
         assert (leven, dleven) == (edit_distance(a, b), edit_distance(a, b, "any"))
         assert (hamm is None, edit == 0) == (len(a) != len(b), a == b)
+
+
+def test_a_bare_score_can_be_stored_and_exported(spark, hostile_dir, tmp_path, caplog):
+    bare = Measure(lambda left, right: levenshtein_similarity(left, right))
+    with caplog.at_level(logging.INFO, "placelink"):
+        report = reports.custom_match_to_reports(spark, hostile_dir, str(tmp_path), measure=bare)
+    assert bag(report) == bag(defined("custom_match_to_reports", hostile_dir))
+    for kind, n_rows in bag(report, "kind").items():
+        assert len(read_csv(tmp_path / "reports" / kind[0])[1]) == n_rows
+    assert "fuzzy_name: scoring" in caplog.text
+
+
+def test_work_of_another_measure_is_neither_resumed_nor_extended(store):
+    def alike_in_first(length: int) -> Measure:
+        return Measure(lambda a, b: (a.substr(1, length) == b.substr(1, length)).cast("double"))
+
+    def one_more_part(measure: Measure) -> bool:
+        return matching.match_in_parts(store, META, n_parts=2, max_parts=1, measure=measure)
+
+    assert [one_more_part(alike_in_first(length)) for length in (1, 3, 3)] == [False, False, True]
+    assert matching.extend_matches(store, META, measure=alike_in_first(3)) == store.snapshot()
+    with pytest.raises(ValueError, match="another"):
+        matching.extend_matches(store, META)
+
+
+def test_each_name_is_normalized_once(spark, deliveries):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.arrow_udf("string")
+    def counting(names: pa.Array) -> pa.Array:
+        seen.add(len(names))
+        return names
+
+    assert matching.find_matches(deliveries, META, normalize=counting).count() > 0
+    assert seen.value == sum(deliveries[table].count() for table in META.inputs)

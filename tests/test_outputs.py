@@ -6,7 +6,7 @@ import pytest
 
 from placelink.plans import deliveries, links, listings, reports
 from placelink.sources.store import Store
-from tests.helpers import bag, read_csv, rows
+from tests.helpers import bag, defined, read_csv, rows
 
 META_HEADER = "#DNB ID|DNB Pref Name|Gaz GND ID|Gaz Pref Name|Threshold"
 NAMES_HEADER = "#DNB ID|DNB Pref Name|DNB Name|Gaz GND ID|Gaz Pref Title|Gaz Title|Threshold"
@@ -71,3 +71,23 @@ def test_listing_limits(spark, hostile_dir, query, total):
     assert [row[0] for row in everything] == list(range(1, total + 1))
     assert sorted(rows(query(spark, hostile_dir, limit=7))) == everything[:7]
     assert not rows(query(spark, hostile_dir, limit=0))
+
+
+def test_close_matches_are_searched_at_their_own_threshold(spark, hostile_dir, tmp_path):
+    reports.export_close_matches(spark, hostile_dir, str(tmp_path))
+    assert min(rows(Store(spark, tmp_path).snapshot()["fuzzy_meta"], "jarow")) >= (0.98,)
+
+
+def test_pages_are_whole_documents_that_replace_earlier_ones(spark, hostile_dir, tmp_path):
+    folder = tmp_path / "web pages"
+    listings.export_html_pages(spark, hostile_dir, str(folder), rows_per_page=10)
+    shown = sorted(rows(listings.export_html_pages(spark, hostile_dir, str(folder), 40)))
+    expected = rows(defined("export_html_pages", hostile_dir))
+    assert shown == sorted((source, n, (n - 1) // 40 + 1, html) for source, n, _, html in expected)
+    assert len(list(folder.glob("*.html"))) == 6 and (folder / "style.css").exists()
+
+    page = (folder / "gaz-00003.html").read_bytes().decode()
+    assert page.startswith("<!DOCTYPE html>") and page.endswith("</html>\n")
+    assert "".join(html for source, _, n, html in shown if (source, n) == ("gaz", 3)) in page
+    parts = ["<title>Gazetteer", "<th>Gaz ID", '"style.css"', "<time>2", '"gaz-00002.html"']
+    assert all(part in page for part in parts) and "gaz-00004" not in page

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from placelink import workspace
 from placelink.schemas import SCHEMAS, columns_of
+from placelink.sources import store as store_module
 from placelink.sources.store import ConcurrentChange, Store
 from placelink.sources.tables import ParquetFolder, run_sql
 from tests.helpers import rows
@@ -36,6 +37,22 @@ def test_every_version_stays_readable(spark, tmp_path):
     assert versions[-1].notes == {"job": 1}
 
 
+def test_small_segments_are_merged_and_large_ones_left_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_SEGMENTS", 3)
+    store = Store(spark, tmp_path)
+    large = spark.range(-20_000, 0).selectExpr("id", "id AS gaz_id", "md5(string(id)) AS gnd_id")
+    current = first = store.commit(store.snapshot(), append={"gaz_ident_gnd": large})
+    for n in range(6):
+        added = citations(spark, n).withColumn("source_seq", F.col("id"))
+        current = store.commit(current, append={"gaz_ident_gnd": added})
+        current = store.merge_segments(current, ["gaz_ident_gnd"])
+        assert len(current.segments["gaz_ident_gnd"]) <= 3
+    assert current.segments["gaz_ident_gnd"][0] == first.segments["gaz_ident_gnd"][0]
+    later = current.added_since(first).with_source("gaz_ident_gnd")
+    assert sorted(rows(later, "id", "source_seq")) == [(n, n) for n in range(6)]
+    assert current == store.snapshot() and not current.rewritten_at
+
+
 def test_a_failed_commit_changes_no_table(spark, tmp_path):
     store = Store(spark, tmp_path)
     before = store.commit(store.snapshot(), append={"gaz_ident_gnd": citations(spark, 1)})
@@ -78,6 +95,15 @@ def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark)
     assert not any(file.exists() for file in files_of(inner))
 
 
+def test_a_scope_hands_out_its_result_which_lasts_until_it_is_released(spark):
+    with workspace.scratch_scope() as keep:
+        result = keep(workspace.materialize(spark.range(3)))
+    files = [Path(urlparse(file).path) for file in result.inputFiles()]
+    assert result.count() == 3
+    workspace.release(result, spark.range(1))
+    assert files and not any(file.exists() for file in files)
+
+
 def test_lost_observations_are_made_up_for_by_reading(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(workspace, "OBSERVATION_SECONDS", 0.01)
     monkeypatch.setattr(Observation, "get", property(lambda _: Event().wait()))
