@@ -3,29 +3,34 @@
 Candidates rank by score descending, then left member, then right member. One is chosen exactly if
 no chosen candidate of better rank shares a member with it.
 
-Connected components do not affect each other, so each that fits a task is settled there. Larger
-ones are worn down by passes that choose everything whose turn is certain, until they fall apart.
+Passes over all tasks choose the pairs whose turn is certain, which leaves few edges. Connected
+components do not affect each other, so each remaining one that fits a task is settled there. Larger
+ones are worn down further until they fall apart: by whole blocks of ties, and by as many of the
+best-ranked edges as fit a task, so that even one long chain of ties needs few passes.
 """
 
 from __future__ import annotations
 
 import math
-from functools import partial, reduce
+from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placelink.operators.assignment_tasks import CHOSEN, settle_components
 from placelink.operators.components import connected_components
 from placelink.operators.homonyms import GroupedMatches
-from placelink.operators.numbering import number_rows
+from placelink.operators.numbering import number_rows, running_totals
 from placelink.operators.skew import first_per_group, flag, lookup
-from placelink.workspace import concurrently, materialize, materialize_with
+from placelink.workspace import materialize, materialize_with, release, scratch_scope, stored
 
 # Edges plus members of the largest component that one task settles by itself.
 MAX_COMPONENT_ROWS = 500_000
 
-# Passes that choose one pair per seed are cheap, and go on while they leave at most this share.
+# Passes that choose one pair per seed are cheap. After the first few, they go on while there are
+# many edges and they leave at most this share of them.
+FIRST_PASSES = 2
 _WORTHWHILE_SHRINK = 0.85
 
 _SIDES = ("left", "right")
@@ -34,32 +39,58 @@ _OTHER = {"left": "right", "right": "left"}
 
 def greedy_assignment(matches: GroupedMatches) -> DataFrame:
     """The chosen candidates: ``left_member``, ``right_member`` and ``score``."""
-    chosen, n_edges = [], matches.edges.count()
-    while True:
-        n_before = math.inf
-        while MAX_COMPONENT_ROWS / 2 < n_edges < _WORTHWHILE_SHRINK * n_before:
-            n_before = n_edges
-            firsts = _seeds(_best_edges(matches)).select("left_first", "right_first", "score")
-            chosen.append(materialize(firsts.toDF(*CHOSEN)))
-            matches, n_edges = _without(matches, chosen[-1])
-
-        rows, seen = materialize_with(_by_component(matches), large=F.expr("count_if(NOT fits)"))
-        chosen.append(settle_components(rows.where("fits")))
-        if not seen["large"]:
-            return reduce(DataFrame.union, chosen)
-
-        large = rows.where("NOT fits")
-        members = [large.select(f"{s}_group", f"{s}_member").dropna() for s in _SIDES]
-        matches, _ = _among(*members, large.where("score IS NOT NULL"))
-        chosen.append(materialize(_certain_choices(matches)))
-        matches, n_edges = _without(matches, chosen[-1])
-
-
-def _without(matches: GroupedMatches, chosen: DataFrame) -> tuple[GroupedMatches, int]:
-    """The matches that are left once the chosen members are gone, and the number of their edges."""
-    free = [matches.members(side).join(chosen, f"{side}_member", "left_anti") for side in _SIDES]
-    free = concurrently(chosen.sparkSession, [partial(materialize, rows) for rows in free])
-    return _among(*free, matches.edges)
+    with scratch_scope() as keep:
+        progress = _Progress(matches)
+        for _ in range(FIRST_PASSES):
+            progress.take(_first_pairs)
+        while True:
+            while progress.is_shrinking():
+                progress.take(_first_pairs)
+            progress.settle_small_components()
+            if not progress.n_edges:
+                return keep(reduce(DataFrame.union, progress.chosen))
+            # Components are dear to find, and worth another look only once much has changed.
+            halved = progress.n_edges / 2
+            while progress.n_edges > halved:
+                progress.take(_certain_choices)
+                progress.take(_leading_choices)
+
+
+class _Progress:
+    """The pairs chosen so far, and the matches among the members that are still free."""
+
+    def __init__(self, matches: GroupedMatches):
+        self.chosen: list[DataFrame] = []
+        self.n_edges = self._n_before = math.inf
+        self._given = self._matches = matches
+
+    def is_shrinking(self) -> bool:
+        """Whether many edges are left, but far fewer than before the last pass."""
+        return MAX_COMPONENT_ROWS / 2 < self.n_edges < _WORTHWHILE_SHRINK * self._n_before
+
+    def take(self, choose: Callable[[GroupedMatches], DataFrame]) -> None:
+        if self.n_edges:
+            with scratch_scope() as keep:
+                self.chosen.append(keep(choose(self._matches)))
+            members, taken = self._matches.members, self.chosen[-1]
+            self._go_on_with(*(members(s).join(taken, f"{s}_member", "left_anti") for s in _SIDES))
+
+    def settle_small_components(self) -> None:
+        if self.n_edges:
+            labelled = _by_component(self._matches)
+            rows, seen = materialize_with(labelled, large=F.expr("count_if(NOT fits)"))
+            self.chosen.append(settle_components(rows.where("fits")))
+            self.n_edges = 0
+            if seen["large"]:
+                large = rows.where("NOT fits")
+                members = (large.select(f"{s}_group", f"{s}_member").dropna() for s in _SIDES)
+                self._go_on_with(*members)
+
+    def _go_on_with(self, left: DataFrame, right: DataFrame) -> None:
+        earlier, self._n_before = self._matches, self.n_edges
+        self._matches, self.n_edges = _among(*stored(left, right), earlier.edges)
+        if earlier is not self._given:
+            release(earlier.left, earlier.right, earlier.edges)
 
 
 def _among(left: DataFrame, right: DataFrame, edges: DataFrame) -> tuple[GroupedMatches, int]:
@@ -85,6 +116,40 @@ def _seeds(best: dict[str, DataFrame]) -> DataFrame:
     return best["left"].join(best["right"], ["left_group", "right_group"], "left_semi")
 
 
+def _first_pairs(matches: GroupedMatches) -> DataFrame:
+    return _seeds(_best_edges(matches)).select("left_first", "right_first", "score").toDF(*CHOSEN)
+
+
+def _leading_choices(matches: GroupedMatches) -> DataFrame:
+    """Settle in one task as many of the best-ranked edges as fit it, with their members.
+
+    An edge ranks as its best candidate does. So whatever is chosen ahead of the first edge that was
+    left out has had all its rivals in that task.
+    """
+
+    def rank(ends: str) -> Column:
+        members = (F.col(f"{side}_{ends}").alias(side) for side in _SIDES)
+        return F.struct((-F.col("score")).alias("score"), *members)
+
+    numbered = number_rows(matches.edges, [rank("first")])
+    leading = materialize(numbered.where(F.col("position") <= MAX_COMPONENT_ROWS))
+    weight = F.expr("1 + left_size + right_size")
+    weighed = running_totals(leading, "position", {"before": weight}, MAX_COMPONENT_ROWS)
+    edges, seen = materialize_with(
+        weighed.withColumn("fits", F.col("before") + weight <= MAX_COMPONENT_ROWS),
+        left_out=F.expr("count_if(NOT fits)"),
+    )
+    rows = fitting = edges.where("fits").select("left_group", "right_group", "score")
+    for side in _SIDES:
+        members = lookup(matches.members(side), fitting, f"{side}_group", "left_semi")
+        rows = rows.unionByName(members, allowMissingColumns=True)
+    chosen = settle_components(rows.withColumn("component", F.lit("leading")))
+    if not seen["left_out"]:
+        return chosen
+    first_left_out = edges.where("NOT fits").select(F.min(rank("first")))
+    return chosen.where(rank("member") < first_left_out.scalar())
+
+
 def _by_component(matches: GroupedMatches) -> DataFrame:
     """Edges and members in one table, with their ``component`` and whether it ``fits`` a task."""
     edges = matches.edges.select("left_group", "right_group", "score")

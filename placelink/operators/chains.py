@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placelink.operators.skew import lookup
-from placelink.workspace import materialize_with
+from placelink.workspace import materialize_with, release
 
 _JUMPS_PER_PASS = 3
 
@@ -33,7 +33,9 @@ def chain_ends(pointers: DataFrame) -> DataFrame:
                 "hops + coalesce(next_hops, 0) AS hops",
                 "coalesce(next_ends, true) AS ends",
             )
-        state, seen = materialize_with(
+        advanced, seen = materialize_with(
             state.where("ends").union(moved), open=F.expr("count_if(NOT ends)")
         )
+        release(state)
+        state = advanced
     return state

@@ -37,7 +37,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for merge in reversed(merges):
         later = labels.withColumnRenamed("node", "into")
         labelled = lookup(merge, later, "into", "left")
-        resolved = materialize(labelled.selectExpr("node", "coalesce(component, into) AS component"))
+        label = "coalesce(component, into) AS component"
+        resolved = materialize(labelled.selectExpr("node", label))
         release(edges, merge, labels)
         labels = resolved
     return labels

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from placelink.operators import assignment, components, numbering, skew
 from placelink.operators.chains import chain_ends
-from placelink.operators.homonyms import grouped_matches
+from placelink.operators.homonyms import GroupedMatches, grouped_matches
 from placelink.plans.candidates import assign_one_to_one
-from placelink.plans.links import identifier_links
+from placelink.plans.links import identifier_links, link_by_name_sql
 from placelink.sources.tables import ParquetFolder
 from tests import brute_force, made_up
 from tests.helpers import bag, defined, final_plan, rows
@@ -181,8 +181,44 @@ def test_homonyms_and_stars_are_settled_in_one_pass(spark, small_limits, monkeyp
     assert len(passes) == 1
 
 
+def test_a_long_chain_of_ties_needs_few_passes(spark, monkeypatch):
+    monkeypatch.setattr(assignment, "MAX_COMPONENT_ROWS", 1000)
+    chain = [(n // 2 + n % 2, n // 2, 0.9) for n in range(600)]
+    edges = spark.createDataFrame(chain, "left_first LONG, right_first LONG, score DOUBLE")
+    for side in ("left", "right"):
+        edges = edges.selectExpr("*", f"string({side}_first) {side}_group", f"1L {side}_size")
+    members = (
+        edges.selectExpr(f"{side}_group", f"{side}_first AS {side}_member").distinct()
+        for side in ("left", "right")
+    )
+    passes, among = [], assignment._among
+    monkeypatch.setattr(assignment, "_among", lambda *state: passes.append(1) or among(*state))
+    chosen = assignment.greedy_assignment(GroupedMatches(*members, edges))
+    assert bag(chosen) == Counter(brute_force.greedy_assignment(chain))
+    assert len(passes) <= 6
+
+
+def test_a_hot_name_in_the_default_sql_is_spread_over_all_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    names = [(n, f"name {n}" if n % 50 else "") for n in range(100_000)]
+    folder = made_up.write_tables(
+        tmp_path,
+        dnb_meta=[(n, str(n), name) for n, name in names],
+        gaz_meta=[(n, n, name) for n, name in names],
+    )
+    links = link_by_name_sql(session, folder).select(F.spark_partition_id().alias("task"))
+    sizes = [size for _, size in rows(links.groupBy("task").count())]
+    assert sum(sizes) == 2000**2 + 98_000
+    assert len(sizes) == 4 and max(sizes) < 0.4 * sum(sizes)
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "hostile_dir"])
-def test_one_to_one_concordance(spark, request, folder):
+def test_one_to_one_concordance(spark, request, monkeypatch, folder):
+    passes, one_pass = [], assignment._first_pairs
+    monkeypatch.setattr(assignment, "_first_pairs", lambda m: passes.append(m) or one_pass(m))
     data_dir = request.getfixturevalue(folder)
     expected = brute_force.greedy_assignment(rows(defined("name_candidates", data_dir)))
     assert bag(assign_one_to_one(spark, data_dir)) == Counter(expected)
+    assert len(passes) == assignment.FIRST_PASSES
