@@ -1,136 +1,156 @@
 """Learn from the names of linked records and places which letter sequences stand for each other.
 
 The names are taken as keys, so whatever is learnt is something that transliteration still misses.
-An entry may have very many names and very many links. So the names of all entries that citations
-connect are pooled once, and within a pool they are joined on shared text instead of paired up.
+Two names are evidence if their entries are linked directly and the names share a *frame*: all but
+one run of letters, or, across scripts, the pattern in which their letters repeat. Names are joined
+on their frames, so the names of a link are never all paired up.
 """
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placelink.functions.transliteration import core_key
-from placelink.operators.components import connected_components
-from placelink.operators.skew import lookup, task_count
+from placelink.operators.skew import lookup, shared_values, task_count
 from placelink.plans import entries
 from placelink.sources.tables import ParquetFolder, Tables
-from placelink.workspace import concurrently, materialize
+from placelink.workspace import materialize, scratch_scope, stored
+
+MAX_LETTERS = 4
+MIN_SUPPORT = 2
+
+# A frame is worth a bit for each letter that it keeps or, across scripts, repeats. Equal lengths
+# in two scripts are worth this many.
+_BITS_OF_LENGTH = 4
 
-MAX_LETTERS = 3
-MIN_CONTEXT = 4
-MIN_PLACES = 2
+# Two names in different scripts count only if other names agree this far with their letters.
+_MIN_AGREEMENT = 1 / 3
 
+_LINK = ["dnb_id", "gaz_id"]
+_PAIR = [*_LINK, "record_example", "place_example"]
 
-def spelling_rules(tables: Tables, min_places: int = MIN_PLACES) -> DataFrame:
-    """Rules that ``letters`` may be written as ``stands_for``, each seen at ``min_places`` or more.
 
-    ``kind`` is ``spelling`` for names that differ in one spot (``ph`` and ``f``), and ``script``
-    for a letter without transliteration and its Latin counterpart. ``share`` is the rule's part of
-    all the evidence on its ``letters``; the examples are two names that show it.
+def spelling_rules(
+    tables: Tables, min_support: int = MIN_SUPPORT, max_letters: int = MAX_LETTERS
+) -> DataFrame:
+    """Rules that ``letters`` may be written as ``stands_for``.
+
+    ``kind`` is ``spelling`` for names that differ in one run of up to ``max_letters`` (``ph`` and
+    ``f``), and ``script`` for a letter without transliteration and its Latin counterpart. A rule
+    must be seen at ``min_support`` places and as many records. ``share`` is its part of all the
+    evidence on its ``letters``; the examples are two names that show it. Names of any length count,
+    but the more pairs of names a link has, the more a frame must say to be no coincidence.
     """
-    record, place = F.expr("'dnb:' || dnb_id"), F.expr("'gaz:' || gaz_id")
-    pools = connected_components(entries.known_links(tables).select(record, place).toDF("a", "b"))
-    named = [
-        lookup(names.select(node.alias("node"), "name", *keep), pools, "node").drop("node")
-        for names, node, keep in (
-            (entries.record_names(tables), record, []),
-            (entries.place_names(tables), place, ["gaz_id"]),
+    with scratch_scope() as keep:
+        pairs = materialize(_names_in_one_frame(tables, max_letters))
+        evidence = _narrowest_differences(pairs).unionByName(_facing_letters(pairs))
+        rules = evidence.groupBy("kind", "letters", "stands_for").agg(
+            F.count_distinct("gaz_id").alias("n_places"),
+            F.count_distinct("dnb_id").alias("n_records"),
+            F.min(F.struct("record_example", "place_example")).alias("examples"),
+        )
+        rules = materialize(rules)
+        totals = rules.groupBy("kind", "letters").agg(F.sum("n_places").alias("total"))
+        supported = rules.where(F.least("n_places", "n_records") >= min_support)
+        shares = lookup(supported, totals, ["kind", "letters"]).selectExpr(
+            "kind", "letters", "stands_for", "n_places", "n_places / total AS share", "examples.*"
         )
-    ]
-    keyed = [names.withColumn("key", core_key("name")).drop("name").distinct() for names in named]
-    records, places = concurrently(tables.spark, [partial(materialize, keys) for keys in keyed])
-
-    evidence = _one_spot_differences(records, places).unionByName(_facing_letters(records, places))
-    rules = evidence.groupBy("kind", "letters", "stands_for").agg(
-        F.count_distinct("gaz_id").alias("n_places"),
-        F.min(F.struct("record_example", "place_example")).alias("examples"),
+        return keep(shares)
+
+
+def _names_in_one_frame(tables: Tables, max_letters: int) -> DataFrame:
+    """The names of linked entries that share a frame, with what fills it on either side."""
+    links = materialize(entries.known_links(tables))
+    linked = (
+        lookup(names, links.select(end).distinct(), end, "left_semi")
+        .select(end, core_key("name").alias("key"))
+        .where("key != ''")
+        .distinct()
+        for end, names in zip(_LINK, (entries.record_names(tables), entries.place_names(tables)))
     )
-    totals = rules.groupBy("kind", "letters").agg(F.sum("n_places").alias("total"))
-    supported = rules.where(F.col("n_places") >= min_places)
-    return lookup(supported, totals, ["kind", "letters"]).selectExpr(
-        "kind", "letters", "stands_for", "n_places", "n_places / total AS share", "examples.*"
+    names = stored(*linked)
+    frames = stored(*(_frames(keys, max_letters) for keys in names))
+    pairs = shared_values(
+        links, *(rows.select(end, "frame", "bits").distinct() for end, rows in zip(_LINK, frames))
     )
-
-
-def _one_spot_differences(records: DataFrame, places: DataFrame) -> DataFrame:
-    """Cut every short run of letters out of every name, and join the names on what is left."""
-
-    def gaps(names: DataFrame, side: str) -> DataFrame:
-        return (
-            names.where(F.length("key") > MIN_CONTEXT)
-            .repartition(task_count(names.sparkSession), "key")
-            .selectExpr(
-                "*",
-                f"explode(sequence(1, least({MAX_LETTERS}, length(key) - {MIN_CONTEXT}))) AS size",
-            )
-            .selectExpr("*", "explode(sequence(1, length(key) - size + 1)) AS start")
-            .selectExpr(
-                *names.drop("key").columns,
-                "xxhash64(left(key, start - 1), start, substr(key, start + size)) AS context",
-                f"substr(key, start, size) AS {side}",
-                f"substr(key, start + size, 1) AS after_{side}",
-                f"key AS {side}_example",
-            )
-            .where(F.col(side).rlike(r"\A\p{L}+\z"))
+    for end, keys in zip(_LINK, names):
+        pairs = lookup(pairs, keys.groupBy(end).agg(F.log2(F.count("*")).alias(f"{end}_bits")), end)
+    pairs = pairs.where("bits >= dnb_id_bits + gaz_id_bits").select(*_LINK, "frame")
+    for end, rows, side in zip(_LINK, frames, ("record", "place")):
+        own = [f"filling AS {side}", f"after AS after_{side}", f"key AS {side}_example"]
+        fillings = rows.selectExpr(end, "frame", "kind", *own)
+        pairs = lookup(pairs.drop("kind"), fillings, [end, "frame"])
+    return pairs
+
+
+def _frames(names: DataFrame, max_letters: int) -> DataFrame:
+    """Each name in each of its frames, with the ``filling`` and the letter ``after`` that."""
+    names = names.repartition(task_count(names.sparkSession), *names.columns)
+    gaps = (
+        names.selectExpr("*", f"explode(sequence(1, {max_letters})) AS size")
+        .where("size < length(key)")
+        .selectExpr("*", "explode(sequence(1, length(key) - size + 1)) AS start")
+        .selectExpr(
+            *names.columns,
+            "'spelling' AS kind",
+            "xxhash64(left(key, start - 1), start, substr(key, start + size)) AS frame",
+            "length(key) - size AS bits",
+            "substr(key, start, size) AS filling",
+            "substr(key, start + size, 1) AS after",
+        )
+        .where(F.col("filling").rlike(r"\A\p{L}+\z"))
+    )
+    # A letter stands for the place of its first occurrence, and any other character for itself.
+    pattern = r"transform(split(key, ''), c -> if(c RLIKE r'\p{L}', instr(key, c), -ascii(c)))"
+    patterns = (
+        names.where(F.col("key").rlike(r"\A(\p{ASCII}+|[^a-z]+)\z"))
+        .withColumn("pattern", F.expr(pattern))
+        .selectExpr(
+            *names.columns,
+            "'script'",
+            "xxhash64(pattern)",
+            f"{_BITS_OF_LENGTH} + size(pattern) - size(array_distinct(pattern))",
+            "key",
+            "''",
         )
+    )
+    return gaps.union(patterns)
+
 
-    record_gaps, place_gaps = gaps(records, "record"), gaps(places, "place")
-    # Spark's size estimates miss the growth through explode, so it must not choose to broadcast.
-    both = lookup(record_gaps, place_gaps.hint("merge"), ["component", "context"])
+def _narrowest_differences(pairs: DataFrame) -> DataFrame:
+    """A difference shows in many frames. Keep the narrowest, and for added letters the one that
+    starts with the last letter before them, as in "nn" for "n" and "th" for "t"."""
     record_is_longer = "struct(length(record), record) > struct(length(place), place)"
-    ordered = both.where("record != place").selectExpr(
+    ordered = pairs.where("kind = 'spelling' AND record != place").selectExpr(
         "*",
         f"if({record_is_longer}, record, place) AS letters",
         f"if({record_is_longer}, place, record) AS stands_for",
     )
-    # A difference shows in many gaps. Keep the narrowest, and for added letters the one that
-    # starts with the last letter before them, as in "nn" for "n" and "th" for "t".
+    mostly_alike = "length(stands_for) <= length(record_example) - length(record)"
     replaced = """left(letters, 1) != left(stands_for, 1)
         AND right(letters, 1) != right(stands_for, 1)"""
     extended = "left(letters, 1) = stands_for AND substr(letters, 2, 1) != after_record"
-    return _as_evidence(ordered.where(f"({replaced}) OR ({extended})"), "spelling")
-
-
-def _facing_letters(records: DataFrame, places: DataFrame) -> DataFrame:
-    """Line up names in another script with equally long Latin ones, letter by letter.
-
-    A place, or the records of a pool, take part only where their names of one script and length
-    agree on the letter.
-    """
-
-    def letters(names: DataFrame, side: str) -> DataFrame:
-        spot = [*names.drop("key").columns, "size", "pos", f"{side}_is_latin"]
-        return (
-            names.where(
-                F.col("key").rlike(r"\A(\p{ASCII}+|[^a-z]+)\z") & (F.length("key") > MIN_CONTEXT)
-            )
-            .selectExpr("*", "length(key) AS size", "posexplode(split(key, ''))")
-            .where(F.col("col").rlike(r"\p{L}"))
-            .withColumn(f"{side}_is_latin", F.octet_length("col") == 1)
-            .groupBy(*spot)
-            .agg(
-                F.min("col").alias(side),
-                F.max("col").alias("highest"),
-                F.min("key").alias(f"{side}_example"),
-            )
-            .where(f"{side} = highest")
-        )
-
-    both = lookup(
-        letters(places, "place"), letters(records, "record"), ["component", "size", "pos"]
-    )
-    facing = both.where("record_is_latin != place_is_latin").selectExpr(
-        "*", "greatest(record, place) AS letters", "least(record, place) AS stands_for"
+    kept = ordered.where(f"{mostly_alike} AND (({replaced}) OR ({extended}))")
+    return kept.select("kind", "letters", "stands_for", *_PAIR)
+
+
+def _facing_letters(pairs: DataFrame) -> DataFrame:
+    """Line up names in another script with Latin ones whose letters repeat in the same places."""
+    across = pairs.where("kind = 'script' AND (record RLIKE '[a-z]') != (place RLIKE '[a-z]')")
+    sides = "arrays_zip(split(record, ''), split(place, ''))"
+    facing = materialize(
+        across.selectExpr("kind", *_PAIR, f"inline({sides}) AS (a, b)")
+        .where("a != b")
+        .selectExpr("kind", "greatest(a, b) AS letters", "least(a, b) AS stands_for", *_PAIR)
+        .distinct()
     )
-    return _as_evidence(facing, "script")
-
-
-def _as_evidence(rows: DataFrame, kind: str) -> DataFrame:
-    columns = ["letters", "stands_for", "gaz_id", "record_example", "place_example"]
-    return rows.select(F.lit(kind).alias("kind"), *columns)
+    votes = facing
+    for count, group in (("agreeing", ["letters", "stands_for"]), ("all", ["letters"])):
+        counted = facing.groupBy(*group).agg(F.count_distinct("gaz_id").alias(count))
+        votes = lookup(votes, counted, group)
+    agreement = votes.groupBy(*_PAIR).agg(F.avg(F.col("agreeing") / F.col("all")).alias("share"))
+    return facing.join(agreement.where(F.col("share") >= _MIN_AGREEMENT), _PAIR, "left_semi")
 
 
 def learn_spelling_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from pathlib import Path
 from statistics import mean
 
 import numpy as np
@@ -200,18 +201,44 @@ def test_planted_spelling_rules_are_found(spark, tmp_path):
     }
 
 
+def test_short_names_and_long_rules_are_learnt_but_a_hot_record_adds_none(spark, tmp_path):
+    names = [("Ulm", "Olm"), ("Ur", "Or"), ("Shchuka", "Xuka"), ("Borshch", "Borx")]
+    hot_names = [*(f"{a}{b}{c}" for a in "blorx" for b in "alou" for c in "kmrx"), "تال", "تا"]
+    data_dir = made_up.write_tables(
+        tmp_path,
+        dnb_meta=[*((n, f"{n}-0", pair[0]) for n, pair in enumerate(names)), (9, "hot", "Region")],
+        dnb_name=[(n, 9, name) for n, name in enumerate(hot_names)],
+        gaz_meta=[(n, n, pair[1]) for n, pair in enumerate(names)],
+        gaz_ident_gnd=[(n, n // 2, f"{n // 2}-0" if n % 2 else "hot") for n in range(8)],
+    )
+    learnt = spelling_rules.spelling_rules(ParquetFolder(spark, data_dir), min_support=1)
+    found = rows(learnt, "letters", "stands_for", "n_places")
+    assert set(found) == {("u", "o", 2), ("shch", "x", 2)}
+
+
 def test_spelling_rules_hold_for_links_they_were_not_learnt_from(spark, sample_dir, tmp_path):
-    tables = {
-        name: table(sample_dir, name) for name in ("dnb_meta", "dnb_name", "gaz_meta", "gaz_name")
-    }
-    citations = table(sample_dir, "gaz_ident_gnd")
+    larger = str(Path(sample_dir).with_name("sf0.1"))
+    tables = {t: table(larger, t) for t in ("dnb_meta", "dnb_name", "gaz_meta", "gaz_name")}
+    citations = table(larger, "gaz_ident_gnd")
 
-    def rules(half: int, min_places: int) -> dict:
+    def rules(half: int, min_support: int) -> set:
         own = [row for row in citations if row[1] % 2 == half]
         folder = made_up.write_tables(tmp_path / str(half), gaz_ident_gnd=own, **tables)
-        found = spelling_rules.spelling_rules(ParquetFolder(spark, folder), min_places)
-        return set(rows(found.where("kind = 'spelling'"), "letters", "stands_for"))
+        found = spelling_rules.spelling_rules(ParquetFolder(spark, folder), min_support)
+        return set(rows(found, "kind", "letters", "stands_for"))
+
+    learnt, held_out = rules(0, min_support=3), rules(1, min_support=1)
+    for kind in ("spelling", "script"):
+        well_supported = {rule for rule in learnt if rule[0] == kind}
+        assert len(well_supported) >= 5
+        assert len(well_supported & held_out) >= 0.8 * len(well_supported)
+    assert {rule for rule in learnt if rule[1] == "ل"} == {("script", "ل", "l")}
 
-    well_supported = rules(0, min_places=3)
-    assert len(well_supported) >= 5
-    assert len(well_supported & rules(1, min_places=1)) >= 0.8 * len(well_supported)
+
+@pytest.mark.parametrize(
+    "query", [pair_classifier.learn_pair_classifier, name_language.predict_name_language]
+)
+def test_a_model_takes_the_place_of_an_earlier_one(spark, hostile_dir, tmp_path, query):
+    for _ in range(2):
+        query(spark, hostile_dir, str(tmp_path / "model"))
+    assert len(list(tmp_path.glob("model*/metadata"))) == 2
