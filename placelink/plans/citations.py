@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placelink.functions.scores import DEFAULT_THRESHOLD, name_similarity
-from placelink.operators.skew import first_per_group, lookup
+from placelink.operators.skew import fanout_join, first_per_group, lookup
 from placelink.plans import entries
 from placelink.plans.entries import union_all
 from placelink.sources.tables import ParquetFolder, Tables
@@ -52,7 +52,7 @@ def proposed_repairs(tables: Tables, threshold: float = DEFAULT_THRESHOLD) -> Da
     ``repair`` is ``format`` if tidying the id gives a record's. It is ``typo`` if the two become
     equal once each has lost at most one character, which covers a wrong, missing, extra or
     misplaced one. Ids that close also occur by chance, so a typo counts only if the preferred
-    names in the two entries' first rows score at least ``threshold``.
+    names in some rows of the two entries score at least ``threshold``.
     """
 
     def shortened(column: str) -> str:
@@ -60,16 +60,15 @@ def proposed_repairs(tables: Tables, threshold: float = DEFAULT_THRESHOLD) -> Da
         forms = f"transform(sequence(0, length({column})), {without_one})"
         return f"explode(array_distinct({forms})) AS shortened"
 
-    titles = entries.first_rows(tables, "gaz_meta").select("gaz_id", "pref_title")
-    unknown = lookup(
-        resolved_citations(tables).where("status = 'unknown'"), titles, "gaz_id", "left"
-    )
-    cited = unknown.drop("dnb_id").withColumn("tidied", F.expr(_TIDIED)).where("tidied != ''")
-    records = entries.first_rows(tables, "dnb_meta").selectExpr(
-        "dnb_id", "pref_name", shortened("dnb_id")
-    )
+    titles = tables["gaz_meta"].select("gaz_id", "pref_title").distinct()
+    unknown = resolved_citations(tables).where("status = 'unknown'").drop("dnb_id")
+    cited = unknown.withColumn("tidied", F.expr(_TIDIED)).where("tidied != ''")
+    ids = entries.record_ids(tables).selectExpr("dnb_id", shortened("dnb_id"))
+    near = lookup(cited.selectExpr("*", shortened("tidied")), ids.hint("merge"), "shortened")
+    names = tables["dnb_meta"].select("dnb_id", "pref_name").distinct()
+    named = fanout_join(near.drop("shortened").distinct(), names, ["dnb_id"])
     plausible = (
-        lookup(cited.selectExpr("*", shortened("tidied")), records.hint("merge"), "shortened")
+        lookup(named, titles, "gaz_id", "left")
         .withColumn("repair", F.expr("if(tidied = dnb_id, 'format', 'typo')"))
         .withColumn("jarow", name_similarity("pref_name", "pref_title"))
         .where((F.col("repair") == "format") | (F.col("jarow") >= threshold))

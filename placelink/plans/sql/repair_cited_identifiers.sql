@@ -2,9 +2,9 @@ WITH cited AS MATERIALIZED (
     SELECT citation.id, gaz_id, gnd_id, KEY(pref_title) AS key,
         replace(string_split(rtrim(regexp_replace(gnd_id, '\s', '', 'g'), '/'), '/')[-1], 'x', 'X')
             AS tidied
-    FROM resolve_cited_identifiers AS citation LEFT JOIN first_places USING (gaz_id)
+    FROM resolve_cited_identifiers AS citation LEFT JOIN gaz_meta USING (gaz_id)
     WHERE status = 'unknown' AND tidied != ''
-), record AS MATERIALIZED (SELECT dnb_id, KEY(pref_name) AS key FROM first_records)
+), record AS MATERIALIZED (SELECT dnb_id, KEY(pref_name) AS key FROM dnb_meta)
 SELECT DISTINCT ON (id) id, gaz_id, gnd_id, if(tidied = dnb_id, 'format', 'typo') AS repair, dnb_id,
     SCORE(record.key, cited.key) AS jarow
 FROM cited JOIN record ON list_has_any(
