@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,10 +15,25 @@ from placelink.llm.batches import as_lists, text_portions, text_slices
 from placelink.llm.corpus import texts_of, whole_text
 from placelink.llm.text_statistics import STATISTICS, text_statistics
 from placelink.operators.skew import lookup
+from placelink.workspace import materialize, scratch_scope
 
 # Keeps a statistic that never varies among the labelled texts from deciding everything.
 _VARIANCE_FLOOR = 1e-4
 
+_FOLDS = 4
+
+
+class Regularisation(NamedTuple):
+    """A class's covariance is moved by ``pooling`` towards that of both classes, and then by
+    ``shrinkage`` towards the diagonal of the overall one."""
+
+    pooling: float
+    shrinkage: float
+
+
+# The more cautious come first, and so win a tie.
+CHOICES = tuple(Regularisation(p, s) for s in (0.2, 0.05, 0.01) for p in (0.75, 0.5, 0.25, 0))
+
 
 @dataclass(frozen=True)
 class Gaussian:
@@ -64,19 +80,67 @@ class QualityModel:
 
 
 def fit_quality_model(
-    docs: DataFrame, labels: DataFrame, pooling: float = 0.2, shrinkage: float = 0.05
+    docs: DataFrame, labels: DataFrame, choices: Sequence[Regularisation] = CHOICES
 ) -> QualityModel:
     """Learn from all documents that ``labels`` (``doc_id``, ``quality``) marks with 0 or 1.
 
-    Each class's covariance is moved by ``pooling`` towards that of both classes, and then by
-    ``shrinkage`` towards the diagonal of the overall one. Only the statistics are shuffled, and
-    only their sums and products, two rows in all, leave the cluster.
+    Of the ``choices``, the first with the fewest errors in cross-validation is taken. Only the
+    statistics are shuffled, and only their sums and products and the error counts are collected.
 
     Null ids and other labels are ignored, an id with both labels counts as bad, and a repeated
     document counts as often as it comes. Unless both classes occur, as with empty tables, every
     text gets the smoothed share of good labels: 0.5 if there are none.
     """
-    moments = _class_moments(docs, labels)
+    marked = labels.selectExpr("bigint(doc_id) AS doc_id", "int(quality) AS label")
+    marked = marked.where("label IN (0, 1)").groupBy("doc_id").agg(F.min("label").alias("label"))
+    texts = texts_of(docs, F.pmod(F.xxhash64(whole_text()), _FOLDS).alias("fold"))
+    points = texts.mapInArrow(_points, "doc_id long, fold long, x array<double>")
+    with scratch_scope():
+        labelled = materialize(lookup(points, marked, "doc_id").drop("doc_id"))
+        moments = _moments(labelled)
+        others = moments.sum(axis=0) - moments
+        errors = _errors(labelled, [[_model(m, choice) for choice in choices] for m in others])
+    best = min(range(len(choices)), key=lambda number: errors.get(number, 0))
+    return _model(moments.sum(axis=0), choices[best])
+
+
+def _points(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text as ``x``: a 1 followed by its statistics."""
+    for batch in text_slices(batches):
+        points = np.insert(text_statistics(batch["text"]), 0, 1, axis=1)
+        lists = as_lists(points.ravel(), np.arange(len(points) + 1) * points.shape[1])
+        yield batch.drop_columns("text").append_column("x", lists)
+
+
+def _moments(labelled: DataFrame) -> np.ndarray:
+    """For each fold and class, the sum of the outer products of ``x``."""
+    size = len(STATISTICS) + 1
+    rows, columns = np.triu_indices(size)
+    products = ", ".join(f"sum(x[{i}] * x[{j}])" for i, j in zip(rows, columns))
+    sums = F.expr(f"array({products})")
+    moments = np.zeros((_FOLDS, 2, size, size))
+    for fold, label, values in labelled.groupBy("fold", "label").agg(sums).collect():
+        moments[fold, label, rows, columns] = moments[fold, label, columns, rows] = values
+    return moments
+
+
+def _errors(labelled: DataFrame, models_by_fold: list[list[QualityModel]]) -> dict[int, int]:
+    """For each choice, how many points are misjudged by its model that has not seen their fold."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for fold, models in enumerate(models_by_fold):
+                unseen = batch.filter(batch["fold"].to_numpy() == fold)
+                points = unseen["x"].flatten().to_numpy().reshape(-1, len(STATISTICS) + 1)[:, 1:]
+                verdicts = np.array([model.probabilities(points) >= 0.5 for model in models])
+                errors = (verdicts != unseen["label"].to_numpy()).sum(axis=1)
+                yield pa.record_batch({"choice": np.arange(len(models)), "errors": errors})
+
+    counts = labelled.mapInArrow(count, "choice long, errors long")
+    return dict(counts.groupBy("choice").sum("errors").collect())
+
+
+def _model(moments: np.ndarray, choice: Regularisation) -> QualityModel:
     counts = moments[:, 0, 0]
     prior_log_odds = float(np.log((counts[1] + 1) / (counts[0] + 1)))
     if not counts.all():
@@ -87,34 +151,13 @@ def fit_quality_model(
     floor = _VARIANCE_FLOOR * np.eye(len(STATISTICS))
 
     def regularised(covariance: np.ndarray) -> np.ndarray:
-        blended = (1 - pooling) * covariance + pooling * pooled
-        return (1 - shrinkage) * blended + shrinkage * overall + floor
+        blended = (1 - choice.pooling) * covariance + choice.pooling * pooled
+        return (1 - choice.shrinkage) * blended + choice.shrinkage * overall + floor
 
     bad, good = map(Gaussian.of, means, map(regularised, covariances))
     return QualityModel(prior_log_odds, (bad, good))
 
 
-def _class_moments(docs: DataFrame, labels: DataFrame) -> np.ndarray:
-    """For each class, the sum of the outer products of (1, statistics)."""
-    marked = labels.selectExpr("bigint(doc_id) AS doc_id", "int(quality) AS label")
-    marked = marked.where("label IN (0, 1)").groupBy("doc_id").agg(F.min("label").alias("label"))
-    points = texts_of(docs).mapInArrow(_points, "doc_id long, x array<double>")
-    size = len(STATISTICS) + 1
-    rows, columns = np.triu_indices(size)
-    sums = F.expr(f"array({', '.join(f'sum(x[{i}] * x[{j}])' for i, j in zip(rows, columns))})")
-    moments = np.zeros((2, size, size))
-    for label, values in lookup(points, marked, "doc_id").groupBy("label").agg(sums).collect():
-        moments[label, rows, columns] = moments[label, columns, rows] = values
-    return moments
-
-
-def _points(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
-        points = np.insert(text_statistics(batch["text"]), 0, 1, axis=1)
-        lists = as_lists(points.ravel(), np.arange(len(points) + 1) * points.shape[1])
-        yield pa.record_batch({"doc_id": batch["doc_id"], "x": lists})
-
-
 def _mean_and_covariance(moments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     averages = moments / moments[0, 0]
     mean = averages[0, 1:]

@@ -2,7 +2,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from placelink.llm.quality import fit_quality_model
+from placelink.llm.quality import Regularisation, fit_quality_model
 from placelink.llm.text_statistics import STATISTICS, text_statistics
 from tests.helpers import final_plan, rows
 from tests.llm import made_up
@@ -29,7 +29,8 @@ def test_scores_equal_the_textbook_discriminant(spark):
     texts = [made_up.prose(n, 20 + n) for n in range(90)]
     labels = np.array([n % 3 > 0 for n in range(90)], int)
     docs = made_up.documents(spark, texts)
-    model = fit_quality_model(docs, labels_of(spark, enumerate(labels.tolist())), 0.3, 0.1)
+    marks = labels_of(spark, enumerate(labels.tolist()))
+    model = fit_quality_model(docs, marks, [Regularisation(0.3, 0.1)])
 
     points = text_statistics(pa.array(texts))
     covariances = [np.cov(points[labels == label].T, bias=True) for label in (0, 1)]
@@ -49,6 +50,15 @@ def test_scores_equal_the_textbook_discriminant(spark):
     assert "Exchange" not in final_plan(scored)
 
 
+def test_cross_validation_keeps_the_covariances_apart_where_only_they_differ(spark):
+    sizes = [*range(90, 110), *range(8, 13), *range(900, 1100, 40)] * 3
+    docs = made_up.documents(spark, [made_up.prose(n, size) for n, size in enumerate(sizes)])
+    labels = [(n, int(50 < size < 200)) for n, size in enumerate(sizes)]
+    choices = [Regularisation(1, 1), Regularisation(0, 0.05)]
+    model = fit_quality_model(docs, labels_of(spark, labels), choices)
+    assert sorted(rows(docs.select("doc_id", (model.score() > 0.5).cast("int")))) == labels
+
+
 @pytest.mark.parametrize("labels, score", [([], 0.5), ([(0, 1), (1, 1), (9, 0)], 0.75)])
 def test_without_both_classes_every_text_gets_the_prior(spark, labels, score):
     docs = made_up.documents(spark, ["some words", None])
