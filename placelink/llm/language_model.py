@@ -1,59 +1,56 @@
 """Score texts with a hierarchical Pitman-Yor bigram model that is learnt from the same corpus.
 
-Words are hashed into classes, and a word follows its context in two steps (Goodman 2001):
+Words fall into classes, and a word follows its context in two steps (Goodman 2001):
 
     P(word | context) = P(class | context) * P(word | context, class)
 
-Each step is a set of restaurant franchises that share nothing: one for each range of contexts,
-whose dishes are classes, and one for each class, whose dishes are words. So a task runs a whole
-Gibbs chain by itself, the restaurant of a hot context is spread over all classes, and the model is
-never gathered anywhere. A small corpus has one class, which leaves the plain bigram model.
+That cuts the model into *parts*, restaurant franchises that share nothing: one for each range of
+contexts, whose dishes are classes, and one for each class, whose dishes are words. So a task runs a
+whole Gibbs chain by itself, and the model is never gathered anywhere. A small corpus has one class,
+which leaves the plain bigram model.
 
-The corpus is handled in chunks. A chunk sends each franchise one message with its distinct pairs
-and their counts, and gets their probabilities back; a hot pair costs one entry per chunk.
+No part has to take in a hot word. As a dish it is a class of its own, which needs no second step.
+As a context it is spread over all classes in the second step, and has so many customers that
+add-one counts, which any part can take, do for the first.
+
+The corpus is handled in chunks. A chunk sends each part one message with its distinct pairs and
+their counts, and gets their probabilities back.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placelink.llm.batches import bounds_of, bytes_of, each_group, text_slices
+from placelink.llm.batches import bytes_of, each_group, text_slices
+from placelink.llm.bigrams import SCORE_SCHEMA, Chunk, answers_of
 from placelink.llm.corpus import texts_of
-from placelink.llm.messages import pack_arrays, pack_batch, unpack_arrays, unpack_batch
+from placelink.llm.messages import pack_batch, unpack_batch
 from placelink.llm.pitman_yor import PitmanYor
-from placelink.llm.words import Words
+from placelink.llm.word_classes import WordClasses, find_classes
 from placelink.operators.skew import task_count
 from placelink.workspace import materialize_with, release
 
 CHUNK_BYTES = 6 << 20
-TEXT_BYTES_PER_CLASS = 6 << 20
-
-# A context is known by this many bits of its word's hash, which bounds the pairs of a hot word.
-CONTEXT_BITS = 24
 
-# Log probabilities travel as multiples of this, which also makes their sums independent of order.
-_LOG_UNIT = 2.0**-18
-
-_END_HASH = 0
 _CLASSES_PER_TASK = 16
+_SLICES_PER_CHUNK = 16
 
-# Rows that pass between chunks and franchises. The franchise -1 marks a chunk's own texts.
-_MESSAGE_SCHEMA = "franchise long, chunk long, body binary"
-_SCORE_SCHEMA = (
-    "doc_id long, held_out boolean, n_tokens long, n_known long, log_counts double, score double, "
-    "new_words long"
-)
+# Rows that pass between chunks and parts. The part -1 marks a chunk's own texts.
+_MESSAGE_SCHEMA = "part long, chunk long, body binary"
 
 
 def score_texts(
-    docs: DataFrame, held_out: Column | None = None, model: PitmanYor = PitmanYor()
+    docs: DataFrame,
+    held_out: Column | None = None,
+    model: PitmanYor = PitmanYor(),
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Learn from the rows that are not ``held_out``, and score every row.
 
@@ -62,51 +59,28 @@ def score_texts(
     ``base_score`` (log10 probability under add-one unigrams), ``score`` (under the model) and
     ``perplexity``. All unknown words of a class share one token.
 
+    There is a chunk and a class for every ``chunk_bytes`` of text, and a task needs about 25 times
+    that much memory. Messages number chunks times classes, so raise it beyond tens of GB of text.
+
     A null or empty text is just the end token, and a null ``held_out`` is false. Null and repeated
-    ids are scored and counted row by row. Without training rows every token is the unknown one,
-    and an empty table gives no rows.
+    ids are scored and counted row by row. Without training rows every token is an unknown one, and
+    an empty table gives no rows.
     """
     is_held_out = F.lit(False) if held_out is None else F.coalesce(held_out, F.lit(False))
     rows = texts_of(docs, is_held_out.alias("held_out"))
-    bundled = rows.mapInArrow(_bundle, "texts binary, size long")
+    bundled = rows.mapInArrow(partial(_bundle, limit=chunk_bytes), "texts binary, size long")
     chunks, corpus = materialize_with(
         bundled.withColumn("chunk", F.monotonically_increasing_id()), size=F.sum("size")
     )
-    classes = max(1, math.ceil((corpus["size"] or 0) / TEXT_BYTES_PER_CLASS))
-    tasks = task_count(docs.sparkSession, classes / _CLASSES_PER_TASK)
-
-    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk, texts in zip(batch["chunk"].to_pylist(), batch["texts"]):
-                bodies = _Chunk(texts.as_buffer(), classes).questions()
-                yield _messages(list(bodies), [chunk] * len(bodies), list(bodies.values()))
-
-    def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for inbox in each_group(batches, ["franchise"]):
-            franchise = inbox["franchise"][0].as_py()
-            predict = _predict_words if franchise < classes else _predict_classes
-            asked = [body.as_buffer() for body in inbox["body"]]
-            bodies = predict(asked, model, franchise, classes)
-            yield _messages(inbox["franchise"], inbox["chunk"], bodies)
-
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for inbox in each_group(batches, ["chunk"]):
-            texts, *answers = (body.as_buffer() for body in inbox["body"])
-            yield _Chunk(texts, classes).scores(answers)
-
-    def delivered(messages: DataFrame, receiver: str, sender: str) -> DataFrame:
-        return messages.repartition(tasks, receiver).sortWithinPartitions(receiver, sender)
-
-    questions = chunks.mapInArrow(ask, _MESSAGE_SCHEMA)
-    answers = delivered(questions, "franchise", "chunk").mapInArrow(answer, _MESSAGE_SCHEMA)
-    returned = answers.union(chunks.selectExpr("-1L", "chunk", "texts"))
+    classes = find_classes(chunks, max(1, math.ceil((corpus["size"] or 0) / chunk_bytes)))
     scored, seen = materialize_with(
-        delivered(returned, "chunk", "franchise").mapInArrow(score, _SCORE_SCHEMA),
+        _scored(chunks, classes, model),
         tokens=F.expr("coalesce(sum(IF(held_out, 0, n_tokens)), 0)"),
         words=F.expr("coalesce(sum(new_words), 0)"),
     )
     release(chunks)
-    log_total = math.log10(seen["tokens"] + seen["words"] + 1)
+    vocabulary = seen["words"] + np.count_nonzero(classes.hot_training_counts)
+    log_total = math.log10(seen["tokens"] + vocabulary + 1)
     return scored.select(
         "doc_id",
         "held_out",
@@ -119,146 +93,48 @@ def score_texts(
     )
 
 
-class _Chunk:
-    """The tokens of some documents, reduced to distinct pairs in the order of their franchises.
-
-    A *pair* is a word with its context, and a *step* is a context with a class.
-    """
-
-    def __init__(self, texts: pa.Buffer, classes: int):
-        self._rows, self._classes = unpack_batch(texts), classes
-        words = Words.of(self._rows["text"])
-        hashes = np.append(words.vocabulary_hashes(), np.uint64(_END_HASH))
-        self._vocabulary, code = np.unique(hashes, return_inverse=True)
-        end = len(words.vocabulary)
-        self._tokens = code.astype(np.int32)[np.insert(words.codes, words.bounds[1:], end)]
-        self._bounds = bounds_of(words.counts + 1)
-        del words
-        self._class = ((self._vocabulary >> 32) * classes >> 32).view(np.int64)
-        contexts = _context_of(self._vocabulary.view(np.int64))[np.roll(self._tokens, 1)]
-        contexts |= self._tokens.astype(np.int64) << CONTEXT_BITS
-        self._pairs, self._pair_of_token = _distinct(contexts)
-        steps = _context_of(self._pairs) * classes + self._class[self._pairs >> CONTEXT_BITS]
-        self._steps, self._step_of_pair = _distinct(steps)
-
-    def questions(self) -> dict[int, bytes]:
-        """For each franchise that is concerned, its pairs or steps and their training counts."""
-        trains = np.repeat(~self._held_out(), np.diff(self._bounds))
-        pair_counts = np.bincount(self._pair_of_token[trains], minlength=len(self._pairs))
-        step_counts = np.bincount(self._step_of_pair, pair_counts).astype(np.int64)
-        bodies = {}
-        for franchise, words in _runs(self._class):
-            first, last = words.start << CONTEXT_BITS, words.stop << CONTEXT_BITS
-            pairs = slice(*np.searchsorted(self._pairs, [first, last]))
-            gaps = np.diff(self._pairs[pairs], prepend=first)
-            bodies[franchise] = pack_arrays(gaps, pair_counts[pairs], self._vocabulary[words])
-        context_range = self._steps // self._classes * self._classes >> CONTEXT_BITS
-        for franchise, steps in _runs(self._classes + context_range):
-            gaps = np.diff(self._steps[steps], prepend=0)
-            bodies[franchise] = pack_arrays(gaps, step_counts[steps])
-        return bodies
-
-    def scores(self, answers: list[pa.Buffer]) -> pa.RecordBatch:
-        """From the answers in the order of their franchises, the rows of ``_SCORE_SCHEMA``."""
-        surprises, word_counts, new_words = map(np.concatenate, zip(*map(unpack_arrays, answers)))
-        of_pairs, of_steps = np.split(surprises, [len(self._pairs)])
+def _scored(chunks: DataFrame, classes: WordClasses, model: PitmanYor) -> DataFrame:
+    tasks = task_count(chunks.sparkSession, classes.n_shared / _CLASSES_PER_TASK)
 
-        def per_document(of_tokens: np.ndarray) -> np.ndarray:
-            return np.add.reduceat(of_tokens, self._bounds[:-1])
-
-        surprise = per_document((of_pairs + of_steps[self._step_of_pair])[self._pair_of_token])
-        return pa.record_batch(
-            {
-                "doc_id": self._rows["doc_id"],
-                "held_out": self._rows["held_out"],
-                "n_tokens": np.diff(self._bounds),
-                "n_known": per_document(np.sign(word_counts)[self._tokens]),
-                "log_counts": per_document(np.log10(word_counts + 1)[self._tokens]),
-                "score": -surprise * _LOG_UNIT,
-                "new_words": np.pad([new_words.sum()], (0, len(self._rows) - 1)),
-            }
-        )
-
-    def _held_out(self) -> np.ndarray:
-        return self._rows["held_out"].to_numpy(zero_copy_only=False)
-
-
-def _predict_words(
-    questions: list[pa.Buffer], model: PitmanYor, franchise: int, classes: int
-) -> list[bytes]:
-    """Answer with each pair's surprise and each word's count. The first chunk is also told the
-    number of training words in the class, so that a sum over the corpus gives the vocabulary."""
-    gaps, counts, hashes = zip(*map(unpack_arrays, questions))
-    vocabulary, word = _distinct(np.concatenate(hashes))
-    words_of_chunks = _split_like(word.astype(np.int64), hashes)
-    asked = [
-        words[pairs >> CONTEXT_BITS] << CONTEXT_BITS | _context_of(pairs)
-        for pairs, words in zip(map(np.cumsum, gaps), words_of_chunks)
-    ]
-    pairs, pair, customers = _merged(asked, counts)
-    dishes = pairs >> CONTEXT_BITS
-    word_counts = np.bincount(dishes, customers, len(vocabulary)).astype(np.int64)
-    known = np.count_nonzero(word_counts)
-    _, contexts = _distinct(_context_of(pairs))
-    chances = model.predict(contexts, dishes, customers, known + 1, franchise)
-    replies = zip(_split_like(_surprise(chances)[pair], gaps), words_of_chunks)
-    return [
-        pack_arrays(surprises, word_counts[words], np.array([0 if number else known]))
-        for number, (surprises, words) in enumerate(replies)
-    ]
-
-
-def _predict_classes(
-    questions: list[pa.Buffer], model: PitmanYor, franchise: int, classes: int
-) -> list[bytes]:
-    """Answer with each step's surprise."""
-    gaps, counts = zip(*map(unpack_arrays, questions))
-    steps, step, customers = _merged(list(map(np.cumsum, gaps)), counts)
-    contexts, dishes = np.divmod(steps, classes)
-    chances = model.predict(_distinct(contexts)[1], dishes, customers, classes, franchise)
-    nothing = np.empty(0, np.int64)
-    return [pack_arrays(s, nothing, nothing) for s in _split_like(_surprise(chances)[step], gaps)]
-
-
-def _bundle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches, CHUNK_BYTES):
-        size = len(batch) + len(bytes_of(batch["text"])[0])
-        yield pa.record_batch({"texts": [pack_batch(batch)], "size": [size]})
-
-
-def _messages(franchises, chunks, bodies: list[bytes]) -> pa.RecordBatch:
-    return pa.record_batch({"franchise": franchises, "chunk": chunks, "body": bodies})
-
-
-def _context_of(keys: np.ndarray) -> np.ndarray:
-    return keys & (1 << CONTEXT_BITS) - 1
-
-
-def _surprise(chances: np.ndarray) -> np.ndarray:
-    return np.rint(-np.log10(np.minimum(chances, 1)) / _LOG_UNIT).astype(np.int64)
+    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk, texts in zip(batch["chunk"].to_pylist(), batch["texts"]):
+                bodies = Chunk(unpack_batch(texts.as_buffer()), classes).questions()
+                yield _messages(list(bodies), [chunk] * len(bodies), list(bodies.values()))
 
+    def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for inbox in each_group(batches, ["part"]):
+            asked = [body.as_buffer() for body in inbox["body"]]
+            bodies = answers_of(inbox["part"][0].as_py(), asked, classes, model)
+            yield _messages(inbox["part"], inbox["chunk"], bodies)
 
-def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``np.unique`` with the inverse, in half its memory."""
-    order = np.argsort(keys).astype(np.int32)
-    keys = keys[order]
-    is_first = np.append(True, keys[1:] != keys[:-1])
-    inverse = np.empty_like(order)
-    inverse[order] = np.cumsum(is_first, dtype=np.int32) - 1
-    return keys[is_first], inverse
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for inbox in each_group(batches, ["chunk"]):
+            texts, *answers = (body.as_buffer() for body in inbox["body"])
+            rows = unpack_batch(texts)
+            carried = {name: rows[name] for name in ("doc_id", "held_out")}
+            yield pa.record_batch(carried | Chunk(rows, classes).scores(answers))
 
+    def delivered(messages: DataFrame, receiver: str, sender: str) -> DataFrame:
+        return messages.repartition(tasks, receiver).sortWithinPartitions(receiver, sender)
 
-def _merged(keys: list[np.ndarray], counts: Iterable[np.ndarray]) -> tuple[np.ndarray, ...]:
-    """The distinct keys of all chunks, each key's place among them, and their total counts."""
-    distinct, place = _distinct(np.concatenate(keys))
-    return distinct, place, np.bincount(place, np.concatenate(counts)).astype(np.int64)
+    questions = chunks.mapInArrow(ask, _MESSAGE_SCHEMA)
+    answers = delivered(questions, "part", "chunk").mapInArrow(answer, _MESSAGE_SCHEMA)
+    returned = delivered(answers.union(chunks.selectExpr("-1L", "chunk", "texts")), "chunk", "part")
+    return returned.mapInArrow(score, f"doc_id long, held_out boolean, {SCORE_SCHEMA}")
 
 
-def _split_like(values: np.ndarray, parts: Iterable[np.ndarray]) -> list[np.ndarray]:
-    return np.split(values, bounds_of([len(part) for part in parts])[1:-1])
+def _bundle(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    held, size = [], 0
+    for batch in text_slices(batches, limit // _SLICES_PER_CHUNK + 1):
+        held.append(batch)
+        size += len(batch) + len(bytes_of(batch["text"])[0])
+        if size >= limit:
+            yield pa.record_batch({"texts": [pack_batch(pa.concat_batches(held))], "size": [size]})
+            held, size = [], 0
+    if held:
+        yield pa.record_batch({"texts": [pack_batch(pa.concat_batches(held))], "size": [size]})
 
 
-def _runs(ascending: np.ndarray) -> Iterator[tuple[int, slice]]:
-    """Each value and the slice that holds it."""
-    cuts = [*np.flatnonzero(np.diff(ascending, prepend=-1)).tolist(), len(ascending)]
-    return ((int(ascending[start]), slice(start, end)) for start, end in pairwise(cuts))
+def _messages(parts: Sequence, chunks: Sequence, bodies: list[bytes]) -> pa.RecordBatch:
+    return pa.record_batch({"part": parts, "chunk": chunks, "body": bodies})

@@ -37,7 +37,7 @@ def unpack_arrays(packed: pa.Buffer) -> list[np.ndarray]:
 
 
 def pack_batch(batch: pa.RecordBatch) -> bytes:
-    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3), use_threads=False)
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, batch.schema, options=options) as stream:
         stream.write_batch(batch)

@@ -52,8 +52,9 @@ class PitmanYor:
 
         total = np.zeros(len(counts))
         for sweep in range(self.burn_in + self.samples):
-            children.reseat(children.customers, parent.draw_probabilities(1 / menu)[served_dish])
-            parent.reseat(_totals(served_dish, children.tables), 1 / menu)
+            children.reseat(parent.draw_probabilities(1 / menu)[served_dish[children.shared]])
+            parent.admit(_totals(served_dish, children.tables))
+            parent.reseat(1 / menu)
             if sweep >= self.burn_in:
                 own, passed_on = parent.predictive()
                 inherited = _spread(own, served, n_dishes, 0) + passed_on.prod() / menu
@@ -64,7 +65,10 @@ class PitmanYor:
 
 
 class Restaurants:
-    """The seating of one level: per dish of a restaurant, its customers and its tables."""
+    """The seating of one level: per dish of a restaurant, its customers and its tables.
+
+    Only the ``shared`` dishes, those with several customers or tables, leave anything to draw.
+    """
 
     def __init__(
         self,
@@ -75,24 +79,28 @@ class Restaurants:
     ):
         self._restaurant, self._discount, self._random = restaurant, model.discount, random
         self._log_stirling = log_stirling_numbers(model.discount)
-        self.strength = model.initial_strength
-        self._seat(customers, np.ceil(customers**model.discount).astype(np.int64))
-
-    def reseat(self, customers: np.ndarray, base: np.ndarray | float) -> None:
-        """Draw all tables given the parent's probability of each dish, and then the strength."""
-        auxiliary = self._random.standard_gamma(self.strength / self._discount + self._all_tables)
-        weights = np.maximum(self._discount * auxiliary[self._restaurant] * base, 1e-300)
-        self._seat(customers, self.draw_tables(customers, weights))
-        self._draw_strength()
+        self.strength, self.tables = model.initial_strength, np.ones_like(customers)
+        self.admit(customers)
+        self.tables[self.shared] = np.ceil(customers[self.shared] ** model.discount)
+        self._all_tables = _totals(restaurant, self.tables)
 
-    def draw_tables(self, customers: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """t tables for c customers have a probability in proportion to S(c, t) * weight ** t."""
-        tables = np.ones_like(customers)
-        if len(few := np.flatnonzero((customers > 1) & (customers <= EXACT_CUSTOMERS))):
-            tables[few] = self._draw_exactly(customers[few], weights[few])
-        if len(many := np.flatnonzero(customers > EXACT_CUSTOMERS)):
-            tables[many] = self._draw_at_saddle_point(customers[many], weights[many])
-        return tables
+    def admit(self, customers: np.ndarray) -> None:
+        """Take new numbers of customers, and work out what ``reseat`` needs to know of them."""
+        self.customers, self._all_customers = customers, _totals(self._restaurant, customers)
+        self._crowds = np.unique(self._all_customers, return_counts=True)
+        self.shared = np.flatnonzero(np.maximum(customers, self.tables) > 1)
+        n_restaurants = len(self._all_customers)
+        self._busy, self._busy_one = _renumbered(self._restaurant[self.shared], n_restaurants)
+        self._law = TableLaw(customers[self.shared], self._discount, self._log_stirling)
+
+    def reseat(self, base: np.ndarray | float) -> None:
+        """Draw the tables given the parent's probability of each shared dish, then the strength."""
+        opened = self.strength / self._discount + self._all_tables[self._busy]
+        weights = self._discount * self._random.standard_gamma(opened)[self._busy_one] * base
+        drawn = self._law.draw(np.maximum(weights, 1e-300), self._random)
+        self._all_tables[self._busy] += _totals(self._busy_one, drawn - self.tables[self.shared])
+        self.tables[self.shared] = drawn
+        self._draw_strength()
 
     def draw_probabilities(self, base: float) -> np.ndarray:
         """For a single restaurant, a draw of its dishes' probabilities given the seating."""
@@ -106,33 +114,10 @@ class Restaurants:
         own = (self.customers - self._discount * self.tables) / scale[self._restaurant]
         return own, (self.strength + self._discount * self._all_tables) / scale
 
-    def _seat(self, customers: np.ndarray, tables: np.ndarray) -> None:
-        self.customers, self._all_customers = customers, _totals(self._restaurant, customers)
-        self.tables, self._all_tables = tables, _totals(self._restaurant, tables)
-
-    def _draw_exactly(self, customers: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        bounds = bounds_of(customers)
-        dish, tables = row_of(bounds), ranges(np.ones_like(customers), customers)
-        odds = self._log_stirling[customers[dish], tables] + tables * np.log(weights)[dish]
-        odds -= np.maximum.reduceat(odds, bounds[:-1])[dish]
-        below = np.concatenate([[0], np.cumsum(np.exp(odds))])
-        drawn = np.searchsorted(below, self._random.uniform(below[bounds[:-1]], below[bounds[1:]]))
-        return np.clip(drawn - bounds[:-1], 1, customers)
-
-    def _draw_at_saddle_point(self, customers: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """With c = w (1 - y) y ** (d - 1), about w (1 - y ** d) / d further tables are opened."""
-        discount, later = self._discount, customers - 1
-        target, log_odds = np.log(later) - np.log(weights), np.zeros(len(weights))
-        for step in 64 / 2.0 ** np.arange(_BISECTIONS):
-            reached = (discount - 1) * log_odds - discount * np.logaddexp(0, log_odds)
-            log_odds += np.where(reached > target, step, -step)
-        opened = -weights * np.expm1(-discount * np.logaddexp(0, -log_odds)) / discount
-        return 1 + self._random.binomial(later, np.minimum(opened / later, 1))
-
     def _draw_strength(self) -> None:
         """Metropolis steps on the logarithm, under an exponential prior."""
-        tables = np.unique(self._all_tables, return_counts=True)
-        customers = np.unique(self._all_customers, return_counts=True)
+        histogram = np.bincount(self._all_tables)
+        tables = np.flatnonzero(histogram), histogram[histogram > 0]
 
         def log_rising(start: float, lengths: np.ndarray, times: np.ndarray) -> float:
             ends = np.fromiter(map(math.lgamma, (start + lengths).tolist()), float)
@@ -140,7 +125,7 @@ class Restaurants:
 
         def log_density(strength: float) -> float:
             opened = log_rising(strength / self._discount, *tables)
-            seating = opened - log_rising(strength, *customers)
+            seating = opened - log_rising(strength, *self._crowds)
             return seating + math.log(strength) - strength / _STRENGTH_PRIOR_MEAN
 
         current = log_density(self.strength)
@@ -150,6 +135,44 @@ class Restaurants:
                 self.strength, current = proposal, proposed
 
 
+class TableLaw:
+    """For each dish, t tables for its c customers are as likely as S(c, t) * weight ** t."""
+
+    def __init__(self, customers: np.ndarray, discount: float, log_stirling: np.ndarray):
+        self._is_exact, self._discount = customers <= EXACT_CUSTOMERS, discount
+        self._few, self._many = customers[self._is_exact], customers[~self._is_exact]
+        self._bounds = bounds_of(self._few)
+        self._dish, self._tables = row_of(self._bounds), ranges(np.ones_like(self._few), self._few)
+        self._log_seatings = log_stirling[self._few[self._dish], self._tables]
+
+    def draw(self, weights: np.ndarray, random: np.random.Generator) -> np.ndarray:
+        tables = np.empty(len(weights), np.int64)
+        if len(self._few):
+            tables[self._is_exact] = self._exactly(weights[self._is_exact], random)
+        if len(self._many):
+            tables[~self._is_exact] = self._at_saddle_point(weights[~self._is_exact], random)
+        return tables
+
+    def _exactly(self, weights: np.ndarray, random: np.random.Generator) -> np.ndarray:
+        starts, ends = self._bounds[:-1], self._bounds[1:]
+        odds = self._log_seatings + self._tables * np.log(weights)[self._dish]
+        odds -= np.maximum.reduceat(odds, starts)[self._dish]
+        below = np.concatenate([[0], np.cumsum(np.exp(odds))])
+        point = below[starts] + random.random(len(starts)) * (below[ends] - below[starts])
+        passed = bounds_of(below[1:] < point[self._dish])
+        return np.minimum(1 + passed[ends] - passed[starts], self._few)
+
+    def _at_saddle_point(self, weights: np.ndarray, random: np.random.Generator) -> np.ndarray:
+        """With c = w (1 - y) y ** (d - 1), about w (1 - y ** d) / d further tables are opened."""
+        discount, later = self._discount, self._many - 1
+        target, log_odds = np.log(later) - np.log(weights), np.zeros(len(weights))
+        for step in 64 / 2.0 ** np.arange(_BISECTIONS):
+            reached = (discount - 1) * log_odds - discount * np.log1p(np.exp(log_odds))
+            log_odds += np.where(reached > target, step, -step)
+        opened = -weights * np.expm1(-discount * np.log1p(np.exp(-log_odds))) / discount
+        return 1 + random.binomial(later, np.minimum(opened / later, 1))
+
+
 def log_stirling_numbers(discount: float) -> np.ndarray:
     """log S(c, t): the total weight of the ways to seat c customers at t tables."""
     numbers = np.zeros((EXACT_CUSTOMERS + 1, EXACT_CUSTOMERS + 1))

@@ -9,8 +9,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from placelink.llm import language_model, pitman_yor
-from placelink.llm.messages import pack_arrays, unpack_arrays
-from placelink.llm.pitman_yor import PitmanYor, Restaurants
+from placelink.llm.bigrams import Chunk
+from placelink.llm.messages import pack_arrays, pack_batch, unpack_arrays
+from placelink.llm.pitman_yor import PitmanYor, TableLaw, log_stirling_numbers
+from placelink.llm.word_classes import find_classes
 from tests.helpers import rows
 from tests.llm import made_up
 
@@ -34,8 +36,8 @@ def test_packed_arrays_come_back_unchanged(lists):
 def test_drawn_tables_have_the_exact_mean(customers, weight):
     odds = {t: w * weight**t for t, w in table_weights(customers, 0.75).items()}
     expected = sum(t * w for t, w in odds.items()) / sum(odds.values())
-    seating = Restaurants(np.zeros(1, int), np.ones(1, int), PitmanYor(), np.random.default_rng(0))
-    drawn = seating.draw_tables(np.full(20_000, customers), np.full(20_000, float(weight)))
+    law = TableLaw(np.full(20_000, customers), 0.75, log_stirling_numbers(0.75))
+    drawn = law.draw(np.full(20_000, float(weight)), np.random.default_rng(0))
     assert drawn.mean() == pytest.approx(expected, rel=0.02 if customers <= 32 else 0.1)
 
 
@@ -70,21 +72,32 @@ def test_predictions_converge_to_the_exact_posterior_mean(monkeypatch):
     assert sampled == pytest.approx(np.average(predictions, axis=0, weights=weights), abs=0.006)
 
 
-def test_many_classes_and_chunks_still_give_a_distribution_that_uses_context(spark, monkeypatch):
-    monkeypatch.setattr(language_model, "TEXT_BYTES_PER_CLASS", 1000)
-    monkeypatch.setattr(language_model, "CHUNK_BYTES", 20_000)
+def test_many_classes_and_chunks_still_give_a_distribution_that_uses_context(spark):
     vocabulary = ["a", "b", "c", "d"]
     asked = [" ".join(text) for size in range(5) for text in product(vocabulary, repeat=size)]
-    docs = made_up.documents(spark, asked + ["a b c", "A B", "d"] * 100)
-    held_out = F.col("doc_id") < len(asked)
+    asked += ["a rare", "b rare"]
+    docs = made_up.documents(spark, asked + ["a b c", "A B", "d"] * 100 + ["a rare"] * 5)
 
-    scored = sorted(rows(language_model.score_texts(docs, held_out), "doc_id", "score"))
-    chances = {text: 10**score for text, (_, score) in zip(asked, scored)}
+    def scores(texts, chunk_bytes: int) -> list[tuple]:
+        held_out = F.col("doc_id") < len(asked)
+        return sorted(rows(language_model.score_texts(texts, held_out, chunk_bytes=chunk_bytes)))
+
+    scored = scores(docs, 1000)
+    chances = {text: 10**score for text, (*_, score, _) in zip(asked, scored)}
     assert 0.8 < sum(chances.values()) <= 1
     assert all(chances[text] == pytest.approx(1 / 3, abs=0.12) for text in ("a b c", "a b", "d"))
-    assert chances["b a"] < 0.01
-    again = language_model.score_texts(docs.repartition(3), held_out)
-    assert sorted(rows(again, "doc_id", "score")) == scored
+    assert chances["b a"] < 0.01 and chances["a rare"] > 20 * chances["b rare"]
+    assert scores(docs.repartition(3), 1000) == scored
+    assert [row[:6] for row in scores(docs, 10**6)] == [row[:6] for row in scored]
+
+
+def test_a_word_that_is_a_third_of_all_tokens_burdens_no_part(spark):
+    text = " ".join(word if n % 3 else "hot" for n, word in enumerate(made_up.words(1, 90_000)))
+    texts = pa.record_batch({"text": [text], "held_out": [False]})
+    classes = find_classes(spark.createDataFrame(pa.table({"texts": [pack_batch(texts)]})), 200)
+    assert max(classes.hot_training_counts) == 30_000
+    sizes = list(map(len, Chunk(texts, classes).questions().values()))
+    assert max(sizes) < 4 * np.mean(sizes)
 
 
 def test_held_out_texts_teach_nothing(spark):
