@@ -42,9 +42,10 @@ class BloomFilter:
                 words[index] = bits
         return cls(words)
 
-    def may_hold(self, key_hash: Column) -> Column:
-        # The optimizer folds this into one array constant, which reaches each executor once.
-        words = F.split(F.lit(",".join(map(str, self.words))), ",").cast("array<bigint>")
+    def may_hold(self, key_hash: Column, words: Column | None = None) -> Column:
+        """``words`` may give the filter's words, which are otherwise a constant in the plan."""
+        if words is None:
+            words = F.split(F.lit(",".join(map(str, self.words))), ",").cast("array<bigint>")
         word = F.get(words, _word(key_hash, len(self.words)))
         return F.bitwise_not(word).bitwiseAND(_mask(key_hash)) == 0
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placelink.llm import bloom
+from placelink.llm.batches import as_lists
 from placelink.operators.skew import first_per_group
 from placelink.workspace import materialize
 
@@ -37,7 +40,10 @@ def maybe_among(keys: DataFrame, *values: Column) -> Column:
     if n_keys > _USEFUL_OVERLOAD * bloom.capacity():
         return F.lit(True)
     held = bloom.BloomFilter.of(keys, F.xxhash64(*keys.columns), n_keys)
-    return held.may_hold(F.xxhash64(*values))
+    # As a subquery, the words stay out of the many plan texts that Spark writes and keeps.
+    words = as_lists(np.frombuffer(held.words, np.int64), [0, len(held.words)])
+    subquery = keys.sparkSession.createDataFrame(pa.table({"words": words})).scalar()
+    return held.may_hold(F.xxhash64(*values), subquery)
 
 
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
