@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placelink.llm.batches import group_bounds, portions, room_of, whole_groups
@@ -36,11 +36,14 @@ class Comparison:
 def connecting_edges(members: DataFrame, comparison: Comparison) -> DataFrame:
     """Edges (``a``, ``b``) with the same components as all similar pairs inside the groups.
 
-    ``members`` is a stored table of ``group``, ``node``, ``payload`` and ``centrality``. A group
-    that fits into a block is one tile. In a larger one, all members are first compared with the
-    most central one; those similar to it are connected and need not meet each other, so a group of
-    copies costs linear time. Each block of the others then meets every other block in a tile of
-    its own. A tile skips pairs that it has connected already, and emits at most an edge per row.
+    ``members`` is a stored table of ``group``, ``node``, ``payload``, ``centrality`` and
+    ``is_aloof``; two aloof members are known not to be similar.
+
+    A group that fits into a block is one tile. In a larger one, all members are first compared with
+    the most central one. Those close to it are connected and need not meet each other, nor need the
+    aloof ones, so both a group of copies and a group of strangers cost linear time. Any other two
+    blocks of members meet in a tile of their own. A tile skips pairs that it has connected already,
+    and emits at most an edge per row.
     """
     weight = F.greatest(F.octet_length("payload"), F.lit(BLOCK_BYTES // BLOCK_ROWS))
     members = members.withColumn("weight", weight)
@@ -53,7 +56,7 @@ def connecting_edges(members: DataFrame, comparison: Comparison) -> DataFrame:
         return _search_tiles(whole, comparison, 0)
 
     compared = _compare_with_centres(lookup(members, large, "group", "left_semi"), comparison)
-    tiles, n_tiles = _tiles_of_outsiders(compared)
+    tiles, n_tiles = _remaining_tiles(compared)
     tiles = lookup(whole, large, "group", "left_anti").unionByName(tiles)
     stars = compared.where("is_close").selectExpr("node AS a", "centre AS b")
     return _search_tiles(tiles, comparison, n_tiles).union(stars)
@@ -80,25 +83,26 @@ def _compare_with_centres(members: DataFrame, comparison: Comparison) -> DataFra
     return materialize(paired.mapInArrow(compare, layout.schema))
 
 
-def _tiles_of_outsiders(compared: DataFrame) -> tuple[DataFrame, int]:
-    """Blocks are numbered outsiders first. Close members stand for their centre."""
-
-    def blocks_for(chosen: Column) -> Column:
-        return F.ceil(F.sum(F.when(chosen, F.col("weight")).otherwise(0)) / BLOCK_BYTES)
+def _remaining_tiles(compared: DataFrame) -> tuple[DataFrame, float]:
+    """Members copied to the tiles of their block, and about how many tiles that makes.
 
-    is_close = F.col("is_close")
-    counted = compared.groupBy("group").agg(
-        blocks_for(~is_close).alias("far"), blocks_for(is_close).alias("near")
-    )
+    A block holds one of four *kinds* of members, whose bits say close and aloof. Kinds that share a
+    bit need not meet. Close members stand for their centre.
+    """
+    kinds = compared.withColumn("kind", F.expr("int(is_close) + 2 * int(is_aloof)"))
+    blocks = (f"ceil(sum(IF(kind = {kind}, weight, 0)) / {BLOCK_BYTES})" for kind in range(4))
+    counted = kinds.groupBy("group").agg(F.array(*map(F.expr, blocks)).alias("n"))
+    n_tiles = F.expr("n[0] * (n[0] / 2 + n[1] + n[2] + n[3]) + n[1] * n[2]")
     grids, seen = materialize_with(
-        counted.where("far > 0"), tiles=F.expr("coalesce(sum(far * (near + far / 2)), 0)")
+        counted.where(n_tiles > 0), tiles=F.coalesce(F.sum(n_tiles), F.lit(0))
     )
-    placed = lookup(compared, grids, "group").selectExpr(
+    facing = lookup(kinds, grids, "group").withColumn("faced", F.expr("explode(sequence(0, 3))"))
+    placed = facing.where("kind & faced = 0 AND n[faced] > 0").selectExpr(
         "group",
         "IF(is_close, centre, node) AS node",
         "payload",
-        "IF(is_close, far + pmod(xxhash64(node), near), pmod(xxhash64(node), far)) AS block",
-        "explode(sequence(0L, IF(is_close, far, far + near) - 1)) AS other",
+        "4 * pmod(xxhash64(node), n[kind]) + kind AS block",
+        "explode(sequence(bigint(faced), 4 * n[faced] - 1, 4L)) AS other",
     )
     tile = "shiftleft(least(block, other), 32) + greatest(block, other) AS tile"
     tiles = placed.where("block != other").selectExpr("group", tile, "node", "payload")

@@ -5,16 +5,17 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placelink.llm.batches import text_slices
+from placelink.llm import group_links
+from placelink.llm.batches import row_of, text_slices
 from placelink.llm.corpus import maybe_among, texts_of, without_documents
 from placelink.llm.group_links import Comparison, connecting_edges
 from placelink.llm.minhash import SIGNATURE_SCHEMA, MinHash
 from placelink.operators.components import connected_components
 from placelink.operators.skew import first_per_group, lookup
-from placelink.workspace import materialize, release, scratch_scope
+from placelink.workspace import materialize, scratch_scope
 
 # Texts that are compared together share the columns of their bitmaps, so few go together.
 _SKETCH_BYTES_AT_ONCE = 1 << 22
@@ -30,7 +31,8 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     Documents with equal sets are reduced to one. Inside each band bucket, odd sketches sort out the
     pairs that are clearly below the threshold; what they leave connected is a neighbourhood. Only
     the texts in neighbourhoods are shuffled, and every link is confirmed on their full sets. No
-    bucket or neighbourhood is capped: see ``connecting_edges`` for the large ones.
+    bucket or neighbourhood is capped. See ``connecting_edges`` for the large ones, and
+    ``_own_shingles`` for those that a shared template fills.
 
     A text without words, or a null one, has no shingles and is linked with nothing. So is a row
     without an id; it is kept, with a null component. Rows that repeat an id are reported one by
@@ -47,7 +49,11 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
         linkable = F.expr("doc_id IS NOT NULL AND n_shingles > 0")
         sets = first_per_group(signed.where(linkable), ["set_key"], ["doc_id"])
         sets = materialize(sets.withColumnRenamed("doc_id", "node"))
-        components = _confirmed_components(texts, _neighbourhoods(sets, minhash), minhash)
+        placed = _shared_buckets(sets)
+        repeated = signed.groupBy(F.col("doc_id").alias("node")).count().where("count > 1")
+        crowded = placed.where("size(crowds) > 0").join(repeated, "node", "left_anti")
+        own = _own_shingles(texts, materialize(crowded.select("node")), minhash)
+        components = _confirmed_components(texts, _neighbourhoods(placed, own, minhash), minhash)
         of_sets = sets.join(components, "node", "left").selectExpr(
             "set_key", "coalesce(smallest, node) AS smallest"
         )
@@ -71,31 +77,78 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     return without_documents(docs, judged.where("NOT kept"))
 
 
-def _neighbourhoods(sets: DataFrame, minhash: MinHash) -> DataFrame:
-    """The ``group`` of each ``node`` that has a plausible partner, and its ``centrality``.
+def _shared_buckets(sets: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``centrality`` and shared buckets: large ``crowds``, and ``others``.
 
     The text that others were copied from lies in the fullest buckets, which makes it central.
     """
     postings = sets.select("node", F.explode("bands").alias("group"))
     shared = postings.groupBy("group").count().where("count > 1")
-    placed = lookup(postings, shared, "group").groupBy("node")
-    placed = placed.agg(F.collect_list("group").alias("groups"), F.sum("count").alias("centrality"))
-    placed = materialize(placed.join(sets.selectExpr("node", "sketch AS payload"), "node"))
-    members = placed.selectExpr("explode(groups) AS group", "node", "payload", "centrality")
+    is_large = F.col("count") > group_links.BLOCK_ROWS
+    placed = lookup(postings, shared, "group").groupBy("node").agg(
+        F.collect_list(F.when(is_large, F.col("group"))).alias("crowds"),
+        F.collect_list(F.when(~is_large, F.col("group"))).alias("others"),
+        F.sum("count").alias("centrality"),
+    )
+    return materialize(placed.join(sets.select("node", "n_shingles", "sketch"), "node"))
+
+
+def _own_shingles(texts: DataFrame, nodes: DataFrame, minhash: MinHash) -> DataFrame:
+    """For these nodes, the number ``n_own`` of their shingles that none of the others has.
+
+    Own shingles count towards every union and no intersection. So with r for a set's own shingles
+    per other shingle, two sets are at most 1 / (1 + r + r') alike.
+    """
+
+    def shingle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            shingles, bounds = minhash.shingle_sets(batch["text"])
+            holders = batch["node"].take(row_of(bounds))
+            yield pa.record_batch({"shingle": shingles.view("int64"), "node": holders})
+
+    wanted = lookup(_texts_of_nodes(texts, nodes), nodes, "node", "left_semi")
+    holders = wanted.mapInArrow(shingle, "shingle long, node long").groupBy("shingle")
+    sole = holders.agg(F.min("node").alias("node"), F.count("*").alias("n")).where("n = 1")
+    own = sole.groupBy("node").agg(F.count("*").alias("n_own"))
+    return own.limit(0) if nodes.isEmpty() else own
+
+
+def _neighbourhoods(placed: DataFrame, own: DataFrame, minhash: MinHash) -> DataFrame:
+    """The ``group`` of each ``node`` that has a plausible partner."""
+
+    def falls_short(own_parts: int) -> Column:
+        common = F.col("n_shingles") - F.col("n_own")
+        return 100 * common < minhash.min_percent * (common + own_parts * F.col("n_own"))
+
+    groups = F.when(falls_short(1), F.col("others")).otherwise(F.concat("crowds", "others"))
+    nodes = materialize(
+        placed.join(own, "node", "left").fillna(0, ["n_own"]).select(
+            "node",
+            "centrality",
+            falls_short(2).alias("is_aloof"),
+            groups.alias("groups"),
+            F.col("sketch").alias("payload"),
+        )
+    )
+    members = nodes.withColumn("group", F.explode("groups")).drop("groups")
     edges = connecting_edges(members, Comparison(minhash.sketch_test, _SKETCH_BYTES_AT_ONCE))
-    groups = connected_components(edges.distinct()).withColumnRenamed("component", "group")
-    neighbourhoods = materialize(groups.join(placed.select("node", "centrality"), "node"))
-    release(placed)
-    return neighbourhoods
+    connected = connected_components(edges.distinct()).withColumnRenamed("component", "group")
+    return materialize(connected.join(nodes.drop("groups", "payload"), "node"))
 
 
 def _confirmed_components(
     texts: DataFrame, neighbourhoods: DataFrame, minhash: MinHash
 ) -> DataFrame:
     """Each ``node`` that has a link, with the ``smallest`` node of its component."""
-    wanted = texts.where(maybe_among(neighbourhoods.select("node"), F.col("doc_id")))
-    members = materialize(lookup(wanted.toDF("node", "payload"), neighbourhoods, "node"))
+    wanted = _texts_of_nodes(texts, neighbourhoods).withColumnRenamed("text", "payload")
+    members = materialize(lookup(wanted, neighbourhoods, "node"))
     edges = connecting_edges(members, Comparison(minhash.exact_test, _TEXT_BYTES_AT_ONCE))
     labels = connected_components(edges)
     smallest = labels.groupBy("component").agg(F.min("node").alias("smallest"))
     return lookup(labels, smallest, "component").select("node", "smallest")
+
+
+def _texts_of_nodes(texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``node`` and ``text`` of these nodes, and of a few others."""
+    wanted = maybe_among(nodes.select("node"), F.col("doc_id"))
+    return texts.where(wanted).withColumnRenamed("doc_id", "node")

@@ -54,24 +54,50 @@ def test_large_groups_at_the_threshold_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(group_links, "BLOCK_ROWS", 8)
     texts = [made_up.edited(made_up.prose(1, 100), n, 1 + n % 5) for n in range(90)]
     texts += [made_up.edited(text, 100 + n, 2) for n, text in enumerate(texts[::2])]
-    texts += [f"{made_up.prose(2, 60)} {made_up.prose(200 + n, 14)}" for n in range(40)]
+    texts += [f"{made_up.prose(2, 60)} {made_up.prose(200 + n, 4 + n // 2)}" for n in range(40)]
     expected = brute_force.component_ids(texts)
     assert 50 < len(set(expected)) < 130
     found = rows(near_duplicates(made_up.documents(spark, texts)), "doc_id", "component_id")
     assert sorted(found) == list(enumerate(expected))
 
 
-def test_a_hot_group_of_similar_members_costs_linear_work(spark, monkeypatch):
+@pytest.mark.parametrize(
+    "payload, is_aloof, sizes",
+    [("'usual'", "false", {2, 2998}), ("string(id)", "id >= 2", {1, 2})],
+    ids=["copies", "strangers"],
+)
+def test_a_hot_group_costs_linear_work(spark, monkeypatch, payload, is_aloof, sizes):
     monkeypatch.setattr(group_links, "BLOCK_ROWS", 50)
-    compared = spark.sparkContext.accumulator(0)
+    shipped = spark.sparkContext.accumulator(0)
 
     def prepare(payloads):
+        shipped.add(len(payloads))
         values = payloads.to_numpy(zero_copy_only=False)
-        return lambda left, right: compared.add(len(left)) or values[left] == values[right]
+        return lambda left, right: values[left] == values[right]
 
     members = spark.range(3000).selectExpr(
-        "0L AS group", "id AS node", "IF(id < 2, 'odd', 'usual') AS payload", "id AS centrality"
+        "0L AS group",
+        "id AS node",
+        f"IF(id < 2, 'odd', {payload}) AS payload",
+        "id AS centrality",
+        f"{is_aloof} AS is_aloof",
     )
     edges = rows(group_links.connecting_edges(members, group_links.Comparison(prepare, 1)))
-    assert set(map(len, brute_force.components(edges))) == {2, 2998}
-    assert compared.value < 4 * 3000
+    assert set(map(len, brute_force.components(edges))) == sizes
+    assert shipped.value < 2.1 * 3000
+
+
+def test_pages_of_one_template_never_meet_in_tiles(spark, monkeypatch):
+    monkeypatch.setattr(group_links, "BLOCK_ROWS", 8)
+    n_tiles, remaining = [], group_links._remaining_tiles
+
+    def counting(compared):
+        tiles, count = remaining(compared)
+        n_tiles.append(count)
+        return tiles, count
+
+    monkeypatch.setattr(group_links, "_remaining_tiles", counting)
+    own_words = [" ".join(f"w{n}x{k}" for k in range(18 + n % 30)) for n in range(300)]
+    docs = made_up.documents(spark, [f"{made_up.prose(1, 100)} {own}" for own in own_words])
+    assert near_duplicates(docs).where("kept").count() == 300
+    assert n_tiles == [0, 0]
