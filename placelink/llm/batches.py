@@ -89,6 +89,7 @@ def text_slices(
     for batch in batches:
         for rows in text_portions(batch["text"], limit):
             yield batch[rows]
+        _return_free_memory()
 
 
 def group_bounds(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
@@ -110,6 +111,7 @@ def whole_groups(
         held.append(batch[last_group:])
     if held:
         yield pa.concat_batches(held)
+        _return_free_memory()
 
 
 def each_group(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
@@ -117,3 +119,9 @@ def each_group(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterat
     for batch in whole_groups(batches, keys):
         for start, end in pairwise(group_bounds(batch, keys).tolist()):
             yield batch[start:end]
+
+
+def _return_free_memory() -> None:
+    """Python workers outlive their tasks, and each allocator would keep the most it ever had."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +13,10 @@ from pyspark.sql import functions as F
 from placelink.llm import bloom
 from placelink.llm.batches import as_lists
 from placelink.operators.skew import first_per_group
-from placelink.workspace import materialize
+from placelink.workspace import materialize, session_with
+
+# Spark's own limit lets each task hold several buffers of 64 MB on the way to Python.
+BATCH_BYTES = 2 << 20
 
 # A filter that holds this many times its capacity rejects too little to be worth building.
 _USEFUL_OVERLOAD = 6
@@ -20,6 +26,25 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def in_small_batches(operator: Callable) -> Callable:
+    """Run an operator in a session of its own, which sends Python ``BATCH_BYTES`` at a time.
+
+    The caller's session stays as it is, and a DataFrame that the operator returns belongs to it.
+    """
+
+    def moved(rows: DataFrame, session: SparkSession) -> DataFrame:
+        return session.createDataFrame([], rows.schema).limit(0).union(rows)
+
+    @wraps(operator)
+    def run(docs: DataFrame, *arguments, **options):
+        caller = docs.sparkSession
+        own = session_with(caller, {"spark.sql.execution.arrow.maxBytesPerBatch": BATCH_BYTES})
+        result = operator(moved(docs, own), *arguments, **options)
+        return moved(result, caller) if isinstance(result, DataFrame) else result
+
+    return run
+
+
 def whole_text() -> Column:
     """The column ``text`` with null as the empty text."""
     return F.coalesce(F.col("text").cast("string"), F.lit(""))

@@ -21,7 +21,7 @@ from placelink.llm.batches import (
     text_slices,
 )
 from placelink.llm.bloom import BIT_FIELDS, WORD_FIELD, BloomFilter
-from placelink.llm.corpus import texts_of, whole_text, without_documents
+from placelink.llm.corpus import in_small_batches, texts_of, whole_text, without_documents
 from placelink.llm.words import NON_ALPHANUMERIC, Words, gram_hashes
 from placelink.operators.skew import fanout_join, lookup
 from placelink.workspace import materialize, materialize_with, scratch_scope
@@ -47,6 +47,7 @@ class Overlap:
     verbatim: bool = True
 
 
+@in_small_batches
 def find_contamination(
     docs: DataFrame, items: DataFrame, overlap: Overlap = Overlap()
 ) -> DataFrame:

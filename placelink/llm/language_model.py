@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from placelink.llm.batches import bytes_of, each_group, text_slices
 from placelink.llm.bigrams import SCORE_SCHEMA, Chunk, answers_of
-from placelink.llm.corpus import texts_of
+from placelink.llm.corpus import in_small_batches, texts_of
 from placelink.llm.messages import pack_batch, unpack_batch
 from placelink.llm.pitman_yor import PitmanYor
 from placelink.llm.word_classes import WordClasses, find_classes
@@ -46,6 +46,7 @@ _SLICES_PER_CHUNK = 16
 _MESSAGE_SCHEMA = "part long, chunk long, body binary"
 
 
+@in_small_batches
 def score_texts(
     docs: DataFrame,
     held_out: Column | None = None,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from placelink.llm import group_links
 from placelink.llm.batches import row_of, text_slices
-from placelink.llm.corpus import maybe_among, texts_of, without_documents
+from placelink.llm.corpus import in_small_batches, maybe_among, texts_of, without_documents
 from placelink.llm.group_links import Comparison, connecting_edges
 from placelink.llm.minhash import SIGNATURE_SCHEMA, MinHash
 from placelink.operators.components import connected_components
@@ -22,6 +22,7 @@ _SKETCH_BYTES_AT_ONCE = 1 << 22
 _TEXT_BYTES_AT_ONCE = 1 << 16
 
 
+@in_small_batches
 def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """For each row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placelink.llm.batches import as_binaries, bounds_of, ranges, text_slices
-from placelink.llm.corpus import texts_of
+from placelink.llm.corpus import in_small_batches, texts_of
 from placelink.llm.tokenizing import ID_TYPE, Encoder
 from placelink.workspace import materialize
 
@@ -41,6 +41,7 @@ class Slot(NamedTuple):
     per_sequence: int
 
 
+@in_small_batches
 def cut_pieces(
     docs: DataFrame, end_id: int, max_tokens: int = SEQUENCE_TOKENS, tokenizer: str | None = None
 ) -> DataFrame:

@@ -25,7 +25,7 @@ from placelink.llm.batches import (
     whole_groups,
 )
 from placelink.llm.chaining import align_chain, collinear_chains
-from placelink.llm.corpus import maybe_among, one_text_per_id, texts_of
+from placelink.llm.corpus import in_small_batches, maybe_among, one_text_per_id, texts_of
 from placelink.llm.seeds import PassageSearch, shared_seeds
 from placelink.llm.verbatim import uncovered_repeats
 from placelink.llm.words import Words, code_point_positions
@@ -43,6 +43,7 @@ _ALIGNED_COLUMNS = [
 ]
 
 
+@in_small_batches
 def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """One row for each passage that repeats one in a document with a smaller id.
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placelink.llm.batches import as_lists, text_portions, text_slices
-from placelink.llm.corpus import texts_of, whole_text
+from placelink.llm.corpus import in_small_batches, texts_of, whole_text
 from placelink.llm.text_statistics import STATISTICS, text_statistics
 from placelink.operators.skew import lookup
 from placelink.workspace import materialize, scratch_scope
@@ -79,6 +79,7 @@ class QualityModel:
         return quality(whole_text())
 
 
+@in_small_batches
 def fit_quality_model(
     docs: DataFrame, labels: DataFrame, choices: Sequence[Regularisation] = CHOICES
 ) -> QualityModel:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from placelink.files import Location, task_file_system
 from placelink.llm.batches import as_binaries, portions, text_slices
-from placelink.llm.corpus import texts_of
+from placelink.llm.corpus import in_small_batches, texts_of
 from placelink.llm.tokenizing import ID_TYPE, Encoder
 from placelink.operators.numbering import extent_of, running_totals
 from placelink.operators.skew import task_count
@@ -38,6 +38,7 @@ _OFFSET_TYPE, _DOC_ID_TYPE = np.dtype("<u8"), np.dtype("<i8")
 _IDS_PER_BATCH = 1 << 20
 
 
+@in_small_batches
 def write_token_files(
     docs: DataFrame, folder: str, end_id: int, tokenizer: str | None = None
 ) -> None:
