@@ -6,6 +6,8 @@ A ragged array is a flat array of values with ``bounds``: row ``i`` is
 
 from __future__ import annotations
 
+import ctypes
+import platform
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 
@@ -123,5 +125,6 @@ def each_group(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterat
 
 def _return_free_memory() -> None:
     """Python workers outlive their tasks, and each allocator would keep the most it ever had."""
-    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-        pool.release_unused()
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)

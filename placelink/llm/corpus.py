@@ -15,9 +15,18 @@ from placelink.llm.batches import as_lists
 from placelink.operators.skew import first_per_group
 from placelink.workspace import materialize, session_with
 
-# Spark's own limit lets each task hold several buffers of 64 MB on the way to Python.
 BATCH_BYTES = 2 << 20
 
+# Spark's defaults suit narrow rows. With whole texts, they let every task hold several buffers of
+# 64 MB or more, many of them outside the heap.
+_SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": BATCH_BYTES,
+    "spark.sql.parquet.columnarReaderBatchSize": 512,
+    "parquet.block.size": 4 * BATCH_BYTES,
+    "parquet.hadoop.vectored.io.enabled": "false",
+    "parquet.read.allocation.size": BATCH_BYTES // 8,
+}
+
 # A filter that holds this many times its capacity rejects too little to be worth building.
 _USEFUL_OVERLOAD = 6
 
@@ -26,21 +35,18 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
-def in_small_batches(operator: Callable) -> Callable:
-    """Run an operator in a session of its own, which sends Python ``BATCH_BYTES`` at a time.
+def with_small_batches(rows: DataFrame) -> DataFrame:
+    """The same rows in a session of their own, whose tasks move a few MB at a time."""
+    return _moved(rows, session_with(rows.sparkSession, _SMALL_BATCHES))
 
-    The caller's session stays as it is, and a DataFrame that the operator returns belongs to it.
-    """
 
-    def moved(rows: DataFrame, session: SparkSession) -> DataFrame:
-        return session.createDataFrame([], rows.schema).limit(0).union(rows)
+def in_small_batches(operator: Callable) -> Callable:
+    """Run an operator ``with_small_batches``, and hand its result back to the caller's session."""
 
     @wraps(operator)
     def run(docs: DataFrame, *arguments, **options):
-        caller = docs.sparkSession
-        own = session_with(caller, {"spark.sql.execution.arrow.maxBytesPerBatch": BATCH_BYTES})
-        result = operator(moved(docs, own), *arguments, **options)
-        return moved(result, caller) if isinstance(result, DataFrame) else result
+        result = operator(with_small_batches(docs), *arguments, **options)
+        return _moved(result, docs.sparkSession) if isinstance(result, DataFrame) else result
 
     return run
 
@@ -88,3 +94,8 @@ def one_text_per_id(texts: DataFrame) -> DataFrame:
     suspect = maybe_among(repeated, F.col("doc_id"))
     chosen = first_per_group(texts.where(suspect), ["doc_id"], [F.desc("text")])
     return texts.where(~suspect).union(chosen)
+
+
+def _moved(rows: DataFrame, session: SparkSession) -> DataFrame:
+    """A union runs in the session of its first part, and the optimizer drops that empty part."""
+    return session.createDataFrame([], rows.schema).limit(0).union(rows)

@@ -10,6 +10,8 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -19,7 +21,7 @@ from placelink.llm.batches import as_binaries, bounds_of, bytes_of
 # How ids travel in a binary column: as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-# A Python worker remembers the ids of this many short words, in about 70 MB.
+# A Python worker remembers the ids of this many short words, in about 25 MB.
 MAX_REMEMBERED_WORDS = 500_000
 _MAX_REMEMBERED_BYTES = 32
 
@@ -44,7 +46,7 @@ class Encoder:
         self.largest_id = max(_load(definition).get_vocab().values())
         self._words_are_independent = _encodes_word_by_word(json.loads(definition))
         # A Python worker keeps a broadcast value, and what it adds to it, from task to task.
-        self._state = spark.sparkContext.broadcast({"definition": definition, "remembered": {}})
+        self._state = spark.sparkContext.broadcast({"definition": definition})
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of each text, followed by ``end_id``, as a ragged array."""
@@ -55,23 +57,48 @@ class Encoder:
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = as_binaries(data, cuts).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids, bounds = bytes_of(pa.array(self._ids_of(distinct), pa.binary()).take(words.indices))
+        ids, bounds = bytes_of(self._ids_of(words.dictionary).take(words.indices))
         bounds = bounds[np.searchsorted(cuts, text_bounds)] // ID_TYPE.itemsize
         return np.insert(ids.view(ID_TYPE), bounds[1:], end_id), bounds_of(np.diff(bounds) + 1)
 
-    def _ids_of(self, words: list[bytes]) -> list[bytes]:
+    def _ids_of(self, words: pa.Array) -> pa.Array:
         state = self._state.value
-        if "encode" not in state:
-            state["encode"] = _word_encoder(_load(state["definition"]), self._words_are_independent)
-        encode, remembered = state["encode"], state["remembered"]
-        found = list(map(remembered.get, words))
-        for index in [index for index, ids in enumerate(found) if ids is None]:
-            word = words[index]
-            found[index] = array("I", encode(word.decode(errors="replace"))).tobytes()
-            if len(remembered) < MAX_REMEMBERED_WORDS and len(word) <= _MAX_REMEMBERED_BYTES:
-                remembered[word] = found[index]
-        return found
+        if "memo" not in state:
+            tokenizer = _load(state["definition"])
+            state["memo"] = _Memo(_word_encoder(tokenizer, self._words_are_independent))
+        return state["memo"].ids_of(words)
+
+
+class _Memo:
+    """The ids of the first words seen, in a few flat arrays rather than a million small objects."""
+
+    def __init__(self, encode: Callable[[str], list[int]]):
+        self._encode = encode
+        # An entry for the empty word, under the largest hash, ends every search.
+        self._hashes, self._rows = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+        self._words = self._ids = pa.array([b""])
+
+    def ids_of(self, words: pa.Array) -> pa.Array:
+        """For each of these distinct words, a binary of its ids."""
+        spelt = words.to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spelt), np.uint64, len(spelt))
+        rows = self._rows[np.searchsorted(self._hashes, hashes)]
+        is_new = pc.not_equal(self._words.take(rows), words)
+        new = np.flatnonzero(is_new.to_numpy(zero_copy_only=False))
+        encoded = (self._encode(word.decode(errors="replace")) for word in spelt[new])
+        new_ids = pa.array([array("I", ids).tobytes() for ids in encoded], pa.binary())
+        if len(self._words) < MAX_REMEMBERED_WORDS:
+            self._remember(hashes[new], words.take(new), new_ids)
+        return pc.replace_with_mask(self._ids.take(rows), is_new, new_ids)
+
+    def _remember(self, hashes: np.ndarray, words: pa.Array, ids: pa.Array) -> None:
+        short = np.flatnonzero(pc.binary_length(words).to_numpy() <= _MAX_REMEMBERED_BYTES)
+        short = short[np.argsort(hashes[short])]
+        places = np.searchsorted(self._hashes, hashes[short])
+        self._hashes = np.insert(self._hashes, places, hashes[short])
+        self._rows = np.insert(self._rows, places, len(self._words) + np.arange(len(short)))
+        self._words = pa.concat_arrays([self._words, words.take(short)])
+        self._ids = pa.concat_arrays([self._ids, ids.take(short)])
 
 
 def _word_encoder(tokenizer: Tokenizer, is_byte_level: bool) -> Callable[[str], list[int]]:
