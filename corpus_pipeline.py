@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placelink.llm.corpus import read_table
+from placelink.llm.corpus import read_table, with_small_batches
 from placelink.llm.decontamination import drop_contaminated
 from placelink.llm.exact_dedup import drop_exact_duplicates
 from placelink.llm.near_dedup import drop_near_duplicates
@@ -20,7 +20,7 @@ from placelink.workspace import release, scratch_scope
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier of the folder's labelled documents rejects. Only the text counts."""
-    return docs.where(quality_model(spark, sf_dir).score() >= MIN_QUALITY)
+    return with_small_batches(docs).where(quality_model(spark, sf_dir).score() >= MIN_QUALITY)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
