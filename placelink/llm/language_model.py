@@ -22,6 +22,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -39,9 +40,10 @@ from placelink.workspace import materialize_with, release
 
 CHUNK_BYTES = 6 << 20
 
-_CLASSES_PER_TASK = 16
 _SLICES_PER_CHUNK = 16
 
+_CHUNK_SCHEMA = "nth long, size long, texts binary"
+
 # Rows that pass between chunks and parts. The part -1 marks a chunk's own texts.
 _MESSAGE_SCHEMA = "part long, chunk long, body binary"
 
@@ -69,13 +71,16 @@ def score_texts(
     """
     is_held_out = F.lit(False) if held_out is None else F.coalesce(held_out, F.lit(False))
     rows = texts_of(docs, is_held_out.alias("held_out"))
-    bundled = rows.mapInArrow(partial(_bundle, limit=chunk_bytes), "texts binary, size long")
+    bundled = rows.mapInArrow(partial(_bundle, limit=chunk_bytes), _CHUNK_SCHEMA)
     chunks, corpus = materialize_with(
-        bundled.withColumn("chunk", F.monotonically_increasing_id()), size=F.sum("size")
+        bundled.withColumn("task", F.spark_partition_id()),
+        size=F.expr("coalesce(sum(size), 1)"),
+        tasks=F.expr("coalesce(max(task), 0) + 1"),
     )
-    classes = find_classes(chunks, max(1, math.ceil((corpus["size"] or 0) / chunk_bytes)))
+    numbered = chunks.withColumn("chunk", F.col("nth") * corpus["tasks"] + F.col("task"))
+    classes = find_classes(chunks, math.ceil(corpus["size"] / chunk_bytes))
     scored, seen = materialize_with(
-        _scored(chunks, classes, model),
+        _scored(numbered, classes, model),
         tokens=F.expr("coalesce(sum(IF(held_out, 0, n_tokens)), 0)"),
         words=F.expr("coalesce(sum(new_words), 0)"),
     )
@@ -95,7 +100,7 @@ def score_texts(
 
 
 def _scored(chunks: DataFrame, classes: WordClasses, model: PitmanYor) -> DataFrame:
-    tasks = task_count(chunks.sparkSession, classes.n_shared / _CLASSES_PER_TASK)
+    tasks = task_count(chunks.sparkSession, classes.n_shared)
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,7 +122,9 @@ def _scored(chunks: DataFrame, classes: WordClasses, model: PitmanYor) -> DataFr
             yield pa.record_batch(carried | Chunk(rows, classes).scores(answers))
 
     def delivered(messages: DataFrame, receiver: str, sender: str) -> DataFrame:
-        return messages.repartition(tasks, receiver).sortWithinPartitions(receiver, sender)
+        """Receivers are few and heavy, so they are dealt out in turn rather than by hash."""
+        dealt = messages.repartitionById(tasks, (F.col(receiver) % tasks).cast("int"))
+        return dealt.sortWithinPartitions(receiver, sender)
 
     questions = chunks.mapInArrow(ask, _MESSAGE_SCHEMA)
     answers = delivered(questions, "part", "chunk").mapInArrow(answer, _MESSAGE_SCHEMA)
@@ -126,15 +133,20 @@ def _scored(chunks: DataFrame, classes: WordClasses, model: PitmanYor) -> DataFr
 
 
 def _bundle(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
-    held, size = [], 0
+    held, size, numbers = [], 0, count()
+
+    def chunk() -> pa.RecordBatch:
+        texts = pack_batch(pa.concat_batches(held))
+        return pa.record_batch({"nth": [next(numbers)], "size": [size], "texts": [texts]})
+
     for batch in text_slices(batches, limit // _SLICES_PER_CHUNK + 1):
         held.append(batch)
         size += len(batch) + len(bytes_of(batch["text"])[0])
         if size >= limit:
-            yield pa.record_batch({"texts": [pack_batch(pa.concat_batches(held))], "size": [size]})
+            yield chunk()
             held, size = [], 0
     if held:
-        yield pa.record_batch({"texts": [pack_batch(pa.concat_batches(held))], "size": [size]})
+        yield chunk()
 
 
 def _messages(parts: Sequence, chunks: Sequence, bodies: list[bytes]) -> pa.RecordBatch:
