@@ -61,6 +61,15 @@ def texts_of(docs: DataFrame, *more: Column) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"), *more)
 
 
+def tie_breaker(content: Column) -> Column:
+    """The column ``tie``, a last sort key that lets range partitioning split any hot key.
+
+    Rows are ordered by the hash of their ``content``, and equal ones by their input partition. As
+    those are interchangeable, the sorted table does not depend on the partitioning.
+    """
+    return F.struct(F.xxhash64(content), F.spark_partition_id()).alias("tie")
+
+
 def maybe_among(keys: DataFrame, *values: Column) -> Column:
     """A condition that holds if ``values`` are a row of ``keys``, and rarely otherwise.
 

@@ -27,12 +27,14 @@ from pyspark.sql import functions as F
 
 from placelink.files import Location, task_file_system
 from placelink.llm.batches import as_binaries, portions, text_slices
-from placelink.llm.corpus import in_small_batches, texts_of
+from placelink.llm.corpus import in_small_batches, texts_of, tie_breaker, whole_text
 from placelink.llm.tokenizing import ID_TYPE, Encoder
 from placelink.operators.numbering import extent_of, running_totals
 from placelink.operators.skew import task_count
 from placelink.workspace import materialize_with, scratch_scope
 
+SHARD_DOCUMENTS = 250_000
+
 _SHARD_SCHEMA = "position long, shard string, id_type string, n_documents long, n_tokens long"
 _OFFSET_TYPE, _DOC_ID_TYPE = np.dtype("<u8"), np.dtype("<i8")
 _IDS_PER_BATCH = 1 << 20
@@ -40,13 +42,19 @@ _IDS_PER_BATCH = 1 << 20
 
 @in_small_batches
 def write_token_files(
-    docs: DataFrame, folder: str, end_id: int, tokenizer: str | None = None
+    docs: DataFrame,
+    folder: str,
+    end_id: int,
+    tokenizer: str | None = None,
+    shard_documents: int = SHARD_DOCUMENTS,
 ) -> None:
     """Encode each text, append ``end_id``, and write the ids in ascending order of ``doc_id``.
 
     Each range of documents becomes a shard, and a prefix sum over their sizes gives the bases.
+    Shards hold about ``shard_documents``, or fewer where that keeps more cores busy.
+
     A null or empty text is just the end id. Null ids come first, rows that repeat an id are all
-    written in the order of their texts, and an empty table gives a manifest without shards.
+    written in the order of their texts' hashes, and an empty table gives a manifest without shards.
     A folder that has a manifest already raises ``FileExistsError``.
     """
     spark = docs.sparkSession
@@ -63,7 +71,9 @@ def write_token_files(
             entry = _write_shard(chain([first], slices), uri, encoder, end_id, id_type)
             yield pa.RecordBatch.from_pylist([entry])
 
-    ordered = texts_of(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    n_shards, order = task_count(spark, docs.count() / shard_documents), ["doc_id", "tie"]
+    ranged = texts_of(docs, tie_breaker(whole_text())).repartitionByRange(n_shards, *order)
+    ordered = ranged.sortWithinPartitions(*order).drop("tie")
     with scratch_scope():
         shards, seen = materialize_with(
             ordered.mapInArrow(write, _SHARD_SCHEMA), extent=extent_of("position")

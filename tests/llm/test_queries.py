@@ -10,6 +10,7 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 
 from placelink.llm import queries
 from tests.helpers import bag, defined, rows
@@ -85,7 +86,12 @@ def test_secret_spans(corpus):
 
 
 def test_token_file_index(corpus, encode):
-    ordered = sorted(corpus.documents, key=lambda d: (d[0] is not None, d[0] or 0, d[1] or ""))
+    def place(document: tuple) -> tuple:
+        doc_id, text = document
+        text_hash = int.from_bytes(xxhash.xxh64_digest(text or "", seed=42), "big", signed=True)
+        return doc_id is not None, doc_id or 0, text_hash
+
+    ordered = sorted(corpus.documents, key=place)
     encoded = [(doc_id, [*encode(text), 0]) for doc_id, text in ordered]
     starts = accumulate((len(ids) for _, ids in encoded), initial=0)
     assert bag(corpus.result(queries.token_file_index)) == Counter(

@@ -68,6 +68,17 @@ def test_token_files_can_be_mapped_without_spark(spark, tmp_path, encode, end_id
         write_token_files(shuffled, str(tmp_path), end_id)
 
 
+def test_shards_grow_in_number_and_split_a_hot_id(spark, tmp_path):
+    docs = spark.range(6000, numPartitions=24).selectExpr(
+        "IF(id % 3 = 0, id, 7) AS doc_id", "IF(id % 3 = 1, 'a copy', string(id)) AS text"
+    )
+    write_token_files(docs, str(tmp_path), 0, shard_documents=300)
+    sizes = pq.read_table(tmp_path / "manifest")["n_documents"].to_pylist()
+    assert sum(sizes) == 6000 and max(sizes) <= 600
+    read = sorted(rows(read_token_files(spark, str(tmp_path)), "start", "doc_id"))
+    assert [(doc_id,) for _, doc_id in read] == sorted(rows(docs, "doc_id"))
+
+
 @given(st.dictionaries(st.integers(1, 24), st.integers(1, 30)))
 def test_a_plan_places_every_piece_without_gaps(histogram):
     filled, ranks = Counter(), Counter()
