@@ -70,19 +70,21 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """``docs`` with all its columns, and the spans of ``repeated_passages`` cut out of ``text``.
 
-    Overlapping spans are cut once. A null text stays null.
+    Overlapping spans are cut once. A null text stays null. Texts without a span are not shuffled.
     """
-    spans = passages.groupBy("doc_id").agg(
-        F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
-    )
+    doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    listed = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
+    spans = materialize(passages.groupBy(doc_id).agg(listed))
+    suspect = maybe_among(spans.select("doc_id"), doc_id)
     remaining = """aggregate(spans, named_struct('kept', '', 'done', 0L),
         (state, span) -> named_struct(
             'kept', concat(state.kept, substr(row.text, state.done + 1, span.start - state.done)),
             'done', greatest(state.done, span.end)),
         state -> concat(state.kept, substr(row.text, state.done + 1)))"""
-    joined = docs.select("doc_id", F.struct("*").alias("row")).join(spans, "doc_id", "left")
+    suspects = docs.where(suspect).select(doc_id, F.struct("*").alias("row"))
     shortened = F.col("row").withField("text", F.coalesce(F.expr(remaining), "row.text"))
-    return joined.select(shortened.alias("row")).select("row.*")
+    cut = lookup(suspects, spans, "doc_id", "left").select(shortened.alias("row"))
+    return docs.where(~suspect).union(cut.select("row.*"))
 
 
 def _chains(seeds: DataFrame, search: PassageSearch) -> DataFrame:

@@ -1,3 +1,4 @@
+from collections import Counter
 from itertools import pairwise
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from placelink.llm.chaining import align_chain, collinear_chains
 from placelink.llm.passages import remove_passages, repeated_passages
 from tests.brute_force import grouped
-from tests.helpers import rows
+from tests.helpers import bag, rows
 from tests.llm import brute_force, made_up
 from tests.llm.made_up import edited, prose, words
 
@@ -62,6 +63,16 @@ def test_removal_keeps_the_sources_and_all_other_columns(planted):
     assert all(texts[name] == text for name, text in TEXTS.items() if "source" in name)
 
 
+def test_removal_handles_overlaps_odd_ids_and_no_passages(spark):
+    given_rows = [(1, "abcdefgh"), (1, "abcdefgh"), (2, None), (3, "whole"), (None, "no id")]
+    docs = spark.createDataFrame(given_rows, "doc_id int, text string")
+    spans = [(1, 1, 5), (1, 2, 3), (1, 4, 6), (2, 0, 1), (None, 0, 2)]
+    passages = spark.createDataFrame(spans, "doc_id long, start long, end long")
+    assert bag(remove_passages(docs, passages)) == Counter([(1, "agh")] * 2 + given_rows[2:])
+    assert bag(remove_passages(docs, passages.limit(0))) == Counter(given_rows)
+    assert remove_passages(docs.limit(0), passages).isEmpty()
+
+
 @given(st.dictionaries(st.integers(0, 60), st.integers(0, 60), min_size=1))
 def test_the_first_chain_is_the_best_of_all(matches):
     def cost(a, b):
