@@ -7,18 +7,18 @@ Pieces then find their places in it by their rank among the pieces of the same l
 from __future__ import annotations
 
 import heapq
-import math
 from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placelink.llm.batches import as_binaries, bounds_of, ranges, text_slices
-from placelink.llm.corpus import in_small_batches, texts_of
+from placelink.llm.corpus import in_small_batches, texts_of, tie_breaker
 from placelink.llm.tokenizing import ID_TYPE, Encoder
+from placelink.operators.numbering import number_rows
 from placelink.workspace import materialize
 
 SEQUENCE_TOKENS = 2048
@@ -155,18 +155,12 @@ def assemble_sequences(
 def _ranked(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
     """Each ``piece`` with its ``length`` and its ``rank`` among the pieces of that length.
 
-    The n pieces of a length are salted into √n shards, so that neither the window over a shard nor
-    the one over the shards' sizes holds much more than √n rows.
+    All pieces are numbered in one range-partitioned order, which spreads a hot length or id over
+    many tasks. The histogram tells how many shorter pieces come before those of a length.
     """
-    shards = [math.isqrt(histogram.get(n, 0)) for n in range(max(histogram, default=0) + 1)]
-    n_shards = F.expr(f"array({', '.join(map(str, shards))})[int(length)]")
-    shard = F.pmod(F.xxhash64("doc_id", "start"), n_shards).alias("shard")
-    salted = pieces.select("length", shard, "doc_id", "start", F.struct("*").alias("piece"))
-    up_to_here = Window.partitionBy("length").orderBy("shard")
-    earlier = (F.sum("count").over(up_to_here) - F.col("count")).alias("earlier")
-    bases = salted.groupBy("length", "shard").count().select("length", "shard", earlier)
-    within = Window.partitionBy("length", "shard").orderBy("doc_id", "start", "piece")
-    numbered = salted.withColumn("nth", F.row_number().over(within) - 1)
-    return numbered.join(bases, ["length", "shard"]).selectExpr(
-        "piece", "length", "earlier + nth AS rank"
-    )
+    keys, piece = ["length", "doc_id", "start"], F.struct("*")
+    keyed = pieces.select(*keys, tie_breaker(piece), piece.alias("piece"))
+    shorter = bounds_of([histogram.get(n, 0) for n in range(max(histogram, default=0))])
+    before = f"array({', '.join(map(str, shorter))})[int(length)]"
+    numbered = number_rows(keyed, [*keys, "tie"])
+    return numbered.selectExpr("piece", "length", f"position - 1 - {before} AS rank")

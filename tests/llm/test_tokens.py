@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from placelink import workspace
 from placelink.llm.packing import assemble_sequences, cut_pieces, place_pieces, plan_slots
 from placelink.llm.token_files import read_token_files, write_token_files
 from placelink.llm.tokenizing import Encoder
@@ -102,6 +103,26 @@ def test_a_plan_fills_the_shortest_pack_first_and_ignores_the_number_of_pieces()
         plan_slots({11: 1}, 10)
 
 
+def test_a_piece_that_is_half_of_all_rows_is_ranked_by_many_tasks(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "12")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    pieces = session.range(6000, numPartitions=24).selectExpr(
+        "IF(id % 2 = 0, id, NULL) AS doc_id", "0L AS start", "6L AS length"
+    )
+    written, materialize = [], workspace.materialize
+
+    def remembering(table):
+        written.append(materialize(table))
+        return written[-1]
+
+    monkeypatch.setattr(workspace, "materialize", remembering)
+    places = sorted(rows(place_pieces(pieces, 24), "sequence_id", "offset"))
+    assert places == [(n // 4, n % 4 * 6) for n in range(6000)]
+    (ranked,) = written
+    assert max(rows(ranked.groupBy(F.input_file_name()).count(), "count")) < (1000,)
+
+
 def test_sequences_hold_the_pieces_where_the_layout_says(spark):
     texts = [made_up.prose(n, n % 9) for n in range(30)] + ["the same"] * 30
     pieces = cut_pieces(made_up.documents(spark, texts), 1, max_tokens=24)
