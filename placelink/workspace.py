@@ -24,6 +24,8 @@ from placelink.files import ScratchFolder
 
 OBSERVATION_SECONDS = 60
 
+_REJECT_CORE_SETTINGS = "spark.sql.legacy.setCommandRejectsSparkCoreConfs"
+
 _open_scope: ContextVar[list[ScratchFolder] | None] = ContextVar("scratch_scope", default=None)
 _folder_of: WeakKeyDictionary[DataFrame, ScratchFolder] = WeakKeyDictionary()
 
@@ -119,8 +121,12 @@ def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
 def session_with(spark: SparkSession, settings: Mapping[str, Any]) -> SparkSession:
     """A session like the caller's but for some settings, so that the caller's stays as it is."""
     session = spark.newSession()
+    # A builder that finds a running session leaves its core settings there, which Spark would
+    # otherwise refuse to copy. ``spark.checkpoint.dir`` may be one of them.
+    session.conf.set(_REJECT_CORE_SETTINGS, False)
     for name, value in (spark.conf.getAll | dict(settings)).items() - session.conf.getAll.items():
-        session.conf.set(name, value)
+        if name != _REJECT_CORE_SETTINGS:
+            session.conf.set(name, value)
     return session
 
 
