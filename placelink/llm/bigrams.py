@@ -1,14 +1,15 @@
 """What a chunk of documents asks the parts of the language model, and what these answer.
 
-A question lists distinct integer keys, as gaps, with their counts in the chunk's training texts.
-With n shared classes, parts 0 to n - 1 know the *pairs* of a context and a word of their class, the
-next n the *steps* from a range of ordinary contexts to a class, and the rest those from hot ones.
+There are three kinds of parts. The first know the *pairs* of a context and a word of their class,
+the second the *steps* from a range of ordinary contexts to a class, and the third the steps from
+hot contexts. A part's address is its kind, followed by the bits of its number among that kind.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +29,114 @@ CONTEXT_BITS = 25
 _LOG_UNIT = 2.0**-18
 
 _HASHED_BITS = CONTEXT_BITS - 1
+_CONTEXT_MASK = (1 << CONTEXT_BITS) - 1
 _CLASSES_PER_HOT_PART = 4
+
+_PAIRS, _STEPS, _HOT_STEPS = range(3)
+_PARTS_PER_KIND = 1 << 32
+
 _NOTHING = np.empty(0, np.int64)
 
 
+class Question(NamedTuple):
+    """Distinct ascending keys of one kind, with their counts in the training texts.
+
+    The key of a pair begins with the place of its word among the ascending ``hashes``.
+    """
+
+    kind: int
+    keys: np.ndarray
+    counts: np.ndarray
+    hashes: np.ndarray = _NOTHING.view(np.uint64)
+
+    @classmethod
+    def unpack(cls, kind: int, body: pa.Buffer) -> Question:
+        gaps, counts, hashes = unpack_arrays(body)
+        return cls(kind, np.cumsum(gaps), counts, hashes.view(np.uint64))
+
+    def split(self, classes: WordClasses, span: int) -> Iterator[tuple[int, bytes]]:
+        """For each range of ``span`` parts that is concerned: its first address and its share."""
+        for nth, own in _runs(self._parts(classes) // span):
+            keys, first, last = self.keys[own], 0, 0
+            if self.kind == _PAIRS:
+                first, last = keys[[0, -1]] >> CONTEXT_BITS
+            gaps = np.diff(keys, prepend=first << CONTEXT_BITS)
+            body = pack_arrays(gaps, self.counts[own], self.hashes[first : last + 1])
+            yield self.kind * _PARTS_PER_KIND + nth * span, body
+
+    def _parts(self, classes: WordClasses) -> np.ndarray:
+        if self.kind == _PAIRS:
+            return classes.class_of(self.hashes)[self.keys >> CONTEXT_BITS]
+        if self.kind == _STEPS:
+            return self.keys // len(classes) * classes.n_shared >> _HASHED_BITS
+        return self.keys // _hot_parts(classes)[1]
+
+
+class Answer(NamedTuple):
+    """A value for each key of a question, and the training count of each of its words.
+
+    ``new_words`` are numbers of distinct training words. Each reaches one chunk only, so that their
+    sum over the corpus is the size of the vocabulary.
+    """
+
+    values: np.ndarray
+    word_counts: np.ndarray = _NOTHING
+    new_words: np.ndarray = _NOTHING
+
+    @classmethod
+    def joined(cls, bodies: Iterable[pa.Buffer]) -> Answer:
+        """From the answers to the shares of a question, in the order of their addresses."""
+        return cls(*map(np.concatenate, zip(*map(unpack_arrays, bodies))))
+
+
+class Inbox:
+    """The questions that came to one address, merged into a single ``question``."""
+
+    def __init__(self, address: int, bodies: Sequence[pa.Buffer]):
+        kind, self._number = divmod(address, _PARTS_PER_KIND)
+        _, keys, counts, hashes = zip(*(Question.unpack(kind, body) for body in bodies))
+        vocabulary, word = np.unique(np.concatenate(hashes), return_inverse=True)
+        self._words = _split_like(word, hashes)
+        if kind == _PAIRS:
+            keys = [
+                words[pairs >> CONTEXT_BITS] << CONTEXT_BITS | pairs & _CONTEXT_MASK
+                for pairs, words in zip(keys, self._words)
+            ]
+        distinct, place = _distinct(np.concatenate(keys))
+        self._places = _split_like(place, keys)
+        totals = np.bincount(place, np.concatenate(counts)).astype(np.int64)
+        self.question = Question(kind, distinct, totals, vocabulary)
+
+    def learn(self, classes: WordClasses, model: PitmanYor) -> Answer:
+        """Learn the part of the model at this address, which all chunks' questions have reached.
+
+        Pairs and ordinary steps get their surprises, and steps from hot contexts just their counts.
+        """
+        kind, keys, counts, vocabulary = self.question
+        chain = kind * classes.n_shared + self._number
+
+        def surprises(contexts: np.ndarray, dishes: np.ndarray, menu: int) -> np.ndarray:
+            return -_units(model.predict(_distinct(contexts)[1], dishes, counts, menu, chain))
+
+        if kind == _HOT_STEPS:
+            return Answer(counts)
+        if kind == _STEPS:
+            return Answer(surprises(*np.divmod(keys, len(classes)), len(classes)))
+        words = keys >> CONTEXT_BITS
+        word_counts = np.bincount(words, counts, len(vocabulary)).astype(np.int64)
+        known = np.count_nonzero(word_counts)
+        values = surprises(keys & _CONTEXT_MASK, words, known + 1)
+        return Answer(values, word_counts, np.array([known]))
+
+    def replies(self, answer: Answer) -> list[bytes]:
+        """What each sender asked for, out of the answer to the merged question."""
+        new_words = [answer.new_words.sum(keepdims=True), *[_NOTHING] * (len(self._places) - 1)]
+        return [
+            pack_arrays(answer.values[places], answer.word_counts[words], new)
+            for places, words, new in zip(self._places, self._words, new_words)
+        ]
+
+
 class Chunk:
     """The tokens of some documents, reduced to distinct keys in the order of the model's parts."""
 
@@ -51,34 +156,25 @@ class Chunk:
 
         # The steps from one hot context, and those to one class, are dealt out over all parts.
         at = np.flatnonzero(is_hot[before])
-        n_parts = classes.n_shared // _CLASSES_PER_HOT_PART + 1
+        n_parts, part_size = _hot_parts(classes)
         hot, (turn, seat) = self._hot[before[at]], np.divmod(self._class, n_parts)
         self._hot_part_size = (len(classes) // n_parts + 1) * max(classes.n_hot, 1)
         part, within = (seat[word[at]] + hot) % n_parts, turn[word[at]] * classes.n_hot + hot
-        self._hot_steps = _Keys(at, part * self._hot_part_size + within)
-
-    def questions(self) -> dict[int, bytes]:
-        """The question for each part that is concerned."""
-        n_shared, trains, asked = self._classes.n_shared, self._tokens.trains, {}
-        ordinary = self._hot < 0
-        hashes, counts = self._tokens.hashes[ordinary], self._pairs.counts(trains)
-        for part, words in _runs(self._class[ordinary]):
-            first, last = words.start << CONTEXT_BITS, words.stop << CONTEXT_BITS
-            own = slice(*np.searchsorted(self._pairs.distinct, [first, last]))
-            gaps = np.diff(self._pairs.distinct[own], prepend=first)
-            asked[part] = pack_arrays(gaps, counts[own], hashes[words])
-
-        ranges = self._steps.distinct // len(self._classes) * n_shared >> _HASHED_BITS
-        hot_parts = n_shared + self._hot_steps.distinct // self._hot_part_size
-        for keys, parts in ((self._steps, ranges), (self._hot_steps, hot_parts)):
-            counts = keys.counts(trains)
-            for part, own in _runs(n_shared + parts):
-                asked[part] = pack_arrays(np.diff(keys.distinct[own], prepend=0), counts[own])
-        return asked
+        self._hot_steps = _Keys(at, part * part_size + within)
+
+    def questions(self, span: int = 1) -> dict[int, bytes]:
+        """The question for each range of ``span`` parts that is concerned, by its first address."""
+        trains, hashes = self._tokens.trains, self._tokens.hashes[self._hot < 0]
+        whole = [
+            Question(_PAIRS, self._pairs.distinct, self._pairs.counts(trains), hashes),
+            Question(_STEPS, self._steps.distinct, self._steps.counts(trains)),
+            Question(_HOT_STEPS, self._hot_steps.distinct, self._hot_steps.counts(trains)),
+        ]
+        return dict(share for question in whole for share in question.split(self._classes, span))
 
     def scores(self, answers: Iterable[pa.Buffer]) -> dict[str, np.ndarray]:
         """From the answers in the order of their parts, the columns of ``SCORE_SCHEMA``."""
-        values, counted, new_words = map(np.concatenate, zip(*map(unpack_arrays, answers)))
+        values, counted, new_words = Answer.joined(answers)
         asked = [self._pairs, self._steps, self._hot_steps]
         of_pairs, of_steps, hot_counts = _split_like(values, [keys.distinct for keys in asked])
         word_counts, is_hot = np.empty_like(self._hot), self._hot >= 0
@@ -99,48 +195,6 @@ class Chunk:
         }
 
 
-def answers_of(
-    part: int, questions: Sequence[pa.Buffer], classes: WordClasses, model: PitmanYor
-) -> list[bytes]:
-    """Learn one part of the model from the questions of all chunks, and answer each of them.
-
-    Ordinary steps get their surprises, and those from hot contexts just their total counts.
-    """
-    if part < classes.n_shared:
-        return _answers_on_words(questions, model, part)
-    gaps, counts = zip(*map(unpack_arrays, questions))
-    steps, step, values = _merged(list(map(np.cumsum, gaps)), counts)
-    if part < 2 * classes.n_shared:
-        contexts, dishes = np.divmod(steps, len(classes))
-        values = -_units(model.predict(_distinct(contexts)[1], dishes, values, len(classes), part))
-    return [pack_arrays(own, _NOTHING, _NOTHING) for own in _split_like(values[step], gaps)]
-
-
-def _answers_on_words(questions: Sequence[pa.Buffer], model: PitmanYor, part: int) -> list[bytes]:
-    """Each pair's surprise and each word's count.
-
-    The first chunk is also told the number of training words in the class, so that a sum over the
-    corpus gives the size of the vocabulary.
-    """
-    gaps, counts, hashes = zip(*map(unpack_arrays, questions))
-    vocabulary, word = np.unique(np.concatenate(hashes), return_inverse=True)
-    words_of_chunks, context_mask = _split_like(word, hashes), (1 << CONTEXT_BITS) - 1
-    asked = [
-        words[pairs >> CONTEXT_BITS] << CONTEXT_BITS | pairs & context_mask
-        for pairs, words in zip(map(np.cumsum, gaps), words_of_chunks)
-    ]
-    pairs, pair, customers = _merged(asked, counts)
-    dishes, (_, contexts) = pairs >> CONTEXT_BITS, _distinct(pairs & context_mask)
-    word_counts = np.bincount(dishes, customers, len(vocabulary)).astype(np.int64)
-    known = np.count_nonzero(word_counts)
-    surprises = -_units(model.predict(contexts, dishes, customers, known + 1, part))
-    replies = zip(_split_like(surprises[pair], gaps), words_of_chunks)
-    return [
-        pack_arrays(own, word_counts[words], np.array([0 if number else known]))
-        for number, (own, words) in enumerate(replies)
-    ]
-
-
 class _Keys:
     """Keys of some of a chunk's ``tokens``: the ``distinct`` ones, and each token's place there."""
 
@@ -152,6 +206,12 @@ class _Keys:
         return np.bincount(self.inverse[chosen[self.tokens]], minlength=len(self.distinct))
 
 
+def _hot_parts(classes: WordClasses) -> tuple[int, int]:
+    """How many parts share the steps from hot contexts, and how many keys each has room for."""
+    n_parts = classes.n_shared // _CLASSES_PER_HOT_PART + 1
+    return n_parts, (len(classes) // n_parts + 1) * max(classes.n_hot, 1)
+
+
 def _units(values: np.ndarray) -> np.ndarray:
     return np.rint(np.log10(values) / _LOG_UNIT).astype(np.int64)
 
@@ -172,12 +232,6 @@ def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys[is_first], inverse
 
 
-def _merged(keys: list[np.ndarray], counts: Iterable[np.ndarray]) -> tuple[np.ndarray, ...]:
-    """The distinct keys of all chunks, each key's place among them, and their total counts."""
-    distinct, place = _distinct(np.concatenate(keys))
-    return distinct, place, np.bincount(place, np.concatenate(counts)).astype(np.int64)
-
-
 def _split_like(values: np.ndarray, parts: Iterable[np.ndarray]) -> list[np.ndarray]:
     return np.split(values, bounds_of([len(part) for part in parts])[1:-1])
 

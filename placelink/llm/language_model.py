@@ -14,13 +14,16 @@ As a context it is spread over all classes in the second step, and has so many c
 add-one counts, which any part can take, do for the first.
 
 The corpus is handled in chunks. A chunk sends each part one message with its distinct pairs and
-their counts, and gets their probabilities back.
+their counts, and gets their probabilities back. Where there are too many parts for that, a message
+covers a range of them and goes to a *relay*, which adds up the messages of some chunks and asks
+narrower ranges in their stead. So the number of messages grows with the corpus, not its square.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
 from itertools import count
 
@@ -30,21 +33,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placelink.llm.batches import bytes_of, each_group, text_slices
-from placelink.llm.bigrams import SCORE_SCHEMA, Chunk, answers_of
+from placelink.llm.bigrams import SCORE_SCHEMA, Answer, Chunk, Inbox
 from placelink.llm.corpus import in_small_batches, texts_of
 from placelink.llm.messages import pack_batch, unpack_batch
 from placelink.llm.pitman_yor import PitmanYor
 from placelink.llm.word_classes import WordClasses, find_classes
 from placelink.operators.skew import task_count
-from placelink.workspace import materialize_with, release
+from placelink.workspace import materialize, materialize_with, release
 
 CHUNK_BYTES = 6 << 20
 
+# With more receivers than this, messages get so small that a level of relays costs less.
+MAX_FANOUT = 1024
+
 _SLICES_PER_CHUNK = 16
 
 _CHUNK_SCHEMA = "nth long, size long, texts binary"
 
-# Rows that pass between chunks and parts. The part -1 marks a chunk's own texts.
+# Rows that pass between chunks and parts. A relay is a part to those that ask it, and a chunk to
+# those that it asks. Negative parts mark what a receiver needs again when its answers come.
 _MESSAGE_SCHEMA = "part long, chunk long, body binary"
 
 
@@ -54,6 +61,7 @@ def score_texts(
     held_out: Column | None = None,
     model: PitmanYor = PitmanYor(),
     chunk_bytes: int = CHUNK_BYTES,
+    max_fanout: int = MAX_FANOUT,
 ) -> DataFrame:
     """Learn from the rows that are not ``held_out``, and score every row.
 
@@ -63,12 +71,15 @@ def score_texts(
     ``perplexity``. All unknown words of a class share one token.
 
     There is a chunk and a class for every ``chunk_bytes`` of text, and a task needs about 25 times
-    that much memory. Messages number chunks times classes, so raise it beyond tens of GB of text.
+    that much memory. A chunk or relay writes to at most ``max_fanout`` receivers of each kind,
+    which changes no score. By default, a level of relays is added at 6 GB of text and at 6 TB.
 
     A null or empty text is just the end token, and a null ``held_out`` is false. Null and repeated
     ids are scored and counted row by row. Without training rows every token is an unknown one, and
     an empty table gives no rows.
     """
+    if max_fanout < 2:
+        raise ValueError("max_fanout must be at least 2")
     is_held_out = F.lit(False) if held_out is None else F.coalesce(held_out, F.lit(False))
     rows = texts_of(docs, is_held_out.alias("held_out"))
     bundled = rows.mapInArrow(partial(_bundle, limit=chunk_bytes), _CHUNK_SCHEMA)
@@ -79,12 +90,21 @@ def score_texts(
     )
     numbered = chunks.withColumn("chunk", F.col("nth") * corpus["tasks"] + F.col("task"))
     classes = find_classes(chunks, math.ceil(corpus["size"] / chunk_bytes))
+    exchange = _Exchange(classes, model, task_count(docs.sparkSession, classes.n_shared))
+    spans, relayed = _spans(classes.n_shared, max_fanout), []
+    questions = exchange.ask(numbered, spans[0])
+    for span in spans[1:]:
+        relayed.append(materialize(questions))
+        questions = exchange.pass_on(relayed[-1], span)
+    answers = exchange.answer(questions)
+    for questions in reversed(relayed):
+        answers = exchange.hand_back(answers, questions)
     scored, seen = materialize_with(
-        _scored(numbered, classes, model),
+        exchange.score(answers, numbered),
         tokens=F.expr("coalesce(sum(IF(held_out, 0, n_tokens)), 0)"),
         words=F.expr("coalesce(sum(new_words), 0)"),
     )
-    release(chunks)
+    release(chunks, *relayed)
     vocabulary = seen["words"] + np.count_nonzero(classes.hot_training_counts)
     log_total = math.log10(seen["tokens"] + vocabulary + 1)
     return scored.select(
@@ -99,37 +119,85 @@ def score_texts(
     )
 
 
-def _scored(chunks: DataFrame, classes: WordClasses, model: PitmanYor) -> DataFrame:
-    tasks = task_count(chunks.sparkSession, classes.n_shared)
+def _spans(n_parts: int, max_fanout: int) -> list[int]:
+    """How many parts a message covers on each hop: powers of two that fall evenly to 1."""
+    bits = (n_parts - 1).bit_length()
+    hops = max(math.ceil(bits / (max_fanout.bit_length() - 1)), 1)
+    return [1 << bits * left // hops for left in reversed(range(hops))]
+
+
+@dataclass(frozen=True)
+class _Exchange:
+    """The steps from the chunks to the parts and back. All but the first begin with a shuffle."""
+
+    classes: WordClasses
+    model: PitmanYor
+    tasks: int
+
+    def ask(self, chunks: DataFrame, span: int) -> DataFrame:
+        def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for chunk, texts in zip(batch["chunk"].to_pylist(), batch["texts"]):
+                    shares = Chunk(unpack_batch(texts.as_buffer()), self.classes).questions(span)
+                    yield _addressed(shares, chunk, span)
+
+        return chunks.mapInArrow(ask, _MESSAGE_SCHEMA)
+
+    def pass_on(self, questions: DataFrame, span: int) -> DataFrame:
+        def pass_on(relay: int, chunks: list[int], bodies: list[pa.Buffer]) -> pa.RecordBatch:
+            shares = Inbox(relay, bodies).question.split(self.classes, span)
+            return _addressed(dict(shares), relay, span)
+
+        return self._deliver(questions, "part", "chunk", pass_on)
 
-    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk, texts in zip(batch["chunk"].to_pylist(), batch["texts"]):
-                bodies = Chunk(unpack_batch(texts.as_buffer()), classes).questions()
-                yield _messages(list(bodies), [chunk] * len(bodies), list(bodies.values()))
+    def answer(self, questions: DataFrame) -> DataFrame:
+        def answer(part: int, chunks: list[int], bodies: list[pa.Buffer]) -> pa.RecordBatch:
+            inbox = Inbox(part, bodies)
+            replies = inbox.replies(inbox.learn(self.classes, self.model))
+            return _messages([part] * len(chunks), chunks, replies)
 
-    def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for inbox in each_group(batches, ["part"]):
-            asked = [body.as_buffer() for body in inbox["body"]]
-            bodies = answers_of(inbox["part"][0].as_py(), asked, classes, model)
-            yield _messages(inbox["part"], inbox["chunk"], bodies)
+        return self._deliver(questions, "part", "chunk", answer)
 
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for inbox in each_group(batches, ["chunk"]):
-            texts, *answers = (body.as_buffer() for body in inbox["body"])
-            rows = unpack_batch(texts)
+    def hand_back(self, answers: DataFrame, questions: DataFrame) -> DataFrame:
+        def hand_back(relay: int, parts: list[int], bodies: list[pa.Buffer]) -> pa.RecordBatch:
+            chunks = [-1 - part for part in parts if part < 0]
+            inbox = Inbox(relay, bodies[: len(chunks)])
+            replies = inbox.replies(Answer.joined(bodies[len(chunks) :]))
+            return _messages([relay] * len(chunks), chunks, replies)
+
+        again = questions.selectExpr("-1 - chunk", "part", "body")
+        return self._deliver(answers.union(again), "chunk", "part", hand_back)
+
+    def score(self, answers: DataFrame, chunks: DataFrame) -> DataFrame:
+        def score(chunk: int, parts: list[int], bodies: list[pa.Buffer]) -> pa.RecordBatch:
+            rows = unpack_batch(bodies[0])
             carried = {name: rows[name] for name in ("doc_id", "held_out")}
-            yield pa.record_batch(carried | Chunk(rows, classes).scores(answers))
+            return pa.record_batch(carried | Chunk(rows, self.classes).scores(bodies[1:]))
+
+        messages = answers.union(chunks.selectExpr("-1L", "chunk", "texts"))
+        layout = f"doc_id long, held_out boolean, {SCORE_SCHEMA}"
+        return self._deliver(messages, "chunk", "part", score, layout)
+
+    def _deliver(
+        self,
+        messages: DataFrame,
+        receiver: str,
+        sender: str,
+        handle: Callable[[int, list[int], list[pa.Buffer]], pa.RecordBatch],
+        layout: str = _MESSAGE_SCHEMA,
+    ) -> DataFrame:
+        """Call ``handle`` with each receiver, its senders in ascending order, and their bodies.
 
-    def delivered(messages: DataFrame, receiver: str, sender: str) -> DataFrame:
-        """Receivers are few and heavy, so they are dealt out in turn rather than by hash."""
-        dealt = messages.repartitionById(tasks, (F.col(receiver) % tasks).cast("int"))
-        return dealt.sortWithinPartitions(receiver, sender)
+        Receivers are few and heavy, so they are dealt out in turn rather than by hash.
+        """
 
-    questions = chunks.mapInArrow(ask, _MESSAGE_SCHEMA)
-    answers = delivered(questions, "part", "chunk").mapInArrow(answer, _MESSAGE_SCHEMA)
-    returned = delivered(answers.union(chunks.selectExpr("-1L", "chunk", "texts")), "chunk", "part")
-    return returned.mapInArrow(score, f"doc_id long, held_out boolean, {SCORE_SCHEMA}")
+        def receive(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in each_group(batches, [receiver]):
+                bodies = [body.as_buffer() for body in rows["body"]]
+                yield handle(rows[receiver][0].as_py(), rows[sender].to_pylist(), bodies)
+
+        dealt = messages.repartitionById(self.tasks, (F.col(receiver) % self.tasks).cast("int"))
+        return dealt.sortWithinPartitions(receiver, sender).mapInArrow(receive, layout)
 
 
 def _bundle(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
@@ -149,5 +217,11 @@ def _bundle(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.Record
         yield chunk()
 
 
+def _addressed(shares: Mapping[int, bytes], sender: int, span: int) -> pa.RecordBatch:
+    """A range has a relay for each of its parts, and senders take these in turn."""
+    receivers = [first + sender % span for first in shares]
+    return _messages(receivers, [sender] * len(shares), list(shares.values()))
+
+
 def _messages(parts: Sequence, chunks: Sequence, bodies: list[bytes]) -> pa.RecordBatch:
     return pa.record_batch({"part": parts, "chunk": chunks, "body": bodies})

@@ -1,5 +1,5 @@
 from collections import Counter
-from itertools import product
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -91,6 +91,25 @@ def test_many_classes_and_chunks_still_give_a_distribution_that_uses_context(spa
     assert [row[:6] for row in scores(docs, 10**6)] == [row[:6] for row in scored]
 
 
+def test_relays_change_no_score(spark):
+    texts = [" the ".join(made_up.words(seed % 40, 30)) for seed in range(60)]
+    docs = made_up.documents(spark, [*texts, "", None])
+    chunk_bytes, held_out = sum(map(len, texts)) // 20, F.col("doc_id") % 7 == 2
+
+    def scores(max_fanout: int) -> list[tuple]:
+        limits = {"chunk_bytes": chunk_bytes, "max_fanout": max_fanout}
+        return sorted(rows(language_model.score_texts(docs, held_out, **limits)))
+
+    assert scores(4) == scores(1024)
+
+
+@given(st.integers(1, 10**8), st.integers(2, 5000))
+def test_no_hop_exceeds_the_fanout(n_parts, max_fanout):
+    spans = language_model._spans(n_parts, max_fanout)
+    assert spans[-1] == 1
+    assert all(wide <= narrow * max_fanout for wide, narrow in pairwise([n_parts, *spans]))
+
+
 def test_a_word_that_is_a_third_of_all_tokens_burdens_no_part(spark):
     text = " ".join(word if n % 3 else "hot" for n, word in enumerate(made_up.words(1, 90_000)))
     texts = pa.record_batch({"text": [text], "held_out": [False]})
