@@ -140,8 +140,8 @@ class Inbox:
 class Chunk:
     """The tokens of some documents, reduced to distinct keys in the order of the model's parts."""
 
-    def __init__(self, rows: pa.RecordBatch, classes: WordClasses):
-        self._tokens, self._classes = Tokens.of(rows), classes
+    def __init__(self, tokens: Tokens, classes: WordClasses):
+        self._tokens, self._classes = tokens, classes
         self._class = classes.class_of(self._tokens.hashes)
         self._hot = self._class - classes.n_shared
         is_hot, word = self._hot >= 0, self._tokens.codes
@@ -158,7 +158,6 @@ class Chunk:
         at = np.flatnonzero(is_hot[before])
         n_parts, part_size = _hot_parts(classes)
         hot, (turn, seat) = self._hot[before[at]], np.divmod(self._class, n_parts)
-        self._hot_part_size = (len(classes) // n_parts + 1) * max(classes.n_hot, 1)
         part, within = (seat[word[at]] + hot) % n_parts, turn[word[at]] * classes.n_hot + hot
         self._hot_steps = _Keys(at, part * part_size + within)
 

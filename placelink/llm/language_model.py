@@ -35,9 +35,8 @@ from pyspark.sql import functions as F
 from placelink.llm.batches import bytes_of, each_group, text_slices
 from placelink.llm.bigrams import SCORE_SCHEMA, Answer, Chunk, Inbox
 from placelink.llm.corpus import in_small_batches, texts_of
-from placelink.llm.messages import pack_batch, unpack_batch
 from placelink.llm.pitman_yor import PitmanYor
-from placelink.llm.word_classes import WordClasses, find_classes
+from placelink.llm.word_classes import Tokens, WordClasses, find_classes
 from placelink.operators.skew import task_count
 from placelink.workspace import materialize, materialize_with, release
 
@@ -48,7 +47,7 @@ MAX_FANOUT = 1024
 
 _SLICES_PER_CHUNK = 16
 
-_CHUNK_SCHEMA = "nth long, size long, texts binary"
+_CHUNK_SCHEMA = "nth long, size long, tokens binary"
 
 # Rows that pass between chunks and parts. A relay is a part to those that ask it, and a chunk to
 # those that it asks. Negative parts mark what a receiver needs again when its answers come.
@@ -88,7 +87,8 @@ def score_texts(
         size=F.expr("coalesce(sum(size), 1)"),
         tasks=F.expr("coalesce(max(task), 0) + 1"),
     )
-    numbered = chunks.withColumn("chunk", F.col("nth") * corpus["tasks"] + F.col("task"))
+    # With an odd stride, even the chunks of a single task take all relays in turn.
+    numbered = chunks.withColumn("chunk", F.col("nth") * (corpus["tasks"] | 1) + F.col("task"))
     classes = find_classes(chunks, math.ceil(corpus["size"] / chunk_bytes))
     exchange = _Exchange(classes, model, task_count(docs.sparkSession, classes.n_shared))
     spans, relayed = _spans(classes.n_shared, max_fanout), []
@@ -137,8 +137,8 @@ class _Exchange:
     def ask(self, chunks: DataFrame, span: int) -> DataFrame:
         def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for chunk, texts in zip(batch["chunk"].to_pylist(), batch["texts"]):
-                    shares = Chunk(unpack_batch(texts.as_buffer()), self.classes).questions(span)
+                for chunk, body in zip(batch["chunk"].to_pylist(), batch["tokens"]):
+                    shares = Chunk(Tokens.unpack(body.as_buffer()), self.classes).questions(span)
                     yield _addressed(shares, chunk, span)
 
         return chunks.mapInArrow(ask, _MESSAGE_SCHEMA)
@@ -170,11 +170,11 @@ class _Exchange:
 
     def score(self, answers: DataFrame, chunks: DataFrame) -> DataFrame:
         def score(chunk: int, parts: list[int], bodies: list[pa.Buffer]) -> pa.RecordBatch:
-            rows = unpack_batch(bodies[0])
-            carried = {name: rows[name] for name in ("doc_id", "held_out")}
-            return pa.record_batch(carried | Chunk(rows, self.classes).scores(bodies[1:]))
+            tokens = Tokens.unpack(bodies[0])
+            carried = {"doc_id": tokens.doc_ids, "held_out": tokens.held_out}
+            return pa.record_batch(carried | Chunk(tokens, self.classes).scores(bodies[1:]))
 
-        messages = answers.union(chunks.selectExpr("-1L", "chunk", "texts"))
+        messages = answers.union(chunks.selectExpr("-1L", "chunk", "tokens"))
         layout = f"doc_id long, held_out boolean, {SCORE_SCHEMA}"
         return self._deliver(messages, "chunk", "part", score, layout)
 
@@ -204,8 +204,8 @@ def _bundle(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.Record
     held, size, numbers = [], 0, count()
 
     def chunk() -> pa.RecordBatch:
-        texts = pack_batch(pa.concat_batches(held))
-        return pa.record_batch({"nth": [next(numbers)], "size": [size], "texts": [texts]})
+        tokens = Tokens.of(pa.concat_batches(held)).pack()
+        return pa.record_batch({"nth": [next(numbers)], "size": [size], "tokens": [tokens]})
 
     for batch in text_slices(batches, limit // _SLICES_PER_CHUNK + 1):
         held.append(batch)

@@ -34,16 +34,3 @@ def unpack_arrays(packed: pa.Buffer) -> list[np.ndarray]:
             values[:, :width] = np.frombuffer(planes, np.uint8).reshape(width, length).T
         arrays.append(values.reshape(-1).view(np.int64))
     return arrays
-
-
-def pack_batch(batch: pa.RecordBatch) -> bytes:
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, batch.schema, options=options) as stream:
-        stream.write_batch(batch)
-    return sink.getvalue().to_pybytes()
-
-
-def unpack_batch(packed: pa.Buffer) -> pa.RecordBatch:
-    options = pa.ipc.IpcReadOptions(use_threads=False)
-    return pa.ipc.open_stream(packed, options=options).read_next_batch()

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placelink.llm.batches import bounds_of
-from placelink.llm.messages import unpack_batch
+from placelink.llm.messages import pack_arrays, unpack_arrays
 from placelink.llm.words import Words
 from placelink.workspace import materialize_with, release
 
@@ -30,16 +30,39 @@ class Tokens:
     hashes: np.ndarray
     codes: np.ndarray
     bounds: np.ndarray
-    trains: np.ndarray
+    doc_ids: pa.Array
+    held_out: np.ndarray
 
     @classmethod
     def of(cls, rows: pa.RecordBatch) -> Tokens:
         words = Words.of(rows["text"])
         unsorted = np.append(words.vocabulary_hashes(), np.uint64(_END_HASH))
-        hashes, code = np.unique(unsorted, return_inverse=True)
         ended = np.insert(words.codes, words.bounds[1:], len(words.vocabulary))
-        trains = np.repeat(~rows["held_out"].to_numpy(zero_copy_only=False), words.counts + 1)
-        return cls(hashes, code.astype(np.int32)[ended], bounds_of(words.counts + 1), trains)
+        held_out = rows["held_out"].to_numpy(zero_copy_only=False)
+        return cls(*_sorted(unsorted, ended), bounds_of(words.counts + 1), rows["doc_id"], held_out)
+
+    @classmethod
+    def unpack(cls, body: pa.Buffer) -> Tokens:
+        gaps, ranks, sizes, ids, is_null, held_out = unpack_arrays(body)
+        hashes, codes = _sorted(np.cumsum(gaps).view(np.uint64), ranks)
+        doc_ids = pa.array(ids, mask=is_null.astype(bool))
+        return cls(hashes, codes, bounds_of(sizes), doc_ids, held_out.astype(bool))
+
+    def pack(self) -> bytes:
+        """Frequent words get the small numbers, so this takes about as much as compressed text."""
+        _, magnitudes = np.frexp(np.bincount(self.codes))
+        order = np.argsort(-magnitudes.astype(np.int8), kind="stable")
+        ranks = np.empty_like(order)
+        ranks[order] = np.arange(len(order))
+        gaps = np.diff(self.hashes[order].view(np.int64), prepend=0)
+        ids = self.doc_ids
+        per_document = [np.diff(self.bounds), ids.fill_null(0), ids.is_null(), self.held_out]
+        return pack_arrays(gaps, ranks[self.codes], *(np.array(v, np.int64) for v in per_document))
+
+    @property
+    def trains(self) -> np.ndarray:
+        """For each token, whether the model learns from it."""
+        return np.repeat(~self.held_out, np.diff(self.bounds))
 
 
 @dataclass(frozen=True)
@@ -65,7 +88,7 @@ class WordClasses:
 
 
 def find_classes(chunks: DataFrame, n_shared: int) -> WordClasses:
-    """Find the hot words exactly, by two scans of the packed ``texts`` that shuffle little.
+    """Find the hot words exactly, by two scans of the packed ``tokens`` that shuffle little.
 
     The first sums only the counts above half the hot share of their chunk. A hot word keeps half
     that share overall, which few others do, and the second scan counts those in full.
@@ -83,8 +106,8 @@ def _frequent(
     """The sorted hashes and training counts of the words whose counts exceed a share of all."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in (texts for batch in batches for texts in batch["texts"]):
-            tokens = Tokens.of(unpack_batch(texts.as_buffer()))
+        for body in (body for batch in batches for body in batch["tokens"]):
+            tokens = Tokens.unpack(body.as_buffer())
             total = np.bincount(tokens.codes)
             training = np.bincount(tokens.codes[tokens.trains], minlength=len(total))
             if candidates is None:
@@ -96,7 +119,7 @@ def _frequent(
             # The null hash stands for all tokens.
             yield pa.record_batch([pa.nulls(1, pa.int64()), [total.sum()], [0]], list(words))
 
-    counts = chunks.select("texts").mapInArrow(count, "hash long, total long, training long")
+    counts = chunks.select("tokens").mapInArrow(count, "hash long, total long, training long")
     summed, corpus = materialize_with(
         counts.groupBy("hash").agg(F.sum("total").alias("total"), F.sum("training").alias("count")),
         tokens=F.max("total"),
@@ -107,5 +130,10 @@ def _frequent(
     return np.sort(hashes), found["count"].to_numpy()[np.argsort(hashes)]
 
 
+def _sorted(hashes: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    distinct, place = np.unique(hashes, return_inverse=True)
+    return distinct, place.astype(np.int32)[codes]
+
+
 def _among(values: np.ndarray, ascending: np.ndarray) -> np.ndarray:
     return np.searchsorted(ascending, values, "right") > np.searchsorted(ascending, values)

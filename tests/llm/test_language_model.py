@@ -4,18 +4,20 @@ from itertools import pairwise, product
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from placelink.llm import language_model, pitman_yor
 from placelink.llm.bigrams import Chunk
-from placelink.llm.messages import pack_arrays, pack_batch, unpack_arrays
+from placelink.llm.messages import pack_arrays, unpack_arrays
 from placelink.llm.pitman_yor import PitmanYor, TableLaw, log_stirling_numbers
-from placelink.llm.word_classes import find_classes
+from placelink.llm.word_classes import Tokens, find_classes
 from tests.helpers import rows
 from tests.llm import made_up
 
+IDS = st.none() | st.integers(-(2**63), 2**63 - 1)
+
 
 def table_weights(customers: int, discount: float) -> Counter:
     """The total weight of all seatings by their number of tables, one customer after the other."""
@@ -32,6 +34,18 @@ def test_packed_arrays_come_back_unchanged(lists):
     assert [values.tolist() for values in unpack_arrays(pa.py_buffer(packed))] == lists
 
 
+@given(st.lists(st.tuples(IDS, st.text("aAbé \n"), st.booleans()), min_size=1))
+@settings(deadline=None)
+def test_packed_tokens_come_back_unchanged(documents):
+    ids, texts, held_out = map(list, zip(*documents))
+    columns = {"doc_id": pa.array(ids, pa.int64()), "text": texts, "held_out": held_out}
+    tokens = Tokens.of(pa.record_batch(columns))
+    back = Tokens.unpack(pa.py_buffer(tokens.pack()))
+    assert (back.doc_ids.to_pylist(), back.held_out.tolist()) == (ids, held_out)
+    for field in ("hashes", "codes", "bounds"):
+        assert getattr(back, field).tolist() == getattr(tokens, field).tolist()
+
+
 @pytest.mark.parametrize("customers, weight", list(product([2, 20, 120], [0.05, 3, 60])))
 def test_drawn_tables_have_the_exact_mean(customers, weight):
     odds = {t: w * weight**t for t, w in table_weights(customers, 0.75).items()}
@@ -112,10 +126,10 @@ def test_no_hop_exceeds_the_fanout(n_parts, max_fanout):
 
 def test_a_word_that_is_a_third_of_all_tokens_burdens_no_part(spark):
     text = " ".join(word if n % 3 else "hot" for n, word in enumerate(made_up.words(1, 90_000)))
-    texts = pa.record_batch({"text": [text], "held_out": [False]})
-    classes = find_classes(spark.createDataFrame(pa.table({"texts": [pack_batch(texts)]})), 200)
+    tokens = Tokens.of(pa.record_batch({"doc_id": [1], "text": [text], "held_out": [False]}))
+    classes = find_classes(spark.createDataFrame(pa.table({"tokens": [tokens.pack()]})), 200)
     assert max(classes.hot_training_counts) == 30_000
-    sizes = list(map(len, Chunk(texts, classes).questions().values()))
+    sizes = list(map(len, Chunk(tokens, classes).questions().values()))
     assert max(sizes) < 4 * np.mean(sizes)
 
 
