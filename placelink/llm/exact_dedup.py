@@ -3,6 +3,7 @@
 A first scan counts the hashes, so that only texts whose hash repeats are ever shuffled. Those are
 grouped by hash *and* bytes, so a collision never merges two texts. Every map task first reduces its
 copies of a text to one row, which keeps even a group of a third of all rows from meeting in a task.
+No text is shuffled more than once, even where so many repeat that none can be ruled out beforehand.
 """
 
 from __future__ import annotations
@@ -31,25 +32,29 @@ def exact_duplicates(
     Of the rows with one text, the smallest id stays, or with ``keep_largest`` the largest.
     Null and empty texts form one group. A null id stays only if its group has no other id. Repeated
     rows all count and all get the same answer. An empty table gives no rows.
+
+    The groups are joined back to the rows by their hash and SHA-256, without their bytes. Should
+    two groups ever agree in both, the job fails rather than confuse them.
     """
-    content = _content()
-    hashed = materialize(
-        texts_of(docs).select(
-            "doc_id",
-            F.sha2(content, 256).alias("text_sha256"),
-            F.when(_may_repeat(docs, content_hash), content).alias("content"),
-        )
+    contents = texts_of(docs).select("doc_id", _content().alias("content"))
+    hashed = contents.withColumn("hash", content_hash(F.col("content")))
+    digest = F.sha2("content", 256).alias("text_sha256")
+    rows = materialize(hashed.select("doc_id", "hash", digest))
+    groups = hashed.where(_may_repeat(rows, F.col("hash"))).groupBy("hash", "content").agg(
+        (F.max if keep_largest else F.min)("doc_id").alias("keep_id"), F.count("*").alias("size")
     )
-    suspects = hashed.dropna(subset="content").withColumn("hash", content_hash(F.col("content")))
-    groups = suspects.groupBy("hash", "content").agg(
-        (F.max if keep_largest else F.min)("doc_id").alias("keep_id"),
-        F.count("*").alias("group_size"),
+    named = groups.groupBy("hash", digest).agg(
+        F.max("keep_id").alias("keep_id"),
+        F.expr("IF(count(*) = 1, max(size), raise_error('SHA-256 collision')) AS size"),
     )
-    grouped = lookup(suspects, groups, ["hash", "content"]).selectExpr(
-        "doc_id", "keep_id", "group_size", "doc_id <=> keep_id AS kept", "text_sha256"
+    keep_id = F.expr("IF(size IS NULL, doc_id, keep_id)")
+    return lookup(rows, named, ["hash", "text_sha256"], "left").select(
+        "doc_id",
+        keep_id.alias("keep_id"),
+        F.expr("coalesce(size, 1) AS group_size"),
+        keep_id.eqNullSafe(F.col("doc_id")).alias("kept"),
+        "text_sha256",
     )
-    alone = hashed.where("content IS NULL")
-    return grouped.union(alone.selectExpr("doc_id", "doc_id", "1L", "true", "text_sha256"))
 
 
 def drop_exact_duplicates(
@@ -59,10 +64,11 @@ def drop_exact_duplicates(
 
     Of several rows with that id and text, any one stays.
     """
-    content, may_repeat = _content(), _may_repeat(docs, content_hash)
+    text_hash = content_hash(_content())
+    may_repeat = _may_repeat(docs.select(text_hash.alias("hash")), text_hash)
     suspects = docs.where(may_repeat).select(
-        content_hash(content).alias("hash"),
-        content.alias("content"),
+        text_hash.alias("hash"),
+        _content().alias("content"),
         "doc_id",
         F.struct("*").alias("row"),
     )
@@ -75,10 +81,9 @@ def _content() -> Column:
     return whole_text().cast("binary")
 
 
-def _may_repeat(docs: DataFrame, content_hash: ContentHash) -> Column:
-    hashed = content_hash(_content())
-    counts = docs.select(hashed.alias("hash")).groupBy("hash").count()
-    repeated = materialize(counts.where("count > 1").select("hash"))
-    condition = maybe_among(repeated, hashed)
+def _may_repeat(hashes: DataFrame, text_hash: Column) -> Column:
+    """Holds if ``text_hash`` comes repeatedly in the column ``hash``, and for some others."""
+    repeated = materialize(hashes.groupBy("hash").count().where("count > 1").select("hash"))
+    condition = maybe_among(repeated, text_hash)
     release(repeated)
     return condition
