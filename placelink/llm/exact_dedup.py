@@ -66,15 +66,17 @@ def drop_exact_duplicates(
     """
     text_hash = content_hash(_content())
     may_repeat = _may_repeat(docs.select(text_hash.alias("hash")), text_hash)
+    # The text travels as the key, so the row only says whether it had one.
     suspects = docs.where(may_repeat).select(
         text_hash.alias("hash"),
         _content().alias("content"),
         "doc_id",
-        F.struct("*").alias("row"),
+        F.struct("*").withField("text", F.isnotnull("text")).alias("row"),
     )
     order = (F.desc_nulls_last if keep_largest else F.asc_nulls_last)("doc_id")
     chosen = first_per_group(suspects, ["hash", "content"], [order])
-    return docs.where(~may_repeat).union(chosen.select("row.*"))
+    whole = F.col("row").withField("text", F.expr("IF(row.text, string(content), NULL)"))
+    return docs.where(~may_repeat).union(chosen.withColumn("row", whole).select("row.*"))
 
 
 def _content() -> Column:

@@ -23,6 +23,12 @@ def test_colliding_hashes_never_merge_different_texts(spark, monkeypatch, capaci
     assert sorted(kept) == [(0, "ab"), (1, "cd"), (3, "Ab"), (4, None), (6, "abc")]
 
 
+def test_the_copy_that_stays_tells_a_null_text_from_an_empty_one(spark):
+    docs = made_up.documents(spark, [None, "", "é\x00𠀀", "é\x00𠀀"])
+    assert sorted(rows(drop_exact_duplicates(docs))) == [(0, None), (2, "é\x00𠀀")]
+    assert sorted(rows(drop_exact_duplicates(docs, keep_largest=True))) == [(1, ""), (3, "é\x00𠀀")]
+
+
 def overlapping_pairs(shared: int, own: int, count: int) -> pa.Array:
     """Texts of which each two in turn share ``shared`` shingles and have ``own`` more."""
     texts = []
