@@ -2,7 +2,8 @@
 
 Seeds are joined to their first occurrence, so a passage in n documents makes n - 1 pairs and all
 but its first holder can lose it. A pair's matches are chained, and only the blocks of words around
-a chain are shuffled for the alignment. What first occurrences may hide, ``verbatim`` finds.
+a chain are shuffled for the alignment. What first occurrences may hide, ``verbatim`` and
+``seed_pairs`` find.
 """
 
 from __future__ import annotations
@@ -12,9 +13,10 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from placelink.llm.alignment import passages_between
 from placelink.llm.batches import (
     as_binaries,
     bounds_of,
@@ -24,13 +26,14 @@ from placelink.llm.batches import (
     text_slices,
     whole_groups,
 )
-from placelink.llm.chaining import align_chain, collinear_chains
+from placelink.llm.chaining import collinear_chains
 from placelink.llm.corpus import in_small_batches, maybe_among, one_text_per_id, texts_of
+from placelink.llm.seed_pairs import paired_chains, seeds_by_document
 from placelink.llm.seeds import PassageSearch, shared_seeds
 from placelink.llm.verbatim import uncovered_repeats
 from placelink.llm.words import Words, code_point_positions
 from placelink.operators.skew import lookup, task_count
-from placelink.workspace import materialize, materialize_with, scratch_scope
+from placelink.workspace import materialize, materialize_with, release, scratch_scope
 
 BLOCK_WORDS = 32
 
@@ -59,12 +62,12 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
     with scratch_scope() as keep:
         texts = one_text_per_id(texts_of(docs))
         seeds = shared_seeds(texts, search)
-        numbered = _chains(seeds, search).withColumn("chain", F.monotonically_increasing_id())
-        chains, seen = materialize_with(numbered, chains=F.count("*"))
-        tasks = task_count(docs.sparkSession, seen["chains"] / _CHAINS_PER_TASK)
-        aligned = materialize(_aligned(_with_excerpts(chains, texts, search, tasks), search))
-        passages = aligned.union(uncovered_repeats(texts, seeds, aligned, search))
-        return keep(passages.drop("word").distinct())
+        found = _passages_along(_chains(seeds, search), texts, search)
+        found = found.union(materialize(uncovered_repeats(texts, seeds, found, search)))
+        listed = seeds_by_document(seeds)
+        release(seeds)
+        found = found.union(_passages_along(paired_chains(listed, found, search), texts, search))
+        return keep(_outermost(found).drop("word"))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -87,22 +90,39 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     return docs.where(~suspect).union(cut.select("row.*"))
 
 
+def _passages_along(chains: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
+    with scratch_scope() as keep:
+        numbered = chains.withColumn("chain", F.monotonically_increasing_id())
+        chains, seen = materialize_with(numbered, chains=F.count("*"))
+        tasks = task_count(texts.sparkSession, seen["chains"] / _CHAINS_PER_TASK)
+        return keep(_aligned(_with_excerpts(chains, texts, search, tasks), search))
+
+
+def _outermost(passages: DataFrame) -> DataFrame:
+    """Leave out what lies within another passage of the same two documents."""
+    order = ["start", F.desc("end"), "edits", "source_start", "source_end"]
+    pair = Window.partitionBy("doc_id", "source_id").orderBy(*order)
+    reached = F.max("end").over(pair.rowsBetween(Window.unboundedPreceding, -1))
+    marked = passages.withColumn("reached", reached)
+    return marked.where("reached IS NULL OR reached < end").drop("reached")
+
+
 def _chains(seeds: DataFrame, search: PassageSearch) -> DataFrame:
-    """The chains worth aligning. A pair has at most one anchor per word of its document."""
+    """The chains that span a passage. A pair has at most one anchor per word of its document."""
     pair, positions = ["doc_id", "source_id"], pa.list_(pa.int32())
 
     def chain(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, pair):
+            batch = batch.filter(_telling(batch, group_bounds(batch, pair), search))
+            if not len(batch):
+                continue
             points = list(zip(batch["x"].to_numpy().tolist(), batch["y"].to_numpy().tolist()))
             rows, all_xs, all_ys = [], [], []
             for start, end in pairwise(group_bounds(batch, pair).tolist()):
-                if (end - start) * search.seed_words < search.min_covered:
-                    continue
                 anchors = points[start:end]
                 for found in collinear_chains(anchors, search.seed_words, search.gap_cost):
                     xs, ys = zip(*found)
-                    covered = sum(min(b - a, search.seed_words) for a, b in pairwise(xs))
-                    if covered + search.seed_words >= search.min_covered:
+                    if xs[-1] - xs[0] >= search.min_distance:
                         rows.append(start)
                         all_xs.append(xs)
                         all_ys.append(ys)
@@ -116,6 +136,14 @@ def _chains(seeds: DataFrame, search: PassageSearch) -> DataFrame:
     return spread.sortWithinPartitions(*pair, "x").mapInArrow(chain, layout)
 
 
+def _telling(anchors: pa.RecordBatch, bounds: np.ndarray, search: PassageSearch) -> np.ndarray:
+    """Which anchors to chain: of pairs that may span a passage, enough to cover the same words."""
+    x, y, pair = anchors["x"].to_numpy(), anchors["y"].to_numpy(), row_of(bounds)
+    follows = np.pad((np.diff(x) == 1) & (np.diff(y) == 1) & (np.diff(pair) == 0), 1)
+    is_implied = follows[:-1] & follows[1:] & (x % search.seed_words != 0)
+    return (x[bounds[1:] - 1] - x[bounds[:-1]] >= search.min_distance)[pair] & ~is_implied
+
+
 def _with_excerpts(
     chains: DataFrame, texts: DataFrame, search: PassageSearch, tasks: int
 ) -> DataFrame:
@@ -123,7 +151,7 @@ def _with_excerpts(
 
     The margins are wide enough for the shortest chain to grow into a passage on either side.
     """
-    margin = max(search.min_words - search.min_covered, search.window)
+    margin = search.min_words
 
     def blocks_around(doc_id: str, places: str, is_source: bool) -> DataFrame:
         first = f"greatest({places}[0] - {margin}, 0) div {BLOCK_WORDS}"
@@ -177,13 +205,12 @@ def _aligned(chains: DataFrame, search: PassageSearch) -> DataFrame:
             found = [
                 (row, *alignment)
                 for row in range(len(batch))
-                for alignment in align_chain(
+                for alignment in passages_between(
                     own.words(row),
                     source.words(row),
                     zip(own.anchors(row), source.anchors(row)),
-                    search.words_per_edit,
+                    search,
                 )
-                if alignment.end - alignment.start >= search.min_words
             ]
             rows, *spans, edits = np.array(found, np.int64).reshape(-1, 6).T
             columns = [batch["doc_id"].take(rows), *own.spans(rows, *spans[:2])]

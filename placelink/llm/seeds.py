@@ -10,7 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placelink.llm.batches import room_of, text_slices
+from placelink.llm.batches import group_bounds, room_of, text_slices, whole_groups
+from placelink.llm.corpus import maybe_among
 from placelink.llm.words import Words, gram_hashes, mix
 from placelink.operators.skew import lookup
 from placelink.workspace import materialize, scratch_scope
@@ -20,26 +21,24 @@ from placelink.workspace import materialize, scratch_scope
 class PassageSearch:
     """A passage has ``min_words`` words or more, and at most one edit per ``words_per_edit``.
 
-    Of every ``window`` neighbouring runs of ``seed_words`` words, the one with the least hash is a
-    seed (Schleimer, Wilkerson and Aiken 2003), so texts that agree in 19 words share one. In a
-    chain, a seed gains its words and a word between seeds costs ``gap_cost`` on each side. A chain
-    is aligned if its seeds cover ``min_covered`` words.
+    It begins and ends with a seed of its source, so chance agreements do not lengthen it. Every run
+    of ``seed_words`` words is a seed: edits at the highest rate still leave runs of that length. In
+    a chain, a seed gains its words and a word between seeds costs ``gap_cost`` on each side.
     """
 
     min_words: int = 50
     words_per_edit: int = 5
-    seed_words: int = 8
-    window: int = 12
+    seed_words: int = 4
     gap_cost: float = 0.1
-    min_covered: int = 14
 
     def __post_init__(self):
-        if self.min_words < self.window_words:
-            raise ValueError(f"a passage of under {self.window_words} words may hold no seed")
+        if self.seed_words >= min(self.words_per_edit, self.min_words):
+            raise ValueError(f"a passage may hold no two seeds of {self.seed_words} words")
 
     @property
-    def window_words(self) -> int:
-        return self.seed_words + self.window - 1
+    def min_distance(self) -> int:
+        """How many words a passage's last seed lies after its first, at least."""
+        return self.min_words - self.seed_words
 
 
 def shared_seeds(texts: DataFrame, search: PassageSearch) -> DataFrame:
@@ -49,10 +48,21 @@ def shared_seeds(texts: DataFrame, search: PassageSearch) -> DataFrame:
     with the first occurrence only makes n rows, not n², of a seed that n documents hold.
     """
 
+    def hashes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            seeds = _seeds(Words.of(batch["text"]), search)[1].view(np.int64)
+            yield pa.record_batch(list(np.unique(seeds, return_counts=True)), ["seed", "times"])
+
+    def repeated(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_groups(batches, ["seed"]):
+            firsts = group_bounds(batch, ["seed"])[:-1]
+            times = np.add.reduceat(batch["times"].to_numpy(), firsts)
+            yield batch.select(["seed"]).take(firsts[times > 1])
+
     def pick(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             words = Words.of(batch["text"])
-            places, seeds = _minimizers(words, search)
+            places, seeds = _seeds(words, search)
             doc = words.text_at(places)
             is_first = np.zeros(len(places), bool)
             is_first[np.unique(seeds + mix(doc.astype(np.uint64)), return_index=True)[1]] = True
@@ -66,8 +76,11 @@ def shared_seeds(texts: DataFrame, search: PassageSearch) -> DataFrame:
             )
 
     with scratch_scope() as keep:
-        layout = "seed long, doc_id long, x int, is_first boolean"
-        seeds = materialize(texts.mapInArrow(pick, layout))
+        # Most seeds occur once, and are left out before anything but their hash is shuffled.
+        spread = texts.mapInArrow(hashes, "seed long, times long").repartition("seed")
+        known = materialize(spread.sortWithinPartitions("seed").mapInArrow(repeated, "seed long"))
+        picked = texts.mapInArrow(pick, "seed long, doc_id long, x int, is_first boolean")
+        seeds = materialize(picked.where(maybe_among(known, F.col("seed"))))
         firsts = seeds.where("is_first").groupBy("seed").agg(
             F.min("doc_id").alias("source_id"),
             F.min_by("x", "doc_id").alias("y"),
@@ -77,24 +90,15 @@ def shared_seeds(texts: DataFrame, search: PassageSearch) -> DataFrame:
         return keep(matched.select("seed", "doc_id", "x", "source_id", "y"))
 
 
-def _minimizers(words: Words, search: PassageSearch) -> tuple[np.ndarray, np.ndarray]:
+def _seeds(words: Words, search: PassageSearch) -> tuple[np.ndarray, np.ndarray]:
     """The places and hashes of the seeds.
 
-    In a stretch that repeats a few words over and over, all seeds would be equal. They are thinned
-    to one per window and numbered instead, so that two such stretches match in order.
+    In a stretch that repeats one word over and over, all seeds would be equal. They are numbered
+    instead, so that two such stretches match in order.
     """
-    grams = gram_hashes(words.hashes(), search.seed_words)
-    least, width = grams >> 32 << 32 | np.arange(len(grams), dtype=np.uint64), 1
-    while width < search.window:
-        step = min(width, search.window - width)
-        least[:-step] = np.minimum(least[:-step], least[step:])
-        width += step
-    places = (least[room_of(words.bounds) >= search.window_words] & 0xFFFFFFFF).view(np.int64)
-    places = places[np.diff(places, prepend=-1) != 0]
-    seeds, doc = grams[places], words.text_at(places)
-
+    places = np.flatnonzero(room_of(words.bounds) >= search.seed_words)
+    seeds = gram_hashes(words.hashes(), search.seed_words)[places]
     is_new = np.ones(len(places), bool)
-    is_new[1:] = (seeds[1:] != seeds[:-1]) | (doc[1:] != doc[:-1])
-    number = (places - np.maximum.accumulate(np.where(is_new, places, 0))) // search.window
-    kept = is_new | (np.diff(number, prepend=-1) != 0)
-    return places[kept], seeds[kept] + number[kept].astype(np.uint64)
+    is_new[1:] = (seeds[1:] != seeds[:-1]) | (np.diff(words.text_at(places)) != 0)
+    number = places - np.maximum.accumulate(np.where(is_new, places, 0))
+    return places, seeds + number.astype(np.uint64)

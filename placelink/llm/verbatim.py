@@ -67,7 +67,6 @@ def uncovered_repeats(
 
 def _seeds_in_runs(seeds: DataFrame, aligned: DataFrame, search: PassageSearch) -> DataFrame:
     """The seeds in runs that may span a passage, and whether each is open or near an open one."""
-    shortest_run = search.min_words - search.window_words - (search.window - 1)
 
     def mark(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, ["doc_id"]):
@@ -77,10 +76,10 @@ def _seeds_in_runs(seeds: DataFrame, aligned: DataFrame, search: PassageSearch)
             is_open = uncovered & batch["repeats"].to_numpy(zero_copy_only=False)
 
             rows = np.flatnonzero(covers == 0)
-            firsts = np.flatnonzero(np.diff(place[rows], prepend=0) > search.window)
+            firsts = np.flatnonzero(np.diff(place[rows], prepend=0) > 1)
             sizes = np.diff(firsts, append=len(rows))
             spans = place[rows[firsts + sizes - 1]] - place[rows[firsts]]
-            rows = rows[np.repeat(spans >= shortest_run, sizes)]
+            rows = rows[np.repeat(spans >= search.min_distance, sizes)]
 
             reach = place[rows] + np.array([[-search.min_words], [search.min_words]])
             before, after = np.searchsorted(place[rows[is_open[rows]]], reach)
@@ -98,13 +97,13 @@ def _seeds_in_runs(seeds: DataFrame, aligned: DataFrame, search: PassageSearch)
 
 
 def _word_runs(texts: DataFrame, search: PassageSearch) -> DataFrame:
-    """Each run of ``min_words`` words that has one of its text's ``places`` in every window."""
+    """Each run of ``min_words`` words whose seeds are all among its text's ``places``."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             words = Words.of(batch["text"])
-            seeded = _count_ahead(_marks(words, batch["places"]), search.window) > 0
-            unbroken = _count_ahead(~seeded, search.min_words - search.window_words + 1) == 0
+            seeded = _marks(words, batch["places"])
+            unbroken = _count_ahead(~seeded, search.min_distance + 1) == 0
             starts = np.flatnonzero(unbroken & (room_of(words.bounds) >= search.min_words))
             n_open = _count_ahead(_marks(words, batch["open_places"]), search.min_words)
             doc = words.text_at(starts)

@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 from itertools import pairwise
 
@@ -54,6 +55,40 @@ def test_planted_passages_are_found_and_nothing_else(planted):
     }
 
 
+def replaced(passage: list[str], places) -> str:
+    return " ".join(f"other{n}" if n in places else word for n, word in enumerate(passage))
+
+
+def edited_copies(count: int) -> list[tuple[str, str]]:
+    """Made-up passages of 50 to 100 words, each with a copy that is corrupted on purpose."""
+    pairs = []
+    for n in range(count):
+        draw = random.Random(n)
+        size = draw.randint(50, 100)
+        passage, inner = words(1000 + n, size), range(4, size - 4)
+        middle = edited(" ".join(passage[4:-4]), n, size // 5)
+        copies = [
+            replaced(passage, inner[:: draw.choice([5, 8, 10])]),
+            replaced(passage, draw.sample(inner, size // 5)),
+            replaced(passage, inner[::2][: size // 5]),
+            " ".join([*passage[:4], middle, *passage[-4:]]),
+        ]
+        own = copies[n % 4].split()
+        if len(own) >= 50 and brute_force.within_edits(own, passage, len(own) // 5):
+            pairs.append((" ".join(passage), copies[n % 4]))
+    return pairs
+
+
+def test_passages_are_found_whole_up_to_the_highest_edit_rate(spark):
+    planted = [passage for pair in edited_copies(400) for passage in pair]
+    texts = [f"{prose(3000 + n, 30)} {p} {prose(5000 + n, 30)}" for n, p in enumerate(planted)]
+    passages = repeated_passages(made_up.documents(spark, texts)).toArrow().to_pylist()
+    brute_force.assert_sound_and_complete(dict(enumerate(texts)), passages)
+    found = grouped((p["doc_id"], texts[p["doc_id"]][p["start"] : p["end"]]) for p in passages)
+    whole = [any(planted[n] in span for span in found[n]) for n in range(1, len(texts), 2)]
+    assert sum(whole) == len(whole) > 350
+
+
 def test_removal_keeps_the_sources_and_all_other_columns(planted):
     cleaned = sorted(rows(remove_passages(*planted)))
     texts = dict(zip([*TEXTS, "null"], (text for _, text, _ in cleaned)))
