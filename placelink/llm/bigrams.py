@@ -30,7 +30,9 @@ _LOG_UNIT = 2.0**-18
 
 _HASHED_BITS = CONTEXT_BITS - 1
 _CONTEXT_MASK = (1 << CONTEXT_BITS) - 1
-_CLASSES_PER_HOT_PART = 4
+
+# A hot context has at most one count for each class, so a part can seat several.
+_CONTEXTS_PER_HOT_PART = 16
 
 _PAIRS, _STEPS, _HOT_STEPS = range(3)
 _PARTS_PER_KIND = 1 << 32
@@ -69,7 +71,7 @@ class Question(NamedTuple):
             return classes.class_of(self.hashes)[self.keys >> CONTEXT_BITS]
         if self.kind == _STEPS:
             return self.keys // len(classes) * classes.n_shared >> _HASHED_BITS
-        return self.keys // _hot_parts(classes)[1]
+        return self.keys // len(classes) // _CONTEXTS_PER_HOT_PART
 
 
 class Answer(NamedTuple):
@@ -110,7 +112,7 @@ class Inbox:
     def learn(self, classes: WordClasses, model: PitmanYor) -> Answer:
         """Learn the part of the model at this address, which all chunks' questions have reached.
 
-        Pairs and ordinary steps get their surprises, and steps from hot contexts just their counts.
+        Every pair and every step gets its surprise.
         """
         kind, keys, counts, vocabulary = self.question
         chain = kind * classes.n_shared + self._number
@@ -118,9 +120,7 @@ class Inbox:
         def surprises(contexts: np.ndarray, dishes: np.ndarray, menu: int) -> np.ndarray:
             return -_units(model.predict(_distinct(contexts)[1], dishes, counts, menu, chain))
 
-        if kind == _HOT_STEPS:
-            return Answer(counts)
-        if kind == _STEPS:
+        if kind != _PAIRS:
             return Answer(surprises(*np.divmod(keys, len(classes)), len(classes)))
         words = keys >> CONTEXT_BITS
         word_counts = np.bincount(words, counts, len(vocabulary)).astype(np.int64)
@@ -147,19 +147,14 @@ class Chunk:
         is_hot, word = self._hot >= 0, self._tokens.codes
         hashed = self._tokens.hashes.view(np.int64) & (1 << _HASHED_BITS) - 1
         context = np.where(is_hot, self._hot + (1 << _HASHED_BITS), hashed)
-        self._before = before = np.roll(word, 1)
+        before = np.roll(word, 1)
 
         at, dish = np.flatnonzero(~is_hot[word]), bounds_of(~is_hot) << CONTEXT_BITS
         self._pairs = _Keys(at, dish[word[at]] | context[before[at]])
         at = np.flatnonzero(~is_hot[before])
         self._steps = _Keys(at, (context * len(classes))[before[at]] + self._class[word[at]])
-
-        # The steps from one hot context, and those to one class, are dealt out over all parts.
         at = np.flatnonzero(is_hot[before])
-        n_parts, part_size = _hot_parts(classes)
-        hot, (turn, seat) = self._hot[before[at]], np.divmod(self._class, n_parts)
-        part, within = (seat[word[at]] + hot) % n_parts, turn[word[at]] * classes.n_hot + hot
-        self._hot_steps = _Keys(at, part * part_size + within)
+        self._hot_steps = _Keys(at, self._hot[before[at]] * len(classes) + self._class[word[at]])
 
     def questions(self, span: int = 1) -> dict[int, bytes]:
         """The question for each range of ``span`` parts that is concerned, by its first address."""
@@ -175,14 +170,14 @@ class Chunk:
         """From the answers in the order of their parts, the columns of ``SCORE_SCHEMA``."""
         values, counted, new_words = Answer.joined(answers)
         asked = [self._pairs, self._steps, self._hot_steps]
-        of_pairs, of_steps, hot_counts = _split_like(values, [keys.distinct for keys in asked])
+        of_pairs, of_steps, of_hot_steps = _split_like(values, [keys.distinct for keys in asked])
         word_counts, is_hot = np.empty_like(self._hot), self._hot >= 0
         word_counts[is_hot] = self._classes.hot_training_counts[self._hot[is_hot]]
         word_counts[~is_hot] = counted
 
         word, bounds, hot = self._tokens.codes, self._tokens.bounds, self._hot_steps
-        surprise = _units(word_counts + len(self._classes))[self._before]
-        surprise[hot.tokens] -= _units(hot_counts + 1)[hot.inverse]
+        surprise = np.empty(len(word), np.int64)
+        surprise[hot.tokens] = of_hot_steps[hot.inverse]
         surprise[self._steps.tokens] = of_steps[self._steps.inverse]
         surprise[self._pairs.tokens] += of_pairs[self._pairs.inverse]
         return {
@@ -205,12 +200,6 @@ class _Keys:
         return np.bincount(self.inverse[chosen[self.tokens]], minlength=len(self.distinct))
 
 
-def _hot_parts(classes: WordClasses) -> tuple[int, int]:
-    """How many parts share the steps from hot contexts, and how many keys each has room for."""
-    n_parts = classes.n_shared // _CLASSES_PER_HOT_PART + 1
-    return n_parts, (len(classes) // n_parts + 1) * max(classes.n_hot, 1)
-
-
 def _units(values: np.ndarray) -> np.ndarray:
     return np.rint(np.log10(values) / _LOG_UNIT).astype(np.int64)
 

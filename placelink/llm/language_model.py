@@ -10,8 +10,8 @@ whole Gibbs chain by itself, and the model is never gathered anywhere. A small c
 which leaves the plain bigram model.
 
 No part has to take in a hot word. As a dish it is a class of its own, which needs no second step.
-As a context it is spread over all classes in the second step, and has so many customers that
-add-one counts, which any part can take, do for the first.
+As a context it is spread over all classes in the second step. In the first it is a restaurant like
+any other, whose customers arrive as one count for each class.
 
 The corpus is handled in chunks. A chunk sends each part one message with its distinct pairs and
 their counts, and gets their probabilities back. Where there are too many parts for that, a message

@@ -105,6 +105,17 @@ def test_many_classes_and_chunks_still_give_a_distribution_that_uses_context(spa
     assert [row[:6] for row in scores(docs, 10**6)] == [row[:6] for row in scored]
 
 
+def test_steps_from_hot_words_are_discounted(spark):
+    docs = made_up.documents(spark, ["b a", *["a b"] * 200])
+
+    def unseen_order(discount: float) -> float:
+        model, held_out = PitmanYor(discount=discount), F.col("doc_id") == 0
+        scored = language_model.score_texts(docs, held_out, model, chunk_bytes=200)
+        return scored.where("held_out").first()["score"]
+
+    assert unseen_order(0.1) != unseen_order(0.9)
+
+
 def test_relays_change_no_score(spark):
     texts = [" the ".join(made_up.words(seed % 40, 30)) for seed in range(60)]
     docs = made_up.documents(spark, [*texts, "", None])
