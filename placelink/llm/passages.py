@@ -62,11 +62,14 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
     with scratch_scope() as keep:
         texts = one_text_per_id(texts_of(docs))
         seeds = shared_seeds(texts, search)
-        found = _passages_along(_chains(seeds, search), texts, search)
+        found = materialize(_passages_along(_chains(seeds, search), texts, search))
         found = found.union(materialize(uncovered_repeats(texts, seeds, found, search)))
         listed = seeds_by_document(seeds)
         release(seeds)
-        found = found.union(_passages_along(paired_chains(listed, found, search), texts, search))
+        for every_holder in (False, True):
+            with scratch_scope() as keep_pass:
+                chains = paired_chains(listed, found, search, every_holder)
+                found = found.union(keep_pass(_passages_along(chains, texts, search)))
         return keep(_outermost(found).drop("word"))
 
 
@@ -91,11 +94,10 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
 
 
 def _passages_along(chains: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
-    with scratch_scope() as keep:
-        numbered = chains.withColumn("chain", F.monotonically_increasing_id())
-        chains, seen = materialize_with(numbered, chains=F.count("*"))
-        tasks = task_count(texts.sparkSession, seen["chains"] / _CHAINS_PER_TASK)
-        return keep(_aligned(_with_excerpts(chains, texts, search, tasks), search))
+    numbered = chains.withColumn("chain", F.monotonically_increasing_id())
+    chains, seen = materialize_with(numbered, chains=F.count("*"))
+    tasks = task_count(texts.sparkSession, seen["chains"] / _CHAINS_PER_TASK)
+    return _aligned(_with_excerpts(chains, texts, search, tasks), search)
 
 
 def _outermost(passages: DataFrame) -> DataFrame:

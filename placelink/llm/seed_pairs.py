@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from placelink.llm.batches import group_bounds, portions, ranges, row_of, whole_groups
 from placelink.llm.corpus import maybe_among
 from placelink.llm.seeds import PassageSearch
-from placelink.operators.skew import lookup, task_count
+from placelink.operators.skew import fanout_join, lookup, task_count
 from placelink.workspace import materialize
 
 _PAIRS_PER_BATCH = 1 << 16
@@ -32,13 +32,19 @@ def seeds_by_document(seeds: DataFrame) -> DataFrame:
     return materialize(spread.agg(F.sort_array(F.collect_list(seed)).alias("seeds")))
 
 
-def paired_chains(listed: DataFrame, found: DataFrame, search: PassageSearch) -> DataFrame:
-    """Chains from each pair with a seed that ``found`` leaves open to the pair's first holder."""
+def paired_chains(
+    listed: DataFrame, found: DataFrame, search: PassageSearch, every_holder: bool
+) -> DataFrame:
+    """Chains from each pair with a seed that ``found`` leaves open to the pair's first holder.
+
+    That one may hold both seeds and not what lies between. With ``every_holder``, pairs of two open
+    seeds lead to all earlier holders, which is quadratic in the documents that share just the pair.
+    """
     covers = found.groupBy("doc_id").agg(F.collect_set(F.struct("word", "n_words")).alias("spans"))
     touched = f"exists(spans, s -> s.word < x + {search.seed_words} AND x < s.word + s.n_words)"
     seeds = _in_order(listed.join(covers, "doc_id", "left"), "spans")
     marked = seeds.where("repeats").withColumn("is_open", F.expr(f"({touched}) IS NOT TRUE"))
-    asked = materialize(_pairs(marked, search, 0))
+    asked = materialize(_pairs(marked.where("is_open") if every_holder else marked, search, 0))
 
     slack = 2 * search.min_words // search.words_per_edit
     wanted = materialize(asked.select(F.explode(F.array(*_KEY)).alias("seed")).distinct())
@@ -46,8 +52,11 @@ def paired_chains(listed: DataFrame, found: DataFrame, search: PassageSearch) ->
     pairs = _pairs(seeds.withColumn("is_open", F.lit(True)), search, slack)
     held = pairs.where(maybe_among(asked.select(_KEY), *map(F.col, _KEY)))
     source = F.struct("doc_id", "x", "far_x")
-    sources = held.groupBy(_KEY).agg(F.min(source).alias("source"))
-    matched = lookup(asked, sources, _KEY).where("source.doc_id < doc_id")
+    if every_holder:
+        matched = fanout_join(asked, materialize(held.select(*_KEY, source.alias("source"))), _KEY)
+    else:
+        matched = lookup(asked, held.groupBy(_KEY).agg(F.min(source).alias("source")), _KEY)
+    matched = matched.where("source.doc_id < doc_id")
     shift = F.expr("abs(far_x - x - source.far_x + source.x)")
     return _as_chains(matched.where(shift <= slack), search)
 

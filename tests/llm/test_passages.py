@@ -89,6 +89,17 @@ def test_passages_are_found_whole_up_to_the_highest_edit_rate(spark):
     assert sum(whole) == len(whole) > 350
 
 
+def test_earlier_fragments_do_not_hide_the_source_of_an_edited_copy(spark):
+    # Made-up texts. The first holds all seeds of the last copy, but is too unlike it.
+    passage = words(5, 50)
+    texts = [" ".join([*passage[:10], *words(6, 28), *passage[38:]]), " ".join(passage)]
+    texts += [TEXTS["head"], TEXTS["tail"], TEXTS["split source"]]
+    texts += [replaced(SPLIT, [28]), replaced(passage, range(10, 38, 3))]
+    found = repeated_passages(made_up.documents(spark, texts))
+    found = rows(found.select("doc_id", "source_id", "n_words", "edits"))
+    assert sorted(found) == [(5, 4, 56, 1), (6, 1, 50, 10)]
+
+
 def test_removal_keeps_the_sources_and_all_other_columns(planted):
     cleaned = sorted(rows(remove_passages(*planted)))
     texts = dict(zip([*TEXTS, "null"], (text for _, text, _ in cleaned)))
