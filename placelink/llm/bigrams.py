@@ -21,16 +21,9 @@ from placelink.llm.word_classes import Tokens, WordClasses
 
 SCORE_SCHEMA = "n_tokens long, n_known long, log_counts double, score double, new_words long"
 
-# An ordinary context is known by all but one of this many bits of its word's hash. Hot contexts are
-# numbered after those.
-CONTEXT_BITS = 25
-
 # Surprises travel as multiples of this, which also makes their sums independent of order.
 _LOG_UNIT = 2.0**-18
 
-_HASHED_BITS = CONTEXT_BITS - 1
-_CONTEXT_MASK = (1 << CONTEXT_BITS) - 1
-
 # A hot context has at most one count for each class, so a part can seat several.
 _CONTEXTS_PER_HOT_PART = 16
 
@@ -43,35 +36,42 @@ _NOTHING = np.empty(0, np.int64)
 class Question(NamedTuple):
     """Distinct ascending keys of one kind, with their counts in the training texts.
 
-    The key of a pair begins with the place of its word among the ascending ``hashes``.
+    A key numbers a cell in a table of ascending ``rows`` and ``columns``. For pairs these are words
+    and contexts, and for steps contexts and classes. Words and contexts go by their whole hashes,
+    except that the steps from a hot context go by its number.
     """
 
     kind: int
     keys: np.ndarray
     counts: np.ndarray
-    hashes: np.ndarray = _NOTHING.view(np.uint64)
+    rows: np.ndarray
+    columns: np.ndarray
 
     @classmethod
     def unpack(cls, kind: int, body: pa.Buffer) -> Question:
-        gaps, counts, hashes = unpack_arrays(body)
-        return cls(kind, np.cumsum(gaps), counts, hashes.view(np.uint64))
+        counts, *gaps = unpack_arrays(body)
+        keys, rows, columns = map(np.cumsum, gaps)
+        return cls(kind, keys, counts, rows.view(np.uint64), columns.view(np.uint64))
+
+    def cells(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each key's place among the rows and among the columns."""
+        row = self.keys // max(len(self.columns), 1)
+        return row, self.keys - row * len(self.columns)
 
     def split(self, classes: WordClasses, span: int) -> Iterator[tuple[int, bytes]]:
         """For each range of ``span`` parts that is concerned: its first address and its share."""
-        for nth, own in _runs(self._parts(classes) // span):
-            keys, first, last = self.keys[own], 0, 0
-            if self.kind == _PAIRS:
-                first, last = keys[[0, -1]] >> CONTEXT_BITS
-            gaps = np.diff(keys, prepend=first << CONTEXT_BITS)
-            body = pack_arrays(gaps, self.counts[own], self.hashes[first : last + 1])
-            yield self.kind * _PARTS_PER_KIND + nth * span, body
+        row, column = self.cells()
+        for nth, own in _runs((self._parts(classes) // span)[row]):
+            (first, last), (used, place) = row[own][[0, -1]], _distinct(column[own])
+            keys = (row[own] - first) * len(used) + place
+            ascending = keys, self.rows[first : last + 1], self.columns[used]
+            gaps = (np.diff(values.view(np.int64), prepend=0) for values in ascending)
+            yield self.kind * _PARTS_PER_KIND + nth * span, pack_arrays(self.counts[own], *gaps)
 
     def _parts(self, classes: WordClasses) -> np.ndarray:
-        if self.kind == _PAIRS:
-            return classes.class_of(self.hashes)[self.keys >> CONTEXT_BITS]
-        if self.kind == _STEPS:
-            return self.keys // len(classes) * classes.n_shared >> _HASHED_BITS
-        return self.keys // len(classes) // _CONTEXTS_PER_HOT_PART
+        if self.kind == _HOT_STEPS:
+            return self.rows.view(np.int64) // _CONTEXTS_PER_HOT_PART
+        return classes.class_of(self.rows)
 
 
 class Answer(NamedTuple):
@@ -96,36 +96,37 @@ class Inbox:
 
     def __init__(self, address: int, bodies: Sequence[pa.Buffer]):
         kind, self._number = divmod(address, _PARTS_PER_KIND)
-        _, keys, counts, hashes = zip(*(Question.unpack(kind, body) for body in bodies))
-        vocabulary, word = np.unique(np.concatenate(hashes), return_inverse=True)
-        self._words = _split_like(word, hashes)
-        if kind == _PAIRS:
-            keys = [
-                words[pairs >> CONTEXT_BITS] << CONTEXT_BITS | pairs & _CONTEXT_MASK
-                for pairs, words in zip(keys, self._words)
-            ]
+        asked = [Question.unpack(kind, body) for body in bodies]
+        _, _, counts, rows, columns = zip(*asked)
+        (rows, row_places), (columns, column_places) = _merged(rows), _merged(columns)
+        self._words = row_places if kind == _PAIRS else [_NOTHING] * len(asked)
+        cells = map(Question.cells, asked)
+        keys = [
+            new_row[row] * len(columns) + new_column[column]
+            for (row, column), new_row, new_column in zip(cells, row_places, column_places)
+        ]
         distinct, place = _distinct(np.concatenate(keys))
         self._places = _split_like(place, keys)
         totals = np.bincount(place, np.concatenate(counts)).astype(np.int64)
-        self.question = Question(kind, distinct, totals, vocabulary)
+        self.question = Question(kind, distinct, totals, rows, columns)
 
     def learn(self, classes: WordClasses, model: PitmanYor) -> Answer:
         """Learn the part of the model at this address, which all chunks' questions have reached.
 
         Every pair and every step gets its surprise.
         """
-        kind, keys, counts, vocabulary = self.question
+        kind, _, counts, rows, columns = self.question
+        row, column = self.question.cells()
         chain = kind * classes.n_shared + self._number
 
         def surprises(contexts: np.ndarray, dishes: np.ndarray, menu: int) -> np.ndarray:
-            return -_units(model.predict(_distinct(contexts)[1], dishes, counts, menu, chain))
+            return -_units(model.predict(contexts, dishes, counts, menu, chain))
 
         if kind != _PAIRS:
-            return Answer(surprises(*np.divmod(keys, len(classes)), len(classes)))
-        words = keys >> CONTEXT_BITS
-        word_counts = np.bincount(words, counts, len(vocabulary)).astype(np.int64)
+            return Answer(surprises(row, columns.view(np.int64)[column], len(classes)))
+        word_counts = np.bincount(row, counts, len(rows)).astype(np.int64)
         known = np.count_nonzero(word_counts)
-        values = surprises(keys & _CONTEXT_MASK, words, known + 1)
+        values = surprises(column, row, known + 1)
         return Answer(values, word_counts, np.array([known]))
 
     def replies(self, answer: Answer) -> list[bytes]:
@@ -145,24 +146,26 @@ class Chunk:
         self._class = classes.class_of(self._tokens.hashes)
         self._hot = self._class - classes.n_shared
         is_hot, word = self._hot >= 0, self._tokens.codes
-        hashed = self._tokens.hashes.view(np.int64) & (1 << _HASHED_BITS) - 1
-        context = np.where(is_hot, self._hot + (1 << _HASHED_BITS), hashed)
         before = np.roll(word, 1)
 
-        at, dish = np.flatnonzero(~is_hot[word]), bounds_of(~is_hot) << CONTEXT_BITS
-        self._pairs = _Keys(at, dish[word[at]] | context[before[at]])
+        at, row = np.flatnonzero(~is_hot[word]), bounds_of(~is_hot)
+        self._pairs = _Keys(at, (row * len(is_hot))[word[at]] + before[at])
         at = np.flatnonzero(~is_hot[before])
-        self._steps = _Keys(at, (context * len(classes))[before[at]] + self._class[word[at]])
+        self._steps = _Keys(at, (row * len(classes))[before[at]] + self._class[word[at]])
         at = np.flatnonzero(is_hot[before])
         self._hot_steps = _Keys(at, self._hot[before[at]] * len(classes) + self._class[word[at]])
 
     def questions(self, span: int = 1) -> dict[int, bytes]:
         """The question for each range of ``span`` parts that is concerned, by its first address."""
-        trains, hashes = self._tokens.trains, self._tokens.hashes[self._hot < 0]
+        trains, hashes = self._tokens.trains, self._tokens.hashes
+        ordinary, numbers = hashes[self._hot < 0], np.arange(len(self._classes), dtype=np.uint64)
         whole = [
-            Question(_PAIRS, self._pairs.distinct, self._pairs.counts(trains), hashes),
-            Question(_STEPS, self._steps.distinct, self._steps.counts(trains)),
-            Question(_HOT_STEPS, self._hot_steps.distinct, self._hot_steps.counts(trains)),
+            Question(kind, keys.distinct, keys.counts(trains), rows, columns)
+            for kind, keys, rows, columns in (
+                (_PAIRS, self._pairs, ordinary, hashes),
+                (_STEPS, self._steps, ordinary, numbers),
+                (_HOT_STEPS, self._hot_steps, numbers, numbers),
+            )
         ]
         return dict(share for question in whole for share in question.split(self._classes, span))
 
@@ -220,6 +223,12 @@ def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys[is_first], inverse
 
 
+def _merged(parts: Sequence[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The distinct values of all parts, and the places of each part's values among them."""
+    distinct, place = np.unique(np.concatenate(parts), return_inverse=True)
+    return distinct, _split_like(place, parts)
+
+
 def _split_like(values: np.ndarray, parts: Iterable[np.ndarray]) -> list[np.ndarray]:
     return np.split(values, bounds_of([len(part) for part in parts])[1:-1])
 

@@ -4,6 +4,7 @@ from itertools import pairwise, product
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -151,3 +152,20 @@ def test_held_out_texts_teach_nothing(spark):
 
     assert scores("a c d d", F.col("doc_id") > 1) == scores("x", F.col("doc_id") > 1)
     assert {row[3:7] for row in scores("x", F.lit(True))} == {(0, 0, 0, 0)}
+
+
+@pytest.mark.parametrize("chunk_bytes", [2000, 10**6])
+def test_contexts_whose_hashes_end_alike_share_no_counts(spark, chunk_bytes):
+    hashes = {f"w{n}": xxhash.xxh3_64_intdigest(f"w{n}".encode()) for n in range(50_000)}
+    by_ending = {}
+    for word, hashed in hashes.items():
+        twin = by_ending.setdefault(hashed % 2**32, word)
+        if twin != word:
+            break
+    # Two unknown words of one class, which the leading bits decide, must score alike.
+    stranger = next(w for w in hashes if w != twin and hashes[w] >> 54 == hashes[twin] >> 54)
+    texts = [f"{twin} next", f"{stranger} next", *[f"{word} next"] * 20, made_up.prose(1, 1000)]
+    docs, held_out = made_up.documents(spark, texts), F.col("doc_id") < 2
+    scored = language_model.score_texts(docs, held_out, chunk_bytes=chunk_bytes)
+    first, second = rows(scored.where("held_out").select("score"))
+    assert twin != word and first == second
