@@ -33,6 +33,25 @@ def passages_between(
     return found + overlapping
 
 
+def passages_within(
+    words: Sequence[int],
+    source: Sequence[int],
+    chain: Sequence[Anchor],
+    shift: int,
+    search: PassageSearch,
+) -> list[Alignment]:
+    """The same for two excerpts of one text, where ``words`` begins ``shift`` words later.
+
+    The text is cut between the two sides of the chain, so that no passage overlaps its source.
+    """
+    start, source_end = chain[0][0] + shift, chain[-1][1] + search.seed_words
+    cut = min(start, (start + source_end) // 2)
+    skipped = max(cut - shift, 0)
+    anchors = [(x - skipped, y) for x, y in chain if y < cut]
+    found = passages_between(words[skipped:], source[:cut], anchors, search)
+    return [one._replace(start=one.start + skipped, end=one.end + skipped) for one in found]
+
+
 def _completed(
     words: Sequence[int], source: Sequence[int], found: list[Alignment], search: PassageSearch
 ) -> list[Alignment]:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from placelink.llm.alignment import passages_between
+from placelink.llm.alignment import passages_between, passages_within
 from placelink.llm.batches import (
     as_binaries,
     bounds_of,
@@ -48,13 +48,13 @@ _ALIGNED_COLUMNS = [
 
 @in_small_batches
 def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
-    """One row for each passage that repeats one in a document with a smaller id.
+    """One row for each passage that repeats one in a document with a smaller id, or in its own.
 
     ``start`` and ``end`` count code points from 0 with the end excluded, and ``n_words`` the words
     between white space; case does not matter for A-Z. ``source_id``, ``source_start``,
     ``source_end`` and ``source_words`` say the same of the source, and ``edits`` bounds the number
     of words to replace, add or drop. A stretch that several earlier documents hold parts of may be
-    reported against each. Repeats inside one document are not looked for.
+    reported against each. Within one document, the source ends before the repeat starts.
 
     Null, empty and short texts have no passages. Rows without an id are ignored, and of rows that
     share an id only the greatest text is searched. An empty table gives no rows.
@@ -132,7 +132,7 @@ def _chains(seeds: DataFrame, search: PassageSearch) -> DataFrame:
             columns = [*ids.columns, pa.array(all_xs, positions), pa.array(all_ys, positions)]
             yield pa.record_batch(columns, [*pair, "xs", "ys"])
 
-    anchors = seeds.where("doc_id != source_id").drop("seed")
+    anchors = seeds.where(f"doc_id != source_id OR y + {search.min_words} <= x").drop("seed")
     spread = anchors.repartition(task_count(seeds.sparkSession), *pair)
     layout = "doc_id long, source_id long, xs array<int>, ys array<int>"
     return spread.sortWithinPartitions(*pair, "x").mapInArrow(chain, layout)
@@ -204,16 +204,17 @@ def _aligned(chains: DataFrame, search: PassageSearch) -> DataFrame:
     def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             own, source = _Excerpts(batch, "", "xs"), _Excerpts(batch, "source_", "ys")
-            found = [
-                (row, *alignment)
-                for row in range(len(batch))
-                for alignment in passages_between(
-                    own.words(row),
-                    source.words(row),
-                    zip(own.anchors(row), source.anchors(row)),
-                    search,
-                )
-            ]
+            is_inner = batch["doc_id"].to_numpy() == batch["source_id"].to_numpy()
+            shifts = (own.first_word - source.first_word).tolist()
+            found = []
+            for row in range(len(batch)):
+                chain = list(zip(own.anchors(row), source.anchors(row)))
+                sides = own.words(row), source.words(row), chain
+                if is_inner[row]:
+                    alignments = passages_within(*sides, shifts[row], search)
+                else:
+                    alignments = passages_between(*sides, search)
+                found += [(row, *alignment) for alignment in alignments]
             rows, *spans, edits = np.array(found, np.int64).reshape(-1, 6).T
             columns = [batch["doc_id"].take(rows), *own.spans(rows, *spans[:2])]
             columns += [batch["source_id"].take(rows), *source.spans(rows, *spans[2:]), edits]

@@ -27,7 +27,7 @@ _KEY = ["seed", "far_seed"]
 
 def seeds_by_document(seeds: DataFrame) -> DataFrame:
     """A stored table with each document's shared ``seeds`` in the order of its text."""
-    seed = F.struct("x", "seed", F.expr("doc_id != source_id AS repeats"))
+    seed = F.struct("x", "seed", F.expr("doc_id != source_id OR x != y AS repeats"))
     spread = seeds.repartition(task_count(seeds.sparkSession), "doc_id").groupBy("doc_id")
     return materialize(spread.agg(F.sort_array(F.collect_list(seed)).alias("seeds")))
 
@@ -56,7 +56,8 @@ def paired_chains(
         matched = fanout_join(asked, materialize(held.select(*_KEY, source.alias("source"))), _KEY)
     else:
         matched = lookup(asked, held.groupBy(_KEY).agg(F.min(source).alias("source")), _KEY)
-    matched = matched.where("source.doc_id < doc_id")
+    ends_before = f"source.doc_id = doc_id AND source.far_x + {search.seed_words} <= x"
+    matched = matched.where(f"source.doc_id < doc_id OR {ends_before}")
     shift = F.expr("abs(far_x - x - source.far_x + source.x)")
     return _as_chains(matched.where(shift <= slack), search)
 

@@ -42,7 +42,7 @@ class PassageSearch:
 
 
 def shared_seeds(texts: DataFrame, search: PassageSearch) -> DataFrame:
-    """A stored table with every occurrence of a ``seed`` that several documents hold.
+    """A stored table with every occurrence of a ``seed`` that comes more than once.
 
     It is at word ``x`` of ``doc_id``, and first occurs at word ``y`` of ``source_id``. Matching
     with the first occurrence only makes n rows, not n², of a seed that n documents hold.
@@ -81,12 +81,12 @@ def shared_seeds(texts: DataFrame, search: PassageSearch) -> DataFrame:
         known = materialize(spread.sortWithinPartitions("seed").mapInArrow(repeated, "seed long"))
         picked = texts.mapInArrow(pick, "seed long, doc_id long, x int, is_first boolean")
         seeds = materialize(picked.where(maybe_among(known, F.col("seed"))))
-        firsts = seeds.where("is_first").groupBy("seed").agg(
+        firsts = seeds.groupBy("seed").agg(
             F.min("doc_id").alias("source_id"),
-            F.min_by("x", "doc_id").alias("y"),
-            F.count("*").alias("holders"),
+            F.min_by("x", F.when(F.col("is_first"), F.col("doc_id"))).alias("y"),
+            F.count("*").alias("times"),
         )
-        matched = lookup(seeds, firsts.where("holders > 1"), "seed")
+        matched = lookup(seeds, firsts.where("times > 1"), "seed")
         return keep(matched.select("seed", "doc_id", "x", "source_id", "y"))
 
 
@@ -94,11 +94,11 @@ def _seeds(words: Words, search: PassageSearch) -> tuple[np.ndarray, np.ndarray]
     """The places and hashes of the seeds.
 
     In a stretch that repeats one word over and over, all seeds would be equal. They are numbered
-    instead, so that two such stretches match in order.
+    instead, anew every ``min_words``, so that such stretches match in order, also within one text.
     """
     places = np.flatnonzero(room_of(words.bounds) >= search.seed_words)
     seeds = gram_hashes(words.hashes(), search.seed_words)[places]
     is_new = np.ones(len(places), bool)
     is_new[1:] = (seeds[1:] != seeds[:-1]) | (np.diff(words.text_at(places)) != 0)
     number = places - np.maximum.accumulate(np.where(is_new, places, 0))
-    return places, seeds + number.astype(np.uint64)
+    return places, seeds + (number % search.min_words).astype(np.uint64)

@@ -47,13 +47,16 @@ def uncovered_repeats(
 
     first = F.min(F.struct("doc_id", "word", "start", "end")).alias("source")
     matched = lookup(runs.where("is_open"), runs.groupBy("hash").agg(first), "hash")
-    repeats = matched.where("source.doc_id < doc_id").selectExpr(
+    is_earlier = f"source.doc_id < doc_id OR source.word + {search.min_words} <= word"
+    repeats = matched.where(is_earlier).selectExpr(
         "*", "source.doc_id AS source_id", "word - source.word AS diagonal"
     )
     line = ["doc_id", "source_id", "diagonal"]
     island = F.col("word") - F.row_number().over(Window.partitionBy(*line).orderBy("word"))
     n_words = F.count("*") + search.min_words - 1
-    merged = repeats.withColumn("island", island).groupBy(*line, "island").agg(
+    # Within one document, a repeat is cut into pieces that do not overlap their sources.
+    piece = F.expr(f"IF(doc_id = source_id, word div (diagonal - {search.min_words - 1}), 0)")
+    merged = repeats.withColumn("island", island).groupBy(*line, "island", piece).agg(
         F.min("word").alias("word"),
         F.min("start").alias("start"),
         F.max("end").alias("end"),
@@ -62,6 +65,11 @@ def uncovered_repeats(
         F.max("source.end").alias("source_end"),
         n_words.alias("source_words"),
     )
+    # Periodic text repeats itself from every word on. Those in the middle of a block add no word.
+    block = F.expr(f"word div {search.min_words}")
+    nearby = Window.partitionBy("doc_id", "source_id", block).orderBy("word")
+    is_outer = F.lag("word").over(nearby).isNull() | F.lead("word").over(nearby).isNull()
+    merged = merged.withColumn("is_outer", is_outer).where("is_outer OR doc_id != source_id")
     return merged.withColumn("edits", F.lit(0)).select(*aligned.columns)
 
 
@@ -87,7 +95,7 @@ def _seeds_in_runs(seeds: DataFrame, aligned: DataFrame, search: PassageSearch)
             flagged = kept.append_column("is_open", pa.array(is_open[rows]))
             yield flagged.append_column("near_open", pa.array(before < after))
 
-    repeats = "doc_id != source_id AS repeats"
+    repeats = "doc_id != source_id OR x != y AS repeats"
     events = seeds.selectExpr("seed", "doc_id", "x", repeats, "0L AS covers")
     events = events.union(aligned.selectExpr("0L", "doc_id", "word", "false", "n_words"))
     spread = events.repartition(task_count(seeds.sparkSession), "doc_id")

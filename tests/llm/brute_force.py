@@ -70,7 +70,7 @@ def assert_sound_and_complete(texts: dict[int, str], passages: list[dict]) -> No
     for passage in passages:
         own = words(texts[passage["doc_id"]][passage["start"] : passage["end"]])
         source = words(texts[passage["source_id"]][passage["source_start"] : passage["source_end"]])
-        assert passage["source_id"] < passage["doc_id"]
+        assert (passage["source_id"], passage["source_end"]) < (passage["doc_id"], passage["start"])
         assert len(own) == passage["n_words"] >= max(50, 5 * passage["edits"])
         assert within_edits(own, source, passage["edits"])
 
@@ -78,8 +78,10 @@ def assert_sound_and_complete(texts: dict[int, str], passages: list[dict]) -> No
     for doc_id, text in sorted(texts.items()):
         covered = [any(m.start() in span for span in spans[doc_id]) for m in _WORD.finditer(text)]
         hashes = list(map(hash, runs(words(text), 50)))
-        # The outermost seeds of a repeat may lie up to 11 words inside it.
-        assert all(all(covered[n + 11 : n + 39]) for n, run in enumerate(hashes) if run in seen)
+        for n, run in enumerate(hashes):
+            if n >= 50:
+                seen.add(hashes[n - 50])
+            assert run not in seen or all(covered[n : n + 50])
         seen.update(hashes)
 
 

@@ -52,6 +52,7 @@ def test_planted_passages_are_found_and_nothing_else(planted):
         "twice": [("exact source", 50, 0)] * 2,
         "split": [("split source", 56, 0)],
         "echo": [("echo source", 90, 0)],
+        "repeats itself": [("repeats itself", 60, 0)],
     }
 
 
@@ -100,6 +101,18 @@ def test_earlier_fragments_do_not_hide_the_source_of_an_edited_copy(spark):
     assert sorted(found) == [(5, 4, 56, 1), (6, 1, 50, 10)]
 
 
+def test_repeats_inside_a_document_are_removed_and_their_first_copy_stays(spark):
+    # Made-up texts that repeat themselves exactly, with edits, and word by word.
+    block, other = prose(7, 60), prose(8, 60)
+    fuzzy = replaced(other.split(), range(5, 55, 8))
+    texts = [" ".join([block] * 4), f"{other} and {fuzzy}", "tick tock " * 200, "again " * 300]
+    docs = made_up.documents(spark, texts)
+    found = repeated_passages(docs)
+    brute_force.assert_sound_and_complete(dict(enumerate(texts)), found.toArrow().to_pylist())
+    left = [text.split() for _, text in sorted(rows(remove_passages(docs, found)))]
+    assert left == [block.split(), [*other.split(), "and"], ["tick", "tock"] * 25, ["again"] * 50]
+
+
 def test_removal_keeps_the_sources_and_all_other_columns(planted):
     cleaned = sorted(rows(remove_passages(*planted)))
     texts = dict(zip([*TEXTS, "null"], (text for _, text, _ in cleaned)))
