@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from placelink.llm import seeds
 from placelink.llm.chaining import align_chain, collinear_chains
 from placelink.llm.passages import remove_passages, repeated_passages
 from tests.brute_force import grouped
@@ -157,3 +158,18 @@ def test_alignments_never_understate_their_edits(seed, n_edits):
         for start, end, source_start, source_end, edits in align_chain(own, source, chain, 5):
             assert 5 * edits <= end - start
             assert brute_force.within_edits(own[start:end], source[source_start:source_end], edits)
+
+
+def test_seeds_find_their_first_holder_across_chunks_and_stay_with_their_text(spark, monkeypatch):
+    monkeypatch.setattr(seeds, "CHUNK_BYTES", 500)
+    texts = {-n: f"{prose(n, 9)} {prose(99 + n % 3, 7)} {prose(n, n % 2 * 5)}" for n in range(30)}
+    runs = grouped(
+        (tuple(text.split()[x : x + 4]), (doc_id, x))
+        for doc_id, text in texts.items()
+        for x in range(len(text.split()) - 3)
+    )
+    shared = [(*place, *min(held)) for held in runs.values() if len(held) > 1 for place in held]
+    docs = made_up.documents(spark, [*texts.items(), (1, "")])
+    listed = rows(seeds.shared_seeds(docs, seeds.PassageSearch()), "doc_id", "x", "source_id", "y")
+    assert len(listed) == len(texts)
+    assert sorted((n, *seed) for n, *arrays in listed for seed in zip(*arrays)) == sorted(shared)
