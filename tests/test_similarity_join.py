@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from placelink.functions.measures import JARO_WINKLER, LEVENSHTEIN, Measure
+from placelink.operators import similarity_join as join_limits
 from placelink.operators import tile_search
 from placelink.operators.similarity_join import Search, similar_keys, similarity_join
 from tests import brute_force, made_up
@@ -128,3 +129,24 @@ def test_keys_meet_in_a_single_shuffle_and_no_product(sides):
     plan = final_plan(similar_keys(*sides, Search(0.8)).pairs)
     assert plan.count("Exchange") == 1
     assert "Cartesian" not in plan and "NestedLoop" not in plan
+
+
+@pytest.fixture
+def small_blocks(small_limits, monkeypatch):
+    monkeypatch.setattr(join_limits, "BLOCK_BYTES", 8000)
+
+
+def test_the_matches_of_large_inputs_are_never_shuffled(sides, small_blocks):
+    parted = [rows.withColumn("part", F.nullif(rows[0] % 3, F.lit(0))) for rows in sides]
+    joined = similarity_join(*parted, Search(0.8, within=("part",)))
+    assert "Exchange" not in final_plan(joined).split("MapInArrow")[0]
+    expected = [pair for pair in reaching(0.8) if pair[0] % 3 == pair[1] % 3 != 0]
+    assert bag(joined, "i", "j", "score") == Counter(expected)
+
+
+def test_a_hot_name_is_spread_over_blocks(spark, small_blocks):
+    left, right = (spark.range(200).selectExpr(f"id AS {n}", "'Neustadt' AS key") for n in "ij")
+    joined = similarity_join(left, right, Search(0.8)).withColumn("task", F.spark_partition_id())
+    table = joined.toArrow()
+    assert len(bag(table, "i", "j")) == len(table) == 200 * 200
+    assert max(bag(table, "task").values()) < 0.3 * len(table)
