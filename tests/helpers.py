@@ -52,6 +52,22 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(result: DataFrame) -> int:
+    """How many rows all shuffles of the result's own plan write."""
+    result.collect()
+    total, nodes = 0, [result._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        elif node.nodeName() == "Exchange":
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+        nodes += [node.children().apply(n) for n in range(node.children().size())]
+    return total
+
+
 def shrink_limits(patch: pytest.MonkeyPatch) -> None:
     """Make a few dozen rows take the paths that are meant for billions."""
     patch.setattr(skew, "FANOUT_TILE_SIDE", 8)
