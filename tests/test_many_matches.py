@@ -2,6 +2,7 @@
 
 import pytest
 
+from placelink.operators import leaders
 from placelink.plans import matching, reports
 from placelink.workspace import session_with
 from tests import made_up
@@ -40,3 +41,20 @@ def test_enriched_matches_are_shuffled_once(matched, crowded_dir):
     enriched = reports.enriched_matches(matched, matching.NAMES)
     assert shuffled_rows(enriched) < 1.5 * N_MATCHES
     assert bag(enriched) == bag(defined("enrich_variant_matches", crowded_dir))
+
+
+def test_reports_shuffle_only_the_best_matches(matched, crowded_dir):
+    best = reports.best_matches(matched, matching.NAMES)
+    assert shuffled_rows(best) < N_MATCHES / 10
+    assert bag(best) == bag(defined("export_names_report", crowded_dir))
+
+
+@pytest.mark.parametrize("n_groups", [50, 20_000])
+def test_best_rows_do_not_depend_on_how_many_a_task_holds(spark, monkeypatch, n_groups):
+    monkeypatch.setattr(leaders, "_HELD_BYTES", 100_000)
+    scored = spark.range(0, 60_000, 1, 2).selectExpr(
+        "id", f"nullif(id % {n_groups}, 3) AS owner", "double(hash(id) % 90) AS score"
+    )
+    ranked = scored.selectExpr("*", "rank() OVER (PARTITION BY owner ORDER BY score DESC) AS rank")
+    expected = ranked.where("rank <= 2").drop("rank")
+    assert bag(leaders.best_scoring(scored, "owner", "score", 2)) == bag(expected)
