@@ -58,3 +58,7 @@ def test_best_rows_do_not_depend_on_how_many_a_task_holds(spark, monkeypatch, n_
     ranked = scored.selectExpr("*", "rank() OVER (PARTITION BY owner ORDER BY score DESC) AS rank")
     expected = ranked.where("rank <= 2").drop("rank")
     assert bag(leaders.best_scoring(scored, "owner", "score", 2)) == bag(expected)
+
+
+def test_two_reports_are_compared_without_shuffling_all_matches(matched):
+    assert shuffled_rows(reports.changed_best_matches(matched, matched)) < N_MATCHES / 10
