@@ -3,7 +3,8 @@
 import pytest
 
 from placelink.operators import leaders
-from placelink.plans import matching, reports
+from placelink.plans import candidates, matching, reports
+from placelink.sources.tables import ParquetFolder
 from placelink.workspace import session_with
 from tests import made_up
 from tests.helpers import bag, defined, shuffled_rows
@@ -62,3 +63,14 @@ def test_best_rows_do_not_depend_on_how_many_a_task_holds(spark, monkeypatch, n_
 
 def test_two_reports_are_compared_without_shuffling_all_matches(matched):
     assert shuffled_rows(reports.changed_best_matches(matched, matched)) < N_MATCHES / 10
+
+
+@pytest.fixture(scope="module")
+def grouped(session, crowded_dir):
+    return candidates.candidates(ParquetFolder(session, crowded_dir))
+
+
+def test_top_candidates_shuffle_only_the_leading_edges(grouped, crowded_dir):
+    top = candidates.top_candidates(grouped)
+    assert shuffled_rows(top) < N_MATCHES / 3
+    assert bag(top) == bag(defined("top_candidates_per_record", crowded_dir))
