@@ -2,6 +2,7 @@
 
 import pytest
 
+from placelink.files import Location
 from placelink.operators import leaders
 from placelink.plans import candidates, matching, reports
 from placelink.sources.tables import ParquetFolder
@@ -74,3 +75,8 @@ def test_top_candidates_shuffle_only_the_leading_edges(grouped, crowded_dir):
     top = candidates.top_candidates(grouped)
     assert shuffled_rows(top) < N_MATCHES / 3
     assert bag(top) == bag(defined("top_candidates_per_record", crowded_dir))
+
+
+def test_a_stored_match_takes_few_bytes(spark, matched):
+    size = sum(Location(spark, path).size() for path in matched.paths_of("fuzzy_name"))
+    assert size < 3 * N_MATCHES
