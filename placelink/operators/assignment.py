@@ -7,6 +7,9 @@ Passes over all tasks choose the pairs whose turn is certain, which leaves few e
 components do not affect each other, so each remaining one that fits a task is settled there. Larger
 ones are worn down further until they fall apart: by whole blocks of ties, and by as many of the
 best-ranked edges as fit a task, so that even one long chain of ties needs few passes.
+
+Very many edges are taken in bands of falling score. The few good ones use up most members, so the
+mass of poor ones is dropped where it is read.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +26,7 @@ from placelink.operators.assignment_tasks import CHOSEN, settle_components
 from placelink.operators.components import connected_components
 from placelink.operators.homonyms import GroupedMatches
 from placelink.operators.numbering import number_rows, running_totals
-from placelink.operators.skew import first_per_group, flag, lookup
+from placelink.operators.skew import first_per_group, flag, lookup, thinned_to
 from placelink.workspace import materialize, materialize_with, release, scratch_scope, stored
 
 # Edges plus members of the largest component that one task settles by itself.
@@ -33,12 +37,48 @@ MAX_COMPONENT_ROWS = 500_000
 FIRST_PASSES = 2
 _WORTHWHILE_SHRINK = 0.85
 
+# Edges in the first band of scores, how fast the bands grow, and how finely they are cut.
+FIRST_BAND_EDGES = 2_000_000
+_BAND_GROWTH = 8
+_SCORE_STEPS = 256
+
 _SIDES = ("left", "right")
 _OTHER = {"left": "right", "right": "left"}
 
 
 def greedy_assignment(matches: GroupedMatches) -> DataFrame:
     """The chosen candidates: ``left_member``, ``right_member`` and ``score``."""
+    bands = _bands(matches.edges)
+    if len(bands) == 1:
+        return _assigned(matches)
+    with scratch_scope() as keep:
+        free = [matches.left, matches.right]
+        chosen = [_assigned(GroupedMatches(*free, bands[0]))]
+        for edges in bands[1:]:
+            taken, sides = chosen[-1], zip(_SIDES, free)
+            free = stored(*(rows.join(taken, f"{s}_member", "left_anti") for s, rows in sides))
+            for side, members in zip(_SIDES, free):
+                edges = thinned_to(edges, members.select(f"{side}_group"))
+            remaining, n_edges = _among(*free, edges)
+            if n_edges:
+                chosen.append(_assigned(remaining))
+        return keep(reduce(DataFrame.union, chosen))
+
+
+def _bands(edges: DataFrame) -> list[DataFrame]:
+    """All edges in growing parts, the best scores first. Equal scores are never parted."""
+    step = F.floor(F.col("score") * _SCORE_STEPS)
+    cuts, total, limit = [], 0, FIRST_BAND_EDGES
+    for level, size in sorted(edges.groupBy(step).count().collect(), reverse=True):
+        if total and total + size > limit:
+            cuts.append(level)
+            limit *= _BAND_GROWTH
+        total += size
+    bounds = pairwise([math.inf, *cuts, -math.inf])
+    return [edges.where((step <= high) & (step > low)) for high, low in bounds]
+
+
+def _assigned(matches: GroupedMatches) -> DataFrame:
     with scratch_scope() as keep:
         progress = _Progress(matches)
         for _ in range(FIRST_PASSES):

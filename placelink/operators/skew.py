@@ -73,6 +73,12 @@ def with_ids_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(bitmap), is_set, "left_semi")
 
 
+def thinned_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Like ``with_keys_among`` for any number of keys; the more there are, the more others stay."""
+    slot = F.pmod(F.xxhash64(*keys.columns), F.lit(64 * MAX_BROADCAST_ROWS)).alias("_slot")
+    return with_ids_among(rows.select("*", slot), keys.select(slot)).drop("_slot")
+
+
 def join_ends(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
     """Join very many ``pairs`` to both their ends, each by the columns that it shares with them.
 

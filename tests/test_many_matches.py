@@ -3,7 +3,7 @@
 import pytest
 
 from placelink.files import Location
-from placelink.operators import leaders
+from placelink.operators import assignment, leaders
 from placelink.plans import candidates, matching, reports
 from placelink.sources.tables import ParquetFolder
 from placelink.workspace import session_with
@@ -80,3 +80,14 @@ def test_top_candidates_shuffle_only_the_leading_edges(grouped, crowded_dir):
 def test_a_stored_match_takes_few_bytes(spark, matched):
     size = sum(Location(spark, path).size() for path in matched.paths_of("fuzzy_name"))
     assert size < 3 * N_MATCHES
+
+
+def test_poor_edges_of_taken_entries_never_enter_the_assignment(grouped, monkeypatch):
+    monkeypatch.setattr(assignment, "FIRST_BAND_EDGES", 5000)
+    sizes, best_edges = [], assignment._best_edges
+    monkeypatch.setattr(
+        assignment, "_best_edges", lambda m: sizes.append(m.edges.count()) or best_edges(m)
+    )
+    chosen = assignment.greedy_assignment(grouped)
+    assert bag(chosen) == {(f"{n}-1", n, 1.0): 1 for n in range(SIZE)}
+    assert max(sizes) <= 5000

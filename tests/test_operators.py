@@ -167,6 +167,15 @@ def test_assignment_across_tasks_equals_one_by_one(spark, small_limits):
     )
 
 
+def test_assignment_in_bands_of_scores_equals_one_by_one(spark, monkeypatch):
+    monkeypatch.setattr(assignment, "FIRST_BAND_EDGES", 20)
+    matches, candidates = _entries(spark, *_tangle(4))
+    assert len(assignment._bands(matches.edges)) > 1
+    assert bag(assignment.greedy_assignment(matches)) == Counter(
+        brute_force.greedy_assignment(candidates)
+    )
+
+
 def test_homonyms_and_stars_are_settled_in_one_pass(spark, small_limits, monkeypatch):
     left = [(f"{n:03}", "Neustadt" if n % 3 else f"Altdorf {chr(0x4E00 + n)}") for n in range(150)]
     right = [(n, "Neustadt" if n % 2 else "Altdorf") for n in range(120)]
