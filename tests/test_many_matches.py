@@ -8,7 +8,7 @@ from placelink.plans import candidates, matching, reports
 from placelink.sources.tables import ParquetFolder
 from placelink.workspace import session_with
 from tests import made_up
-from tests.helpers import bag, defined, shuffled_rows
+from tests.helpers import bag, defined, final_plan, shuffled_rows
 
 SIZE = 200
 N_MATCHES = SIZE**2
@@ -91,3 +91,9 @@ def test_poor_edges_of_taken_entries_never_enter_the_assignment(grouped, monkeyp
     chosen = assignment.greedy_assignment(grouped)
     assert bag(chosen) == {(f"{n}-1", n, 1.0): 1 for n in range(SIZE)}
     assert max(sizes) <= 5000
+
+
+def test_mutual_best_thins_the_edges_before_it_sorts_them(grouped, crowded_dir):
+    mutual = candidates.mutual_best(grouped)
+    assert final_plan(mutual).count("MapInArrow") == 2
+    assert bag(mutual) == bag(defined("mutual_best_matches", crowded_dir))
