@@ -97,3 +97,7 @@ def test_mutual_best_thins_the_edges_before_it_sorts_them(grouped, crowded_dir):
     mutual = candidates.mutual_best(grouped)
     assert final_plan(mutual).count("MapInArrow") == 2
     assert bag(mutual) == bag(defined("mutual_best_matches", crowded_dir))
+
+
+def test_enriched_preferred_matches_are_shuffled_once(matched):
+    assert shuffled_rows(reports.enriched_matches(matched, matching.META)) < 1.5 * N_MATCHES
