@@ -101,3 +101,7 @@ def test_mutual_best_thins_the_edges_before_it_sorts_them(grouped, crowded_dir):
 
 def test_enriched_preferred_matches_are_shuffled_once(matched):
     assert shuffled_rows(reports.enriched_matches(matched, matching.META)) < 1.5 * N_MATCHES
+
+
+def test_the_preferred_name_report_shuffles_only_the_best_matches(matched):
+    assert shuffled_rows(reports.best_matches(matched, matching.META)) < N_MATCHES / 10
