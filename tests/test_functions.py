@@ -10,7 +10,7 @@ from placelink.functions.jaro_winkler import score_columns
 from placelink.functions.scores import name_similarity, percent_reached
 from placelink.functions.transliteration import core_key, keys_of, link_key, name_key
 from tests import brute_force, made_up
-from tests.helpers import rows
+from tests.helpers import final_plan, rows
 
 texts = st.text("abcde ö北𠀀\0", max_size=14) | st.text("ab", max_size=300)
 
@@ -157,3 +157,13 @@ def test_spellcheck_distance_makes_likely_slips_cheap(spark):
     ]
     assert measured[: len(slips)] == [0, 10, 20, 40, 50, 100]
     assert measured == [_spellcheck(*pair) for pair in pairs]
+
+
+def test_all_distances_take_one_call_and_overflow_at_no_length(spark):
+    lengths = [1, 40, 61, 62, 126, 130, 161, 162, 400]
+    table = pa.table({"a": ["bd" * (n // 2) + "b" * (n % 2) for n in lengths], "n": lengths})
+    pairs = spark.createDataFrame(table).selectExpr("*", "translate(a, 'bd', 'lm') AS b")
+    measured = pairs.withColumns(edit_distances.all_distances("a", "b"))
+    found = rows(measured, "n", "leven", "osa", "dleven", "hamm", "edit")
+    assert sorted(found) == [(n, n, n, n, n, 100 * n) for n in lengths]
+    assert final_plan(measured).count("of_batch(") == 1
