@@ -4,7 +4,7 @@ import pytest
 
 from placelink.files import Location
 from placelink.operators import assignment, leaders
-from placelink.plans import candidates, matching, reports
+from placelink.plans import candidates, matching, quality, reports
 from placelink.sources.tables import ParquetFolder
 from placelink.workspace import session_with
 from tests import made_up
@@ -105,3 +105,9 @@ def test_enriched_preferred_matches_are_shuffled_once(matched):
 
 def test_the_preferred_name_report_shuffles_only_the_best_matches(matched):
     assert shuffled_rows(reports.best_matches(matched, matching.META)) < N_MATCHES / 10
+
+
+def test_only_the_edges_of_known_links_are_shuffled_to_be_judged(session, crowded_dir):
+    judged = quality.threshold_quality(session, crowded_dir)
+    assert shuffled_rows(judged) < N_MATCHES / 10
+    assert bag(judged) == bag(defined("threshold_quality", crowded_dir))
