@@ -13,6 +13,7 @@ characters and ``depth - t`` rare bits of the rest. The last tier takes all long
 
 import math
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,9 @@ _SYMBOLS = 256
 _PREFIX_SYMBOLS = 64
 _OCCURRENCE_STRIDE = 29
 
+# Working arrays take about 70 bytes a character; at this size they stay in the CPU cache.
+_CHARACTERS_PER_STEP = 1 << 14
+
 # Characters of place names in Latin script, commonest first. The order affects speed only.
 _BY_FREQUENCY = "eaorinlusthckdmbgy zfpvwxjq"
 
@@ -118,16 +122,23 @@ class SignatureScheme:
 
 def key_bits(texts: Texts, skip: np.ndarray | int) -> np.ndarray:
     """One row of ``N_BITS`` booleans per text, for what follows its first ``skip`` characters."""
-    owner, position = ranges(texts.starts + skip, texts.starts + texts.lengths - 1)
-    characters = np.sort(owner << 32 | texts.codes[position])
+    bits = np.zeros((len(texts.lengths), N_BITS), bool)
+    first, last = texts.starts + skip, texts.starts + texts.lengths - 1
+    cuts = np.flatnonzero(np.diff(texts.starts // _CHARACTERS_PER_STEP, prepend=-1))
+    for start, end in pairwise([*cuts, len(bits)]):
+        owner, position = ranges(first[start:end], last[start:end])
+        bits.ravel()[(start + owner) * N_BITS + _bits_of(owner, texts.codes[position])] = True
+    return bits
+
+
+def _bits_of(owner: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """The bits that the characters of ascending owners set, in any order within each owner."""
+    characters = np.sort(owner << 32 | codes)
     index = np.arange(len(characters))
     run_start = np.maximum.accumulate(index * (np.diff(characters, prepend=-1) != 0))
     slot = (characters + _OCCURRENCE_STRIDE * (index - run_start)) & (N_BITS - 1)
     # Other scripts keep to the rarer half, where they seldom pass for a Latin letter.
-    bit = np.where(characters.astype(np.uint32) < 128, _RARITY[slot], slot % (N_BITS // 2))
-    bits = np.zeros((len(texts.lengths), N_BITS), bool)
-    bits.ravel()[owner * N_BITS + bit] = True
-    return bits
+    return np.where(characters.astype(np.uint32) < 128, _RARITY[slot], slot % (N_BITS // 2))
 
 
 def ranges(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,5 +1,6 @@
 """The filters of the similarity join lose no pair, whatever the keys and the threshold."""
 
+import tracemalloc
 from unittest.mock import patch
 
 import numpy as np
@@ -11,7 +12,7 @@ from placelink.functions.code_points import Texts
 from placelink.functions.jaro_winkler import score_texts
 from placelink.functions.measures import JARO_WINKLER
 from placelink.operators import tile_search
-from placelink.operators.signatures import SignatureScheme
+from placelink.operators.signatures import SignatureScheme, key_bits
 from tests import made_up
 
 # Among them characters that share a bit, a signature symbol or their lowest byte.
@@ -48,3 +49,14 @@ def test_search_equals_scoring_every_pair(seed, alphabet, percent, depth, small_
 
     with patch.object(tile_search, "_SMALL_TILE_PAIRS", small_tile_pairs):
         assert search(left, right, SignatureScheme(JARO_WINKLER, percent / 100, depth)) == expected
+
+
+def test_the_memory_for_bitmaps_does_not_grow_with_the_characters():
+    keys = [f"Neustadt {n} " * 20 for n in range(5000)]
+    texts = Texts(pa.array(keys))
+    tracemalloc.start()
+    bits = key_bits(texts, 1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 5 << 20
+    assert (bits[::499] == key_bits(Texts(pa.array(keys[::499])), 1)).all()
