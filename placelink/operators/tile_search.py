@@ -23,6 +23,7 @@ from placelink.functions.jaro_winkler import MAX_PREFIX
 from placelink.operators.signatures import N_BITS, SignatureScheme, key_bits, ranges
 
 _KEYS_PER_RUN = 50_000
+_BYTES_PER_RUN = 2 << 20
 _SMALL_TILE_PAIRS = 8192
 _TESTS_PER_STEP = 1 << 16
 _PAIRS_PER_BATCH = 1 << 18
@@ -262,7 +263,9 @@ def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
         tile = batch["tile"].to_numpy()
         cut = int(np.searchsorted(tile, tile[-1]))
-        if sum(map(len, held)) >= _KEYS_PER_RUN and held[-1]["tile"][-1].as_py() != tile[-1]:
+        size = sum(rows["key"].nbytes for rows in held)
+        is_full = sum(map(len, held)) >= _KEYS_PER_RUN or size >= _BYTES_PER_RUN
+        if is_full and held[-1]["tile"][-1].as_py() != tile[-1]:
             yield pa.concat_batches([*held, batch[:cut]])
             held = [batch[cut:]]
         else:

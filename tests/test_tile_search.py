@@ -60,3 +60,11 @@ def test_the_memory_for_bitmaps_does_not_grow_with_the_characters():
     tracemalloc.stop()
     assert peak < 5 << 20
     assert (bits[::499] == key_bits(Texts(pa.array(keys[::499])), 1)).all()
+
+
+def test_tiles_of_long_keys_are_decoded_a_few_megabytes_at_a_time():
+    rows = pa.table({"tile": np.arange(40_000) // 7, "key": ["Neustadt " * 50] * 40_000})
+    runs = list(tile_search._whole_tiles(rows.to_batches(1000)))
+    assert pa.Table.from_batches(runs) == rows
+    assert all(len(run) % 7 == 0 for run in runs[:-1])
+    assert max(run.nbytes for run in runs) < 4 << 20
