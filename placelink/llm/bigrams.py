@@ -8,6 +8,7 @@ hot contexts. A part's address is its kind, followed by the bits of its number a
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import replace
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -88,7 +89,18 @@ class Answer(NamedTuple):
     @classmethod
     def joined(cls, bodies: Iterable[pa.Buffer]) -> Answer:
         """From the answers to the shares of a question, in the order of their addresses."""
-        return cls(*map(np.concatenate, zip(*map(unpack_arrays, bodies))))
+        shares = [
+            (np.cumsum(gaps)[values] if len(gaps) else values, *rest)
+            for gaps, values, *rest in map(unpack_arrays, bodies)
+        ]
+        return cls(*map(np.concatenate, zip(*shares)))
+
+    def pack(self) -> bytes:
+        """Rare words get the same values over and over. If it is shorter, each is sent once."""
+        distinct, places = np.unique(self.values, return_inverse=True)
+        forms = (_NOTHING, self.values), (np.diff(distinct, prepend=0), places)
+        values = min((pack_arrays(*form) for form in forms), key=len)
+        return values + pack_arrays(self.word_counts, self.new_words)
 
 
 class Inbox:
@@ -133,7 +145,7 @@ class Inbox:
         """What each sender asked for, out of the answer to the merged question."""
         new_words = [answer.new_words.sum(keepdims=True), *[_NOTHING] * (len(self._places) - 1)]
         return [
-            pack_arrays(answer.values[places], answer.word_counts[words], new)
+            Answer(answer.values[places], answer.word_counts[words], new).pack()
             for places, words, new in zip(self._places, self._words, new_words)
         ]
 
@@ -141,9 +153,9 @@ class Inbox:
 class Chunk:
     """The tokens of some documents, reduced to distinct keys in the order of the model's parts."""
 
-    def __init__(self, tokens: Tokens, classes: WordClasses):
+    def __init__(self, tokens: Tokens, classes: WordClasses, class_of: np.ndarray | None = None):
         self._tokens, self._classes = tokens, classes
-        self._class = classes.class_of(self._tokens.hashes)
+        self._class = classes.class_of(tokens.hashes) if class_of is None else class_of
         self._hot = self._class - classes.n_shared
         is_hot, word = self._hot >= 0, self._tokens.codes
         before = np.roll(word, 1)
@@ -155,6 +167,12 @@ class Chunk:
         at = np.flatnonzero(is_hot[before])
         self._hot_steps = _Keys(at, self._hot[before[at]] * len(classes) + self._class[word[at]])
 
+    @staticmethod
+    def packed_for_scores(tokens: Tokens, classes: WordClasses) -> list[bytes]:
+        """The words' classes, and the tokens with numbers for hashes: scores need no more."""
+        numbered = replace(tokens, hashes=np.arange(len(tokens.hashes), dtype=np.uint64))
+        return [pack_arrays(classes.class_of(tokens.hashes)), numbered.pack()]
+
     def questions(self, span: int = 1) -> dict[int, bytes]:
         """The question for each range of ``span`` parts that is concerned, by its first address."""
         trains, hashes = self._tokens.trains, self._tokens.hashes

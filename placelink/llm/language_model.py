@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from placelink.llm.bigrams import SCORE_SCHEMA, Answer, Chunk, Inbox
 from placelink.llm.chunks import CHUNK_BYTES, deliver, stored_chunks
 from placelink.llm.corpus import in_small_batches, texts_of
+from placelink.llm.messages import unpack_arrays
 from placelink.llm.pitman_yor import PitmanYor
 from placelink.llm.word_classes import Tokens, WordClasses, find_classes
 from placelink.operators.skew import task_count
@@ -154,12 +155,18 @@ class _Exchange:
         return self._deliver(answers.union(again), "chunk", "part", hand_back)
 
     def score(self, answers: DataFrame, chunks: DataFrame) -> DataFrame:
+        def remind(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for chunk, body in zip(batch["chunk"].to_pylist(), batch["tokens"]):
+                    bodies = Chunk.packed_for_scores(Tokens.unpack(body.as_buffer()), self.classes)
+                    yield _messages([-2, -1], [chunk, chunk], bodies)
+
         def score(chunk: int, parts: list[int], bodies: list[pa.Buffer]) -> pa.RecordBatch:
-            tokens = Tokens.unpack(bodies[0])
-            carried = {"doc_id": tokens.doc_ids, "held_out": tokens.held_out}
-            return pa.record_batch(carried | Chunk(tokens, self.classes).scores(bodies[1:]))
+            tokens = Tokens.unpack(bodies[1])
+            scores = Chunk(tokens, self.classes, *unpack_arrays(bodies[0])).scores(bodies[2:])
+            return pa.record_batch({"doc_id": tokens.doc_ids, "held_out": tokens.held_out} | scores)
 
-        messages = answers.union(chunks.selectExpr("-1L", "chunk", "tokens"))
+        messages = answers.union(chunks.mapInArrow(remind, _MESSAGE_SCHEMA))
         layout = f"doc_id long, held_out boolean, {SCORE_SCHEMA}"
         return self._deliver(messages, "chunk", "part", score, layout)
 

@@ -10,10 +10,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from placelink.llm import language_model, pitman_yor
-from placelink.llm.bigrams import Chunk
+from placelink.llm.bigrams import Answer, Chunk
 from placelink.llm.messages import pack_arrays, unpack_arrays
 from placelink.llm.pitman_yor import PitmanYor, TableLaw, log_stirling_numbers
-from placelink.llm.word_classes import Tokens, find_classes
+from placelink.llm.word_classes import Tokens, WordClasses, find_classes
 from tests.helpers import rows
 from tests.llm import made_up
 
@@ -169,3 +169,16 @@ def test_contexts_whose_hashes_end_alike_share_no_counts(spark, chunk_bytes):
     scored = language_model.score_texts(docs, held_out, chunk_bytes=chunk_bytes)
     first, second = rows(scored.where("held_out").select("score"))
     assert twin != word and first == second
+
+
+def test_scoring_is_sent_neither_word_hashes_nor_a_value_twice():
+    text = " ".join(f"word{n}" for n in range(5000))
+    tokens = Tokens.of(pa.record_batch({"doc_id": [1], "text": [text], "held_out": [False]}))
+    classes = WordClasses(4, tokens.hashes[:1], np.ones(1, np.int64))
+    assert sum(map(len, Chunk.packed_for_scores(tokens, classes))) < len(tokens.pack()) / 3
+
+    draw = np.random.default_rng(0)
+    values = draw.choice(draw.integers(1 << 21, size=200), 5000)
+    packed = Answer(values).pack()
+    assert len(packed) < 0.6 * len(pack_arrays(values))
+    assert Answer.joined([pa.py_buffer(packed)]).values.tolist() == values.tolist()
