@@ -10,7 +10,7 @@ from placelink.operators import similarity_join as join_limits
 from placelink.operators import tile_search
 from placelink.operators.similarity_join import Search, similar_keys, similarity_join
 from tests import brute_force, made_up
-from tests.helpers import bag, final_plan
+from tests.helpers import bag, final_plan, shuffled_rows
 
 WORDS = [*made_up.similar_words(3, 260), *made_up.ODD_NAMES]
 LEFT, RIGHT = WORDS[::2] + WORDS[-60:], WORDS[1::2] + WORDS[-60:]
@@ -150,3 +150,16 @@ def test_a_hot_name_is_spread_over_blocks(spark, small_blocks):
     table = joined.toArrow()
     assert len(bag(table, "i", "j")) == len(table) == 200 * 200
     assert max(bag(table, "task").values()) < 0.3 * len(table)
+
+
+@pytest.mark.parametrize("block_bytes, partitions", [(4000, 400), (1000, 3)])
+def test_a_row_is_shuffled_once_however_many_blocks_it_is_in(
+    spark, small_limits, monkeypatch, block_bytes, partitions
+):
+    monkeypatch.setattr(join_limits, "BLOCK_BYTES", block_bytes)
+    monkeypatch.setattr(join_limits, "_MAX_STRIPE_PARTITIONS", partitions, raising=False)
+    key = "concat('Neustadt ', id) AS key"
+    left, right = (spark.range(150).selectExpr(f"id AS {n}", key) for n in "ij")
+    joined = similarity_join(left, right, Search(0.8))
+    assert shuffled_rows(joined) == 2 * 150
+    assert bag(joined, "i", "j") == {(i, j): 1 for i in range(150) for j in range(150)}
