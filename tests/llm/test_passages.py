@@ -1,13 +1,14 @@
 import random
 from collections import Counter
 from itertools import pairwise
+from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from placelink.llm import seeds
+from placelink.llm import alignment, seeds
 from placelink.llm.chaining import align_chain, collinear_chains
 from placelink.llm.passages import remove_passages, repeated_passages
 from tests.brute_force import grouped
@@ -173,3 +174,23 @@ def test_seeds_find_their_first_holder_across_chunks_and_stay_with_their_text(sp
     listed = rows(seeds.shared_seeds(docs, seeds.PassageSearch()), "doc_id", "x", "source_id", "y")
     assert len(listed) == len(texts)
     assert sorted((n, *seed) for n, *arrays in listed for seed in zip(*arrays)) == sorted(shared)
+
+
+def test_a_search_frees_its_shuffles_without_waiting_for_garbage_collection(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffle_files() -> set[Path]:
+        return {file for top in disk.localDirsString() for file in Path(top).glob("*/shuffle_*")}
+
+    docs = made_up.documents(spark, [f"{prose(n, 300)} {EXACT}" for n in range(100, 140)])
+    docs, before = docs.localCheckpoint(), shuffle_files()
+    passages = repeated_passages(docs)
+    assert {p.doc_id for p in passages.collect()} == set(range(1, 40))
+    assert not shuffle_files() - before
+
+
+def test_excerpts_with_too_few_common_words_need_no_edit_distance(monkeypatch):
+    # Made-up stammering, in which nearly every seed matches many others.
+    own, source = (["the"] * 20 + [other] * 30 + ["of"] * 20 for other in ("this", "that"))
+    monkeypatch.setattr(alignment, "_distance_steps", None)
+    assert alignment.passages_between(own, source, [(0, 0), (66, 66)], seeds.PassageSearch()) == []
