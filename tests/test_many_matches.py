@@ -111,3 +111,11 @@ def test_only_the_edges_of_known_links_are_shuffled_to_be_judged(session, crowde
     judged = quality.threshold_quality(session, crowded_dir)
     assert shuffled_rows(judged) < N_MATCHES / 10
     assert bag(judged) == bag(defined("threshold_quality", crowded_dir))
+
+
+def test_matches_of_places_without_a_citation_are_not_shuffled(matched):
+    tables = {name: matched[name] for name in matched.segments}
+    tables["gaz_ident_gnd"] = tables["gaz_ident_gnd"].where("gaz_id BETWEEN 1 AND 10")
+    enriched = reports.enriched_matches(tables, matching.META)
+    assert shuffled_rows(enriched) < N_MATCHES / 10
+    assert bag(enriched, "gnd_id") == {(f"{n}-1",): SIZE for n in range(1, 11)}
