@@ -26,6 +26,10 @@ OUTPUT_ROWS_PER_TASK = 5_000_000
 # Rows of each end that a task of ``join_ends`` holds in memory.
 _END_ROWS_PER_TASK = 400_000
 
+# ``thinned_to`` adds bitmaps, up to this many, until only this share of the other rows passes.
+_MAX_BITMAPS = 4
+_STRAY_SHARE = 0.001
+
 _SHORT_TASKS_PER_FULL = 25
 _WAVES = 6
 _MAX_TASKS = 200_000
@@ -74,9 +78,19 @@ def with_ids_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def thinned_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Like ``with_keys_among`` for any number of keys; the more there are, the more others stay."""
-    slot = F.pmod(F.xxhash64(*keys.columns), F.lit(64 * MAX_BROADCAST_ROWS)).alias("_slot")
-    return with_ids_among(rows.select("*", slot), keys.select(slot)).drop("_slot")
+    """Like ``with_keys_among`` for any number of keys.
+
+    Many keys fill a bitmap of bounded size, so rows then have to pass several independent ones.
+    """
+    key_hash, slots = F.xxhash64(*keys.columns).alias("_hash"), 64 * MAX_BROADCAST_ROWS
+    hashes, seen = materialize_with(keys.select(key_hash), size=F.count("*"))
+    rows, filled = rows.select("*", key_hash), 1 - math.exp(-seen["size"] / slots)
+    for number in range(1, _MAX_BITMAPS + 1):
+        slot = F.pmod(F.xxhash64(F.lit(number), "_hash"), F.lit(slots)).alias("_slot")
+        rows = with_ids_among(rows.select("*", slot), hashes.select(slot)).drop("_slot")
+        if filled**number <= _STRAY_SHARE:
+            break
+    return rows.drop("_hash")
 
 
 def join_ends(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 import pytest
 
 from placelink.files import Location
-from placelink.operators import assignment, leaders
+from placelink.operators import assignment, leaders, skew
 from placelink.plans import candidates, matching, quality, reports
 from placelink.sources.tables import ParquetFolder
 from placelink.workspace import session_with
@@ -119,3 +119,9 @@ def test_matches_of_places_without_a_citation_are_not_shuffled(matched):
     enriched = reports.enriched_matches(tables, matching.META)
     assert shuffled_rows(enriched) < N_MATCHES / 10
     assert bag(enriched, "gnd_id") == {(f"{n}-1",): SIZE for n in range(1, 11)}
+
+
+def test_thinning_stays_sharp_when_the_keys_crowd_a_bitmap(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 100)
+    kept = bag(skew.thinned_to(spark.range(100_000), spark.range(1000)))
+    assert all(kept[n,] == 1 for n in range(1000)) and kept.total() < 1200
