@@ -125,3 +125,14 @@ def test_thinning_stays_sharp_when_the_keys_crowd_a_bitmap(spark, monkeypatch):
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 100)
     kept = bag(skew.thinned_to(spark.range(100_000), spark.range(1000)))
     assert all(kept[n,] == 1 for n in range(1000)) and kept.total() < 1200
+
+
+def test_edges_that_nobody_watches_are_counted_and_not_stored(session, crowded_dir, grouped):
+    def pairs_by_score(edges):
+        return bag(edges.selectExpr("score", "left_size * right_size n").groupBy("score").sum("n"))
+
+    watched = session.range(SIZE).selectExpr("concat(id, '-1') left_member", "id right_member")
+    edges = candidates.candidates(ParquetFolder(session, crowded_dir), watched=watched).edges
+    named = bag(edges.where("left_first IS NOT NULL"), "left_first", "right_first")
+    assert named == bag(watched) and edges.count() < 2 * SIZE
+    assert pairs_by_score(edges) == pairs_by_score(grouped.edges)
