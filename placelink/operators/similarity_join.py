@@ -17,7 +17,7 @@ No pair that reaches the threshold is lost on the way.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import accumulate
 from typing import NamedTuple
@@ -30,7 +30,7 @@ from placelink.functions.measures import JARO_WINKLER, Measure
 from placelink.operators import skew
 from placelink.operators.signatures import MAX_DEPTH, SignatureScheme
 from placelink.operators.tile_search import search_blocks, search_tiles
-from placelink.workspace import concurrently, materialize_with, stored
+from placelink.workspace import concurrently, materialize, materialize_with, stored
 
 # Keys per side of a tile. Tiles of keys that begin alike are smaller, as far more of their pairs
 # have to be scored.
@@ -50,6 +50,9 @@ _MAX_STRIPE_PARTITIONS = 400
 # The values of ``within`` are hashed into this many bands, and only stripes of one band meet.
 _BANDS = 64
 
+# Pairs this close are far cheaper to find, and in a large input most keys have one.
+_CLOSE_SCORE = 0.9
+
 _KEY_PAIRS_PER_TASK = 5e9
 _KEYS_PER_TASK = 1_000_000
 
@@ -152,6 +155,8 @@ def similarity_join(left: DataFrame, right: DataFrame, search: Search) -> DataFr
     is_large = max(sizes.left_bytes, sizes.right_bytes) > MAX_BROADCAST_BYTES
     is_plain = search.measure.kernel and search.max_skips is None and not _demands(left)
     if is_large and is_plain and scheme.is_loose:
+        if search.best_of and search.threshold < _CLOSE_SCORE:
+            return _closest_first(left, right, sizes, scheme, search)
         return _block_join(left, right, sizes, scheme, search)
     return _similar_among(keys, sizes, search).with_rows(left, right)
 
@@ -192,6 +197,21 @@ def _sharded(rows: DataFrame, on: list[str], side: str, sizes: InputSizes) -> sk
     return skew.Sharded(rows, on)
 
 
+def _closest_first(
+    left: DataFrame, right: DataFrame, sizes: InputSizes, scheme: SignatureScheme, wanted: Search
+) -> DataFrame:
+    """A key with a close partner has its best among those, so only the others search further."""
+    close_scheme = replace(scheme, threshold=_CLOSE_SCORE)
+    close = materialize(_block_join(left, right, sizes, close_scheme, wanted))
+    side, rows = wanted.best_of, {"left": left, "right": right}
+    settled = close.select(*wanted.within, F.col(f"{side}_key").alias("key")).distinct()
+    rows[side], seen = materialize_with(
+        skew.lookup(rows[side].where("key != ''"), settled, settled.columns, "left_anti"),
+        **{f"{side}_bytes": F.expr(f"coalesce(sum({_ROW_BYTES}), 0)")},
+    )
+    return close.union(_block_join(*rows.values(), sizes._replace(**seen), scheme, wanted))
+
+
 def _block_join(
     left: DataFrame, right: DataFrame, sizes: InputSizes, scheme: SignatureScheme, wanted: Search
 ) -> DataFrame:

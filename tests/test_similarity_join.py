@@ -163,3 +163,14 @@ def test_a_row_is_shuffled_once_however_many_blocks_it_is_in(
     joined = similarity_join(left, right, Search(0.8))
     assert shuffled_rows(joined) == 2 * 150
     assert bag(joined, "i", "j") == {(i, j): 1 for i in range(150) for j in range(150)}
+
+
+@pytest.mark.parametrize("side, end", [("left", 0), ("right", 1)])
+def test_a_key_with_a_close_partner_is_not_searched_for_distant_ones(
+    sides, small_blocks, side, end
+):
+    best = {pair[end]: pair[2] for pair in sorted(reaching(0.8), key=lambda pair: pair[2])}
+    winners = Counter(pair for pair in reaching(0.8) if pair[2] == best[pair[end]])
+    pairs = found(sides, Search(0.8, best_of=side))
+    assert min(best.values()) < 0.9 and winners <= pairs <= reaching(0.8)
+    assert not [pair for pair in pairs if pair[2] < 0.9 <= best[pair[end]]]
