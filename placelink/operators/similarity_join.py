@@ -32,8 +32,8 @@ from placelink.operators.signatures import MAX_DEPTH, SignatureScheme
 from placelink.operators.tile_search import search_blocks, search_tiles
 from placelink.workspace import concurrently, materialize, materialize_with, stored
 
-# Keys per side of a tile. Tiles of keys that begin alike are smaller, as far more of their pairs
-# have to be scored.
+# Keys per side of a tile. At a low threshold, tiles of keys that begin alike are smaller, as far
+# more of their pairs have to be scored. At a high one that would only copy the keys more often.
 TILE_SIDE = 32_768
 _LAST_TIER_DIVISOR = 12
 
@@ -271,9 +271,10 @@ def _tiles(
     """The keys, copied to their tiles, with each tile in one piece in one partition."""
     spark = keys.sparkSession
     bucket = [*within, "signature"]
+    last_divisor = _LAST_TIER_DIVISOR if replace(scheme, max_skips=None).is_loose else 1
     may_overflow = (
         max(sizes.left_keys, sizes.right_keys) > TILE_SIDE
-        or sizes.most_keys_per_initial > 2 * TILE_SIDE / _LAST_TIER_DIVISOR
+        or sizes.most_keys_per_initial > 2 * TILE_SIDE / last_divisor
     )
     key_tasks = sizes.keys / _KEYS_PER_TASK
     if may_overflow:
@@ -286,7 +287,7 @@ def _tiles(
         )
     )
     if may_overflow:
-        divisor = F.when(scheme.is_last_tier(F.col("signature")), _LAST_TIER_DIVISOR).otherwise(1)
+        divisor = F.when(scheme.is_last_tier(F.col("signature")), last_divisor).otherwise(1)
         grids, _ = skew.hot_key_grids(rows, bucket, TILE_SIDE / divisor)
         rows = skew.assign_tiles(rows, bucket, grids, F.col("is_left"))
     else:

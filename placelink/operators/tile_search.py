@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 
 from placelink.functions.code_points import Texts
 from placelink.functions.jaro_winkler import MAX_PREFIX
+from placelink.operators.bit_planes import packed, planes_of, reaches_top, set_bits
 from placelink.operators.signatures import N_BITS, SignatureScheme, key_bits, ranges
 
 _KEYS_PER_RUN = 50_000
@@ -30,6 +31,11 @@ _PAIRS_PER_BATCH = 1 << 18
 _PAIRS_PER_SORT = 1 << 20
 _ROWS_PER_BATCH = 10_000
 
+# From this many left keys and pairs on, it pays to lay their partners out as bit planes.
+_PLANES_FROM_KEYS = 24
+_PLANES_FROM_PAIRS = 100_000
+_WORDS_PER_STEP = 1 << 13
+
 BLOCK_ORDER = ["tile", "is_left", "key"]
 
 Pairs = tuple[np.ndarray, np.ndarray]
@@ -179,19 +185,77 @@ class _TileRun:
         for rows in _runs(np.flatnonzero(small), batch):
             row, partner = ranges(first[rows], end[rows] - 1)
             yield left[rows[row]], right[partner]
-        for rows in _runs(np.flatnonzero(~small), first, demand[left]):
-            yield from self._test_bitmaps(left[rows], right[first[rows[0]] : end[rows[0]]])
-
-    def _test_bitmaps(self, left: np.ndarray, right: np.ndarray) -> Iterator[Pairs]:
-        """Test left keys of one length and threshold, best first, against right keys by length."""
-        tier = self.tier[left[0]]
+        for rows in _runs(np.flatnonzero(~small), first):
+            yield from self._test_bitmaps(
+                _runs(left[rows], demand), right[first[rows[0]] : end[rows[0]]]
+            )
+
+    def _test_bitmaps(self, groups: list[np.ndarray], right: np.ndarray) -> Iterator[Pairs]:
+        """Test groups of one length and threshold, best first, against right keys by length."""
+        tier, most_shared = self.tier[right[0]], self.most_shared[right]
         prefixes = np.arange(tier, tier + 1 if tier < self.scheme.depth else MAX_PREFIX + 1)
-        needed = self._needed(left[0], right, prefixes[:, None])
-        able = np.flatnonzero(self.most_shared[right] >= needed[-1])
-        right, needed = right[able], needed[:, able]
-        reach = np.searchsorted(needed[-1], self.most_shared[left], side="right")
+        _, firsts, nth = np.unique(self.length[right], return_index=True, return_inverse=True)
+        leaders = np.array([left[0] for left in groups])
+        tables = self._needed(leaders[:, None, None], right[firsts], prefixes[:, None])
+        for left, by_length in zip(groups, tables):
+            can_share = np.minimum(most_shared, self.most_shared[left[0]])
+            able = np.flatnonzero(can_share >= by_length[-1][nth])
+            if not len(able):
+                continue
+            partners, needed = right[able], by_length.take(nth[able], axis=1)
+            reach = np.searchsorted(needed[-1], self.most_shared[left], side="right")
+            bits_needed = np.clip(needed - self.granted[partners], 0, N_BITS - 1).astype(np.uint8)
+            is_large = len(left) >= _PLANES_FROM_KEYS and reach.sum() >= _PLANES_FROM_PAIRS
+            test = self._test_planes if is_large else self._test_pairs
+            yield from test(left, partners, reach, prefixes, bits_needed)
+
+    def _test_planes(
+        self,
+        left: np.ndarray,
+        right: np.ndarray,
+        reach: np.ndarray,
+        prefixes: np.ndarray,
+        bits_needed: np.ndarray,
+    ) -> Iterator[Pairs]:
+        """``_test_pairs`` for 64 right keys at once: add up the planes of each left key's bits."""
+        planes = np.concatenate([planes_of(word[right]) for word in self.ahead])
+        planes = np.concatenate([planes, np.zeros_like(planes[:1])])
+        owner, bit = set_bits(self.ahead[:, left].T.copy())
+        n_bits = np.bincount(owner, minlength=len(left))
+        own_bits = np.full((n_bits.max(initial=1), len(left)), N_BITS)
+        own_bits[np.arange(len(owner)) - (n_bits.cumsum() - n_bits)[owner], owner] = bit
+
+        # Each count starts as far below a power of two as its pair needs bits.
+        top = int(bits_needed.max(initial=1)).bit_length()
+        start = planes_of((1 << top) - bits_needed[0])[: top + 1]
+        bonuses = []
+        for position, bonus in zip(prefixes, bits_needed[:-1] - bits_needed[1:]):
+            letters, own = np.unique(self.head_bytes[position][left], return_inverse=True)
+            agree = packed(self.head_bytes[position][right] == letters[:, None])
+            bonuses.append((own, agree, planes_of(bonus)[: int(bonus.max()).bit_length()]))
 
-        bits_needed = np.clip(needed - self.granted[right], 0, N_BITS - 1).astype(np.uint8)
+        first = 0
+        while first < len(left) and (end := -(-reach[first] // 64)):
+            rows = slice(first, first + _WORDS_PER_STEP // end + 1)
+            terms, unbroken = [[plane[:end]] for plane in start], ~np.uint64(0)
+            terms[0] += [planes[own, :end] for own in own_bits[: n_bits[rows].max(initial=1), rows]]
+            for own, agree, bonus in bonuses:
+                unbroken = unbroken & agree[own[rows], :end]
+                for alike, plane in zip(terms, bonus):
+                    alike.append(unbroken & plane[:end])
+            row, partner = set_bits(reaches_top(terms))
+            yield left[rows][row], right[partner]
+            first = rows.stop
+
+    def _test_pairs(
+        self,
+        left: np.ndarray,
+        right: np.ndarray,
+        reach: np.ndarray,
+        prefixes: np.ndarray,
+        bits_needed: np.ndarray,
+    ) -> Iterator[Pairs]:
+        """Count the bits that each left key shares with as many right ones as it may ``reach``."""
         words = [(word, word[right]) for word in self.ahead if word[left].any()]
         # In the last tier, each further character of common prefix counts as so many bits.
         bonuses = [

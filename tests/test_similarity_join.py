@@ -174,3 +174,10 @@ def test_a_key_with_a_close_partner_is_not_searched_for_distant_ones(
     pairs = found(sides, Search(0.8, best_of=side))
     assert min(best.values()) < 0.9 and winners <= pairs <= reaching(0.8)
     assert not [pair for pair in pairs if pair[2] < 0.9 <= best[pair[end]]]
+
+
+def test_a_strict_search_does_not_copy_keys_that_fit_one_tile(spark, monkeypatch):
+    keys = spark.range(240).selectExpr("concat('Neustadt ', id) AS key")
+    uncopied = shuffled_rows(similar_keys(keys, keys, Search(0.98)).pairs)
+    monkeypatch.setattr(join_limits, "TILE_SIDE", 240)
+    assert shuffled_rows(similar_keys(keys, keys, Search(0.98)).pairs) == uncopied

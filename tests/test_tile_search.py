@@ -68,3 +68,28 @@ def test_tiles_of_long_keys_are_decoded_a_few_megabytes_at_a_time():
     assert pa.Table.from_batches(runs) == rows
     assert all(len(run) % 7 == 0 for run in runs[:-1])
     assert max(run.nbytes for run in runs) < 4 << 20
+
+
+@settings(deadline=None, max_examples=80, database=None)
+@given(
+    seed=st.integers(),
+    alphabet=st.sampled_from(ALPHABETS),
+    percent=st.integers(0, 100) | st.integers(75, 100),
+    depth=st.integers(1, 2),
+)
+def test_bit_planes_find_the_same_pairs(seed, alphabet, percent, depth):
+    words = sorted(set(made_up.similar_words(seed, 240 // depth**3, alphabet)) - {""})
+    scheme = SignatureScheme(JARO_WINKLER, percent / 100, depth)
+    expected = search(words[::4], words, scheme)
+    limits = {"_PLANES_FROM_KEYS": 0, "_PLANES_FROM_PAIRS": 0, "_WORDS_PER_STEP": 4}
+    with patch.multiple(tile_search, _SMALL_TILE_PAIRS=20, **limits):
+        assert search(words[::4], words, scheme) == expected
+
+
+def test_a_large_tile_is_not_counted_pair_by_pair():
+    letters = np.random.default_rng(0).choice(list("abcdefghijklmnopqrstuvwxyz"), (2000, 10))
+    words = sorted("N" + "".join(row) for row in letters)
+    with patch.object(np, "bitwise_count", wraps=np.bitwise_count) as counted:
+        pairs = search(words, words, SignatureScheme(JARO_WINKLER, 0.99, 1))
+    assert pairs == [(word, word, 1.0) for word in words]
+    assert sum(call.args[0].size for call in counted.call_args_list) < len(words) ** 2 / 2
