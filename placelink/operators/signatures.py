@@ -17,6 +17,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
@@ -36,6 +37,9 @@ _OCCURRENCE_STRIDE = 29
 # Working arrays take about 70 bytes a character; at this size they stay in the CPU cache.
 _CHARACTERS_PER_STEP = 1 << 14
 
+# A signature takes 4 bytes, and over ten times as many while it is being made.
+_SIGNATURES_PER_STEP = 1 << 17
+
 # Characters of place names in Latin script, commonest first. The order affects speed only.
 _BY_FREQUENCY = "eaorinlusthckdmbgy zfpvwxjq"
 
@@ -71,6 +75,14 @@ class SignatureScheme:
         return F.arrow_udf(of_batch, ArrayType(IntegerType())).asNondeterministic()(key)
 
     def signatures_of(self, keys: pa.Array) -> pa.ListArray:
+        """The same inside a task. Long keys have many signatures, so fewer are signed at once."""
+        lengths = pc.utf8_length(keys.cast(pa.large_string())).fill_null(0).to_numpy()
+        choices = np.minimum(self._slack(lengths, 0), N_BITS) + self.depth
+        step = np.cumsum(choices**self.depth // math.factorial(self.depth)) // _SIGNATURES_PER_STEP
+        cuts = [0, *np.flatnonzero(np.diff(step)) + 1, len(keys)]
+        return pa.concat_arrays([self._signed(keys[start:end]) for start, end in pairwise(cuts)])
+
+    def _signed(self, keys: pa.Array) -> pa.ListArray:
         texts = Texts(keys)
         tiers = [self._tier_signatures(texts, tier) for tier in range(self.depth + 1)]
         owner, signature = np.concatenate(tiers, axis=1)

@@ -93,3 +93,14 @@ def test_a_large_tile_is_not_counted_pair_by_pair():
         pairs = search(words, words, SignatureScheme(JARO_WINKLER, 0.99, 1))
     assert pairs == [(word, word, 1.0) for word in words]
     assert sum(call.args[0].size for call in counted.call_args_list) < len(words) ** 2 / 2
+
+
+def test_signing_a_batch_takes_little_more_memory_than_its_signatures():
+    keys = pa.array([f"Neustadt an der Weinstrasse, Ortsteil {n}" for n in range(10_000)])
+    scheme = SignatureScheme(JARO_WINKLER, 0.8, 2)
+    tracemalloc.start()
+    signatures = scheme.signatures_of(keys)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 3 * signatures.nbytes
+    assert all(signatures[n] == scheme.signatures_of(keys[n:][:1])[0] for n in range(0, 10_000, 99))
